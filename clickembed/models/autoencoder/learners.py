@@ -1,0 +1,360 @@
+"""Two ways to run Adam across a cluster. A learner is immutable: training returns its successor.
+
+``ReplicatedLearner`` copies the model to every task. ``ShardedLearner`` keeps the per-slot weights
+and their moments in a table, for vocabularies too large to copy. Both take the same exact steps, and
+store their state in the same format. Tasks hold no state, so losing an executor only repeats work.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickembed.functions.arrays import to_lists, to_matrix, working_slices
+from clickembed.functions.draws import bucket
+from clickembed.functions.vectors import zeros
+from clickembed.limits import MODEL_BYTES
+from clickembed.models.autoencoder import checkpoint as checkpoints
+from clickembed.models.autoencoder import network
+from clickembed.models.autoencoder.adam import PARTS, AdamState
+from clickembed.models.autoencoder.latents import latent_noise
+from clickembed.models.autoencoder.model import Autoencoder, BroadcastAutoencoder, ShardedAutoencoder
+from clickembed.models.autoencoder.network import Cells, Parameters, Widths
+from clickembed.operators.sums import Arrays, Batches, add_into, sum_over_partitions, sum_vectors
+from clickembed.sources.folders import new_folder, scratch_scope
+from clickembed.sources.staging import Sized, stage, stage_at
+
+
+class Tally(NamedTuple):
+    """What some batches held, and their summed losses before the update."""
+
+    batches: float = 0.0
+    examples: float = 0.0
+    active: float = 0.0
+    bce: float = 0.0
+    kld: float = 0.0
+
+    def per_example(self) -> tuple[float, float]:
+        """Mean ``bce`` and ``kld``."""
+        return self.bce / max(self.examples, 1), self.kld / max(self.examples, 1)
+
+
+class Leg(NamedTuple):
+    """A stretch of an epoch in which each of ``replicas`` tasks contributes a batch to ``steps`` steps."""
+
+    replicas: int
+    steps: int
+    seed: int
+
+
+@dataclass(frozen=True)
+class Objective:
+    """What stays fixed during training. ``content`` is the checked matrix with one row per slot."""
+
+    vocabulary: Sized
+    content: Sized
+    lookup: str
+    learning_rate: float
+
+    def fits_a_worker(self, widths: Widths, dtype: type) -> bool:
+        values = len(PARTS) * widths.n_parameters(self.content.rows) + self.content.rows * widths.content
+        return values * np.dtype(dtype).itemsize <= MODEL_BYTES.of(self.content.frame.sparkSession)
+
+
+@dataclass(frozen=True)
+class Learner(ABC):
+    objective: Objective
+    adam: AdamState
+
+    @abstractmethod
+    def step(self, examples: DataFrame) -> tuple["Learner", Tally]:
+        """One exact step on the loss summed over all examples; a ``noise`` column samples their latents."""
+
+    @abstractmethod
+    def run_leg(self, examples: DataFrame, leg: Leg) -> tuple["Learner", list[Tally]]:
+        """Use every example, known by its ``example_id``, once, in mini-batches with sampled latents."""
+
+    @abstractmethod
+    def model(self) -> Autoencoder:
+        """The current weights, ready for scoring."""
+
+    @abstractmethod
+    def checkpoint(self, part: str = "weights") -> DataFrame:
+        """The weights, or one of their moments, as a checkpoint table."""
+
+    def state(self) -> DataFrame:
+        """All that :func:`restore_learner` needs: a checkpoint per ``part``, and the ``steps`` taken."""
+        tables = [self.checkpoint(part).withColumn("part", F.lit(part)) for part in PARTS]
+        return reduce(DataFrame.unionByName, tables).withColumn("steps", F.lit(self.adam.steps))
+
+
+@dataclass(frozen=True)
+class ReplicatedLearner(Learner):
+    content: Broadcast
+
+    @classmethod
+    def of(cls, objective: Objective, adam: AdamState) -> "ReplicatedLearner":
+        table = objective.content.frame.select("item_index", "embedding").toArrow().sort_by("item_index")
+        content = to_matrix(table["embedding"], adam.weights["encoder.bias"].dtype)
+        return cls(objective, adam, objective.content.frame.sparkSession.sparkContext.broadcast(content))
+
+    def step(self, examples: DataFrame) -> tuple[Learner, Tally]:
+        content, lookup = self.content, self.objective.lookup
+
+        def sum_gradients(batches: Batches, weights: Parameters) -> Arrays:
+            totals = {}
+            for batch in working_slices(batches, len(content.value)):
+                cells = Cells.of(batch["active"], lookup)
+                add_into(totals, network.batch_gradients(weights, content.value, cells, _noise(batch)))
+                add_into(totals, _census(cells))
+            return totals
+
+        totals = self._sum_with(self.adam.weights, examples, sum_gradients)
+        if not totals:
+            return self, Tally()
+        return replace(self, adam=self.adam.copy().update(totals, self.objective.learning_rate)), _tally(totals)
+
+    def run_leg(self, examples: DataFrame, leg: Leg) -> tuple[Learner, list[Tally]]:
+        """Each replica runs Adam on its own share; then weights and moments are averaged.
+
+        A Spark job per mini-batch would spend its time moving the model. This moves it once per leg
+        (local SGD: Zinkevich et al., 2010; Stich, 2019).
+        """
+        content, lookup, rate = self.content, self.objective.lookup, self.objective.learning_rate
+        steps_before = self.adam.steps
+
+        def train_replica(batches: Batches, parts: dict[str, Parameters]) -> Arrays:
+            if not (batches := list(batches)):
+                return {}
+            share = pa.Table.from_batches(batches).sort_by("example_id")
+            rng = np.random.default_rng([leg.seed, steps_before, abs(share["example_id"][0].as_py())])
+            adam = AdamState(**parts, steps=steps_before).copy()
+            latent = adam.weights["enc_mu.bias"]
+            tallies = np.zeros((leg.steps, len(Tally._fields)))
+            for step, picks in enumerate(np.array_split(rng.permutation(len(share)), min(leg.steps, len(share)))):
+                cells = Cells.of(share["active"].take(picks), lookup)
+                noise = rng.standard_normal((len(picks), len(latent)), latent.dtype)
+                gradients = network.batch_gradients(adam.weights, content.value, cells, noise)
+                adam.update(gradients, rate)
+                tallies[step] = _tally(gradients | _census(cells))
+            weighted = {
+                f"{part}/{name}": values * len(share)
+                for part, parameters in adam.parts().items()
+                for name, values in parameters.items()
+            }
+            return weighted | {"tallies": tallies}
+
+        shares = examples.repartitionById(leg.replicas, bucket(leg.replicas, "example_id", F.lit(steps_before)))
+        totals = self._sum_with(self.adam.parts(), shares, train_replica)
+        if not totals:
+            return self, []
+        tallies = [Tally(*row) for row in totals["tallies"].tolist()]
+        seen = sum(tally.examples for tally in tallies)
+        means = {part: {name: totals[f"{part}/{name}"] / seen for name in self.adam.weights} for part in PARTS}
+        return replace(self, adam=AdamState(**means, steps=steps_before + leg.steps)), tallies
+
+    def model(self) -> Autoencoder:
+        core = {name: values.astype(np.float64) for name, values in network.core_of(self.adam.weights).items()}
+        lifts = self.content.value @ network.lift_direction(core)
+        return BroadcastAutoencoder.of(self.objective.vocabulary, self.adam.weights, lifts, self.objective.lookup)
+
+    def checkpoint(self, part: str = "weights") -> DataFrame:
+        return checkpoints.from_parameters(self.objective.content.frame.sparkSession, self.adam.parts()[part])
+
+    @staticmethod
+    def _sum_with(value: object, rows: DataFrame, task: Callable[[Batches, object], Arrays]) -> Arrays:
+        shared = rows.sparkSession.sparkContext.broadcast(value)
+        try:
+            return sum_over_partitions(rows, lambda batches: task(batches, shared.value))
+        finally:
+            shared.destroy()
+
+
+@dataclass(frozen=True)
+class ShardedLearner(Learner):
+    """``adam`` holds the fixed-size layers; ``slots`` holds ``slot`` and one packed array per part."""
+
+    slots: Sized
+
+    def step(self, examples: DataFrame) -> tuple[Learner, Tally]:
+        state_folder = new_folder(examples.sparkSession, "slot-state")
+        with scratch_scope(examples.sparkSession, "step"):
+            return self._step(examples, state_folder)
+
+    def _step(self, examples: DataFrame, state_folder: str) -> tuple[Learner, Tally]:
+        model = self.model()
+        rows = model.with_encoder_input(examples)
+        if not rows.rows:
+            return self, Tally()
+        terms = self._output_terms(model, rows)
+        d_inputs = _summed(terms, "row", "row_id").join(rows.frame.select("row_id", "active"), "row_id")
+        terms = terms.unionByName(self._input_terms(model, rows.narrowed(d_inputs)))
+
+        totals = sum_over_partitions(terms.where(F.isnull("key")), _add_by_name)
+        d_lifts = _summed(terms, "lift", "item_index").join(self.objective.content.frame, "item_index")
+        d_direction = sum_over_partitions(d_lifts, _chain_lifts)["direction"]
+        gradients = network.content_gradients(self.adam.weights, d_direction, totals["base"])
+        gradients |= {name: totals[name].reshape(p.shape) for name, p in self.adam.weights.items() if name in totals}
+        adam = self.adam.copy().update(gradients, self.objective.learning_rate)
+        slots = stage_at(self._updated_slots(_summed(terms, "slot", "slot")), state_folder)
+        return replace(self, adam=adam, slots=slots), _tally(totals)
+
+    def run_leg(self, examples: DataFrame, leg: Leg) -> tuple[Learner, list[Tally]]:
+        """Every step is exact, over the batches of all replicas together."""
+        draw = [F.col("example_id"), F.lit(self.adam.steps)]
+        noisy = examples.withColumn("noise", latent_noise(len(self.adam.weights["enc_mu.bias"]), *draw, seed=leg.seed))
+        learner, tallies = self, []
+        state_folder = new_folder(examples.sparkSession, "slot-state")
+        with scratch_scope(examples.sparkSession, "leg"):
+            for step in range(leg.steps):
+                learner, tally = learner.step(noisy.where(bucket(leg.steps, *draw) == step))
+                tallies.append(tally)
+            return replace(learner, slots=stage_at(learner.slots.frame, state_folder)), tallies
+
+    def model(self) -> ShardedAutoencoder:
+        vectors = self.objective.content.frame.withColumnRenamed("embedding", "vector")
+        return ShardedAutoencoder.of(self.objective.vocabulary, self.adam.weights, self.slots, vectors, self.objective.lookup)
+
+    def checkpoint(self, part: str = "weights") -> DataFrame:
+        slots = self.slots.frame.select("slot", F.col(part).alias("weights"))
+        return checkpoints.from_slot_table(self.adam.parts()[part], slots)
+
+    def _output_terms(self, model: ShardedAutoencoder, rows: Sized) -> DataFrame:
+        """Each tile's share of the gradients between the loss and the encoder's input."""
+        lookup = model.lookup
+
+        def backward(batches: Batches, p: Parameters, slots: np.ndarray) -> Batches:
+            totals = {"encoder.columns": np.zeros_like(p["encoder.columns"])}
+            counts_rows = slots[0] == 0
+            for batch in batches:
+                cells = Cells.of(batch["active"], lookup)
+                latent = network.encode(p, to_matrix(batch["encoder_input"]))
+                gradients, d_input = network.output_gradients(p, latent, _noise(batch), cells.within(slots), counts_rows)
+                if counts_rows:
+                    gradients |= _census(cells) | {"kld": network.divergence(latent.mu, latent.logvar).sum(keepdims=True)}
+                add_into(totals, gradients)
+                yield _terms("row", batch["row_id"], d_input)
+            yield _terms("slot", slots, network.pack_slots(totals))
+            for name, values in network.core_of(totals).items():
+                yield _terms(name, [None], values.reshape(1, -1))
+
+        return stage(model.map_blocks(rows, backward, _TERMS), "output-gradients").frame
+
+    def _input_terms(self, model: ShardedAutoencoder, rows: Sized) -> DataFrame:
+        """Each tile's share of the gradients behind the encoder's input."""
+        lifts, lookup = model.lifts, model.lookup
+
+        def backward(batches: Batches, p: Parameters, slots: np.ndarray) -> Batches:
+            totals = {name: np.zeros_like(p[name]) for name in network.SLOT_PARAMETERS}
+            for batch in batches:
+                cells = Cells.of(batch["active"], lookup).within(slots)
+                add_into(totals, network.input_gradients(p, cells, lifts.value, to_matrix(batch["vector"])))
+            sources = np.union1d(np.flatnonzero(totals["lifts"]), [0])
+            yield _terms("slot", slots, network.pack_slots(totals))
+            yield _terms("lift", sources, totals["lifts"][sources, None])
+            yield _terms("base", [None], totals["base"][None])
+
+        return stage(model.map_blocks(rows, backward, _TERMS), "input-gradients").frame
+
+    def _updated_slots(self, gradients: DataFrame) -> DataFrame:
+        steps, rate, dtype = self.adam.steps, self.objective.learning_rate, self.adam.weights["encoder.bias"].dtype
+
+        def update(batches: Batches) -> Batches:
+            for batch in batches:
+                adam = AdamState(*({"packed": to_matrix(batch[part], dtype)} for part in PARTS), steps).copy()
+                adam.update({"packed": to_matrix(batch["vector"])}, rate)
+                packed = {part: to_lists(values["packed"]) for part, values in adam.parts().items()}
+                yield pa.record_batch({"slot": batch["slot"], **packed})
+
+        slots = self.slots.frame
+        return slots.join(gradients, "slot").mapInArrow(update, slots.schema)
+
+
+def fresh_learner(objective: Objective, widths: Widths, seed: int) -> Learner:
+    """Random single-precision weights and zero moments."""
+    n_slots = objective.content.rows
+    if objective.fits_a_worker(widths, np.float32):
+        weights = network.random_parameters(widths, n_slots, n_slots, np.random.default_rng(seed))
+        return ReplicatedLearner.of(objective, AdamState.at_rest(weights))
+
+    @F.arrow_udf("array<float>")
+    def random_rows(slots: pa.Array) -> pa.Array:
+        rng = np.random.default_rng([seed, 1, slots[0].as_py()])
+        return to_lists(network.pack_slots(network.random_parameters(widths, n_slots, len(slots), rng)))
+
+    core = network.core_of(network.random_parameters(widths, n_slots, 0, np.random.default_rng(seed)))
+    slots = objective.content.frame.sparkSession.range(n_slots).select(F.col("id").cast("int").alias("slot"))
+    return _sharded_at_rest(objective, core, slots.withColumn("weights", random_rows("slot")), "float")
+
+
+def restore_learner(objective: Objective, stored: DataFrame) -> Learner:
+    """Continue in double precision from a saved state, or from a plain checkpoint with zero moments."""
+    has_moments = "part" in stored.columns
+    tables = [stored.where(F.col("part") == part) for part in PARTS] if has_moments else [stored]
+    widths = checkpoints.check_shapes(tables[0], objective.content.rows)
+    is_small = objective.fits_a_worker(widths, np.float64)
+    parts = [(checkpoints.collect_parameters if is_small else checkpoints.collect_core)(table) for table in tables]
+    adam = AdamState(*parts, stored.select("steps").first()[0]) if has_moments else AdamState.at_rest(*parts)
+    if is_small:
+        return ReplicatedLearner.of(objective, adam)
+
+    packed = [
+        checkpoints.slot_table(table).select("slot", F.col("weights").cast("array<double>").alias(part))
+        for part, table in zip(PARTS, tables)
+    ]
+    if not has_moments:
+        return _sharded_at_rest(objective, adam.weights, packed[0], "double")
+    return ShardedLearner(objective, adam, stage(reduce(lambda a, b: a.join(b, "slot"), packed), "slot-state"))
+
+
+def _sharded_at_rest(objective: Objective, core: Parameters, slots: DataFrame, element_type: str) -> Learner:
+    rest = zeros(2 * len(core["encoder.bias"]) + 1, element_type)
+    state = stage(slots.withColumns({"mean": rest, "variance": rest}), "slot-state")
+    return ShardedLearner(objective, AdamState.at_rest(core), state)
+
+
+def _noise(batch: pa.RecordBatch) -> np.ndarray | float:
+    return to_matrix(batch["noise"]) if "noise" in batch.schema.names else 0.0
+
+
+def _census(cells: Cells) -> Arrays:
+    return {"examples": np.array([float(cells.n_rows)]), "active": np.array([float(len(cells.rows))])}
+
+
+def _tally(totals: Arrays) -> Tally:
+    return Tally(1.0, *(totals[field].item() for field in Tally._fields[1:]))
+
+
+# A term of a gradient: of one row, slot or lift if it has a key, else of the whole named array.
+_TERMS = "name string, key bigint, vector array<double>"
+
+
+def _terms(name: str, keys, matrix: np.ndarray) -> pa.RecordBatch:
+    vectors = to_lists(matrix.astype(np.float64, copy=False))
+    return pa.record_batch({"name": pa.repeat(name, len(matrix)), "key": pa.array(keys, pa.int64()), "vector": vectors})
+
+
+def _summed(terms: DataFrame, name: str, key: str) -> DataFrame:
+    return sum_vectors(terms.where(F.col("name") == name).withColumnRenamed("key", key), key)
+
+
+def _add_by_name(batches: Batches) -> Arrays:
+    totals = {}
+    for batch in batches:
+        for name, vector in zip(batch["name"].to_pylist(), batch["vector"]):
+            add_into(totals, {name: vector.values.to_numpy()})
+    return totals
+
+
+def _chain_lifts(batches: Batches) -> Arrays:
+    totals = {}
+    for batch in batches:
+        add_into(totals, {"direction": to_matrix(batch["vector"])[:, 0] @ to_matrix(batch["embedding"])})
+    return totals
