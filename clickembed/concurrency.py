@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,5 +14,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run actions side by side, so the tail of one does not idle the cluster; results keep their order."""
     inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(copy_context().run, inherit_job_properties(action)) for action in actions]
+        futures = [pool.submit(inherit_job_properties(action)) for action in actions]
         return [future.result() for future in futures]

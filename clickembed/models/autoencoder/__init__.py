@@ -2,7 +2,8 @@
 
 - ``network``, ``adam``: the arithmetic that tasks run on a batch.
 - ``checkpoint``: weights as a table.
-- ``model``: a checkpoint bound to a vocabulary and description vectors, broadcast or sharded.
+- ``model``, ``learner``: what a model and a model in training offer.
+- ``replicated``, ``sharded``: their two layouts on a cluster; ``loading`` picks one by size.
 - ``scoring``, ``latents``: what can be computed with a model.
-- ``learners``, ``training``: distributed optimisation, and the epochs around it.
+- ``training``: epochs, early stopping and restarts.
 """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix
 from clickembed.models.autoencoder.network import Parameters, Widths, core_of
+from clickembed.operators.joins import shuffle_join
 from clickembed.operators.validation import DataError
 
 LAYERS = tuple(Widths().layer_shapes(n_slots=0))
@@ -42,23 +43,23 @@ def check_shapes(checkpoint: DataFrame, n_slots: int | None = None) -> Widths:
     return widths
 
 
-def collect_parameters(checkpoint: DataFrame, dtype: type = np.float64) -> Parameters:
-    """All weights as arrays. The caller has checked their shapes and that they are small enough."""
+def collect_parameters(checkpoint: DataFrame) -> Parameters:
+    """All weights as double-precision arrays. The caller has checked their shapes and that they are small enough."""
     table = checkpoint.where(F.col("layer").isin(*LAYERS)).select("layer", "unit", "weights", "bias").toArrow()
     parameters = {}
     for layer in LAYERS:
         units = table.filter(pc.field("layer") == layer).sort_by("unit")
-        parameters[f"{layer}.weights"] = to_matrix(units["weights"], dtype)
-        parameters[f"{layer}.bias"] = units["bias"].to_numpy().astype(dtype)
+        parameters[f"{layer}.weights"] = to_matrix(units["weights"])
+        parameters[f"{layer}.bias"] = units["bias"].to_numpy().astype(np.float64)
     parameters["encoder.columns"] = parameters.pop("encoder.weights").T.copy()
     return parameters
 
 
-def collect_core(checkpoint: DataFrame, dtype: type = np.float64) -> Parameters:
+def collect_core(checkpoint: DataFrame) -> Parameters:
     """Only the weights that do not grow with the vocabulary."""
     weights = F.when(F.col("layer") != "encoder", F.col("weights")).otherwise(F.array())
     fixed_size = checkpoint.where(F.col("layer") != "decoder2").withColumn("weights", weights)
-    return core_of(collect_parameters(fixed_size, dtype))
+    return core_of(collect_parameters(fixed_size))
 
 
 def slot_table(checkpoint: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def slot_table(checkpoint: DataFrame) -> DataFrame:
     columns = cells.groupBy("slot").agg(_values_ordered_by("unit").alias("column"))
     decoder = checkpoint.where(F.col("layer") == "decoder2").withColumn("slot", F.col("unit").cast("int"))
     packed = F.concat("column", "weights", F.array("bias"))
-    return columns.join(decoder, "slot").select("slot", packed.alias("weights"))
+    return shuffle_join(columns, decoder, "slot").select("slot", packed.alias("weights"))
 
 
 def from_parameters(spark: SparkSession, parameters: Parameters) -> DataFrame:
@@ -96,7 +97,7 @@ def from_slot_table(core: Parameters, slots: DataFrame) -> DataFrame:
     fixed_size = from_parameters(slots.sparkSession, core)
     cells = slots.select("slot", F.posexplode(F.slice("weights", 1, hidden)).alias("unit", "value"))
     encoder_rows = cells.groupBy("unit").agg(_values_ordered_by("slot").alias("weights"))
-    encoder = fixed_size.where(F.col("layer") == "encoder").drop("weights").join(encoder_rows, "unit")
+    encoder = shuffle_join(fixed_size.where(F.col("layer") == "encoder").drop("weights"), encoder_rows, "unit")
     decoder = slots.select(
         F.lit("decoder2").alias("layer"),
         F.col("slot").cast("long").alias("unit"),

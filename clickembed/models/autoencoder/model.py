@@ -4,40 +4,33 @@ Examples are rows with an ``active`` column; see :mod:`clickembed.operators.exam
 in double precision and decode the latent mean, so their results are repeatable.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickembed.functions.arrays import to_lists, to_matrix, with_columns, working_slices
-from clickembed.functions.draws import bucket
+from clickembed.functions.arrays import to_lists, to_matrix, with_columns
 from clickembed.functions.vectors import affine
-from clickembed.limits import MODEL_BYTES
-from clickembed.models.autoencoder import checkpoint as checkpoints
 from clickembed.models.autoencoder import network
-from clickembed.models.autoencoder.network import FIRST_ITEM, LOOKUPS, Cells, Latent, Parameters
-from clickembed.operators.content import slot_vectors
+from clickembed.models.autoencoder.network import LOOKUPS, Latent, Parameters
 from clickembed.operators.ranking import Scores, Summary
-from clickembed.operators.sums import Batches, sum_vectors
-from clickembed.operators.tiles import Partials, cogroup_tiles, tile_count
-from clickembed.operators.vocabulary import checked_vocabulary
-from clickembed.sources.datasets import read_vocabulary, write_vocabulary
-from clickembed.sources.staging import Sized, stage, stage_with_row_ids
+from clickembed.operators.tiles import Partials
+from clickembed.sources.datasets import write_vocabulary
+from clickembed.sources.staging import Sized
 
-# One number per slot must fit in a checkpoint's row, and in the broadcast of content scores.
+# One number per slot must fit in a checkpoint's row, and in the broadcast of content lifts.
 MAX_SLOTS = 1 << 26
 
-_LATENT = "mu array<double>, logvar array<double>"
+LATENT_FIELDS = "mu array<double>, logvar array<double>"
 
 
 @dataclass(frozen=True)
 class Autoencoder(ABC):
+    """``core`` holds the layers whose size does not depend on the vocabulary."""
+
     vocabulary: Sized
     core: Parameters
     lookup: str
@@ -56,8 +49,8 @@ class Autoencoder(ABC):
         return replace(self, lookup=lookup)
 
     def save(self, folder: str) -> None:
-        """Store the weights together with the vocabulary that gives their slots a meaning."""
-        self.checkpoint().write.mode("overwrite").parquet(f"{folder}/weights")
+        """Store the weights together with their lookup and the vocabulary that gives their slots a meaning."""
+        self.checkpoint().withColumn("lookup", F.lit(self.lookup)).write.mode("overwrite").parquet(f"{folder}/weights")
         write_vocabulary(self.vocabulary.frame, f"{folder}/vocabulary")
 
     @abstractmethod
@@ -73,138 +66,6 @@ class Autoencoder(ABC):
         """Hand every slot's probability to ``summarise``; the rows it sees have ``mu`` and ``logvar``."""
 
 
-@dataclass(frozen=True)
-class BroadcastAutoencoder(Autoencoder):
-    """A model that fits in a worker. Applying it takes one pass and no shuffle."""
-
-    parameters: Parameters
-    shared: Broadcast
-
-    @classmethod
-    def of(cls, vocabulary: Sized, parameters: Parameters, lifts: np.ndarray, lookup: str) -> "BroadcastAutoencoder":
-        precise = {name: values.astype(np.float64, copy=False) for name, values in parameters.items()}
-        precise |= {"lifts": lifts, "resting": network.resting_input(precise)}
-        shared = vocabulary.frame.sparkSession.sparkContext.broadcast(precise)
-        return cls(vocabulary, network.core_of(parameters), lookup, parameters, shared)
-
-    def checkpoint(self) -> DataFrame:
-        return checkpoints.from_parameters(self.vocabulary.frame.sparkSession, self.parameters)
-
-    def encode(self, examples: DataFrame) -> DataFrame:
-        shared, lookup = self.shared, self.lookup
-
-        @F.arrow_udf(_LATENT)
-        def encode_active(active: pa.Array) -> pa.Array:
-            parts = working_slices([active], len(shared.value["lifts"]))
-            return pa.concat_arrays([_latent_struct(_encode(shared.value, part, lookup)) for part in parts])
-
-        return examples.withColumn("latent", encode_active("active")).select(*examples.columns, "latent.*")
-
-    def map_scores(self, examples: DataFrame, summarise: Summary, schema: str) -> Partials:
-        shared, lookup = self.shared, self.lookup
-
-        def score(batches: Batches) -> Batches:
-            slots = np.arange(len(shared.value["lifts"]), dtype=np.int32)
-            for batch in working_slices(batches, len(slots)):
-                yield summarise(_scores(shared.value, batch, _encode(shared.value, batch["active"], lookup), slots))
-
-        return Partials(examples.mapInArrow(score, schema), whole=True)
-
-
-@dataclass(frozen=True)
-class ShardedAutoencoder(Autoencoder):
-    """A model whose per-slot weights stay in a table. Each task meets one block of slots."""
-
-    slots: Sized
-    lifts: Broadcast
-
-    @classmethod
-    def of(cls, vocabulary: Sized, core: Parameters, slots: Sized, vectors: DataFrame, lookup: str) -> "ShardedAutoencoder":
-        lifts = vectors.sparkSession.sparkContext.broadcast(content_lifts(vectors, core, slots.rows))
-        return cls(vocabulary, core, lookup, slots.narrowed(slots.frame.select("slot", "weights")), lifts)
-
-    def checkpoint(self) -> DataFrame:
-        return checkpoints.from_slot_table(self.core, self.slots.frame)
-
-    def encode(self, examples: DataFrame) -> DataFrame:
-        core = self.core
-
-        @F.arrow_udf(_LATENT)
-        def encode_input(inputs: pa.Array) -> pa.Array:
-            return _latent_struct(network.encode(core, to_matrix(inputs)))
-
-        rows = self.with_encoder_input(examples).frame
-        return rows.withColumn("latent", encode_input("encoder_input")).select(*examples.columns, "latent.*")
-
-    def map_scores(self, examples: DataFrame, summarise: Summary, schema: str) -> Partials:
-        def score(batches: Batches, p: Parameters, slots: np.ndarray) -> Batches:
-            for batch in batches:
-                yield summarise(_scores(p, batch, network.encode(p, to_matrix(batch["encoder_input"])), slots))
-
-        return Partials(self.map_blocks(self.with_encoder_input(examples), score, schema), whole=False)
-
-    def with_encoder_input(self, examples: DataFrame) -> Sized:
-        """Add a ``row_id`` and the ``encoder_input``, summed over the blocks."""
-        lifts, lookup = self.lifts, self.lookup
-
-        def contribute(batches: Batches, p: Parameters, slots: np.ndarray) -> Batches:
-            resting = network.resting_input(p)
-            for batch in batches:
-                lifted = network.lifted_input(p, Cells.of(batch["active"], lookup).within(slots), lifts.value)
-                yield pa.record_batch({"row_id": batch["row_id"], "vector": to_lists(resting + lifted)})
-
-        rows = stage_with_row_ids(examples, "examples")
-        actives = rows.narrowed(rows.frame.select("row_id", "active"))
-        sums = sum_vectors(self.map_blocks(actives, contribute, "row_id bigint, vector array<double>"), "row_id")
-        return stage(rows.frame.join(sums.select("row_id", F.col("vector").alias("encoder_input")), "row_id"), "encoded")
-
-    def map_blocks(
-        self, rows: Sized, kernel: Callable[[Batches, Parameters, np.ndarray], Batches], schema: str
-    ) -> DataFrame:
-        """Call ``kernel(batches, parameters, slots)`` for each lane of the rows and each block of slots."""
-        core = self.core
-
-        def on_tile(lane: pa.Table, block: pa.Table) -> Iterator[pa.RecordBatch]:
-            block = block.sort_by("slot")
-            parameters = core | network.unpack_slots(to_matrix(block["weights"]))
-            return kernel(working_slices(lane.to_batches(), len(block)), parameters, block["slot"].to_numpy())
-
-        lanes, blocks = tile_count(rows), tile_count(self.slots)
-        block = F.floor(F.col("slot") / math.ceil(self.slots.rows / blocks)).cast("int")
-        in_lanes, in_blocks = rows.frame.withColumn("lane", bucket(lanes, "row_id")), self.slots.frame.withColumn("block", block)
-        return cogroup_tiles(in_lanes, in_blocks, F.lit(lanes), F.lit(blocks), on_tile, schema)
-
-
-def bind_checkpoint(checkpoint: DataFrame, vocabulary: Sized, content: DataFrame, lookup: str = FIRST_ITEM) -> Autoencoder:
-    """Check a checkpoint against its vocabulary, and broadcast it if its shapes prove it small enough."""
-    n_slots = vocabulary.rows + 1
-    widths = checkpoints.check_shapes(checkpoint, n_slots)
-    vectors = slot_vectors(content, vocabulary, widths.content)
-    if 8 * widths.n_parameters(n_slots) <= MODEL_BYTES.of(checkpoint.sparkSession):
-        parameters = checkpoints.collect_parameters(checkpoint)
-        return BroadcastAutoencoder.of(vocabulary, parameters, content_lifts(vectors, parameters, n_slots), lookup)
-    slots = stage(checkpoints.slot_table(checkpoint), "slot-weights")
-    return ShardedAutoencoder.of(vocabulary, checkpoints.collect_core(checkpoint), slots, vectors, lookup)
-
-
-def load_autoencoder(folder: str, content: DataFrame, lookup: str = FIRST_ITEM) -> Autoencoder:
-    """Read a model that :meth:`Autoencoder.save` stored."""
-    spark = content.sparkSession
-    vocabulary = checked_vocabulary(read_vocabulary(spark, f"{folder}/vocabulary"))
-    return bind_checkpoint(spark.read.parquet(f"{folder}/weights"), vocabulary, content, lookup)
-
-
-def content_lifts(vectors: DataFrame, core: Parameters, n_slots: int) -> np.ndarray:
-    """Every slot's lift. Executors reduce each description vector to this one number."""
-    if n_slots > MAX_SLOTS:
-        raise ValueError(f"a model can have at most {MAX_SLOTS} slots, got {n_slots}")
-    direction = network.lift_direction({name: values.astype(np.float64) for name, values in core.items()})
-    found = vectors.select("item_index", affine(F.col("vector"), direction[None], np.zeros(1))[0].alias("lift")).toArrow()
-    lifts = np.zeros(n_slots)
-    lifts[found["item_index"].to_numpy()] = found["lift"].to_numpy()
-    return lifts
-
-
 def project_items(described: DataFrame, core: Parameters) -> DataFrame:
     """Replace each item's description ``vector`` by its learned ``embedding`` and content ``score``.
 
@@ -221,14 +82,22 @@ def project_items(described: DataFrame, core: Parameters) -> DataFrame:
     return described.withColumn("projected", project("vector")).select(*others, "projected.*")
 
 
-def _encode(p: Parameters, active: pa.Array, lookup: str) -> Latent:
-    return network.encode(p, p["resting"] + network.lifted_input(p, Cells.of(active, lookup), p["lifts"]))
+def content_lifts(vectors: DataFrame, core: Parameters, n_slots: int) -> np.ndarray:
+    """Every slot's lift. Executors reduce each ``vector`` of an ``item_index`` to this one number."""
+    if n_slots > MAX_SLOTS:
+        raise ValueError(f"a model can have at most {MAX_SLOTS} slots, got {n_slots}")
+    direction = network.lift_direction(network.in_double_precision(core))
+    lift = affine(F.col("vector"), direction[None], np.zeros(1))[0]
+    found = vectors.select("item_index", lift.alias("lift")).toArrow()
+    lifts = np.zeros(n_slots)
+    lifts[found["item_index"].to_numpy()] = found["lift"].to_numpy()
+    return lifts
 
 
-def _latent_struct(latent: Latent) -> pa.StructArray:
+def latent_struct(latent: Latent) -> pa.StructArray:
     return pa.StructArray.from_arrays([to_lists(latent.mu), to_lists(latent.logvar)], ["mu", "logvar"])
 
 
-def _scores(p: Parameters, batch: pa.RecordBatch, latent: Latent, slots: np.ndarray) -> Scores:
+def decoded_scores(p: Parameters, batch: pa.RecordBatch, latent: Latent, slots: np.ndarray) -> Scores:
     rows = with_columns(batch, mu=to_lists(latent.mu), logvar=to_lists(latent.logvar))
     return Scores(rows, network.decode(p, latent.mu)[1], slots)

@@ -94,6 +94,10 @@ def core_of(parameters: Parameters) -> Parameters:
     return {name: values for name, values in parameters.items() if name not in SLOT_PARAMETERS}
 
 
+def in_double_precision(parameters: Parameters) -> Parameters:
+    return {name: values.astype(np.float64, copy=False) for name, values in parameters.items()}
+
+
 def pack_slots(parameters: Parameters) -> np.ndarray:
     return np.column_stack([parameters[name] for name in SLOT_PARAMETERS])
 
@@ -131,8 +135,11 @@ def encode(p: Parameters, encoder_input: np.ndarray) -> Latent:
 def decode(p: Parameters, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The decoder's hidden layer, and each slot's probability."""
     hidden = np.maximum(_forward(p, "decoder1", z), 0)
+    values = _forward(p, "decoder2", hidden)
     with np.errstate(over="ignore"):
-        return hidden, 1 / (1 + np.exp(-_forward(p, "decoder2", hidden)))
+        np.exp(np.negative(values, out=values), out=values)
+    values += 1
+    return hidden, np.reciprocal(values, out=values)
 
 
 def cross_entropy(probabilities: np.ndarray, ones: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -140,7 +147,8 @@ def cross_entropy(probabilities: np.ndarray, ones: tuple[np.ndarray, np.ndarray]
     likelihoods = 1 - probabilities
     likelihoods[ones] = probabilities[ones]
     with np.errstate(divide="ignore"):
-        return -np.maximum(np.log(likelihoods), -MAX_SLOT_LOSS).sum(axis=1, dtype=np.float64)
+        logs = np.log(likelihoods, out=likelihoods)
+    return -np.maximum(logs, -MAX_SLOT_LOSS, out=logs).sum(axis=1, dtype=np.float64)
 
 
 def divergence(mu: np.ndarray, logvar: np.ndarray) -> np.ndarray:
@@ -151,7 +159,10 @@ def divergence(mu: np.ndarray, logvar: np.ndarray) -> np.ndarray:
 def output_gradients(
     p: Parameters, latent: Latent, noise: np.ndarray | float, cells: Cells, with_divergence: bool = True
 ) -> tuple[Parameters, np.ndarray]:
-    """Back from the loss to the encoder's input: the gradients on the way with ``bce``, and that input's."""
+    """Back from the loss to the encoder's input.
+
+    Returns the gradients of the layers on the way, with the sums ``bce`` and ``kld``, and that of the input.
+    """
     gradients = {}
     jitter = noise * np.exp(latent.logvar / 2)
     z = latent.mu + jitter
@@ -163,6 +174,7 @@ def output_gradients(
     d_mu = _backward(p, "decoder1", z, d_hidden, gradients)
     d_logvar = d_mu * jitter / 2
     if with_divergence:
+        gradients["kld"] = divergence(latent.mu, latent.logvar).sum(keepdims=True)
         d_mu, d_logvar = d_mu + latent.mu, d_logvar + np.expm1(latent.logvar) / 2
     d_input = _backward(p, "enc_mu", latent.hidden, d_mu, gradients)
     d_input += _backward(p, "enc_logvar", latent.hidden, d_logvar, gradients)
@@ -202,8 +214,8 @@ def batch_gradients(p: Parameters, content: np.ndarray, cells: Cells, noise: np.
     latent = encode(p, resting_input(p) + lifted_input(p, cells, lifts))
     gradients, d_input = output_gradients(p, latent, noise, cells)
     gradients |= input_gradients(p, cells, lifts, d_input)
-    gradients |= content_gradients(p, gradients.pop("lifts") @ content, gradients.pop("base"))
-    return gradients | {"kld": divergence(latent.mu, latent.logvar).sum(keepdims=True)}
+    d_direction, d_base = gradients.pop("lifts") @ content, gradients.pop("base")
+    return gradients | content_gradients(p, d_direction, d_base)
 
 
 def _lift_matrix(cells: Cells, lifts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,7 +227,9 @@ def _lift_matrix(cells: Cells, lifts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _forward(p: Parameters, layer: str, inputs: np.ndarray) -> np.ndarray:
-    return inputs @ p[f"{layer}.weights"].T + p[f"{layer}.bias"]
+    outputs = inputs @ p[f"{layer}.weights"].T
+    outputs += p[f"{layer}.bias"]
+    return outputs
 
 
 def _backward(p: Parameters, layer: str, inputs: np.ndarray, d_outputs: np.ndarray, into: Parameters) -> np.ndarray:

@@ -19,7 +19,7 @@ from clickembed.operators.neighbours import nearest_neighbours
 from clickembed.operators.ordering import number_rows
 from clickembed.operators.pooling import mean_of_vectors
 from clickembed.operators.ranking import VectorScorer, rank_targets
-from clickembed.sources.staging import Sized, measure, stage
+from clickembed.sources.staging import Sized, materialise, measure, stage
 
 # Each training task learns from its own share before the shares are averaged, so it needs enough
 # tokens to learn from, and few enough to finish in minutes.
@@ -72,14 +72,14 @@ class TokenVectors:
     def rank_transitions(self, narratives: DataFrame) -> DataFrame:
         """For each step from one known token to another: how the model and plain popularity rank it."""
         by_popularity = number_rows(self.table.frame.drop("vector"), [F.desc("occurrences"), "token"], "place")
-        places = stage(by_popularity.select("token", "place"), "token-places")
+        places = stage(by_popularity.select("token", "place"))
         steps = followers(narratives, 1).groupBy("token", "next_token").agg(F.count("*").alias("n_transitions"))
         steps = lookup_join(steps, places, "token")
         steps = lookup_join(steps, places.narrowed(places.frame.toDF("next_token", "next_place")), "next_token")
-        steps = stage(steps, "transitions").frame
+        steps = materialise(steps)
 
         targets = steps.groupBy("token").agg(F.collect_list("next_token").alias("targets"))
-        rows = targets.join(self.table.frame, "token").withColumn("excluded", F.array("token"))
+        rows = targets.join(self.table.join_side(), "token").withColumn("excluded", F.array("token"))
         ranks = rank_targets(VectorScorer(self.by_id()), rows, ["token"])
         ranks = ranks.withColumnsRenamed({"target": "next_token", "rank": "model_rank"})
         # A token is no candidate for itself, which moves everything behind it up by one place.
@@ -96,9 +96,9 @@ def fit_skipgram(narratives: DataFrame, settings: SkipGramSettings = SkipGramSet
     large for that is fitted by distributed matrix factorisation instead.
     """
     spark = narratives.sparkSession
-    sentences = stage(_sentences(narratives), "sentences").frame
+    sentences = materialise(_sentences(narratives))
     frequent = token_occurrences(sentences).where(F.col("occurrences") >= settings.min_occurrences)
-    counts = stage(frequent, "token-counts", tokens=F.sum("occurrences"))
+    counts = stage(frequent, tokens=F.sum("occurrences"))
 
     if not counts.rows:
         vectors = counts.frame.select("token", zeros(settings.width, "float").alias("vector"))
@@ -106,7 +106,7 @@ def fit_skipgram(narratives: DataFrame, settings: SkipGramSettings = SkipGramSet
         vectors = _train_replicated(sentences, counts.stats["tokens"], settings)
     else:
         vectors = _factorise(sentences, counts, settings)
-    return TokenVectors(stage(counts.frame.join(vectors, "token"), "token-vectors"), settings.width)
+    return TokenVectors(stage(counts.join_side().join(vectors, "token")), settings.width)
 
 
 def _sentences(narratives: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def _factorise(sentences: DataFrame, counts: Sized, settings: SkipGramSettings)
 
     See Levy and Goldberg, 2014. Alternating least squares keeps the factors partitioned.
     """
-    ids = stage(number_rows(counts.frame, ["token"], "id"), "token-ids")
+    ids = stage(number_rows(counts.frame, ["token"], "id"))
     partners = ids.narrowed(ids.frame.toDF("partner", "partner_occurrences", "partner_id"))
     pairs = lookup_join(lookup_join(cooccurrences(sentences, settings.window), ids, "token"), partners, "partner")
     by_chance = F.col("occurrences") / counts.stats["tokens"] * F.col("partner_occurrences") * 2 * settings.window
@@ -160,5 +160,5 @@ def _factorise(sentences: DataFrame, counts: Sized, settings: SkipGramSettings)
         numItemBlocks=blocks,
         seed=settings.seed,
     )
-    factors = estimator.fit(stage(associations.unionByName(selves), "associations").frame).userFactors
-    return ids.frame.join(factors, "id").select("token", F.col("features").alias("vector"))
+    factors = estimator.fit(materialise(associations.unionByName(selves))).userFactors
+    return ids.join_side().join(factors, "id").select("token", F.col("features").alias("vector"))

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from clickembed.limits import BROADCAST_BYTES, TILE_BYTES
 from clickembed.operators.ordering import top_per_group
 from clickembed.operators.ranking import best_among, best_cells
 from clickembed.operators.tiles import cogroup_tiles, map_tiles
-from clickembed.sources.staging import Sized, stage
+from clickembed.sources.staging import Sized, materialise, measure, stage
 
 DEFAULT_RECALL = 0.97
 
@@ -52,18 +53,18 @@ def approximate_neighbours(
     ``points`` has a unique bigint ``id`` and a ``vector``. Every point gets ``k`` neighbours, or all
     others if there are fewer; about the share ``recall`` of them are among its true nearest.
     """
-    staged = stage(points.select("id", "vector"), "points")
+    staged = stage(points.select("id", "vector"))
     centres = points.sparkSession.sparkContext.broadcast(_fit_centres(staged, cells, seed))
-    homed = stage(staged.spread().withColumn("cell", _home_cell(centres)), "points-in-cells")
-    members = stage(_without_surplus_copies(homed.frame, k), "cell-members")
+    homed = stage(staged.spread().withColumn("cell", _home_cell(centres)))
+    members = stage(_without_surplus_copies(homed.frame, k))
     hits = _closest(_search(homed.frame, members, k), k)
 
     if len(centres.value) > 1:
-        hits = stage(hits, "home-hits").frame
-        radii = hits.where(F.col("rank") == k).select("id", F.col("distance").alias("radius"))
-        seekers = homed.narrowed(homed.frame.join(radii, "id", "left").fillna({"radius": math.inf}))
+        hits = materialise(hits)
+        radii = measure(hits.where(F.col("rank") == k).select("id", F.col("distance").alias("radius")))
+        seekers = homed.narrowed(homed.frame.join(radii.join_side(), "id", "left").fillna({"radius": math.inf}))
         reach = _calibrate(seekers, members, centres.value, k, recall, seed)
-        routes = stage(seekers.spread().withColumn("cell", _cells_in_reach(centres, reach)), "routes")
+        routes = stage(seekers.frame.withColumn("cell", _cells_in_reach(centres, reach)))
         visits = routes.frame.withColumn("cell", F.explode("cell"))
         hits = _closest(hits.drop("rank").unionByName(_search(visits, members, k)), k)
     return hits.select("id", "rank", "neighbour_id", "distance")
@@ -82,10 +83,11 @@ def _fit_centres(points: Sized, cells: int | None, seed: int) -> np.ndarray:
     if cells > 1:
         share = min(1.0, cells * TRAINING_POINTS_PER_CELL / max(points.rows, 1))
         drawn = points.frame.where(chance(F.col("id"), share, "centres", seed)).select("vector").distinct()
-        drawn = stage(drawn, "centre-input")
+        drawn = stage(drawn)
         if drawn.rows > 1:
-            kmeans = KMeans(featuresCol="vector", k=cells, initMode="random", maxIter=6, solver="block", seed=seed)
-            return np.stack(kmeans.fit(drawn.spread(2048)).clusterCenters())
+            kmeans = KMeans(k=cells, initMode="random", maxIter=6, solver="block", seed=seed)
+            features = drawn.spread(2048).select(array_to_vector(F.col("vector")).alias("features"))
+            return np.stack(kmeans.fit(features).clusterCenters())
     return np.empty((1, 0))
 
 
@@ -133,7 +135,7 @@ def _calibrate(seekers: Sized, members: Sized, centres: np.ndarray, k: int, reca
     if recall >= 1:
         return 1.0
     is_probe = chance(F.col("id"), min(1.0, CALIBRATION_POINTS / seekers.rows), "calibration", seed)
-    probes = stage(seekers.frame.where(is_probe), "probes")
+    probes = stage(seekers.frame.where(is_probe))
     exact = map_tiles(probes.narrowed(probes.frame.drop("radius")), members, partial(_hits, k=k), _HITS)
     truth = _closest(exact.frame, k).join(probes.join_side(), "id").toArrow()
 
@@ -151,7 +153,7 @@ def _search(visits: DataFrame, members: Sized, k: int) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias(name))
 
     grid = tiles_per_cell(visits, "lanes").join(tiles_per_cell(members.frame, "blocks"), "cell")
-    grid = stage(grid, "tiles-per-cell").join_side()
+    grid = stage(grid).join_side()
     lanes, blocks = F.col("lanes"), F.col("blocks")
     in_lanes = visits.join(grid, "cell").withColumn("lane", bucket(lanes, "id"))
     in_blocks = members.frame.join(grid, "cell").withColumn("block", bucket(blocks, "id"))

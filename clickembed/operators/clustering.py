@@ -17,8 +17,9 @@ def cluster_vectors(rows: DataFrame, vector: str, max_clusters: int, seed: int =
 
     The means are taken again after the last assignment, because k-means ends one step behind them.
     """
-    staged = stage(rows, "cluster-input")
-    if not staged.rows:
+    staged = stage(rows, has_variety=F.min(F.xxhash64(vector)) != F.max(F.xxhash64(vector)))
+    if not staged.stats["has_variety"]:
+        # Spark ML needs two different vectors.
         return staged.frame.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     def with_features(frame: DataFrame) -> DataFrame:
@@ -28,4 +29,4 @@ def cluster_vectors(rows: DataFrame, vector: str, max_clusters: int, seed: int =
     assigned = model.transform(with_features(staged.frame))
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     distance = squared_distance(F.col(vector), F.col("mean")).alias("distance")
-    return lookup_join(assigned, stage(means, "cluster-means"), "cluster").select(*rows.columns, "cluster", distance)
+    return lookup_join(assigned, stage(means), "cluster").select(*rows.columns, "cluster", distance)

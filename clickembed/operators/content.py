@@ -58,7 +58,7 @@ def content_matrix(content: DataFrame, vocabulary: Sized, width: int = CONTENT_W
         F.isnotnull("vector").alias("has_vector"),
         F.coalesce("vector", zeros(width, "float")).alias("embedding"),
     )
-    staged = stage(matrix, "content-matrix", full_width=F.count_if(F.size("embedding") == width))
+    staged = stage(matrix, full_width=F.count_if(F.size("embedding") == width))
     if not staged.rows == staged.stats["full_width"] == vocabulary.rows + 1:
         raise DataError(
             f"expected {vocabulary.rows + 1} content vectors of width {width}, "

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import token_item_id
+from clickembed.operators.joins import shuffle_join
 from clickembed.operators.ordering import top_per_group
 from clickembed.operators.sessions import session_struct, whole_and_segments
 from clickembed.sources.schemas import SEGMENT
@@ -32,7 +33,7 @@ def _reach_into_next_segments(segments: DataFrame, window: int) -> DataFrame:
     later = Window.partitionBy("session").orderBy(SEGMENT).rowsBetween(1, window)
     heads = segments.select("session", SEGMENT, F.slice("narrative", 1, window).alias("head"))
     overhangs = heads.withColumn("overhang", F.flatten(F.collect_list("head").over(later)))
-    extended = segments.join(overhangs, ["session", SEGMENT])
+    extended = shuffle_join(segments, overhangs, ["session", SEGMENT])
     return extended.select("narrative", F.concat("narrative", "overhang").alias("reach"))
 
 

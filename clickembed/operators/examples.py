@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import contiguous, nest, unnest
+from clickembed.functions.barriers import evaluated_once
 from clickembed.functions.tokens import is_item_view, token_item_id
 from clickembed.limits import BROADCAST_BYTES
-from clickembed.operators.joins import lookup_join
+from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.operators.narratives import MIN_TOKENS
 from clickembed.operators.sessions import whole_and_segments
 from clickembed.operators.validation import refuse_any
-from clickembed.sources.schemas import SESSION_KEY
+from clickembed.sources.schemas import SEGMENT, SESSION_KEY
 from clickembed.sources.staging import Sized, stage_with_row_ids
 
 
@@ -46,14 +47,14 @@ def _index_in_place(narratives: DataFrame, vocabulary: Sized) -> DataFrame:
         unknown = nest(rows[~known], tokens.filter(~known), len(lists))
         return pa.StructArray.from_arrays([indices, unknown], ["indices", "unknown_tokens"])
 
-    return narratives.withColumn("found", look_up("narrative")).select(*narratives.columns, "found.*")
+    return narratives.withColumn("found", evaluated_once(look_up("narrative"))).select(*narratives.columns, "found.*")
 
 
 def _index_by_join(narratives: DataFrame, vocabulary: Sized) -> DataFrame:
     def in_order(column: str, condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, F.struct("position", column))))[column]
 
-    rows = stage_with_row_ids(narratives, "narratives").frame
+    rows = stage_with_row_ids(narratives).frame
     tokens = rows.select("row_id", F.posexplode_outer("narrative").alias("position", "item_token"))
     is_known = F.isnotnull("item_index")
     found = (
@@ -64,7 +65,7 @@ def _index_by_join(narratives: DataFrame, vocabulary: Sized) -> DataFrame:
             in_order("item_token", ~is_known & F.isnotnull("position")).alias("unknown_tokens"),
         )
     )
-    return rows.join(found, "row_id").drop("row_id")
+    return shuffle_join(rows, found, "row_id").drop("row_id")
 
 
 def active_slots(indices: Column | str) -> Column:

@@ -1,10 +1,14 @@
-"""Joining a large, skewed table to a lookup table that may itself be large."""
+"""Joins that stay balanced and never broadcast a table of unknown size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.limits import BROADCAST_BYTES, HOT_KEY_ROWS
-from clickembed.sources.staging import Sized, stage
+from clickembed.sources.staging import Sized, materialise
+
+# The heaviest keys are salted, which bounds their list to 2 MB. Any other key holds at most one
+# part in this many of the rows, and is joined as usual.
+MAX_SALTED_KEYS = 100_000
 
 # A stream cannot be counted in advance, so all its keys are spread this many ways.
 STREAM_SALTS = 32
@@ -21,15 +25,24 @@ def lookup_join(facts: DataFrame, lookup: Sized, key: str, how: str = "inner") -
     if facts.isStreaming:
         return _salted_join(facts, lookup.frame, key, how, F.lit(STREAM_SALTS))
 
-    rows_per_task = HOT_KEY_ROWS.of(facts.sparkSession)
-    spread = facts.groupBy(key).agg(F.ceil(F.count("*") / rows_per_task).alias("ways")).where("ways > 1")
-    hot_keys = stage(spread.withColumnRenamed(key, "hot_key"), "hot-keys").join_side()
-    sides = [side.join(hot_keys, F.col(key).eqNullSafe(F.col("hot_key")), "left") for side in (facts, lookup.frame)]
+    ways = F.ceil(F.count("*") / HOT_KEY_ROWS.of(facts.sparkSession)).alias("ways")
+    hot_keys = facts.groupBy(F.xxhash64(key).alias("hot_hash")).agg(ways).where(F.col("ways") > 1)
+    hot_keys = F.broadcast(materialise(hot_keys.orderBy(F.desc("ways")).limit(MAX_SALTED_KEYS)))
+    sides = [side.join(hot_keys, F.xxhash64(key) == F.col("hot_hash"), "left") for side in (facts, lookup.frame)]
     return _salted_join(*sides, key, how, F.coalesce("ways", F.lit(1)))
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """A join of two tables that both grow with the data.
+
+    Spark takes an array for one element when it estimates sizes, so left to itself it might broadcast
+    a table of vectors that is hundreds of times larger than it thinks.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, ways: Column) -> DataFrame:
     # Unlike a random salt, the source partition is the same when a task is retried.
-    salted = facts.withColumn("salt", F.pmod(F.spark_partition_id(), ways)).drop("hot_key", "ways")
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("hot_key", "ways")
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    salted = facts.withColumn("salt", F.pmod(F.spark_partition_id(), ways)).drop("hot_hash", "ways")
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1))).drop("hot_hash", "ways")
+    return shuffle_join(salted, repeated, [key, "salt"], how).drop("salt")

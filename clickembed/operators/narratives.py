@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickembed.functions.barriers import evaluated_once
 from clickembed.functions.tokens import tokenize
 from clickembed.operators.sessions import collect_sessions, keep_long, session_struct, whole_and_segments
 from clickembed.sources.schemas import EVENT_FIELDS
@@ -22,7 +23,7 @@ def session_events(clicks: DataFrame, min_events: int = 1) -> DataFrame:
 
 
 def with_narrative(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("narrative", tokenize(F.col("events")))
+    return sessions.withColumn("narrative", evaluated_once(tokenize(F.col("events"))))
 
 
 def build_narratives(clicks: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickembed.sources.staging import stage
+from clickembed.sources.staging import materialise
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
@@ -15,7 +15,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
     total of the ranges before it; that table of shifts has one row per shuffle partition.
     """
     ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    ranged = stage(ranged, "ranges").frame
+    ranged = materialise(ranged)
     sums = ranged.groupBy("range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     sums = {row["range"]: row for row in sums.collect()}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickembed.functions.arrays import contiguous, to_lists, to_matrix, unnest
 from clickembed.functions.vectors import zeros
 from clickembed.limits import MODEL_BYTES
-from clickembed.operators.joins import lookup_join
+from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.operators.sums import sum_vectors
 from clickembed.sources.staging import Sized, stage_with_row_ids
 
@@ -45,11 +45,11 @@ def _pool_in_place(rows: DataFrame, tokens: str, vectors: Sized, width: int) ->
 
 
 def _pool_by_join(rows: DataFrame, tokens: str, vectors: Sized, width: int) -> DataFrame:
-    numbered = stage_with_row_ids(rows, "token-lists").frame
+    numbered = stage_with_row_ids(rows).frame
     occurrences = numbered.select("row_id", F.explode(tokens).alias("id"))
     sums = sum_vectors(lookup_join(occurrences, vectors, "id"), "row_id").withColumnRenamed("vector", "total")
     mean = F.transform("total", lambda value: value / F.col("n_tokens"))
-    return numbered.join(sums, "row_id", "left").select(
+    return shuffle_join(numbered, sums, "row_id", "left").select(
         *rows.columns,
         F.coalesce(F.col("n_vectors").cast("int"), F.lit(0)).alias("n_known"),
         F.coalesce(mean, zeros(width)).alias("embedding"),

@@ -27,7 +27,7 @@ def item_audiences(clicks: DataFrame) -> DataFrame:
 def popular_items(clicks: DataFrame, min_visitors: int = MIN_VISITORS) -> Sized:
     """``item_id`` and ``n_visitors`` of the items that reach the threshold, staged for reuse."""
     popular = item_audiences(clicks).where(F.col("n_visitors") >= min_visitors)
-    return stage(popular.select("item_id", "n_visitors"), "popular-items")
+    return stage(popular.select("item_id", "n_visitors"))
 
 
 def clicks_on(clicks: DataFrame, items: Sized) -> DataFrame:

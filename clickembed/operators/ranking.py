@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import Lists, to_matrix, unit_rows, unnest, with_columns, working_slices
+from clickembed.operators.joins import shuffle_join
 from clickembed.operators.ordering import top_per_group
 from clickembed.operators.tiles import Partials, map_tiles
 from clickembed.sources.staging import Sized, stage
@@ -68,7 +69,7 @@ class VectorScorer:
             for batch in working_slices(lane.to_batches(), len(ids)):
                 yield summarise(Scores(batch, scale(to_matrix(batch["vector"])) @ candidates.T, ids))
 
-        return map_tiles(stage(rows, "rows-to-score"), self.candidates, kernel, schema)
+        return map_tiles(stage(rows), self.candidates, kernel, schema)
 
 
 def keyed_schema(rows: DataFrame, keys: Sequence[str], fields: str) -> str:
@@ -151,7 +152,7 @@ def rank_targets(scorer: Scorer, rows: DataFrame, keys: Sequence[str]) -> DataFr
         found = counted.groupBy(*keys).agg(F.collect_list(F.struct("target", "score")).alias("found"))
         scored = {"targets": F.col("found.target"), "target_scores": F.col("found.score")}
         found = found.select(F.struct(*keys).alias("key"), "found")
-        rows = rows.join(found, F.struct(*keys) == F.col("key")).withColumns(scored).drop("key", "found")
+        rows = shuffle_join(rows, found, F.struct(*keys) == F.col("key")).withColumns(scored).drop("key", "found")
         per_block = scorer.map_scores(rows, summarise, schema).frame
         counted = per_block.groupBy(*keys, "target", "score").agg(F.sum("ahead").alias("ahead"))
     return counted.select(*keys, "target", "score", (F.col("ahead") + 1).cast("int").alias("rank"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickembed.limits import SEGMENT_EVENTS
 from clickembed.operators.joins import lookup_join
 from clickembed.sources.schemas import SEGMENT, SESSION_KEY
-from clickembed.sources.staging import stage
+from clickembed.sources.staging import materialise, stage
 
 
 def session_struct() -> Column:
@@ -34,7 +34,7 @@ def collect_sessions(clicks: DataFrame, fields: Sequence[str], min_events: int =
     is_oversized = F.col("count") > limit
     is_noteworthy = F.col("count") >= min_events if min_events > 1 else is_oversized
     counts = clicks.groupBy("session_hash").count().where(is_noteworthy)
-    sizes = stage(counts, "session-sizes", oversized=F.count_if(is_oversized))
+    sizes = stage(counts, oversized=F.count_if(is_oversized))
 
     def collect(rows: DataFrame, *piece: str) -> DataFrame:
         events = F.sort_array(F.collect_list(F.struct(*fields)))
@@ -48,10 +48,11 @@ def collect_sessions(clicks: DataFrame, fields: Sequence[str], min_events: int =
     if not sizes.stats["oversized"]:
         return collect_whole(clicks)
 
-    oversized = stage(sizes.frame.where(is_oversized), "oversized-sessions").join_side()
-    segments = collect(_cut(clicks.join(oversized, "session_hash", "left_semi"), fields, limit), SEGMENT)
-    whole = collect_whole(clicks.join(oversized, "session_hash", "left_anti"))
-    return whole.unionByName(stage(segments, "segments").frame, allowMissingColumns=True)
+    oversized = stage(sizes.frame.where(is_oversized))
+    to_cut = materialise(lookup_join(clicks, oversized, "session_hash", "left_semi"))
+    segments = collect(_cut(to_cut, fields, limit), SEGMENT)
+    whole = collect_whole(lookup_join(clicks, oversized, "session_hash", "left_anti"))
+    return whole.unionByName(materialise(segments), allowMissingColumns=True)
 
 
 def _cut(clicks: DataFrame, fields: Sequence[str], limit: int) -> DataFrame:
@@ -77,7 +78,7 @@ def keep_long(sessions: DataFrame, min_length: int, array: str = "narrative") ->
         return kept
     segments = segments.withColumn("session", session_struct())
     lengths = segments.groupBy("session").agg(F.sum(F.size(array)).alias("length"))
-    long_enough = stage(lengths.where(F.col("length") >= min_length), "long-sessions")
+    long_enough = stage(lengths.where(F.col("length") >= min_length))
     return kept.unionByName(lookup_join(segments, long_enough, "session", "left_semi").drop("session"))
 
 

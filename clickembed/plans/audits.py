@@ -16,13 +16,17 @@ from clickembed.sources.staging import Sized, replace_partitioned
 
 def audit_events(spark: SparkSession, logs: Mapping[str, Paths], quarantine: str, strict: bool = False) -> DataFrame:
     """Write the events that cannot be tokenized to ``quarantine``; count verdicts per named log and date."""
-    named = [as_clicks(read_event_log(spark, paths)).withColumn("log_name", F.lit(name)) for name, paths in logs.items()]
+    named = [
+        as_clicks(read_event_log(spark, paths)).withColumn("log_name", F.lit(name)) for name, paths in logs.items()
+    ]
     judged = judge_events(reduce(DataFrame.unionByName, named), strict)
     violations(judged).write.mode("overwrite").parquet(quarantine)
     return judged.groupBy("log_name", "date", "verdict").agg(F.count("*").alias("n_rows"))
 
 
-def load_examples(lines: DataFrame, vocabulary: Sized, folder: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+def load_examples(
+    lines: DataFrame, vocabulary: Sized, folder: str, strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Parse narrative lines once; store and return the examples, and the refused lines with their reason.
 
     Both keep the columns that identify a line, such as ``file_path``.

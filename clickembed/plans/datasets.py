@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,8 @@ from clickembed.operators.splits import TEST, TRAIN, Split, side_narratives, wit
 from clickembed.operators.vocabulary import number_items
 from clickembed.sources.datasets import read_narratives, read_vocabulary, write_narratives, write_vocabulary
 from clickembed.sources.event_logs import Paths, read_event_log
-from clickembed.sources.folders import scratch_scope
 from clickembed.sources.schemas import SEGMENT
-from clickembed.sources.staging import replace_partitioned
+from clickembed.sources.staging import materialise, replace_partitioned
 
 logger = logging.getLogger(__name__)
 
@@ -107,27 +107,22 @@ def prepare_datasets(
     repaired by running it again. The log is grouped into sessions once; the sides are cut from those.
     """
     clicks = load_clicks(spark, start, end, item_logs)
-    with scratch_scope(spark, "prepare-datasets"):
-        n_items, popular = item_funnel(clicks, settings.min_visitors)
-        kept = clicks_on(clicks, popular)
-        narratives, n_popular_items, n_visitors = run_together(
-            spark,
-            lambda: build_narratives(kept, settings.min_tokens),
-            lambda: write_vocabulary(number_items(popular.frame), paths.vocabulary),
-            kept.select("visitor_id").distinct().count,
-        )
-        datasets = Datasets(spark, paths, SEGMENT in narratives.columns)
-
-        def write(name: str) -> int:
-            chosen = narratives if name == ALL else side_narratives(narratives, name, settings.split, settings.min_tokens)
-            lines = write_narratives(chosen, getattr(paths, name))
-            return session_keys(chosen).count() if datasets.segmented else lines
-
-        narratives.persist()
-        try:
-            set_sizes = [write(ALL), *run_together(spark, lambda: write(TRAIN), lambda: write(TEST))]
-        finally:
-            narratives.unpersist()
+    n_items, popular = item_funnel(clicks, settings.min_visitors)
+    kept = clicks_on(clicks, popular)
+    narratives, n_popular_items, n_visitors = run_together(
+        spark,
+        lambda: materialise(build_narratives(kept, settings.min_tokens)),
+        lambda: write_vocabulary(number_items(popular.frame), paths.vocabulary),
+        kept.select("visitor_id").distinct().count,
+    )
+    datasets = Datasets(spark, paths, SEGMENT in narratives.columns)
+
+    def write(name: str) -> int:
+        chosen = narratives if name == ALL else side_narratives(narratives, name, settings.split, settings.min_tokens)
+        lines = write_narratives(chosen, getattr(paths, name))
+        return session_keys(chosen).count() if datasets.segmented else lines
+
+    set_sizes = run_together(spark, *[partial(write, name) for name in (ALL, TRAIN, TEST)])
     funnel = Funnel(n_items, n_popular_items, n_visitors, *set_sizes)
     logger.info("prepared %s to %s: %s", start, end, funnel)
     return datasets, funnel
@@ -143,14 +138,13 @@ def prepare_unsplit(
 ) -> Datasets:
     """Write only the vocabulary and the set of all narratives, which is what a production model needs."""
     clicks = load_clicks(spark, start, end, item_logs)
-    with scratch_scope(spark, "prepare-unsplit"):
-        popular = popular_items(clicks, settings.min_visitors)
-        narratives, _ = run_together(
-            spark,
-            lambda: build_narratives(clicks_on(clicks, popular), settings.min_tokens),
-            lambda: write_vocabulary(number_items(popular.frame), paths.vocabulary),
-        )
-        write_narratives(narratives, paths.all)
+    popular = popular_items(clicks, settings.min_visitors)
+    narratives, _ = run_together(
+        spark,
+        lambda: build_narratives(clicks_on(clicks, popular), settings.min_tokens),
+        lambda: write_vocabulary(number_items(popular.frame), paths.vocabulary),
+    )
+    write_narratives(narratives, paths.all)
     return Datasets(spark, paths, SEGMENT in narratives.columns)
 
 

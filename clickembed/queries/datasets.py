@@ -191,7 +191,8 @@ SELECT *, {sql.side("role", "entity")} AS side FROM ({DISTINCT_ENTITIES_SQL}) WH
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the popular clicks as train, test and dropped; how each visitor and item pair fared."""
-    stored = datasets.write_split_clicks(keep_popular(tables.clicks(spark, data_dir)), new_folder(spark, "split-clicks"))
+    clicks = keep_popular(tables.clicks(spark, data_dir))
+    stored = datasets.write_split_clicks(clicks, new_folder(spark, "split-clicks"))
     return splits.with_sides(stored.groupBy("visitor_id", "item_id").agg(F.count("*").alias("n_clicks")))
 
 
@@ -205,4 +206,5 @@ FROM sided_clicks GROUP BY ALL"""
 def _stored(built: DataFrame) -> DataFrame:
     folder = new_folder(built.sparkSession, "narratives")
     storage.write_narratives(built, folder)
-    return join_segments(storage.read_narratives(built.sparkSession, folder, SEGMENT in built.columns), "events", "narrative")
+    stored = storage.read_narratives(built.sparkSession, folder, segmented=SEGMENT in built.columns)
+    return join_segments(stored, "events", "narrative")

@@ -88,7 +88,7 @@ FROM clicks JOIN audiences USING (item_id) LEFT JOIN vectors USING (item_id) GRO
 def session_content_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each narrative as the mean of its items' description vectors: a baseline that needs no training."""
     vectors = content.item_vectors(tables.content(spark, data_dir), "item_token").toDF("id", "vector")
-    pooled = mean_of_vectors(tables.archive(spark, data_dir), "narrative", stage(vectors, "described"), content.CONTENT_WIDTH)
+    pooled = mean_of_vectors(tables.archive(spark, data_dir), "narrative", stage(vectors), content.CONTENT_WIDTH)
     return pooled.select("narrative_id", "n_tokens", F.col("n_known").alias("n_with_vector"), "embedding")
 
 
@@ -107,7 +107,7 @@ GROUP BY narrative_id, n_tokens"""
 
 def read_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of a narrative folder as typed rows, with damaged ones flagged."""
-    return parse_lines(tables.read(spark, data_dir, "narrative_lines")).drop("file_path")
+    return parse_lines(tables.lines(spark, data_dir)).drop("file_path")
 
 
 PARSED_LINES_SQL = r"""
@@ -127,7 +127,7 @@ FROM judged"""
 
 def load_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A multi-hot example for each sound line whose tokens are all known; other lines are set aside."""
-    lines, vocabulary = tables.read(spark, data_dir, "narrative_lines"), tables.vocabulary(spark, data_dir)
+    lines, vocabulary = tables.lines(spark, data_dir), tables.vocabulary(spark, data_dir)
     accepted, _ = load_examples(lines, vocabulary, new_folder(spark, "judged-lines"))
     return accepted.drop("file_path")
 
@@ -135,7 +135,8 @@ def load_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAINING_EXAMPLES_SQL = f"""
 SELECT line_id, (SELECT count(*) + 1 FROM model_vocab)::INT AS width,
     list_sort(list(DISTINCT item_index::INT)) AS active
-FROM (SELECT line_id, unnest(narrative) AS item_token FROM ({PARSED_LINES_SQL})) LEFT JOIN model_vocab USING (item_token)
+FROM (SELECT line_id, unnest(narrative) AS item_token FROM ({PARSED_LINES_SQL}))
+LEFT JOIN model_vocab USING (item_token)
 GROUP BY line_id HAVING count(item_index) = count(*)"""
 
 

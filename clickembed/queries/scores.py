@@ -31,7 +31,8 @@ _DIVERGENCE = "(m * m + exp(l) - l - 1) / 2"
 def _rates_sql(threshold: str) -> str:
     return f"""count(*) FILTER (is_active) AS n_active, count(*) FILTER (y >= {threshold}) AS n_predicted,
     count(*) FILTER (is_active AND y >= {threshold}) AS n_correct,
-    if(n_predicted = 0, 0, n_correct / n_predicted) AS "precision", if(n_active = 0, 0, n_correct / n_active) AS recall"""
+    if(n_predicted = 0, 0, n_correct / n_predicted) AS "precision",
+    if(n_active = 0, 0, n_correct / n_active) AS recall"""
 
 
 def model_and_examples(spark: SparkSession, data_dir: str, fold: str | None = None) -> tuple[Autoencoder, DataFrame]:
@@ -147,7 +148,8 @@ def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRECISION_RECALL_SQL = f"""{_CELLS}
-SELECT fold, count(DISTINCT id) AS n_narratives, {_rates_sql("0.5")} FROM cells JOIN examples USING (id) GROUP BY fold"""
+SELECT fold, count(DISTINCT id) AS n_narratives, {_rates_sql("0.5")}
+FROM cells JOIN examples USING (id) GROUP BY fold"""
 
 
 def vae_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ views AS (
     FROM narratives),
 pairs AS (
     SELECT a.item_id, b.item_id AS neighbour_id, count(*) AS n_pairs
-    FROM (SELECT session, item_id, place + unnest(range(-5, 6)) AS place FROM views) a JOIN views b USING (session, place)
+    FROM (SELECT session, item_id, place + unnest(range(-5, 6)) AS place FROM views) a
+    JOIN views b USING (session, place)
     WHERE a.item_id <> b.item_id GROUP BY ALL)
 SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY n_pairs DESC, neighbour_id))::INT AS rank,
     neighbour_id, n_pairs
@@ -106,7 +107,7 @@ def cluster_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _catalog(spark: SparkSession, data_dir: str, slots: Sized) -> Sized:
     """``id``, ``vector`` and, for items that the model knows, ``item_index``."""
     vectors = comparable_vectors(tables.content(spark, data_dir))
-    return stage(vectors.join(slots.join_side().withColumnRenamed("item_id", "id"), "id", "left"), "catalog")
+    return stage(vectors.join(slots.join_side().withColumnRenamed("item_id", "id"), "id", "left"))
 
 
 def _session_means(spark: SparkSession, data_dir: str) -> DataFrame:

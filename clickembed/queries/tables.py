@@ -3,23 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickembed.models.autoencoder.model import Autoencoder, bind_checkpoint
+from clickembed.models.autoencoder.loading import bind_checkpoint
+from clickembed.models.autoencoder.model import Autoencoder
 from clickembed.operators.vocabulary import checked_vocabulary
 from clickembed.plans.datasets import load_clicks
 from clickembed.sources.content import parquet_table_name, read_content
 from clickembed.sources.event_logs import read_event_log
-from clickembed.sources.staging import Sized
+from clickembed.sources.schemas import SESSION
+from clickembed.sources.staging import Sized, spread
 
 START, END = "2024-05-01", "2024-05-31"
 NARRATIVE_KEY = ["narrative_id"]
 
+SCHEMAS = {
+    "archived_narratives": f"narrative_id bigint, fold string, {SESSION}, narrative array<string>",
+    "narrative_lines": "line_id bigint, file_path string, line_text string",
+    "model_vocab": "item_token string, item_index bigint",
+    "model_weights": "layer string, unit bigint, weights array<float>, bias float",
+}
+
 
 def path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(path(data_dir, name))
 
 
 def log(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
@@ -41,14 +50,19 @@ def content(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive(spark: SparkSession, data_dir: str, fold: str | None = None) -> DataFrame:
     """Stored narratives, of one fold or of both."""
-    narratives = read(spark, data_dir, "archived_narratives")
+    narratives = spread(read(spark, data_dir, "archived_narratives"))
     return narratives.where(F.col("fold") == fold) if fold else narratives
 
 
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read(spark, data_dir, "narrative_lines"))
+
+
 def vocabulary(spark: SparkSession, data_dir: str) -> Sized:
     return checked_vocabulary(read(spark, data_dir, "model_vocab"))
 
 
 def model(spark: SparkSession, data_dir: str) -> Autoencoder:
     """The stored checkpoint, checked against the stored vocabulary."""
-    return bind_checkpoint(read(spark, data_dir, "model_weights"), vocabulary(spark, data_dir), content(spark, data_dir))
+    checkpoint = read(spark, data_dir, "model_weights")
+    return bind_checkpoint(checkpoint, vocabulary(spark, data_dir), content(spark, data_dir))

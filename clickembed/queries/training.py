@@ -1,7 +1,5 @@
 """Reports that train a model first."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from clickembed.sources.folders import new_folder
 RELATED_TOKENS = 10
 STEPS_BEFORE_STOP, STEPS_IN_ALL = 3, 6
 
-# The search changes one thing at a time, starting from the default settings.
+# Each trial differs from an earlier one in one respect.
 SKIPGRAM_TRIALS = [
     SkipGramSettings(),
     SkipGramSettings(width=100),
@@ -30,8 +28,8 @@ SKIPGRAM_TRIALS = [
     SkipGramSettings(width=100, epochs=2),
 ]
 AUTOENCODER_TRIALS = [
-    replace(settings, epochs=epochs)
-    for settings in (TrainingSettings(), TrainingSettings(Widths(hidden=128, latent=10)), TrainingSettings(batch_size=32))
+    TrainingSettings(widths, batch_size=batch_size, epochs=epochs)
+    for widths, batch_size in [(Widths(), 128), (Widths(), 32), (Widths(hidden=128, latent=10), 32)]
     for epochs in (5, 10)
 ]
 

@@ -1,11 +1,11 @@
 """Item popularity and the vocabularies made from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import item_token
-from clickembed.operators.narratives import token_statistics
 from clickembed.models.skipgram import SkipGramSettings
+from clickembed.operators.narratives import token_statistics
 from clickembed.operators.popularity import MIN_VISITORS, item_audiences, keep_popular, popular_items
 from clickembed.operators.vocabulary import build_vocabulary, compare_vocabularies, number_items
 from clickembed.plans.vocabularies import merge_into_vocabulary
@@ -13,7 +13,7 @@ from clickembed.queries import shared_sql as sql
 from clickembed.queries import tables
 from clickembed.sources.datasets import read_vocabulary, write_vocabulary
 from clickembed.sources.folders import new_folder
-from clickembed.sources.staging import stage
+from clickembed.sources.staging import materialise
 
 
 def visitors_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,11 +94,12 @@ FROM vocabulary ANTI JOIN model_vocab USING (item_token)"""
 
 def vocab_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a vocabulary built today differs from the model's, and how many clicks each change affects."""
-    items = stage(item_audiences(tables.clicks(spark, data_dir)), "item-audiences").frame
+    items = materialise(item_audiences(tables.clicks(spark, data_dir)))
     fresh = number_items(items.where(F.col("n_visitors") >= MIN_VISITORS))
     clicks = items.select(item_token(F.col("item_id")).alias("item_token"), "n_clicks")
-    changes = compare_vocabularies(tables.read(spark, data_dir, "model_vocab"), fresh).join(clicks, "item_token", "left")
-    return changes.fillna({"n_clicks": 0}).select("item_token", "old_index", "new_index", "n_clicks", "status")
+    changes = compare_vocabularies(tables.read(spark, data_dir, "model_vocab"), fresh)
+    weighed = changes.join(clicks, "item_token", "left").fillna({"n_clicks": 0})
+    return weighed.select("item_token", "old_index", "new_index", "n_clicks", "status")
 
 
 VOCABULARY_DRIFT_SQL = f"""
@@ -114,7 +115,7 @@ LEFT JOIN (SELECT 't' || item_id AS item_token, n_clicks FROM audiences) USING (
 def token_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived token's counts, its vocabulary index, and whether skip-gram would learn it."""
 
-    def occurrences_in(fold: str):
+    def occurrences_in(fold: str) -> Column:
         return F.sum(F.when(F.col("fold") == fold, F.col("occurrences")).otherwise(0)).alias(f"{fold}_occurrences")
 
     return (

@@ -2,14 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -24,22 +19,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the current scratch scope, or else in this application's part of the shared root."""
-    parent = _scope.get() or f"{shared_root(spark)}/clickembed/{spark.sparkContext.applicationId}"
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
-    """Remove, on exit, the tables staged inside the block. No DataFrame that reads them may outlive it."""
-    folder = new_folder(spark, purpose)
-    previous = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(previous)
-        file_system, path = _resolve(spark, folder)
-        file_system.delete(path, True)
+    """An unused path under the shared root, grouped by application so that it is easy to expire."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/clickembed/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def committed_versions(spark: SparkSession, folder: str, name: str) -> dict[int, str]:

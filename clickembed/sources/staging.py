@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickembed.limits import BROADCAST_BYTES, TILE_BYTES, Limit
-from clickembed.sources.folders import new_folder
+from clickembed.limits import BROADCAST_BYTES, Limit
+from clickembed.sources.folders import shared_root
 
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 24
@@ -30,45 +30,48 @@ class Sized:
         return self.bytes <= limit.of(self.frame.sparkSession)
 
     def join_side(self) -> DataFrame:
-        """The frame, marked for broadcast if it is small enough."""
-        return F.broadcast(self.frame) if self.fits(BROADCAST_BYTES) else self.frame
+        """The frame, marked for broadcast if it is small enough and against it if not."""
+        return self.frame.hint("broadcast" if self.fits(BROADCAST_BYTES) else "merge")
 
     def spread(self, min_rows_per_task: int = 256) -> DataFrame:
-        """The frame, dealt over the cores for heavy arithmetic if it is too small to be split by size."""
-        spark = self.frame.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if self.rows <= min_rows_per_task or self.bytes > cores * TILE_BYTES.of(spark):
-            return self.frame
-        return self.frame.repartition(min(cores, math.ceil(self.rows / min_rows_per_task)))
+        """The frame in enough partitions to keep the cores busy with heavy arithmetic."""
+        return spread(self.frame, math.ceil(self.rows / min_rows_per_task))
 
     def narrowed(self, frame: DataFrame) -> "Sized":
         """A filter or projection of this table; the measurements remain valid as upper bounds."""
         return replace(self, frame=frame)
 
 
+def spread(frame: DataFrame, max_tasks: int | None = None) -> DataFrame:
+    """Deal a stored table over the cores if it would occupy fewer than half of them; a large one is left alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = cores if max_tasks is None else min(cores, max_tasks)
+    return frame.repartition(tasks) if tasks > 2 and 2 * frame.rdd.getNumPartitions() < tasks else frame
+
+
 def measure(frame: DataFrame, **stats: Column) -> Sized:
     """Measure a table that is cheap to read again, such as a stored one."""
     return _sized(frame, frame.agg(*_aggregates(frame, stats)).first().asDict())
 
 
-def stage(frame: DataFrame, purpose: str, **stats: Column) -> Sized:
-    """Write a result to the shared folder, measuring it on the way, and read it back.
-
-    This cuts its lineage: it is computed once, and it survives the loss of any executor.
-    """
-    return stage_at(frame, new_folder(frame.sparkSession, purpose), **stats)
+def materialise(frame: DataFrame) -> DataFrame:
+    """Checkpoint a result in the shared folder: it is computed once and survives the loss of any executor."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(frame.sparkSession))
+    return frame.checkpoint()
 
 
-def stage_at(frame: DataFrame, folder: str, **stats: Column) -> Sized:
-    """:func:`stage` into a new folder chosen earlier, so that a result can outlive a scratch scope."""
+def stage(frame: DataFrame, **stats: Column) -> Sized:
+    """Materialise a result and measure it in the same pass."""
     observation = Observation()
-    frame.observe(observation, *_aggregates(frame, stats)).write.parquet(folder)
-    return _sized(frame.sparkSession.read.schema(frame.schema).parquet(folder), dict(observation.get))
+    stored = materialise(frame.observe(observation, *_aggregates(frame, stats)))
+    return _sized(stored, dict(observation.get))
 
 
-def stage_with_row_ids(frame: DataFrame, purpose: str) -> Sized:
+def stage_with_row_ids(frame: DataFrame) -> Sized:
     """Stage a table with a unique ``row_id``; being written, the ids cannot change on a retry."""
-    return stage(frame.withColumn("row_id", F.monotonically_increasing_id()), purpose)
+    return stage(frame.withColumn("row_id", F.monotonically_increasing_id()))
 
 
 def replace_partitioned(frame: DataFrame, folder: str, column: str) -> DataFrame:
@@ -77,11 +80,11 @@ def replace_partitioned(frame: DataFrame, folder: str, column: str) -> DataFrame
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple | dict], schema: str) -> DataFrame:
     """A job's own figures, such as one row per epoch, as a DataFrame that needs no Python worker."""
     struct = T.StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
+    named = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def _aggregates(frame: DataFrame, stats: dict[str, Column]) -> list[Column]:

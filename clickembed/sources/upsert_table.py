@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickembed.sources.folders import committed_versions, scratch_scope
-from clickembed.sources.staging import small_table, stage
+from clickembed.sources.folders import committed_versions
+from clickembed.sources.staging import materialise, small_table, stage
 
 _BOOKKEEPING = "key_hash bigint, version bigint, is_marker boolean"
 
@@ -43,21 +43,20 @@ class UpsertTable:
         folders = self._live_folders()
         if folders and version <= max(folders):
             return
-        with scratch_scope(self.spark, "upsert"):
-            replaced = self._rows_touched_by(changes, folders)
-            stored = replaced.drop("key_hash", "version")
-            rows = merge(stored) if merge else changes.unionByName(self._without_keys(stored, changes))
-            is_snapshot = len(folders) >= self.snapshot_every
-            if is_snapshot:
-                untouched = self._current(folders).join(replaced, "key_hash", "left_anti")
-                rows = rows.unionByName(untouched.drop("key_hash", "version"))
-            rows = rows.withColumns(
-                {"key_hash": F.xxhash64(*self.key), "version": F.lit(version).cast("long"), "is_marker": F.lit(False)}
-            )
-            if not is_snapshot:
-                markers = replaced.select("key_hash", "version", F.lit(True).alias("is_marker"))
-                rows = rows.unionByName(markers, allowMissingColumns=True)
-            rows.write.mode("overwrite").parquet(f"{self.path}/{'snapshot' if is_snapshot else 'batch'}-{version}")
+        replaced = self._rows_touched_by(changes, folders)
+        stored = replaced.drop("key_hash", "version")
+        rows = merge(stored) if merge else changes.unionByName(self._without_keys(stored, changes))
+        is_snapshot = len(folders) >= self.snapshot_every
+        if is_snapshot:
+            untouched = self._current(folders).join(replaced, "key_hash", "left_anti")
+            rows = rows.unionByName(untouched.drop("key_hash", "version"))
+        rows = rows.withColumns(
+            {"key_hash": F.xxhash64(*self.key), "version": F.lit(version).cast("long"), "is_marker": F.lit(False)}
+        )
+        if not is_snapshot:
+            markers = replaced.select("key_hash", "version", F.lit(True).alias("is_marker"))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{'snapshot' if is_snapshot else 'batch'}-{version}")
 
     def _live_folders(self) -> dict[int, str]:
         snapshots = committed_versions(self.spark, self.path, "snapshot")
@@ -80,9 +79,11 @@ class UpsertTable:
             return self._current(folders)
         hashes = changes.select(F.xxhash64(*self.key).alias("key_hash")).distinct()
         places = self._current(folders).select("key_hash", "version").join(hashes, "key_hash", "left_semi")
-        places = stage(places, "touched-keys", oldest=F.min("version"))
-        recent = {version: path for version, path in folders.items() if places.rows and version >= places.stats["oldest"]}
-        return stage(self._current(recent).join(places.join_side(), "key_hash", "left_semi"), "touched-rows").frame
+        places = stage(places, oldest=F.min("version"))
+        if not places.rows:
+            return self._current({})
+        recent = {version: path for version, path in folders.items() if version >= places.stats["oldest"]}
+        return materialise(self._current(recent).join(places.join_side(), "key_hash", "left_semi"))
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         keys = others.select(F.struct(*self.key).alias("other_key"))

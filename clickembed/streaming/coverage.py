@@ -26,7 +26,8 @@ def hourly_coverage(clicks: DataFrame, vocabulary: Sized) -> DataFrame:
 
 def watch_coverage(clicks: DataFrame, vocabulary: Sized, table: str, options: StreamOptions) -> StreamingQuery:
     """Keep a table of :func:`hourly_coverage` current; a late row updates its hour."""
-    return for_each_batch(hourly_coverage(clicks, vocabulary), coverage_table(clicks.sparkSession, table).upsert, options)
+    hours = coverage_table(clicks.sparkSession, table)
+    return for_each_batch(hourly_coverage(clicks, vocabulary), hours.upsert, options)
 
 
 def coverage_table(spark: SparkSession, table: str) -> UpsertTable:

@@ -43,9 +43,11 @@ def _audiences(spark: SparkSession, table: str) -> UpsertTable:
 
 
 def _merge(stored: DataFrame, visits: DataFrame, min_visitors: int) -> DataFrame:
-    dated = visits.where(~F.col("is_first")).drop("is_first").unionByName(stored.select("item_id", F.inline("earliest")))
+    remembered = stored.select("item_id", F.inline("earliest"))
+    dated = visits.where(~F.col("is_first")).drop("is_first").unionByName(remembered)
     first_dates = dated.groupBy("item_id", "visitor_id").agg(F.min("date").alias("date"))
-    earliest = top_per_group(first_dates, ["item_id"], ["date", "visitor_id"], min_visitors).groupBy("item_id").agg(
+    ranked = top_per_group(first_dates, ["item_id"], ["date", "visitor_id"], min_visitors)
+    earliest = ranked.groupBy("item_id").agg(
         F.collect_list(F.struct("date", "visitor_id")).alias("earliest"),
         F.max(F.when(F.col("rank") == min_visitors, F.col("date"))).alias("reached_on"),
     )

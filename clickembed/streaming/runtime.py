@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickembed.operators.clicks import Day, clean_clicks
 from clickembed.sources.event_logs import stream_event_log
-from clickembed.sources.folders import new_folder, scratch_scope
 from clickembed.sources.schemas import ITEM_LOG
+from clickembed.sources.staging import materialise
 
 # State grows with the log, so it belongs on disk. A session that sets these itself keeps its choice.
 _STATE_SETTINGS = {
@@ -60,12 +60,6 @@ def for_each_batch(
     The batch is written out first: its state is then updated exactly once, whether ``apply`` reads
     the rows several times or, on a replay, not at all.
     """
-    spark = stream.sparkSession
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(spark, "micro-batch"):
-            folder = new_folder(spark, "rows")
-            batch.write.parquet(folder)
-            apply(batch_id, spark.read.schema(batch.schema).parquet(folder))
-
-    return start(spark, stream.writeStream.outputMode(mode).foreachBatch(on_batch), options)
+    writer = stream.writeStream.outputMode(mode)
+    writer = writer.foreachBatch(lambda batch, batch_id: apply(batch_id, materialise(batch)))
+    return start(stream.sparkSession, writer, options)

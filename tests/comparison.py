@@ -22,7 +22,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     expected = run_sql(statement, data_dir)
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
-    assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
+    actual = result.toArrow()
+    assert_same_rows(_rows_only_in(actual, expected), _rows_only_in(expected, actual))
 
 
 def assert_same_rows(actual: list, expected: list, tolerance: float = 1e-9) -> None:
@@ -31,6 +32,13 @@ def assert_same_rows(actual: list, expected: list, tolerance: float = 1e-9) -> N
         assert left == right or _close(left, right, tolerance), f"{str(left)[:600]} != {str(right)[:600]}"
 
 
+def _rows_only_in(table: pa.Table, other: pa.Table) -> list[dict]:
+    with duckdb.connect() as connection:
+        connection.register("one", table)
+        connection.register("other", other)
+        return connection.sql("FROM one EXCEPT ALL FROM other").to_arrow_table().to_pylist()
+
+
 def _order(row) -> tuple:
     """Exact columns first, so that rounding noise cannot reorder rows that have a key."""
     values = list(row.values()) if isinstance(row, dict) else list(row)
