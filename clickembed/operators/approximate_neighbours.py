@@ -85,7 +85,7 @@ def _fit_centres(points: Sized, cells: int | None, seed: int) -> np.ndarray:
         drawn = points.frame.where(chance(F.col("id"), share, "centres", seed)).select("vector").distinct()
         drawn = stage(drawn)
         if drawn.rows > 1:
-            kmeans = KMeans(k=cells, initMode="random", maxIter=6, solver="block", seed=seed)
+            kmeans = KMeans(k=min(cells, drawn.rows), initMode="random", maxIter=6, solver="block", seed=seed)
             features = drawn.spread(2048).select(array_to_vector(F.col("vector")).alias("features"))
             return np.stack(kmeans.fit(features).clusterCenters())
     return np.empty((1, 0))

@@ -17,15 +17,16 @@ def cluster_vectors(rows: DataFrame, vector: str, max_clusters: int, seed: int =
 
     The means are taken again after the last assignment, because k-means ends one step behind them.
     """
-    staged = stage(rows, has_variety=F.min(F.xxhash64(vector)) != F.max(F.xxhash64(vector)))
-    if not staged.stats["has_variety"]:
-        # Spark ML needs two different vectors.
+    staged = stage(rows)
+    if not staged.rows:
         return staged.frame.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     def with_features(frame: DataFrame) -> DataFrame:
         return frame.withColumn("features", array_to_vector(F.col(vector)))
 
-    model = KMeans(k=max_clusters, seed=seed, predictionCol="cluster").fit(with_features(staged.spread()))
+    # The block solver fails when there are fewer distinct vectors than clusters.
+    kmeans = KMeans(k=max_clusters, solver="row", seed=seed, predictionCol="cluster")
+    model = kmeans.fit(with_features(staged.spread()))
     assigned = model.transform(with_features(staged.frame))
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     distance = squared_distance(F.col(vector), F.col("mean")).alias("distance")

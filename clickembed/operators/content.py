@@ -25,8 +25,8 @@ def described_items(content: DataFrame, key: str = "item_id", width: int = CONTE
 
 def item_vectors(content: DataFrame, key: str = "item_id", width: int = CONTENT_WIDTH) -> DataFrame:
     """One sound ``vector`` per key. Among several the greatest wins, so row order cannot matter."""
-    sound = content.where(F.isnotnull(key) & is_sound(width))
-    return sound.groupBy(key).agg(F.max("description_embeddings").alias("vector"))
+    greatest = F.max(F.when(is_sound(width), F.col("description_embeddings"))).alias("vector")
+    return content.where(F.isnotnull(key)).groupBy(key).agg(greatest).where(F.isnotnull("vector"))
 
 
 def comparable_vectors(content: DataFrame, width: int = CONTENT_WIDTH) -> DataFrame:

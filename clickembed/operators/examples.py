@@ -14,7 +14,7 @@ from clickembed.functions.tokens import is_item_view, token_item_id
 from clickembed.limits import BROADCAST_BYTES
 from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.operators.narratives import MIN_TOKENS
-from clickembed.operators.sessions import whole_and_segments
+from clickembed.operators.sessions import GROUPING_KEY, whole_and_segments
 from clickembed.operators.validation import refuse_any
 from clickembed.sources.schemas import SEGMENT, SESSION_KEY
 from clickembed.sources.staging import Sized, stage_with_row_ids
@@ -117,8 +117,8 @@ def examples_from_clicks(clicks: DataFrame, vocabulary: Sized, min_tokens: int =
     No narrative is built on the way, so a session never takes more room than the vocabulary.
     """
     views = lookup_join(clicks.where(is_item_view()), slots_by_item_id(vocabulary), "item_id")
-    sessions = views.groupBy(*SESSION_KEY).agg(F.count("*").alias("n_tokens"), _collect_active())
-    return sessions.where(F.col("n_tokens") >= min_tokens)
+    sessions = views.groupBy(GROUPING_KEY).agg(F.count("*").alias("n_tokens"), _collect_active())
+    return sessions.where(F.col("n_tokens") >= min_tokens).select(*SESSION_KEY, "n_tokens", "active")
 
 
 def judge_lines(parsed_lines: DataFrame, vocabulary: Sized, strict: bool = False) -> DataFrame:

@@ -16,6 +16,10 @@ from clickembed.operators.joins import lookup_join
 from clickembed.sources.schemas import SEGMENT, SESSION_KEY
 from clickembed.sources.staging import materialise, stage
 
+# The session key with its most selective part first. Spark sorts when it aggregates lists, and that
+# sort is fast only if the first column tells most rows apart.
+GROUPING_KEY = ["visitor_id", "session_id", "platform", "locale_code"]
+
 
 def session_struct() -> Column:
     """The session key as one value, which joins as it groups: null parts are equal."""
@@ -29,38 +33,39 @@ def collect_sessions(clicks: DataFrame, fields: Sequence[str], min_events: int =
     spares the work of collecting the many that are shorter than ``min_events``. Hashes can collide,
     so a short session may slip through: follow with :func:`keep_long` for an exact minimum.
     """
-    limit = SEGMENT_EVENTS.of(clicks.sparkSession)
     clicks = clicks.select(F.xxhash64(*SESSION_KEY).alias("session_hash"), *SESSION_KEY, *fields)
-    is_oversized = F.col("count") > limit
+    is_oversized = F.col("count") > SEGMENT_EVENTS.of(clicks.sparkSession)
     is_noteworthy = F.col("count") >= min_events if min_events > 1 else is_oversized
     counts = clicks.groupBy("session_hash").count().where(is_noteworthy)
     sizes = stage(counts, oversized=F.count_if(is_oversized))
 
-    def collect(rows: DataFrame, *piece: str) -> DataFrame:
-        events = F.sort_array(F.collect_list(F.struct(*fields)))
-        return rows.groupBy(*SESSION_KEY, *piece).agg(events.alias("events"))
-
     def collect_whole(rows: DataFrame) -> DataFrame:
+        keys = GROUPING_KEY
         if min_events > 1:
-            rows = rows.join(sizes.join_side(), "session_hash", "left_semi")
-        return collect(rows, "session_hash").drop("session_hash")
+            # Should this join shuffle, grouping by the hash as well reuses that shuffle.
+            rows, keys = rows.join(sizes.join_side(), "session_hash", "left_semi"), ["session_hash", *keys]
+        return rows.groupBy(keys).agg(_sorted_events(fields)).select(*SESSION_KEY, "events")
 
     if not sizes.stats["oversized"]:
         return collect_whole(clicks)
-
     oversized = stage(sizes.frame.where(is_oversized))
-    to_cut = materialise(lookup_join(clicks, oversized, "session_hash", "left_semi"))
-    segments = collect(_cut(to_cut, fields, limit), SEGMENT)
     whole = collect_whole(lookup_join(clicks, oversized, "session_hash", "left_anti"))
-    return whole.unionByName(materialise(segments), allowMissingColumns=True)
+    segments = collect_segments(lookup_join(clicks, oversized, "session_hash", "left_semi"), fields)
+    return whole.unionByName(segments, allowMissingColumns=True)
 
 
-def _cut(clicks: DataFrame, fields: Sequence[str], limit: int) -> DataFrame:
-    """Sort clicks across the cluster and give each run of ``limit`` rows a rising segment number."""
+def collect_segments(clicks: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Sort the clicks of oversized sessions across the cluster, and collect them in bounded runs."""
     # The source partition breaks ties, so that even a flood of identical clicks is spread out.
-    ordered = clicks.withColumn("source", F.spark_partition_id()).orderBy(*SESSION_KEY, *fields, "source")
-    numbered = ordered.withColumn("position", F.monotonically_increasing_id())
-    return numbered.withColumn(SEGMENT, F.expr(f"position div {limit}"))
+    sourced = materialise(clicks.select(*SESSION_KEY, *fields, F.spark_partition_id().alias("source")))
+    numbered = sourced.orderBy(sourced.columns).withColumn("position", F.monotonically_increasing_id())
+    segment = F.expr(f"position div {SEGMENT_EVENTS.of(clicks.sparkSession)}").alias(SEGMENT)
+    # Another execution of the sort could cut elsewhere, so the result is fixed here.
+    return materialise(numbered.groupBy(segment, *SESSION_KEY).agg(_sorted_events(fields)))
+
+
+def _sorted_events(fields: Sequence[str]) -> Column:
+    return F.sort_array(F.collect_list(F.struct(*fields))).alias("events")
 
 
 def whole_and_segments(sessions: DataFrame) -> tuple[DataFrame, DataFrame | None]:

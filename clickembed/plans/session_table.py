@@ -1,4 +1,9 @@
-"""A stored table of sessions that grows with each delivery of clicks instead of being rebuilt."""
+"""A stored table of sessions that grows with each delivery of clicks instead of being rebuilt.
+
+A session has one *open* row, which each delivery that continues it rewrites. When that row outgrows
+the segment limit, its views are *sealed* into segments that are never rewritten. A delivery therefore
+costs the same however much a crawler has viewed before.
+"""
 
 from datetime import date, timedelta
 
@@ -7,30 +12,33 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import is_item_view, item_token
 from clickembed.operators.clicks import Day, as_date, clean_clicks
-from clickembed.operators.sessions import collect_sessions, join_segments, keep_long
+from clickembed.operators.joins import lookup_join
+from clickembed.operators.sessions import collect_segments, collect_sessions, join_segments, keep_long, session_struct
 from clickembed.sources.schemas import SEGMENT, SESSION, SESSION_KEY
+from clickembed.sources.staging import stage
 from clickembed.sources.upsert_table import UpsertTable
 
 # Views keep their time, so that a late one can take its place among those already stored.
 VIEW_FIELDS = ["timestamp", "item_id", "date"]
-_SCHEMA = f"{SESSION}, {SEGMENT} bigint, events array<struct<timestamp: timestamp_ntz, item_id: bigint, date: date>>"
+_SCHEMA = f"{SESSION}, is_sealed boolean, events array<struct<timestamp: timestamp_ntz, item_id: bigint, date: date>>"
 
 
 class SessionTable:
     """All sessions with an item view. Short ones are kept too, since any session may still grow."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, SESSION_KEY, _SCHEMA)
+        self._table = UpsertTable(spark, path, [*SESSION_KEY, "is_sealed"], _SCHEMA)
 
     def merge(self, version: int, clicks: DataFrame) -> None:
         """Insert new sessions and extend continued ones. A version that was merged before is skipped."""
         views = clicks.where(is_item_view()).select(*SESSION_KEY, *VIEW_FIELDS)
 
         def extend(stored: DataFrame) -> DataFrame:
-            sessions = collect_sessions(views.unionByName(stored.select(*SESSION_KEY, F.inline("events"))), VIEW_FIELDS)
-            return sessions if SEGMENT in sessions.columns else sessions.withColumn(SEGMENT, F.lit(None).cast("long"))
+            sessions = collect_sessions(views.unionByName(_views(stored.where(~F.col("is_sealed")))), VIEW_FIELDS)
+            is_sealed = F.isnotnull(SEGMENT) if SEGMENT in sessions.columns else F.lit(False)
+            return sessions.withColumn("is_sealed", is_sealed).drop(SEGMENT).unionByName(stored.where("is_sealed"))
 
-        self._table.upsert(version, views, extend)
+        self._table.upsert(version, views.withColumn("is_sealed", F.lit(False)), extend)
 
     def merge_days(self, item_log: DataFrame, first_day: Day, last_day: Day) -> None:
         """Bring the table up to ``last_day``, reading only the days of the log that it does not hold yet.
@@ -41,10 +49,22 @@ class SessionTable:
         start = first_day if merged is None else date.fromordinal(merged) + timedelta(days=1)
         self.merge(as_date(last_day).toordinal(), clean_clicks(item_log, start, last_day))
 
+    def sessions(self) -> DataFrame:
+        """Session key and ordered ``events``; oversized sessions come as segments."""
+        stored = self._table.read().withColumn("session", session_struct())
+        oversized = stage(stored.where("is_sealed").select("session").distinct())
+        if not oversized.rows:
+            return stored.select(*SESSION_KEY, "events")
+        # Late views make the rows of different deliveries overlap in time, so they are sorted again.
+        pieces = lookup_join(stored, oversized, "session", "left_semi").hint("rebalance")
+        segments = collect_segments(_views(pieces), VIEW_FIELDS)
+        whole = lookup_join(stored, oversized, "session", "left_anti").select(*SESSION_KEY, "events")
+        return whole.unionByName(segments, allowMissingColumns=True)
+
     def narratives(self, min_tokens: int = 1) -> DataFrame:
         """Session key, ``narrative``, ``first_date``, ``last_date`` and ``last_seen``, one row each."""
-        stored = self._table.read()
-        pieces = (keep_long(stored, min_tokens, "events") if min_tokens > 1 else stored).withColumns(
+        sessions = keep_long(self.sessions(), min_tokens, "events")
+        pieces = sessions.withColumns(
             {
                 "narrative": F.transform("events.item_id", item_token),
                 "first_date": F.array_min("events.date"),
@@ -54,3 +74,7 @@ class SessionTable:
         )
         spans = {"first_date": F.min("first_date"), "last_date": F.max("last_date"), "last_seen": F.max("last_seen")}
         return join_segments(pieces, "narrative", **spans)
+
+
+def _views(stored: DataFrame) -> DataFrame:
+    return stored.select(*SESSION_KEY, F.inline("events"))

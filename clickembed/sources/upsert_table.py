@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.sources.folders import committed_versions
-from clickembed.sources.staging import materialise, small_table, stage
+from clickembed.sources.staging import materialise, measure, small_table, stage
 
-_BOOKKEEPING = "key_hash bigint, version bigint, is_marker boolean"
+Merge = Callable[[DataFrame], DataFrame]
+
+# Where a stored row lies. All rows with one hash in one version are replaced together.
+_PLACE = ["key_hash", "version"]
 
 
 @dataclass(frozen=True)
@@ -31,32 +34,29 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self._live_folders()).drop("key_hash", "version")
+        return self._current(self._live_folders()).drop(*_PLACE)
 
-    def upsert(self, version: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def upsert(self, version: int, changes: DataFrame, merge: Merge | None = None) -> None:
         """Apply a batch, unless the table has reached ``version`` already.
 
         Without ``merge`` the changes replace the rows of their keys. Otherwise ``merge`` gets stored
-        rows, among them all that share a key with a change, and returns the new rows for their keys
-        and for the changed ones.
+        rows, among them all that share a key with a change, and returns the rows to put in their place.
         """
         folders = self._live_folders()
         if folders and version <= max(folders):
             return
-        replaced = self._rows_touched_by(changes, folders)
-        stored = replaced.drop("key_hash", "version")
+        current = self._current(folders)
+        replaced = self._touched(current, changes) if folders else current
+        stored = replaced.drop(*_PLACE)
         rows = merge(stored) if merge else changes.unionByName(self._without_keys(stored, changes))
-        is_snapshot = len(folders) >= self.snapshot_every
-        if is_snapshot:
-            untouched = self._current(folders).join(replaced, "key_hash", "left_anti")
-            rows = rows.unionByName(untouched.drop("key_hash", "version"))
-        rows = rows.withColumns(
-            {"key_hash": F.xxhash64(*self.key), "version": F.lit(version).cast("long"), "is_marker": F.lit(False)}
-        )
-        if not is_snapshot:
-            markers = replaced.select("key_hash", "version", F.lit(True).alias("is_marker"))
-            rows = rows.unionByName(markers, allowMissingColumns=True)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{'snapshot' if is_snapshot else 'batch'}-{version}")
+
+        if len(folders) >= self.snapshot_every:
+            untouched = current.join(replaced.select("key_hash"), "key_hash", "left_anti").drop(*_PLACE)
+            name, output = "snapshot", self._placed(rows.unionByName(untouched), version)
+        else:
+            markers = replaced.select(*_PLACE, F.lit(True).alias("is_marker"))
+            name, output = "batch", self._placed(rows, version).unionByName(markers, allowMissingColumns=True)
+        output.write.mode("overwrite").parquet(f"{self.path}/{name}-{version}")
 
     def _live_folders(self) -> dict[int, str]:
         snapshots = committed_versions(self.spark, self.path, "snapshot")
@@ -64,26 +64,26 @@ class UpsertTable:
         return {version: path for version, path in folders.items() if version >= max(snapshots, default=version)}
 
     def _current(self, folders: dict[int, str]) -> DataFrame:
-        schema = f"{self.schema}, {_BOOKKEEPING}"
-        if not folders:
-            return small_table(self.spark, [], schema).drop("is_marker")
-        stored = self.spark.read.schema(schema).parquet(*folders.values())
-        rows = stored.where(~F.col("is_marker"))
-        if len(folders) > 1:
-            rows = rows.join(stored.where("is_marker"), ["key_hash", "version"], "left_anti")
-        return rows.drop("is_marker")
-
-    def _rows_touched_by(self, changes: DataFrame, folders: dict[int, str]) -> DataFrame:
-        """Search the narrow hash column first, then read whole rows only from the folders that matter."""
+        schema = f"{self.schema}, key_hash bigint, version bigint"
         if not folders:
-            return self._current(folders)
-        hashes = changes.select(F.xxhash64(*self.key).alias("key_hash")).distinct()
-        places = self._current(folders).select("key_hash", "version").join(hashes, "key_hash", "left_semi")
+            return small_table(self.spark, [], schema)
+        stored = self.spark.read.schema(f"{schema}, is_marker boolean").parquet(*folders.values())
+        rows = stored.where(~F.col("is_marker")).drop("is_marker")
+        if len(folders) == 1:
+            return rows
+        return rows.join(measure(stored.where("is_marker").select(_PLACE)).join_side(), _PLACE, "left_anti")
+
+    def _touched(self, current: DataFrame, changes: DataFrame) -> DataFrame:
+        """Search the narrow hash column first; Parquet's statistics then skip the versions before any hit."""
+        hashes = stage(changes.select(F.xxhash64(*self.key).alias("key_hash")).distinct())
+        places = current.select(_PLACE).join(hashes.join_side(), "key_hash", "left_semi")
         places = stage(places, oldest=F.min("version"))
-        if not places.rows:
-            return self._current({})
-        recent = {version: path for version, path in folders.items() if version >= places.stats["oldest"]}
-        return materialise(self._current(recent).join(places.join_side(), "key_hash", "left_semi"))
+        candidates = current.where(F.col("version") >= F.lit(places.stats["oldest"]))
+        return materialise(candidates.join(places.join_side(), "key_hash", "left_semi"))
+
+    def _placed(self, rows: DataFrame, version: int) -> DataFrame:
+        place = {"key_hash": F.xxhash64(*self.key), "version": F.lit(version).cast("long")}
+        return rows.withColumns({**place, "is_marker": F.lit(False)})
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         keys = others.select(F.struct(*self.key).alias("other_key"))

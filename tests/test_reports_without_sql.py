@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from clickembed.queries import datasets, features, scores, similarity, tables, training
+from clickembed.queries import shared_sql as sql
 from tests.builders import session_of
 from tests.comparison import assert_same_rows, run_sql
 from tests.dense_autoencoder import DenseAutoencoder
@@ -97,3 +98,20 @@ def test_look_alike_sessions_report_true_distances(spark, data_dir):
     assert Counter(row.narrative_id for row in rows) == dict.fromkeys(means, 5)
     distances = [np.linalg.norm(means[row.narrative_id] - means[row.neighbour_id]) for row in rows]
     assert [row.distance for row in rows] == pytest.approx(distances, abs=1e-9)
+
+
+def test_catalog_reports_cover_every_comparable_item(spark, data_dir):
+    catalog = run_sql(f"WITH {sql.VECTORS} FROM vectors WHERE list_dot_product(v, v) > 0", data_dir).to_pylist()
+    units = {row["item_id"]: np.array(row["v"]) / np.linalg.norm(row["v"]) for row in catalog}
+
+    neighbours = similarity.approx_similar_items(spark, data_dir).collect()
+    assert Counter(row.item_id for row in neighbours) == dict.fromkeys(units, 10)
+    cosines = [units[row.item_id] @ units[row.neighbour_id] for row in neighbours]
+    assert [row.cosine for row in neighbours] == pytest.approx(cosines, abs=1e-6)
+    assert sorted(row.item_id for row in similarity.cluster_items(spark, data_dir).collect()) == sorted(units)
+
+
+def test_session_groups_explain_much_of_the_spread(spark, data_dir):
+    rows = similarity.cluster_sessions(spark, data_dir).collect()
+    assert {row.cluster for row in rows} <= set(range(12))
+    assert sum(row.distance for row in rows) < 0.5 * len(rows) * np.var([row.mu for row in rows], axis=0).sum()
