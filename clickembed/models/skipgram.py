@@ -15,7 +15,7 @@ from clickembed.limits import MODEL_BYTES
 from clickembed.operators.coviews import WINDOW, cooccurrences, followers
 from clickembed.operators.joins import lookup_join
 from clickembed.operators.narratives import token_occurrences
-from clickembed.operators.neighbours import nearest_neighbours
+from clickembed.operators.neighbours import TIE_DECIMALS, nearest_neighbours
 from clickembed.operators.ordering import number_rows
 from clickembed.operators.pooling import mean_of_vectors
 from clickembed.operators.ranking import VectorScorer, rank_targets
@@ -29,6 +29,9 @@ MAX_TOKENS_PER_TASK = 20_000_000
 # Spark ML trains on a longer narrative in consecutive pieces of this many tokens.
 SENTENCE_TOKENS = 1000
 
+# Nearly every token can follow a popular one, so its successors are ranked in parts of this size.
+MAX_TARGETS_PER_ROW = 4096
+
 
 @dataclass(frozen=True)
 class SkipGramSettings:
@@ -65,9 +68,8 @@ class TokenVectors:
     def similar_tokens(self, k: int) -> DataFrame:
         """``token``, ``rank``, ``neighbour`` and ``cosine`` of each token's ``k`` closest others."""
         vectors = self.by_id()
-        return nearest_neighbours(vectors.frame, vectors, k, decimals=None).toDF(
-            "token", "rank", "neighbour", "cosine"
-        )
+        closest = nearest_neighbours(vectors.frame, vectors, k).toDF("token", "rank", "neighbour", "cosine")
+        return closest.withColumn("cosine", F.round("cosine", TIE_DECIMALS))
 
     def rank_transitions(self, narratives: DataFrame) -> DataFrame:
         """For each step from one known token to another: how the model and plain popularity rank it."""
@@ -78,9 +80,10 @@ class TokenVectors:
         steps = lookup_join(steps, places.narrowed(places.frame.toDF("next_token", "next_place")), "next_token")
         steps = materialise(steps)
 
-        targets = steps.groupBy("token").agg(F.collect_list("next_token").alias("targets"))
+        part = F.floor(F.col("next_place") / MAX_TARGETS_PER_ROW).alias("part")
+        targets = steps.groupBy("token", part).agg(F.collect_list("next_token").alias("targets"))
         rows = targets.join(self.table.join_side(), "token").withColumn("excluded", F.array("token"))
-        ranks = rank_targets(VectorScorer(self.by_id()), rows, ["token"])
+        ranks = rank_targets(VectorScorer(self.by_id()), rows, ["token", "part"])
         ranks = ranks.withColumnsRenamed({"target": "next_token", "rank": "model_rank"})
         # A token is no candidate for itself, which moves everything behind it up by one place.
         popularity_rank = F.col("next_place") - (F.col("place") < F.col("next_place")).cast("int")

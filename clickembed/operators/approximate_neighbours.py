@@ -32,6 +32,9 @@ from clickembed.sources.staging import Sized, materialise, measure, stage
 
 DEFAULT_RECALL = 0.97
 
+# A table smaller than this is searched exactly in less time than its cells would take to fit.
+MIN_INDEXED_POINTS = 16_384
+
 # Below this many points per cell, shipping a visit costs more than the distances it saves.
 MIN_CELL_POINTS = 1024
 TRAINING_POINTS_PER_CELL = 64
@@ -54,47 +57,58 @@ def approximate_neighbours(
     others if there are fewer; about the share ``recall`` of them are among its true nearest.
     """
     staged = stage(points.select("id", "vector"))
-    centres = points.sparkSession.sparkContext.broadcast(_fit_centres(staged, cells, seed))
-    homed = stage(staged.spread().withColumn("cell", _home_cell(centres)))
-    members = stage(_without_surplus_copies(homed.frame, k))
-    hits = _closest(_search(homed.frame, members, k), k)
-
-    if len(centres.value) > 1:
-        hits = materialise(hits)
-        radii = measure(hits.where(F.col("rank") == k).select("id", F.col("distance").alias("radius")))
-        seekers = homed.narrowed(homed.frame.join(radii.join_side(), "id", "left").fillna({"radius": math.inf}))
-        reach = _calibrate(seekers, members, centres.value, k, recall, seed)
-        routes = stage(seekers.frame.withColumn("cell", _cells_in_reach(centres, reach)))
-        visits = routes.frame.withColumn("cell", F.explode("cell"))
-        hits = _closest(hits.drop("rank").unionByName(_search(visits, members, k)), k)
+    centres = _fit_centres(staged, cells, seed)
+    if centres is None:
+        one_cell = staged.narrowed(staged.frame.withColumn("cell", F.lit(0)))
+        hits = _search_exactly(one_cell, _members(one_cell, k), k)
+    else:
+        hits = _search_cells(staged, points.sparkSession.sparkContext.broadcast(centres), k, recall, seed)
     return hits.select("id", "rank", "neighbour_id", "distance")
 
 
 def approximate_cosine_neighbours(points: DataFrame, k: int, **options) -> DataFrame:
     """The same search by ``cosine``, which on unit vectors falls as the distance grows."""
-    hits = approximate_neighbours(points.withColumn("vector", unit_length("vector", "float")), k, **options)
+    directions = points.withColumn("vector", unit_length(F.col("vector"), "float"))
+    hits = approximate_neighbours(directions, k, **options)
     return hits.withColumn("cosine", 1 - F.pow("distance", 2) / 2).drop("distance")
 
 
-def _fit_centres(points: Sized, cells: int | None, seed: int) -> np.ndarray:
-    """Cell centres, never more than fit a broadcast; a single cell has no need of a centre."""
+def _fit_centres(points: Sized, cells: int | None, seed: int) -> np.ndarray | None:
+    """Cell centres, never more than fit a broadcast; None if there are too few points to need cells."""
+    if cells is None and points.rows < MIN_INDEXED_POINTS:
+        return None
     cells = cells or math.ceil(points.rows / max(MIN_CELL_POINTS, math.sqrt(points.rows)))
-    cells = min(cells, BROADCAST_BYTES.of(points.frame.sparkSession) // _point_bytes(points))
-    if cells > 1:
-        share = min(1.0, cells * TRAINING_POINTS_PER_CELL / max(points.rows, 1))
-        drawn = points.frame.where(chance(F.col("id"), share, "centres", seed)).select("vector").distinct()
-        drawn = stage(drawn)
-        if drawn.rows > 1:
-            kmeans = KMeans(k=min(cells, drawn.rows), initMode="random", maxIter=6, solver="block", seed=seed)
-            features = drawn.spread(2048).select(array_to_vector(F.col("vector")).alias("features"))
-            return np.stack(kmeans.fit(features).clusterCenters())
-    return np.empty((1, 0))
-
-
-def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    cells = max(2, min(cells, BROADCAST_BYTES.of(points.frame.sparkSession) // _point_bytes(points)))
+    share = min(1.0, cells * TRAINING_POINTS_PER_CELL / max(points.rows, 1))
+    drawn = stage(points.frame.where(chance(F.col("id"), share, "centres", seed)).select("vector").distinct())
+    if drawn.rows < 2:
+        return None
+    kmeans = KMeans(k=min(cells, drawn.rows), initMode="random", maxIter=6, solver="block", seed=seed)
+    features = drawn.spread(MIN_CELL_POINTS).select(array_to_vector(F.col("vector")).alias("features"))
+    return np.stack(kmeans.fit(features).clusterCenters())
+
+
+def _search_cells(points: Sized, centres: Broadcast, k: int, recall: float, seed: int) -> DataFrame:
+    homed = stage(points.spread().withColumn("cell", _home_cell(centres)))
+    members = _members(homed, k)
+    home_hits = materialise(_closest(_visit(homed.frame, members, k), k))
+
+    radii = measure(home_hits.where(F.col("rank") == k).select("id", F.col("distance").alias("radius")))
+    seekers = homed.narrowed(homed.frame.join(radii.join_side(), "id", "left").fillna({"radius": math.inf}))
+    reach = _calibrate(seekers, members, centres.value, k, recall, seed)
+    routes = materialise(seekers.frame.withColumn("cell", _cells_in_reach(centres, reach)))
+    away_hits = _visit(routes.withColumn("cell", F.explode("cell")), members, k)
+    return _closest(home_hits.drop("rank").unionByName(away_hits), k)
+
+
+def _search_exactly(seekers: Sized, members: Sized, k: int) -> DataFrame:
+    return _closest(map_tiles(seekers, members, partial(_hits, k=k), _HITS).frame, k)
+
+
+def _members(points: Sized, k: int) -> Sized:
     """Of equal vectors only ``k + 1`` can be anyone's neighbours. The rest still search, and find them."""
-    keyed = points.withColumn("fingerprint", F.xxhash64(F.col("vector").cast("array<float>")))
-    return top_per_group(keyed, ["cell", "fingerprint"], ["id"], k + 1).select(points.columns)
+    keyed = points.frame.withColumn("fingerprint", F.xxhash64(F.col("vector").cast("array<float>")))
+    return stage(top_per_group(keyed, ["fingerprint", "cell"], ["id"], k + 1).select(points.frame.columns))
 
 
 def _home_cell(centres: Broadcast) -> Column:
@@ -104,7 +118,7 @@ def _home_cell(centres: Broadcast) -> Column:
         nearest = [squared_distances(to_matrix(part), centres.value).argmin(axis=1) for part in parts]
         return pa.array(np.concatenate(nearest), pa.int32())
 
-    return nearest_centre("vector") if len(centres.value) > 1 else F.lit(0)
+    return nearest_centre("vector")
 
 
 def _border_distances(vectors: np.ndarray, homes: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -136,8 +150,8 @@ def _calibrate(seekers: Sized, members: Sized, centres: np.ndarray, k: int, reca
         return 1.0
     is_probe = chance(F.col("id"), min(1.0, CALIBRATION_POINTS / seekers.rows), "calibration", seed)
     probes = stage(seekers.frame.where(is_probe))
-    exact = map_tiles(probes.narrowed(probes.frame.drop("radius")), members, partial(_hits, k=k), _HITS)
-    truth = _closest(exact.frame, k).join(probes.join_side(), "id").toArrow()
+    exact = _search_exactly(probes.narrowed(probes.frame.drop("radius")), members, k)
+    truth = exact.join(probes.join_side(), "id").toArrow()
 
     borders = _border_distances(to_matrix(truth["vector"]), truth["cell"].to_numpy(), centres)
     needed = np.take_along_axis(borders, truth["neighbour_cell"].to_numpy()[:, None], axis=1)[:, 0]
@@ -145,7 +159,7 @@ def _calibrate(seekers: Sized, members: Sized, centres: np.ndarray, k: int, reca
     return float(np.clip(np.quantile(reaches, recall, method="higher"), 1e-6, 1))
 
 
-def _search(visits: DataFrame, members: Sized, k: int) -> DataFrame:
+def _visit(visits: DataFrame, members: Sized, k: int) -> DataFrame:
     """The best hits of each visit among the members of the visited ``cell``."""
     tile_points = min(MAX_TILE_POINTS, TILE_BYTES.of(visits.sparkSession) // _point_bytes(members) + 1)
 

@@ -20,7 +20,7 @@ def as_clicks(log: DataFrame) -> DataFrame:
     """Project either log onto the click columns, with typed nulls for the fields that it lacks."""
     present = set(_leaf_paths(log.schema))
     columns = [
-        (F.col(path) if path in present else F.lit(None).cast(data_type)).alias(name)
+        (F.col(path) if path in present else F.lit(None)).cast(data_type).alias(name)
         for name, (path, data_type) in CLICK_FIELDS.items()
     ]
     return log.select(*columns)

@@ -10,14 +10,12 @@ from clickembed.sources.staging import Sized
 TIE_DECIMALS = 9
 
 
-def nearest_neighbours(
-    queries: DataFrame, candidates: Sized, k: int, decimals: int | None = TIE_DECIMALS
-) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, candidates: Sized, k: int) -> DataFrame:
     """``id``, ``rank``, ``neighbour_id`` and ``cosine`` of each query's ``k`` closest other candidates.
 
     The arithmetic grows with queries times candidates. When both are very many, use
     :mod:`clickembed.operators.approximate_neighbours`.
     """
     rows = queries.select("id", "vector", F.array("id").alias("excluded"))
-    best = top_candidates(VectorScorer(candidates), rows, ["id"], k, decimals)
+    best = top_candidates(VectorScorer(candidates), rows, ["id"], k, TIE_DECIMALS)
     return best.withColumnsRenamed({"candidate": "neighbour_id", "score": "cosine"})

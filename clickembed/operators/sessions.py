@@ -48,7 +48,7 @@ def collect_sessions(clicks: DataFrame, fields: Sequence[str], min_events: int =
 
     if not sizes.stats["oversized"]:
         return collect_whole(clicks)
-    oversized = stage(sizes.frame.where(is_oversized))
+    oversized = sizes.subset(is_oversized, sizes.stats["oversized"])
     whole = collect_whole(lookup_join(clicks, oversized, "session_hash", "left_anti"))
     segments = collect_segments(lookup_join(clicks, oversized, "session_hash", "left_semi"), fields)
     return whole.unionByName(segments, allowMissingColumns=True)

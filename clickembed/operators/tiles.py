@@ -31,11 +31,12 @@ def map_tiles(rows: Sized, table: Sized, kernel: Kernel, schema: str) -> Partial
     """Call ``kernel(lane, block)`` so that every row meets every table row exactly once.
 
     If the smaller side fits a worker, it is broadcast and the other side streams past it without a
-    shuffle. Otherwise both sides are cut into tiles. The rows of each side must be distinct.
+    shuffle; between sides of similar size the table is held, which saves the merge. Otherwise both
+    sides are cut into tiles. The rows of each side must be distinct.
     """
-    if table.fits(MODEL_BYTES) and table.rows <= rows.rows:
+    if _can_be_held(table) and table.rows <= 2 * rows.rows:
         return Partials(_stream_past(rows, table, kernel, schema), whole=True)
-    if rows.fits(MODEL_BYTES):
+    if _can_be_held(rows):
         return Partials(_stream_past(table, rows, lambda block, lane: kernel(lane, block), schema), whole=False)
     lanes, blocks = F.lit(tile_count(rows)), F.lit(tile_count(table))
     in_lanes = rows.frame.withColumn("lane", bucket(lanes, *rows.frame.columns))
@@ -70,6 +71,11 @@ def cogroup_tiles(
     return left.groupBy(tile).cogroup(right.groupBy(tile)).applyInArrow(on_tile, schema)
 
 
+def _can_be_held(side: Sized) -> bool:
+    """Kernels widen vectors to double precision and scale a copy, which takes four times the room."""
+    return 4 * side.bytes <= MODEL_BYTES.of(side.frame.sparkSession)
+
+
 def _stream_past(streamed: Sized, held: Sized, kernel: Kernel, schema: str) -> DataFrame:
     shared = held.frame.sparkSession.sparkContext.broadcast(held.frame.toArrow().combine_chunks())
 

@@ -7,15 +7,17 @@ from clickembed.models.autoencoder.loading import bind_checkpoint
 from clickembed.models.autoencoder.model import Autoencoder
 from clickembed.operators.vocabulary import checked_vocabulary
 from clickembed.plans.datasets import load_clicks
-from clickembed.sources.content import parquet_table_name, read_content
+from clickembed.sources.content import read_content
 from clickembed.sources.event_logs import read_event_log
 from clickembed.sources.schemas import SESSION
 from clickembed.sources.staging import Sized, spread
 
 START, END = "2024-05-01", "2024-05-31"
 NARRATIVE_KEY = ["narrative_id"]
+CONTENT_VIEW = "clickembed_item_content"
 
 SCHEMAS = {
+    "item_content": "item_id bigint, description_embeddings array<float>",
     "archived_narratives": f"narrative_id bigint, fold string, {SESSION}, narrative array<string>",
     "narrative_lines": "line_id bigint, file_path string, line_text string",
     "model_vocab": "item_token string, item_index bigint",
@@ -40,12 +42,14 @@ def clicks(spark: SparkSession, data_dir: str, with_locations: bool = False) ->
     return load_clicks(spark, START, END, path(data_dir, "item_views"), locations)
 
 
-def content_table(data_dir: str) -> str:
-    return parquet_table_name(path(data_dir, "item_content"))
+def content_table(spark: SparkSession, data_dir: str) -> str:
+    """Register the description vectors as a view, which stands in for a catalog table, and name it."""
+    read(spark, data_dir, "item_content").createOrReplaceTempView(CONTENT_VIEW)
+    return CONTENT_VIEW
 
 
 def content(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_content(spark, content_table(data_dir))
+    return read_content(spark, content_table(spark, data_dir))
 
 
 def archive(spark: SparkSession, data_dir: str, fold: str | None = None) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from clickembed.functions.tokens import token_item_id
 from clickembed.models.autoencoder.model import project_items
 from clickembed.models.autoencoder.network import Widths
-from clickembed.models.autoencoder.training import TrainingSettings, continue_training, fit, fit_validated
+from clickembed.models.autoencoder.resuming import ResumableRun
+from clickembed.models.autoencoder.training import TrainingSettings, fit, fit_validated
 from clickembed.models.cold_start import predict_from_content
 from clickembed.models.skipgram import SkipGramSettings, TokenVectors, fit_skipgram
 from clickembed.operators.content import item_vectors
@@ -77,7 +78,8 @@ def logs_to_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
 def logs_to_vae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session embeddings of an autoencoder trained from the raw log in one job."""
     log, folder = tables.path(data_dir, "item_views"), new_folder(spark, "autoencoder-run")
-    return embeddings.logs_to_autoencoder(spark, tables.START, tables.END, log, tables.content_table(data_dir), folder)
+    content_table = tables.content_table(spark, data_dir)
+    return embeddings.logs_to_autoencoder(spark, tables.START, tables.END, log, content_table, folder)
 
 
 def fit_vae(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +99,8 @@ def fit_vae_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_vae_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue from the stored checkpoint, stopping halfway and restarting; the losses after each step."""
     data, folder = _folds(spark, data_dir).training_set(), new_folder(spark, "continued-training")
-    checkpoint = tables.read(spark, data_dir, "model_weights")
-    continue_training(data, checkpoint, folder, STEPS_BEFORE_STOP)
-    return continue_training(data, checkpoint, folder, STEPS_IN_ALL).history
+    ResumableRun(data, folder).advance(STEPS_BEFORE_STOP, tables.read(spark, data_dir, "model_weights"))
+    return ResumableRun(data, folder).finish(STEPS_IN_ALL).history
 
 
 def vae_item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

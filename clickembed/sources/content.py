@@ -10,8 +10,3 @@ def read_content(spark: SparkSession, table: str) -> DataFrame:
     """``item_id``, ``item_token`` and ``description_embeddings`` of a table or view, unchecked."""
     token = item_token(F.col("item_id")).alias("item_token")
     return spark.table(table).select("item_id", token, "description_embeddings")
-
-
-def parquet_table_name(path: str) -> str:
-    """The name under which Spark reads a Parquet path as a table, for use without a catalog."""
-    return "parquet.`{}`".format(path.replace("`", "``"))

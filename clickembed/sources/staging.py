@@ -41,6 +41,10 @@ class Sized:
         """A filter or projection of this table; the measurements remain valid as upper bounds."""
         return replace(self, frame=frame)
 
+    def subset(self, condition: Column, rows: int) -> "Sized":
+        """The rows that meet a condition, when their number is known and all rows are equally wide."""
+        return Sized(self.frame.where(condition), rows, math.ceil(self.bytes / max(self.rows, 1)) * rows)
+
 
 def spread(frame: DataFrame, max_tasks: int | None = None) -> DataFrame:
     """Deal a stored table over the cores if it would occupy fewer than half of them; a large one is left alone."""
@@ -59,7 +63,8 @@ def materialise(frame: DataFrame) -> DataFrame:
     context = frame.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(frame.sparkSession))
-    return frame.checkpoint()
+    # Without fresh column identities, Spark can fail to join the result back to the table it came from.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def stage(frame: DataFrame, **stats: Column) -> Sized:

@@ -11,8 +11,9 @@ from clickembed.models.autoencoder.checkpoint import check_shapes, collect_param
 from clickembed.models.autoencoder.latents import sample_latents
 from clickembed.models.autoencoder.loading import bind_checkpoint, load_autoencoder
 from clickembed.models.autoencoder.network import FIRST_ITEM, LOOKUPS, PER_ITEM, Cells, Widths
+from clickembed.models.autoencoder.resuming import ResumableRun
 from clickembed.models.autoencoder.sharded import ShardedAutoencoder
-from clickembed.models.autoencoder.training import TrainingSet, continue_training
+from clickembed.models.autoencoder.training import TrainingSet
 from clickembed.operators.validation import DataError
 from clickembed.sources.staging import small_table
 from tests.builders import content_of, vocabulary_of
@@ -143,12 +144,12 @@ def test_a_restart_equals_uninterrupted_dense_training(
     dense = DenseAutoencoder.random(WIDTHS, CONTENT, lookup)
     data, checkpoint = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content), dense.checkpoint(spark)
     set_limits(first_limits)
-    continue_training(data, checkpoint, str(tmp_path), until_step=1, lookup=lookup)
+    ResumableRun(data, str(tmp_path), lookup=lookup).advance(1, checkpoint)
     # Made up: a later state whose write was cut short.
-    (tmp_path / "state/step-2").mkdir()
+    (tmp_path / "state-2").mkdir()
 
     set_limits(second_limits)
-    history = continue_training(data, checkpoint.limit(0), str(tmp_path), until_step=3, lookup=lookup).history
+    history = ResumableRun(data, str(tmp_path), lookup=lookup).finish(3).history
     assert_same_rows(history.collect(), dense.train(ACTIVES, steps=3))
     saved = DenseAutoencoder.from_checkpoint(spark.read.parquet(str(tmp_path / "model/weights")), CONTENT)
     for name, layer in dense.layers.items():
@@ -158,4 +159,4 @@ def test_a_restart_equals_uninterrupted_dense_training(
 def test_no_examples_give_no_steps(spark, examples, vocabulary, content, tmp_path):
     data = TrainingSet.of(examples.where("id < 0"), ["id"], vocabulary, content, WIDTHS.content)
     checkpoint = DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark)
-    assert continue_training(data, checkpoint, str(tmp_path), until_step=2).history.collect() == []
+    assert ResumableRun(data, str(tmp_path)).finish(2, checkpoint).history.collect() == []

@@ -71,5 +71,12 @@ def test_sizes_are_measured_from_the_values(spark):
     assert (stage(rows.where("text = ''")).rows, stage(rows.limit(0)).bytes) == (0, 0)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_staged_result_joins_back_to_its_source(skewed, configure, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    frequent = stage(skewed.groupBy("key").count().where("count > 100"))
+    assert lookup_join(skewed, frequent, "key").count() == 1000
+
+
 def test_folders_lie_under_the_shared_root(spark):
     assert new_folder(spark, "a").startswith(shared_root(spark)) and new_folder(spark, "a") != new_folder(spark, "a")

@@ -30,7 +30,7 @@ def test_skipgram_stores_vectors(spark, run):
 
 
 def test_a_trained_autoencoder_recommends(spark, run, data_dir):
-    content = ["--content-table", tables.content_table(data_dir)]
+    content = ["--content-table", f"parquet.`{tables.path(data_dir, 'item_content')}`"]
     model = run("autoencoder", *content, "--epochs", "1", "--lookup", "per_item") + "/model"
     recommendations = spark.read.parquet(run("recommend", *content, "--model", model, "--top", "2"))
     assert {row["rank"] for row in recommendations.collect()} == {1, 2}
