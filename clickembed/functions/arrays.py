@@ -44,7 +44,7 @@ def nest(rows: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.Lis
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length one; zero rows stay zero."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
     return matrix / np.where(lengths > 0, lengths, 1)
 
 

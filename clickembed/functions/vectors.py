@@ -32,6 +32,11 @@ def mean_vector(vector: Column, width: int) -> Column:
     return F.array(*[F.avg(vector[position]) for position in range(width)])
 
 
+def concatenated_by(order: str, array: str) -> Column:
+    """Aggregate: a group's arrays joined end to end, in the order of another column."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct(order, array)))[array]).alias(array)
+
+
 def squared_distance(left: Column, right: Column) -> Column:
     gaps = F.zip_with(left, right, lambda a, b: a - b)
     return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)

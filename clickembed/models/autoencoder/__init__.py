@@ -5,5 +5,5 @@
 - ``model``, ``learner``: what a model and a model in training offer.
 - ``replicated``, ``sharded``: their two layouts on a cluster; ``loading`` picks one by size.
 - ``scoring``, ``latents``: what can be computed with a model.
-- ``training``, ``resuming``: epochs with early stopping, and exact steps that survive a restart.
+- ``training``, ``resuming``: epochs with early stopping, and runs that survive a restart.
 """

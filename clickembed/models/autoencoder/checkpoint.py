@@ -3,16 +3,20 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix
+from clickembed.functions.vectors import concatenated_by
 from clickembed.models.autoencoder.network import Parameters, Widths, core_of
 from clickembed.operators.joins import shuffle_join
 from clickembed.operators.validation import DataError
 
 LAYERS = tuple(Widths().layer_shapes(n_slots=0))
 
+# The encoder's matrix is transposed in blocks of this many slots.
+_TRANSPOSED_SLOTS = 4096
+
 
 def check_shapes(checkpoint: DataFrame, n_slots: int | None = None) -> Widths:
     """The widths of a checkpoint. Fails unless its layers fit each other and, if given, ``n_slots``."""
@@ -64,8 +68,16 @@ def collect_core(checkpoint: DataFrame) -> Parameters:
 
 def slot_table(checkpoint: DataFrame) -> DataFrame:
     """The remaining weights, one row per ``slot``: its encoder column, decoder row and decoder bias."""
-    cells = checkpoint.where(F.col("layer") == "encoder").select("unit", F.posexplode("weights").alias("slot", "value"))
-    columns = cells.groupBy("slot").agg(_values_ordered_by("unit").alias("column"))
+
+    def transpose(pieces: pa.Table) -> pa.Table:
+        columns = to_matrix(pieces.sort_by("unit")["piece"], dtype=None).T
+        slots = np.arange(len(columns), dtype=np.int32) + pieces["start"][0].as_py()
+        return pa.table({"slot": slots, "column": to_lists(columns)})
+
+    starts = F.sequence(F.lit(0), F.size("weights") - 1, F.lit(_TRANSPOSED_SLOTS))
+    encoder = checkpoint.where(F.col("layer") == "encoder").withColumn("start", F.explode(starts))
+    pieces = encoder.select("start", "unit", F.slice("weights", F.col("start") + 1, _TRANSPOSED_SLOTS).alias("piece"))
+    columns = pieces.groupBy("start").applyInArrow(transpose, f"slot int, column {dict(pieces.dtypes)['piece']}")
     decoder = checkpoint.where(F.col("layer") == "decoder2").withColumn("slot", F.col("unit").cast("int"))
     packed = F.concat("column", "weights", F.array("bias"))
     return shuffle_join(columns, decoder, "slot").select("slot", packed.alias("weights"))
@@ -94,9 +106,18 @@ def from_parameters(spark: SparkSession, parameters: Parameters) -> DataFrame:
 def from_slot_table(core: Parameters, slots: DataFrame) -> DataFrame:
     """Inverse of :func:`collect_core` and :func:`slot_table`."""
     hidden = len(core["encoder.bias"])
+
+    def transpose(block: pa.Table) -> pa.Table:
+        pieces = to_lists(to_matrix(block.sort_by("slot")["column"], dtype=None).T)
+        return pa.table({"unit": np.arange(hidden), "block": pa.repeat(block["block"][0], hidden), "piece": pieces})
+
+    block = F.floor(F.col("slot") / _TRANSPOSED_SLOTS).alias("block")
+    columns = slots.select(block, "slot", F.slice("weights", 1, hidden).alias("column"))
+    fields = f"unit bigint, block bigint, piece {dict(slots.dtypes)['weights']}"
+    joined = concatenated_by("block", "piece").alias("weights")
+    encoder_rows = columns.groupBy("block").applyInArrow(transpose, fields).groupBy("unit").agg(joined)
+
     fixed_size = from_parameters(slots.sparkSession, core)
-    cells = slots.select("slot", F.posexplode(F.slice("weights", 1, hidden)).alias("unit", "value"))
-    encoder_rows = cells.groupBy("unit").agg(_values_ordered_by("slot").alias("weights"))
     encoder = shuffle_join(fixed_size.where(F.col("layer") == "encoder").drop("weights"), encoder_rows, "unit")
     decoder = slots.select(
         F.lit("decoder2").alias("layer"),
@@ -105,7 +126,3 @@ def from_slot_table(core: Parameters, slots: DataFrame) -> DataFrame:
         F.element_at("weights", -1).alias("bias"),
     )
     return fixed_size.where(F.col("layer") != "encoder").unionByName(encoder).unionByName(decoder)
-
-
-def _values_ordered_by(position: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(position, "value")))["value"]

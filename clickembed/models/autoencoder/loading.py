@@ -13,7 +13,14 @@ from clickembed.models.autoencoder.adam import PARTS, AdamState
 from clickembed.models.autoencoder.checkpoint import check_shapes, collect_core, collect_parameters, slot_table
 from clickembed.models.autoencoder.learner import Learner, Objective
 from clickembed.models.autoencoder.model import Autoencoder, content_lifts
-from clickembed.models.autoencoder.network import FIRST_ITEM, Widths, core_of, pack_slots, random_parameters
+from clickembed.models.autoencoder.network import (
+    FIRST_ITEM,
+    Widths,
+    core_of,
+    in_precision,
+    pack_slots,
+    random_parameters,
+)
 from clickembed.models.autoencoder.replicated import ReplicatedAutoencoder, ReplicatedLearner
 from clickembed.models.autoencoder.sharded import ShardedAutoencoder, ShardedLearner
 from clickembed.operators.content import slot_vectors
@@ -62,18 +69,18 @@ def fresh_learner(objective: Objective, widths: Widths, seed: int) -> Learner:
     return ShardedLearner.at_rest(objective, core, slots.withColumn("weights", random_rows("slot")))
 
 
-def restore_learner(objective: Objective, stored: DataFrame) -> Learner:
-    """Continue in double precision from a saved state, or from a plain checkpoint with zero moments."""
+def restore_learner(objective: Objective, stored: DataFrame, dtype: type) -> Learner:
+    """Continue, in the given precision, from a saved state or from a plain checkpoint with zero moments."""
     has_moments = "part" in stored.columns
     tables = [stored.where(F.col("part") == part) for part in PARTS] if has_moments else [stored]
-    is_small = _fits_a_worker(objective, check_shapes(tables[0], objective.n_slots), np.float64)
-    parts = [collect_parameters(table) if is_small else collect_core(table) for table in tables]
+    is_small = _fits_a_worker(objective, check_shapes(tables[0], objective.n_slots), dtype)
+    parts = [in_precision(collect_parameters(table) if is_small else collect_core(table), dtype) for table in tables]
     adam = AdamState(*parts, stored.select("steps").first()[0]) if has_moments else AdamState.at_rest(*parts)
     if is_small:
         return ReplicatedLearner.of(objective, adam)
 
-    precise = F.col("weights").cast("array<double>")
-    packed = [slot_table(table).select("slot", precise.alias(part)) for part, table in zip(PARTS, tables)]
+    values = F.col("weights").cast("array<double>" if dtype is np.float64 else "array<float>")
+    packed = [slot_table(table).select("slot", values.alias(part)) for part, table in zip(PARTS, tables)]
     if not has_moments:
         return ShardedLearner.at_rest(objective, adam.weights, *packed)
     return ShardedLearner(objective, adam, stage(reduce(partial(shuffle_join, on="slot"), packed)))

@@ -86,7 +86,7 @@ def content_lifts(vectors: DataFrame, core: Parameters, n_slots: int) -> np.ndar
     """Every slot's lift. Executors reduce each ``vector`` of an ``item_index`` to this one number."""
     if n_slots > MAX_SLOTS:
         raise ValueError(f"a model can have at most {MAX_SLOTS} slots, got {n_slots}")
-    direction = network.lift_direction(network.in_double_precision(core))
+    direction = network.lift_direction(network.in_precision(core, np.float64))
     lift = affine(F.col("vector"), direction[None], np.zeros(1))[0]
     found = vectors.select("item_index", lift.alias("lift")).toArrow()
     lifts = np.zeros(n_slots)

@@ -94,8 +94,8 @@ def core_of(parameters: Parameters) -> Parameters:
     return {name: values for name, values in parameters.items() if name not in SLOT_PARAMETERS}
 
 
-def in_double_precision(parameters: Parameters) -> Parameters:
-    return {name: values.astype(np.float64, copy=False) for name, values in parameters.items()}
+def in_precision(parameters: Parameters, dtype: type) -> Parameters:
+    return {name: values.astype(dtype, copy=False) for name, values in parameters.items()}
 
 
 def pack_slots(parameters: Parameters) -> np.ndarray:

@@ -33,7 +33,7 @@ class ReplicatedAutoencoder(Autoencoder):
 
     @classmethod
     def of(cls, vocabulary: Sized, parameters: Parameters, lifts: np.ndarray, lookup: str) -> Autoencoder:
-        precise = network.in_double_precision(parameters)
+        precise = network.in_precision(parameters, np.float64)
         precise |= {"lifts": lifts, "resting": network.resting_input(precise)}
         shared = vocabulary.frame.sparkSession.sparkContext.broadcast(precise)
         return cls(vocabulary, network.core_of(parameters), lookup, parameters, shared)
@@ -98,7 +98,7 @@ class ReplicatedLearner(Learner):
 
     def model(self) -> Autoencoder:
         weights = self.adam.weights
-        lifts = self.content.value @ network.lift_direction(network.in_double_precision(network.core_of(weights)))
+        lifts = self.content.value @ network.lift_direction(network.in_precision(network.core_of(weights), np.float64))
         return ReplicatedAutoencoder.of(self.objective.vocabulary, weights, lifts, self.objective.lookup)
 
     def checkpoint(self, part: str = "weights") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import nest, to_lists, to_matrix, with_columns
+from clickembed.functions.vectors import concatenated_by
 from clickembed.models.autoencoder import network
 from clickembed.models.autoencoder.model import Autoencoder
 from clickembed.operators.joins import lookup_join
@@ -33,7 +34,9 @@ def slot_scores(model: Autoencoder, examples: DataFrame, keys: Sequence[str]) ->
 
     schema = keyed_schema(examples, keys, "first_slot int, scores array<double>")
     blocks, whole = model.map_scores(examples.select(*keys, "active"), summarise, schema)
-    return blocks.drop("first_slot") if whole else blocks.groupBy(*keys).agg(_concatenated("scores"))
+    if whole:
+        return blocks.drop("first_slot")
+    return blocks.groupBy(*keys).agg(concatenated_by("first_slot", "scores"))
 
 
 def losses(model: Autoencoder, examples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,7 +68,9 @@ def predictions(
 
     schema = keyed_schema(examples, carried, "first_slot int, predicted array<int>")
     blocks, whole = model.map_scores(examples.select(carried), summarise, schema)
-    return blocks.drop("first_slot") if whole else blocks.groupBy(carried).agg(_concatenated("predicted"))
+    if whole:
+        return blocks.drop("first_slot")
+    return blocks.groupBy(carried).agg(concatenated_by("first_slot", "predicted"))
 
 
 def precision_recall(
@@ -128,10 +133,6 @@ def _block_rows(scores: Scores, columns: Sequence[str]) -> pa.RecordBatch:
     return with_columns(scores.rows.select(columns), first_slot=np.full(len(scores.rows), scores.ids[0]))
 
 
-def _concatenated(array: str) -> Column:
-    return F.flatten(F.sort_array(F.collect_list(F.struct("first_slot", array)))[array]).alias(array)
-
-
 def _count_cells(scores: Scores, threshold: float, axis: int) -> dict[str, np.ndarray]:
     """Active, predicted and correct cells of each row (axis 0) or each slot (axis 1)."""
     active, predicted = scores.cells("active"), scores.values >= threshold

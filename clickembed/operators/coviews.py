@@ -19,10 +19,11 @@ def followers(narratives: DataFrame, window: int = WINDOW) -> DataFrame:
     rows = whole.select("narrative", F.col("narrative").alias("reach"))
     if segments is not None:
         rows = rows.unionByName(_reach_into_next_segments(segments, window))
-    following = F.slice("reach", F.col("position") + 2, window)
+    shifted = {f"after_{step}": F.slice("reach", step + 1, F.size("narrative")) for step in range(1, window + 1)}
     return (
-        rows.select("reach", F.posexplode("narrative").alias("position", "token"))
-        .select("token", F.explode(following).alias("next_token"))
+        rows.withColumns(shifted)
+        .select(F.inline(F.arrays_zip("narrative", *shifted)))
+        .select(F.col("narrative").alias("token"), F.explode(F.array(*shifted)).alias("next_token"))
         .where(F.col("token") != F.col("next_token"))
     )
 

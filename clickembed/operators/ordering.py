@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickembed.sources.staging import materialise
 
+TOP_ROW_SALTS = 256
+
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """Add, for each named integer amount, its sum over all rows up to and including this one.
@@ -38,7 +40,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark trims every group to ``k`` rows before the shuffle, so a hot group costs no more than others.
+    Every group is trimmed to ``k`` rows before it is brought together, so a hot group costs no more
+    than others. Spark does that by itself up to a threshold; beyond it the groups are salted.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    def ranked(frame: DataFrame, *salt: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys, *salt).orderBy(*order))
+        return frame.withColumn("rank", rank).where(F.col("rank") <= k).drop(*salt)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = ranked(rows.withColumn("salt", F.spark_partition_id() % TOP_ROW_SALTS), "salt")
+    return ranked(rows)

@@ -37,7 +37,8 @@ def _pool_in_place(rows: DataFrame, tokens: str, vectors: Sized, width: int) ->
         n_known = np.bincount(known, minlength=len(lists)).astype(np.int32)
         means = np.empty((len(lists), width))
         for mean, bag in zip(means, np.split(positions.drop_null().to_numpy(), n_known.cumsum()[:-1])):
-            matrix[bag].sum(axis=0, dtype=np.float64, out=mean)
+            distinct, counts = np.unique(bag, return_counts=True)
+            mean[:] = counts.astype(np.float64) @ matrix[distinct]
         means /= np.maximum(np.bincount(owners, minlength=len(lists)), 1)[:, None]
         return pa.StructArray.from_arrays([pa.array(n_known), to_lists(means)], ["n_known", "embedding"])
 

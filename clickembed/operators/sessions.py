@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickembed.functions.vectors import concatenated_by
 from clickembed.limits import SEGMENT_EVENTS
 from clickembed.operators.joins import lookup_join
 from clickembed.sources.schemas import SEGMENT, SESSION_KEY
@@ -98,11 +99,10 @@ def join_segments(sessions: DataFrame, *arrays: str, **aggregates: Column) -> Da
     if segments is None:
         return whole
     merged = segments.groupBy(*SESSION_KEY).agg(
-        F.sort_array(F.collect_list(F.struct(SEGMENT, *arrays))).alias("pieces"),
+        *[concatenated_by(SEGMENT, array) for array in arrays],
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
-    joined = [F.flatten(f"pieces.{array}").alias(array) for array in arrays]
-    return whole.unionByName(merged.select(*SESSION_KEY, *joined, *aggregates))
+    return whole.unionByName(merged)
 
 
 def session_keys(sessions: DataFrame) -> DataFrame:

@@ -99,8 +99,8 @@ def fit_vae_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_vae_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue from the stored checkpoint, stopping halfway and restarting; the losses after each step."""
     data, folder = _folds(spark, data_dir).training_set(), new_folder(spark, "continued-training")
-    ResumableRun(data, folder).advance(STEPS_BEFORE_STOP, tables.read(spark, data_dir, "model_weights"))
-    return ResumableRun(data, folder).finish(STEPS_IN_ALL).history
+    ResumableRun(data, folder).take_steps(STEPS_BEFORE_STOP, tables.read(spark, data_dir, "model_weights"))
+    return ResumableRun(data, folder).fit_steps(STEPS_IN_ALL).history
 
 
 def vae_item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

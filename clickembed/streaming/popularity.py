@@ -1,9 +1,9 @@
 """Exact distinct visitors per item, and the day on which each item became popular.
 
-Spark's state store remembers each (item, visitor) pair, which spreads a hot item over all tasks and
-tells which pairs are new. The day needs less: it is the first-visit date of the item's n-th visitor,
-so only the n earliest visitors are kept. A visitor outside them can matter again only through a late
-row with an earlier date, and that row then carries all that is needed.
+Spark's state store holds one row per (item, visitor) pair, which spreads a hot item over all tasks.
+A batch passes on the pairs that it touched. The day needs only an item's n earliest visitors, being
+the first date of the n-th: a visitor outside them can matter again only through a late row with an
+earlier date, and its pair is then passed on again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +23,16 @@ def track_popular_items(
 ) -> StreamingQuery:
     """Keep a table of every item's audience current from a stream of clicks."""
     audiences = _audiences(clicks.sparkSession, table)
-    visits = clicks.select("item_id", "visitor_id", "date").dropna()
-    first_visits = visits.dropDuplicates(["item_id", "visitor_id"])
-    flagged = visits.withColumn("is_first", F.lit(False)).union(first_visits.withColumn("is_first", F.lit(True)))
+    # In a stream the current time is that of the batch, also on a replay, so it tells batches apart.
+    # Unlike dropDuplicates, an aggregate combines a flood of equal clicks before the shuffle.
+    visits = clicks.select("item_id", "visitor_id", "date", F.current_timestamp().alias("batch_time")).dropna()
+    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    pairs = visits.groupBy("item_id", "visitor_id").agg(F.min("date").alias("date"), is_new)
 
-    def apply(batch_id: int, batch: DataFrame) -> None:
-        audiences.upsert(batch_id, batch, lambda stored: _merge(stored, batch, min_visitors))
+    def apply(batch_id: int, touched: DataFrame) -> None:
+        audiences.upsert(batch_id, touched, lambda stored: _merge(stored, touched, min_visitors))
 
-    return for_each_batch(flagged, apply, options, mode="append")
+    return for_each_batch(pairs, apply, options)
 
 
 def read_popular_items(spark: SparkSession, table: str) -> DataFrame:
@@ -42,15 +44,20 @@ def _audiences(spark: SparkSession, table: str) -> UpsertTable:
     return UpsertTable(spark, table, ["item_id"], _SCHEMA)
 
 
-def _merge(stored: DataFrame, visits: DataFrame, min_visitors: int) -> DataFrame:
+def _merge(stored: DataFrame, pairs: DataFrame, min_visitors: int) -> DataFrame:
+    def earliest_of(visits: DataFrame, count: int) -> DataFrame:
+        return top_per_group(visits, ["item_id"], ["date", "visitor_id"], count)
+
     remembered = stored.select("item_id", F.inline("earliest"))
-    dated = visits.where(~F.col("is_first")).drop("is_first").unionByName(remembered)
-    first_dates = dated.groupBy("item_id", "visitor_id").agg(F.min("date").alias("date"))
-    ranked = top_per_group(first_dates, ["item_id"], ["date", "visitor_id"], min_visitors)
-    earliest = ranked.groupBy("item_id").agg(
+    # A visitor appears at most twice here. After this one shuffle the rows stay grouped by item.
+    contenders = earliest_of(pairs.select(remembered.columns).union(remembered), 2 * min_visitors)
+    first_dates = contenders.groupBy("item_id", "visitor_id").agg(F.min("date").alias("date"))
+    summaries = [
         F.collect_list(F.struct("date", "visitor_id")).alias("earliest"),
         F.max(F.when(F.col("rank") == min_visitors, F.col("date"))).alias("reached_on"),
-    )
-    newcomers = visits.where("is_first").select("item_id", F.lit(1).alias("n_visitors"))
+    ]
+    earliest = earliest_of(first_dates, min_visitors).groupBy("item_id").agg(*summaries)
+
+    newcomers = pairs.where("is_new").select("item_id", F.lit(1).alias("n_visitors"))
     counts = stored.select("item_id", "n_visitors").union(newcomers)
     return counts.groupBy("item_id").agg(F.sum("n_visitors").alias("n_visitors")).join(earliest, "item_id")

@@ -53,13 +53,13 @@ def start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions)
 
 
 def for_each_batch(
-    stream: DataFrame, apply: Callable[[int, DataFrame], None], options: StreamOptions, mode: str = "update"
+    stream: DataFrame, apply: Callable[[int, DataFrame], None], options: StreamOptions
 ) -> StreamingQuery:
-    """Hand each batch of a stateful stream to ``apply``, which must ignore a batch id that it has seen.
+    """Hand the updated rows of a streaming aggregate to ``apply``, which must ignore a batch id it has seen.
 
     The batch is written out first: its state is then updated exactly once, whether ``apply`` reads
     the rows several times or, on a replay, not at all.
     """
-    writer = stream.writeStream.outputMode(mode)
+    writer = stream.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda batch, batch_id: apply(batch_id, materialise(batch)))
     return start(stream.sparkSession, writer, options)

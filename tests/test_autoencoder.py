@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from clickembed.limits import MODEL_BYTES, TILE_BYTES
 from clickembed.models.autoencoder import network, scoring
-from clickembed.models.autoencoder.checkpoint import check_shapes, collect_parameters, from_parameters
+from clickembed.models.autoencoder.checkpoint import (
+    check_shapes,
+    collect_core,
+    collect_parameters,
+    from_parameters,
+    from_slot_table,
+    slot_table,
+)
 from clickembed.models.autoencoder.latents import sample_latents
 from clickembed.models.autoencoder.loading import bind_checkpoint, load_autoencoder
 from clickembed.models.autoencoder.network import FIRST_ITEM, LOOKUPS, PER_ITEM, Cells, Widths
 from clickembed.models.autoencoder.resuming import ResumableRun
 from clickembed.models.autoencoder.sharded import ShardedAutoencoder
-from clickembed.models.autoencoder.training import TrainingSet
+from clickembed.models.autoencoder.training import TrainingSet, TrainingSettings
 from clickembed.operators.validation import DataError
 from clickembed.sources.staging import small_table
 from tests.builders import content_of, vocabulary_of
@@ -104,6 +111,12 @@ def test_a_checkpoint_of_the_wrong_shape_is_refused(spark, kept_rows, n_slots, m
         check_shapes(DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark).where(kept_rows), n_slots)
 
 
+def test_a_checkpoint_survives_the_round_trip_through_a_slot_table(spark):
+    checkpoint = DenseAutoencoder.random(WIDTHS, np.zeros((9000, WIDTHS.content))).checkpoint(spark)
+    restored = from_slot_table(collect_core(checkpoint), slot_table(checkpoint))
+    assert sorted(restored.collect()) == sorted(checkpoint.collect())
+
+
 def test_latent_samples_are_standard_normal_and_repeatable(spark):
     encoded = spark.range(4000).withColumns({"mu": F.lit([1.0, -2.0]), "logvar": F.lit([0.0, np.log(4).item()])})
     samples = sorted(sample_latents(encoded, F.col("id")).collect())
@@ -144,12 +157,12 @@ def test_a_restart_equals_uninterrupted_dense_training(
     dense = DenseAutoencoder.random(WIDTHS, CONTENT, lookup)
     data, checkpoint = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content), dense.checkpoint(spark)
     set_limits(first_limits)
-    ResumableRun(data, str(tmp_path), lookup=lookup).advance(1, checkpoint)
+    ResumableRun(data, str(tmp_path), TrainingSettings(lookup=lookup)).take_steps(1, checkpoint)
     # Made up: a later state whose write was cut short.
     (tmp_path / "state-2").mkdir()
 
     set_limits(second_limits)
-    history = ResumableRun(data, str(tmp_path), lookup=lookup).finish(3).history
+    history = ResumableRun(data, str(tmp_path), TrainingSettings(lookup=lookup)).fit_steps(3).history
     assert_same_rows(history.collect(), dense.train(ACTIVES, steps=3))
     saved = DenseAutoencoder.from_checkpoint(spark.read.parquet(str(tmp_path / "model/weights")), CONTENT)
     for name, layer in dense.layers.items():
@@ -159,4 +172,4 @@ def test_a_restart_equals_uninterrupted_dense_training(
 def test_no_examples_give_no_steps(spark, examples, vocabulary, content, tmp_path):
     data = TrainingSet.of(examples.where("id < 0"), ["id"], vocabulary, content, WIDTHS.content)
     checkpoint = DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark)
-    assert ResumableRun(data, str(tmp_path)).finish(2, checkpoint).history.collect() == []
+    assert ResumableRun(data, str(tmp_path)).fit_steps(2, checkpoint).history.collect() == []

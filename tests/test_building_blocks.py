@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickembed.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from clickembed.operators.joins import lookup_join
-from clickembed.operators.ordering import number_rows
+from clickembed.operators.ordering import number_rows, top_per_group
 from clickembed.operators.sums import sum_over_partitions, sum_vectors
 from clickembed.sources.folders import new_folder, shared_root
 from clickembed.sources.staging import measure, small_table, stage
@@ -44,6 +44,12 @@ def test_numbering_has_no_gaps_across_ranges(spark, configure):
     assert sorted(numbered.collect(), reverse=True) == [((2999 - n) ** 3, 7 + n) for n in range(3000)]
 
 
+def test_top_rows_are_the_same_when_groups_are_salted(skewed, configure):
+    expected = top_per_group(skewed, ["key"], [F.desc("id")], 3).collect()
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": "2"})
+    assert_same_rows(top_per_group(skewed, ["key"], [F.desc("id")], 3).collect(), expected)
+
+
 def test_vector_sums_carry_groups_across_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rows = spark.range(200).select(F.least("id", F.lit(20)).alias("key"), F.array("id", F.lit(1.0)).alias("vector"))
