@@ -19,11 +19,11 @@ from clickembed.operators.neighbours import TIE_DECIMALS, nearest_neighbours
 from clickembed.operators.ordering import number_rows
 from clickembed.operators.pooling import mean_of_vectors
 from clickembed.operators.ranking import VectorScorer, rank_targets
-from clickembed.sources.staging import Sized, materialise, measure, stage
+from clickembed.sources.staging import Sized, materialise, stage
 
-# Each training task learns from its own share before the shares are averaged, so it needs enough
-# tokens to learn from, and few enough to finish in minutes.
-MIN_TOKENS_PER_TASK = 4_000
+# Each training task learns from its own share before the shares are averaged. It must see the average
+# token often enough to learn it, and few enough tokens in all to finish in minutes.
+MIN_OCCURRENCES_PER_TASK = 40
 MAX_TOKENS_PER_TASK = 20_000_000
 
 # Spark ML trains on a longer narrative in consecutive pieces of this many tokens.
@@ -52,7 +52,7 @@ class TokenVectors:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TokenVectors":
-        table = measure(spark.read.parquet(path), width=F.max(F.size("vector")))
+        table = stage(spark.read.parquet(path), width=F.max(F.size("vector")))
         return cls(table, table.stats["width"] or SkipGramSettings.width)
 
     def save(self, path: str) -> None:
@@ -96,7 +96,8 @@ def fit_skipgram(narratives: DataFrame, settings: SkipGramSettings = SkipGramSet
     """Learn a vector for every token that occurs often enough; without any, the model is empty.
 
     Spark ML's Word2Vec copies two matrices of vocabulary by width to every task. A vocabulary too
-    large for that is fitted by distributed matrix factorisation instead.
+    large for that is fitted by distributed matrix factorisation instead. Tasks on one executor update
+    the same copy, so the vectors differ a little from run to run even with one seed.
     """
     spark = narratives.sparkSession
     sentences = materialise(_sentences(narratives))
@@ -106,7 +107,7 @@ def fit_skipgram(narratives: DataFrame, settings: SkipGramSettings = SkipGramSet
     if not counts.rows:
         vectors = counts.frame.select("token", zeros(settings.width, "float").alias("vector"))
     elif counts.bytes + 2 * 4 * settings.width * counts.rows <= MODEL_BYTES.of(spark):
-        vectors = _train_replicated(sentences, counts.stats["tokens"], settings)
+        vectors = _train_replicated(sentences, counts, settings)
     else:
         vectors = _factorise(sentences, counts, settings)
     return TokenVectors(stage(counts.join_side().join(vectors, "token")), settings.width)
@@ -121,9 +122,10 @@ def _sentences(narratives: DataFrame) -> DataFrame:
     return compact.select(F.explode(pieces).alias("narrative"))
 
 
-def _train_replicated(sentences: DataFrame, n_tokens: int, settings: SkipGramSettings) -> DataFrame:
-    cores = sentences.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, n_tokens // MIN_TOKENS_PER_TASK), math.ceil(n_tokens / MAX_TOKENS_PER_TASK))
+def _train_replicated(sentences: DataFrame, counts: Sized, settings: SkipGramSettings) -> DataFrame:
+    n_tokens, cores = counts.stats["tokens"], sentences.sparkSession.sparkContext.defaultParallelism
+    useful_tasks = min(cores, n_tokens // (counts.rows * MIN_OCCURRENCES_PER_TASK))
+    tasks = max(useful_tasks, math.ceil(n_tokens / MAX_TOKENS_PER_TASK))
     estimator = Word2Vec(
         inputCol="narrative",
         vectorSize=settings.width,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickembed.functions.tokens import item_token
 from clickembed.operators.ordering import number_rows
 from clickembed.operators.validation import DataError
-from clickembed.sources.staging import Sized, measure
+from clickembed.sources.staging import Sized, stage
 
 
 def number_items(items: DataFrame, first_index: int = 1) -> DataFrame:
@@ -21,10 +21,10 @@ def build_vocabulary(clicks: DataFrame) -> DataFrame:
 
 
 def checked_vocabulary(vocabulary: DataFrame) -> Sized:
-    """Measure a stored vocabulary, and fail unless its indices span 1 to its number of rows."""
+    """Stage a vocabulary, so that it cannot change under a model; fails unless its indices are 1..V."""
     index = F.col("item_index")
     entries = vocabulary.select("item_token", index.cast("int"))
-    sized = measure(entries, lowest=F.min(index), highest=F.max(index), total=F.sum(index))
+    sized = stage(entries, lowest=F.min(index), highest=F.max(index), total=F.sum(index))
     size = sized.rows
     if size and sized.stats != {"lowest": 1, "highest": size, "total": size * (size + 1) // 2}:
         raise DataError(f"the indices of a vocabulary of {size} items must be exactly 1..{size}")

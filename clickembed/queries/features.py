@@ -9,7 +9,7 @@ from clickembed.operators.vocabulary import checked_vocabulary
 from clickembed.plans.audits import load_examples
 from clickembed.queries import shared_sql as sql
 from clickembed.queries import tables
-from clickembed.queries.vocabularies import MODEL_VOCABULARY_SQL, VOCABULARY_SQL, build_vocab
+from clickembed.queries.vocabularies import VOCABULARY_SQL, build_vocab
 from clickembed.sources.folders import new_folder
 from clickembed.sources.narrative_lines import parse_lines
 from clickembed.sources.staging import stage
@@ -69,7 +69,7 @@ def complete_embedding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.content_matrix(tables.content(spark, data_dir), tables.vocabulary(spark, data_dir)).frame
 
 
-MODEL_CONTENT_MATRIX_SQL = _content_matrix_sql(MODEL_VOCABULARY_SQL)
+MODEL_CONTENT_MATRIX_SQL = _content_matrix_sql("SELECT item_token, item_index::INT AS item_index FROM model_vocab")
 
 
 def content_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import item_token
 from clickembed.models.skipgram import SkipGramSettings
+from clickembed.operators.examples import slots_by_item_id
+from clickembed.operators.joins import lookup_join
 from clickembed.operators.narratives import token_statistics
 from clickembed.operators.popularity import MIN_VISITORS, item_audiences, keep_popular, popular_items
-from clickembed.operators.vocabulary import build_vocabulary, compare_vocabularies, number_items
+from clickembed.operators.vocabulary import build_vocabulary, checked_vocabulary, compare_vocabularies, number_items
 from clickembed.plans.vocabularies import merge_into_vocabulary
 from clickembed.queries import shared_sql as sql
 from clickembed.queries import tables
@@ -69,11 +71,14 @@ FULL_VOCABULARY_SQL = f"SELECT item_token, item_index FROM ({DENSE_ITEM_INDEX_SQ
 
 
 def read_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's vocabulary as a training job loads it after an export to JSON Lines."""
-    return _stored(tables.vocabulary(spark, data_dir).frame)
+    """Each clicked item's index as looked up in a stored vocabulary; null for the unpopular ones."""
+    vocabulary = checked_vocabulary(build_vocab(spark, data_dir))
+    items = tables.clicks(spark, data_dir).select("item_id").distinct()
+    return lookup_join(items, slots_by_item_id(vocabulary), "item_id", "left")
 
 
-MODEL_VOCABULARY_SQL = "SELECT item_token, item_index::INT AS item_index FROM model_vocab"
+ITEM_INDICES_SQL = f"""
+WITH {sql.CLICKS}, {sql.POPULAR} SELECT item_id, item_index FROM audiences LEFT JOIN vocabulary USING (item_id)"""
 
 
 def extend_vocab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from clickembed.limits import Limit
 from clickembed.session import build_session
+from tests.odd_tables import copy_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,11 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return copy_with_odd_rows(data_dir, str(tmp_path_factory.mktemp("odd-tables")))
+
+
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -1,4 +1,4 @@
-"""Every report that SQL can state, against that SQL in DuckDB."""
+"""Every report that SQL can state, against that SQL in DuckDB, on the smallest tables with odd rows added."""
 
 import pytest
 
@@ -25,7 +25,7 @@ REPORTS = [
     (vocabularies.dense_item_index, vocabularies.DENSE_ITEM_INDEX_SQL),
     (vocabularies.build_vocab, vocabularies.VOCABULARY_SQL),
     (vocabularies.write_vocab, vocabularies.FULL_VOCABULARY_SQL),
-    (vocabularies.read_vocab, vocabularies.MODEL_VOCABULARY_SQL),
+    (vocabularies.read_vocab, vocabularies.ITEM_INDICES_SQL),
     (vocabularies.extend_vocab, vocabularies.EXTENDED_VOCABULARY_SQL),
     (vocabularies.vocab_drift, vocabularies.VOCABULARY_DRIFT_SQL),
     (vocabularies.token_frequencies, vocabularies.TOKEN_FREQUENCIES_SQL),
@@ -82,5 +82,5 @@ REPORTS = [
 
 
 @pytest.mark.parametrize(("report", "statement"), REPORTS, ids=[report.__name__ for report, _ in REPORTS])
-def test_report_matches_its_sql(spark, data_dir, report, statement):
-    assert_matches_sql(report(spark, data_dir), statement, data_dir)
+def test_report_matches_its_sql(spark, odd_data_dir, report, statement):
+    assert_matches_sql(report(spark, odd_data_dir), statement, odd_data_dir)

@@ -48,6 +48,21 @@ def test_session_vectors_are_linear_in_token_counts(spark, data_dir):
     np.testing.assert_allclose(bags @ np.linalg.lstsq(bags, sums)[0], sums, atol=1e-9)
 
 
+def test_related_tokens_are_ranked_by_one_cosine_per_pair(spark, odd_data_dir):
+    rows = sorted(training.word2vec_similar_items(spark, odd_data_dir).collect())
+    cosines = {(row.token, row.neighbour): row.cosine for row in rows}
+    assert set(Counter(row.token for row in rows).values()) == {10} and len(cosines) == len(rows)
+    assert rows == sorted(rows, key=lambda row: (row.token, -row.cosine, row.neighbour))
+    assert all(a != b and cosines.get((b, a), cosine) == cosine for (a, b), cosine in cosines.items())
+
+
+def test_predictions_from_descriptions_resemble_learned_vectors(spark, larger_data_dir):
+    rows = training.predict_cold_item_vectors(spark, larger_data_dir).collect()
+    learned, predicted = (np.array([row[name] for row in rows if not row.is_cold]) for name in ("learned", "predicted"))
+    assert len(learned) < len(rows) and all(len(row.predicted) == 300 for row in rows)
+    assert np.square(predicted - learned).sum() < 0.2 * np.square(learned - learned.mean(axis=0)).sum()
+
+
 def test_skipgram_predicts_held_out_steps_better_than_popularity(spark, larger_data_dir):
     rows = training.word2vec_next_item(spark, larger_data_dir).collect()
     hits = {rank: sum(row.n_transitions for row in rows if row[rank] <= 10) for rank in rows[0].__fields__[3:]}
@@ -61,6 +76,20 @@ def test_fixed_epochs_lower_the_loss(spark, data_dir):
     assert history[-1].loss < history[0].loss / 4
 
 
+def test_validated_training_stops_ten_epochs_after_its_best(spark, data_dir):
+    history = training.fit_vae_validated(spark, data_dir).collect()
+    best = max(history, key=lambda row: row.recall)
+    assert [row.epoch for row in history] == list(range(1, min(best.epoch + 10, 30) + 1))
+    assert best.kept and sum(row.kept for row in history) == 2 and history[-1].loss < history[0].loss
+
+
+def test_equal_narratives_get_independent_samples(spark, odd_data_dir):
+    rows = scores.sample_session_latents(spark, odd_data_dir).collect()
+    noise = np.array([(np.array(row.z) - row.mu) / np.exp(np.array(row.logvar) / 2) for row in rows])
+    assert len(np.unique(noise.round(9), axis=0)) == len(rows) > len({round(row.mu[0], 9) for row in rows})
+    assert abs(noise.mean()) < 0.1 and abs(noise.var() - 1) < 0.15
+
+
 def test_resumed_training_equals_dense_adam(spark, data_dir):
     content = run_sql(f"{features.MODEL_CONTENT_MATRIX_SQL} ORDER BY item_index", data_dir)["embedding"].to_pylist()
     dense = DenseAutoencoder.from_checkpoint(tables.read(spark, data_dir, "model_weights"), np.array(content))
