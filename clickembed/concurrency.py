@@ -1,7 +1,8 @@
 """Submitting independent Spark actions at the same time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,3 +17,24 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inherit_job_properties(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
+    """Yield a function that starts an action and returns at once. Actions run one after another.
+
+    Starting the next action, or leaving the block, waits for the last one and raises its error.
+    """
+    inherit_job_properties, running = inheritable_thread_target(spark), []
+
+    def wait() -> None:
+        if running:
+            running.pop().result()
+
+    def start(action: Callable[[], Any]) -> None:
+        wait()
+        running.append(pool.submit(inherit_job_properties(action)))
+
+    with ThreadPoolExecutor(1) as pool:
+        yield start
+        wait()

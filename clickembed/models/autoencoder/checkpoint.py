@@ -1,5 +1,7 @@
 """A checkpoint is a table with one row per output unit: ``layer``, ``unit``, ``weights`` and ``bias``."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix
 from clickembed.functions.vectors import concatenated_by
+from clickembed.limits import MIB
 from clickembed.models.autoencoder.network import Parameters, Widths, core_of
 from clickembed.operators.joins import shuffle_join
 from clickembed.operators.validation import DataError
@@ -17,6 +20,9 @@ LAYERS = tuple(Widths().layer_shapes(n_slots=0))
 # The encoder's matrix is transposed in blocks of this many slots.
 _TRANSPOSED_SLOTS = 4096
 
+# A checkpoint is written in files of about this size.
+_FILE_BYTES = 8 * MIB
+
 
 def check_shapes(checkpoint: DataFrame, n_slots: int | None = None) -> Widths:
     """The widths of a checkpoint. Fails unless its layers fit each other and, if given, ``n_slots``."""
@@ -100,7 +106,8 @@ def from_parameters(spark: SparkSession, parameters: Parameters) -> DataFrame:
         for layer in LAYERS
         if (bias := arrays.get(f"{layer}.bias")) is not None
     ]
-    return spark.createDataFrame(pa.concat_tables(layers))
+    table = pa.concat_tables(layers)
+    return spark.createDataFrame(table).coalesce(math.ceil(table.nbytes / _FILE_BYTES))
 
 
 def from_slot_table(core: Parameters, slots: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from clickembed.concurrency import in_background
 from clickembed.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from clickembed.operators.joins import lookup_join
 from clickembed.operators.ordering import number_rows, top_per_group
@@ -84,5 +85,14 @@ def test_a_staged_result_joins_back_to_its_source(skewed, configure, adaptive):
     assert lookup_join(skewed, frequent, "key").count() == 1000
 
 
+def test_background_actions_keep_their_order_and_report_failure(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError), in_background(spark) as start:
+        start(lambda: finished.append(spark.range(5).count()))
+        start(lambda: finished.append(0))
+        start(lambda: 1 / 0)
+    assert finished == [5, 0]
+
+
 def test_folders_lie_under_the_shared_root(spark):
     assert new_folder(spark, "a").startswith(shared_root(spark)) and new_folder(spark, "a") != new_folder(spark, "a")
