@@ -13,9 +13,8 @@ MAX_CONCURRENT_ACTIONS = 4
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run actions side by side, so the tail of one does not idle the cluster; results keep their order."""
-    inherit_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inherit_job_properties(action)) for action in actions]
+        futures = [pool.submit(_with_job_properties(spark, action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -25,7 +24,7 @@ def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]],
 
     Starting the next action, or leaving the block, waits for the last one and raises its error.
     """
-    inherit_job_properties, running = inheritable_thread_target(spark), []
+    running = []
 
     def wait() -> None:
         if running:
@@ -33,8 +32,13 @@ def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]],
 
     def start(action: Callable[[], Any]) -> None:
         wait()
-        running.append(pool.submit(inherit_job_properties(action)))
+        running.append(pool.submit(_with_job_properties(spark, action)))
 
     with ThreadPoolExecutor(1) as pool:
         yield start
         wait()
+
+
+def _with_job_properties(spark: SparkSession, action: Callable[[], Any]) -> Callable[[], Any]:
+    """Give an action its own copy of the caller's job properties; Spark keeps per-query state in them."""
+    return inheritable_thread_target(spark)(action)

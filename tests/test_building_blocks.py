@@ -1,11 +1,13 @@
 """Joins, numbering, sums and staging."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from clickembed.concurrency import in_background
+from clickembed.concurrency import in_background, run_together
 from clickembed.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from clickembed.operators.joins import lookup_join
 from clickembed.operators.ordering import number_rows, top_per_group
@@ -85,6 +87,17 @@ def test_a_staged_result_joins_back_to_its_source(skewed, configure, adaptive):
     assert lookup_join(skewed, frequent, "key").count() == 1000
 
 
+def test_concurrent_actions_do_not_share_job_properties(spark):
+    both_have_set_it = threading.Barrier(2, timeout=30)
+
+    def action(name: str) -> str:
+        spark.sparkContext.setLocalProperty("owner", name)
+        both_have_set_it.wait()
+        return spark.sparkContext.getLocalProperty("owner")
+
+    assert run_together(spark, lambda: action("a"), lambda: action("b")) == ["a", "b"]
+
+
 def test_background_actions_keep_their_order_and_report_failure(spark):
     finished = []
     with pytest.raises(ZeroDivisionError), in_background(spark) as start:
