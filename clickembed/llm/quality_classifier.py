@@ -77,9 +77,12 @@ def fit_quality_model(
     def unscaled(parameters: np.ndarray) -> tuple[np.ndarray, float]:
         return parameters[:-1] / scale, float(parameters[-1] - (parameters[:-1] * mean / scale).sum())
 
-    ranker = _fit_ranker(positives, unlabelled)
-    prior = estimate_prior(sigmoid(positives @ ranker), _score_histogram(corpus_features, *unscaled(ranker)))
-    return QualityModel(*unscaled(fit_non_negative_risk(positives, unlabelled, prior)), prior)
+    # The ranker would flatter the positives that it was fitted on, so the prior is read off the others.
+    ranker = _fit_ranker(positives[: (len(positives) + 1) // 2], unlabelled)
+    histogram = _score_histogram(corpus_features, *unscaled(ranker))
+    prior, error = estimate_prior(sigmoid(positives[len(positives) // 2 :] @ ranker), histogram)
+    # A prior that is too high lets bad text pass, while one that is a little too low does no harm.
+    return QualityModel(*unscaled(fit_non_negative_risk(positives, unlabelled, prior * max(1 - error, 0.8))), prior)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -111,20 +114,20 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*map(np.sqrt, shares), np.log1p(n_words) / 10])
 
 
-def estimate_prior(positive_scores: np.ndarray, corpus_histogram: np.ndarray) -> float:
-    """The share of good text in the corpus, from scores between 0 and 1 that rank good text high.
+def estimate_prior(positive_scores: np.ndarray, corpus_histogram: np.ndarray) -> tuple[float, float]:
+    """The share of good text in the corpus and its relative error, from scores that rank good text high.
 
     Above a high enough score there is only good text, so the corpus's share up there is the prior times that of
-    the positives. The cut with the least upper bound on that ratio is taken. A prior that is too high lets bad
-    text pass, while one a little too low does no harm, so the lower bound is returned.
+    the positives. The cut with the least upper confidence bound on that ratio is taken.
     """
     positive_histogram, _ = np.histogram(positive_scores, len(corpus_histogram), (0, 1))
     n_positives, n_corpus = (np.cumsum(counts[::-1]) for counts in (positive_histogram, corpus_histogram))
     usable = (n_positives > 0) & (n_corpus > 0)
-    ratio = (n_corpus[usable] / n_corpus[-1]) / (n_positives[usable] / n_positives[-1])
-    error = (n_positives[-1] ** -0.5 + n_corpus[-1] ** -0.5) * n_positives[-1] / n_positives[usable]
-    best = np.argmin(ratio + error)
-    return float(np.clip(ratio[best] / (1 + error[best] / 2), 0.01, 0.99))
+    positive_share = n_positives[usable] / n_positives[-1]
+    ratio = n_corpus[usable] / n_corpus[-1] / positive_share
+    error = (n_positives[-1] ** -0.5 + n_corpus[-1] ** -0.5) / (2 * positive_share)
+    best = np.argmin(ratio + 3 * error)
+    return float(min(ratio[best], 1)), float(error[best])
 
 
 def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
