@@ -30,7 +30,7 @@ OPENINGS = (4, 5, 6, 7, 8)
 STRONGEST_WORDS = 3
 
 # Every cue starts out with this many mentions, toxic and clean in the proportion of the examples.
-PRIOR_MENTIONS = 2.0
+PRIOR_MENTIONS = 10.0
 
 _WORD_BYTES = byte_set(string.ascii_lowercase.encode() + NON_ASCII)
 _L2_PENALTY = 1e-4
@@ -81,7 +81,7 @@ def fit_toxicity_model(
     drawn = annotate(restored.frame, ["text", "label"], "evidence array<double>", describe)
     drawn = drawn.select(F.xxhash64("text", "label").alias("key"), "label", "evidence")
     drawn = drawn.orderBy("key").limit(max_examples).toArrow()
-    evidence, labels = to_matrix(drawn["evidence"]).reshape(-1, STRONGEST_WORDS + 2), drawn["label"].to_numpy()
+    evidence, labels = to_matrix(drawn["evidence"]).reshape(-1, STRONGEST_WORDS + 1), drawn["label"].to_numpy()
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         return (sigmoid(evidence @ weights) - labels) @ evidence / max(len(labels), 1)
@@ -131,7 +131,7 @@ def _cues(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _evidence(texts: pa.Array, cues: dict, counted_as: np.ndarray | None = None) -> np.ndarray:
-    """Per text: the strengths of its strongest distinct words, its logarithmic length, and the constant 1.
+    """Per text: the strengths of its strongest distinct words, and the constant 1.
 
     For examples, ``counted_as`` gives their labels, so that each can be taken out of the counts.
     """
@@ -154,4 +154,4 @@ def _evidence(texts: pa.Array, cues: dict, counted_as: np.ndarray | None = None)
     rank = np.arange(len(ranked)) - np.searchsorted(rows[ranked], rows[ranked])
     strongest, top = np.zeros((len(texts), STRONGEST_WORDS)), rank < STRONGEST_WORDS
     strongest[rows[ranked[top]], rank[top]] = strengths[ranked[top]]
-    return np.column_stack([strongest, np.log1p(words.counts()), np.ones(len(texts))])
+    return np.column_stack([strongest, np.ones(len(texts))])
