@@ -1,27 +1,53 @@
 """Folders on the cluster's shared file system."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. No other is ever removed.
+_own_folders: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may go without one. It gets a temporary folder, removed at exit.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickembed-"))
+    scratch = tempfile.mkdtemp(prefix="clickembed-")
+    atexit.register(shutil.rmtree, scratch, ignore_errors=True)
+    context.setCheckpointDir(scratch)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the shared root, grouped by application so that it is easy to expire."""
     application = spark.sparkContext.applicationId
-    return f"{shared_root(spark)}/clickembed/{application}/{purpose}-{uuid.uuid4().hex}"
+    return claim_folder(spark, f"{shared_root(spark)}/clickembed/{application}/{purpose}-{uuid.uuid4().hex}")
+
+
+def claim_folder(spark: SparkSession, location: str) -> str:
+    """Note that this process is about to make a folder, unless it exists already, and return its path."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        _own_folders.add(location)
+    return location
+
+
+def release_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that is no longer needed, if this process has claimed it. Any other is left alone."""
+    if location in _own_folders:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)
+        _own_folders.remove(location)
 
 
 def committed_versions(spark: SparkSession, folder: str, name: str) -> dict[int, str]:
