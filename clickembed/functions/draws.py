@@ -6,11 +6,15 @@ train to test. These draws are the same on every run, cluster and retry.
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
+# Multipliers of the SplitMix64 finaliser.
+_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
 
 def chance(key: Column, probability: float, label: str, seed: int = DEFAULT_SEED) -> Column:
     """True for about ``probability`` of all keys, independently per label; null for a null key.
@@ -36,3 +40,22 @@ def standard_normal(*keys: Column, seed: int = DEFAULT_SEED) -> Column:
 def bucket(count: int | Column, *keys: Column | str) -> Column:
     """A number below ``count``, spread evenly over the keys."""
     return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers, one to one."""
+    values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
+    values = (values ^ (values >> np.uint64(27))) * _MIXERS[1]
+    return values ^ (values >> np.uint64(31))
+
+
+def uniform_rows(keys: np.ndarray, width: int, *seeds: int) -> np.ndarray:
+    """Inside a task: a row of numbers between 0 and 1 per 64-bit key, whichever other keys it is drawn with."""
+    streams = np.random.default_rng(seeds).integers(1 << 64, size=width, dtype=np.uint64)
+    return ((mix(mix(keys.view(np.uint64))[:, None] + streams) >> np.uint64(12)) + 0.5) / 2.0**52
+
+
+def normal_rows(keys: np.ndarray, width: int, *seeds: int) -> np.ndarray:
+    """Like :func:`uniform_rows`, with standard normal numbers."""
+    radial, angular = np.hsplit(uniform_rows(keys, 2 * width, *seeds), 2)
+    return np.sqrt(-2 * np.log(radial)) * np.cos(2 * math.pi * angular)

@@ -3,7 +3,7 @@
 - ``network``, ``adam``: the arithmetic that tasks run on a batch.
 - ``checkpoint``: weights as a table.
 - ``model``, ``learner``: what a model and a model in training offer.
-- ``replicated``, ``sharded``: their two layouts on a cluster; ``loading`` picks one by size.
+- ``replicated``, ``sharded``, ``sharded_learner``: their two layouts on a cluster; ``loading`` picks one by size.
 - ``scoring``, ``latents``: what can be computed with a model.
-- ``training``, ``resuming``: epochs with early stopping, and runs that survive a restart.
+- ``batches``, ``training``, ``resuming``: epochs with early stopping, and runs that survive a restart.
 """

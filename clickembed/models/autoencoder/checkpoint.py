@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix
-from clickembed.functions.vectors import concatenated_by
+from clickembed.functions.vectors import concatenated_by, zeros
 from clickembed.limits import MIB
 from clickembed.models.autoencoder.network import Parameters, Widths, core_of
 from clickembed.operators.joins import shuffle_join
@@ -34,13 +34,13 @@ def check_shapes(checkpoint: DataFrame, n_slots: int | None = None) -> Widths:
             F.count("*").alias("units"),
             F.max(inputs).alias("inputs"),
             (F.min(inputs) == F.max(inputs)).alias("is_rectangular"),
-            F.array(F.min("unit"), F.max("unit"), F.sum("unit")).alias("numbering"),
+            F.array(F.min("unit"), F.max("unit"), F.count_distinct("unit")).alias("numbering"),
         )
         .collect()
     )
     shapes = {row.layer: (row.units, row.inputs) for row in summaries}
     for row in summaries:
-        if not row.is_rectangular or row.numbering != [0, row.units - 1, row.units * (row.units - 1) // 2]:
+        if not row.is_rectangular or row.numbering != [0, row.units - 1, row.units]:
             raise DataError(f"layer {row.layer} must hold each unit once, with equally many weights")
     if missing := [layer for layer in LAYERS if layer not in shapes]:
         raise DataError(f"the checkpoint lacks the layers {missing}")
@@ -53,6 +53,15 @@ def check_shapes(checkpoint: DataFrame, n_slots: int | None = None) -> Widths:
     return widths
 
 
+def with_more_slots(checkpoint: DataFrame, n_slots: int, n_added: int) -> DataFrame:
+    """A checkpoint of ``n_slots`` slots, which is checked, with further slots whose weights and biases are zero."""
+    hidden = check_shapes(checkpoint, n_slots).hidden
+    longer = F.when(F.col("layer") == "encoder", F.concat("weights", zeros(n_added, "float")))
+    grown = checkpoint.select("layer", "unit", F.coalesce(longer, "weights").alias("weights"), "bias")
+    units = checkpoint.sparkSession.range(n_slots, n_slots + n_added)
+    return grown.union(units.select(F.lit("decoder2"), "id", zeros(hidden, "float"), F.lit(0).cast("float")))
+
+
 def collect_parameters(checkpoint: DataFrame) -> Parameters:
     """All weights as double-precision arrays. The caller has checked their shapes and that they are small enough."""
     table = checkpoint.where(F.col("layer").isin(*LAYERS)).select("layer", "unit", "weights", "bias").toArrow()

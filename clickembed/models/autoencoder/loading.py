@@ -18,25 +18,33 @@ from clickembed.models.autoencoder.network import (
     Widths,
     core_of,
     in_precision,
-    pack_slots,
-    random_parameters,
+    random_core,
+    random_slots,
+    unpack_slots,
 )
 from clickembed.models.autoencoder.replicated import ReplicatedAutoencoder, ReplicatedLearner
-from clickembed.models.autoencoder.sharded import ShardedAutoencoder, ShardedLearner
+from clickembed.models.autoencoder.sharded import ShardedAutoencoder
+from clickembed.models.autoencoder.sharded_learner import ShardedLearner
 from clickembed.operators.content import slot_vectors
 from clickembed.operators.joins import shuffle_join
 from clickembed.operators.vocabulary import checked_vocabulary
 from clickembed.sources.datasets import read_vocabulary
-from clickembed.sources.staging import Sized, stage
+from clickembed.sources.staging import Sized, small_table, stage
 
 
 def bind_checkpoint(
-    checkpoint: DataFrame, vocabulary: Sized, content: DataFrame, lookup: str = FIRST_ITEM
+    checkpoint: DataFrame, vocabulary: Sized, content: DataFrame | None, lookup: str = FIRST_ITEM
 ) -> Autoencoder:
-    """A model from a checkpoint table, the vocabulary that belongs to it, and the content catalog."""
+    """A model from a checkpoint table, the vocabulary that belongs to it, and the content catalog.
+
+    A model that only decodes given latents needs no catalog.
+    """
     n_slots = vocabulary.rows + 1
     widths = check_shapes(checkpoint, n_slots)
-    vectors = slot_vectors(content, vocabulary, widths.content)
+    if content is None:
+        vectors = small_table(checkpoint.sparkSession, [], "item_index int, vector array<float>")
+    else:
+        vectors = slot_vectors(content, vocabulary, widths.content)
     if 8 * widths.n_parameters(n_slots) > MODEL_BYTES.of(checkpoint.sparkSession):
         slots = stage(slot_table(checkpoint))
         return ShardedAutoencoder.of(vocabulary, collect_core(checkpoint), slots, vectors, lookup)
@@ -54,19 +62,19 @@ def load_autoencoder(folder: str, content: DataFrame) -> Autoencoder:
 
 
 def fresh_learner(objective: Objective, widths: Widths, seed: int) -> Learner:
-    """Random single-precision weights and zero moments."""
-    n_slots, rng = objective.n_slots, np.random.default_rng(seed)
+    """Random single-precision weights, the same in either layout, and zero moments."""
+    n_slots = objective.n_slots
+    core = random_core(widths, n_slots, seed)
     if _fits_a_worker(objective, widths, np.float32):
-        return ReplicatedLearner.of(objective, AdamState.at_rest(random_parameters(widths, n_slots, n_slots, rng)))
+        slot_weights = unpack_slots(random_slots(widths, n_slots, np.arange(n_slots), seed))
+        return ReplicatedLearner.of(objective, AdamState.at_rest(core | slot_weights).copy())
 
     @F.arrow_udf("array<float>")
     def random_rows(slots: pa.Array) -> pa.Array:
-        batch_rng = np.random.default_rng([seed, 1, slots[0].as_py()])
-        return to_lists(pack_slots(random_parameters(widths, n_slots, len(slots), batch_rng)))
+        return to_lists(random_slots(widths, n_slots, slots.to_numpy(), seed))
 
     slots = objective.spark.range(n_slots).select(F.col("id").cast("int").alias("slot"))
-    core = core_of(random_parameters(widths, n_slots, 0, rng))
-    return ShardedLearner.at_rest(objective, core, slots.withColumn("weights", random_rows("slot")))
+    return ShardedLearner.of(objective, AdamState.at_rest(core), slots.withColumn("weights", random_rows("slot")))
 
 
 def restore_learner(objective: Objective, stored: DataFrame, dtype: type) -> Learner:
@@ -79,11 +87,8 @@ def restore_learner(objective: Objective, stored: DataFrame, dtype: type) -> Lea
     if is_small:
         return ReplicatedLearner.of(objective, adam)
 
-    values = F.col("weights").cast("array<double>" if dtype is np.float64 else "array<float>")
-    packed = [slot_table(table).select("slot", values.alias(part)) for part, table in zip(PARTS, tables)]
-    if not has_moments:
-        return ShardedLearner.at_rest(objective, adam.weights, *packed)
-    return ShardedLearner(objective, adam, stage(reduce(partial(shuffle_join, on="slot"), packed)))
+    packed = [slot_table(table).withColumnRenamed("weights", part) for part, table in zip(PARTS, tables)]
+    return ShardedLearner.of(objective, adam, reduce(partial(shuffle_join, on="slot"), packed))
 
 
 def _fits_a_worker(objective: Objective, widths: Widths, dtype: type) -> bool:

@@ -1,7 +1,7 @@
 """Weights bound to a vocabulary and to description vectors, ready to be applied to examples.
 
 Examples are rows with an ``active`` column; see :mod:`clickembed.operators.examples`. Models compute
-in double precision and decode the latent mean, so their results are repeatable.
+in double precision and, unless they are given latents, decode the latent mean, so their results are repeatable.
 """
 
 from abc import ABC, abstractmethod
@@ -48,10 +48,15 @@ class Autoencoder(ABC):
     def with_lookup(self, lookup: str) -> "Autoencoder":
         return replace(self, lookup=lookup)
 
-    def save(self, folder: str) -> None:
-        """Store the weights together with their lookup and the vocabulary that gives their slots a meaning."""
-        self.checkpoint().withColumn("lookup", F.lit(self.lookup)).write.mode("overwrite").parquet(f"{folder}/weights")
+    def save(self, folder: str, **labels: float) -> None:
+        """Store the weights, with their lookup and any labels, and the vocabulary that gives their slots a meaning."""
+        columns = {name: F.lit(value) for name, value in {"lookup": self.lookup, **labels}.items()}
         write_vocabulary(self.vocabulary.frame, f"{folder}/vocabulary")
+        self.checkpoint().withColumns(columns).write.mode("overwrite").parquet(f"{folder}/weights")
+
+    @abstractmethod
+    def release(self) -> None:
+        """Free the model's broadcast. It can still be saved afterwards, but no longer applied."""
 
     @abstractmethod
     def checkpoint(self) -> DataFrame:
@@ -65,6 +70,10 @@ class Autoencoder(ABC):
     def map_scores(self, examples: DataFrame, summarise: Summary, schema: str) -> Partials:
         """Hand every slot's probability to ``summarise``; the rows it sees have ``mu`` and ``logvar``."""
 
+    @abstractmethod
+    def map_decoded(self, latents: DataFrame, summarise: Summary, schema: str) -> Partials:
+        """Like :meth:`map_scores` for rows that bring their own latent ``z``; only the decoder takes part."""
+
 
 def project_items(described: DataFrame, core: Parameters) -> DataFrame:
     """Replace each item's description ``vector`` by its learned ``embedding`` and content ``score``.
@@ -100,4 +109,4 @@ def latent_struct(latent: Latent) -> pa.StructArray:
 
 def decoded_scores(p: Parameters, batch: pa.RecordBatch, latent: Latent, slots: np.ndarray) -> Scores:
     rows = with_columns(batch, mu=to_lists(latent.mu), logvar=to_lists(latent.logvar))
-    return Scores(rows, network.decode(p, latent.mu)[1], slots)
+    return Scores(rows, network.decode(p, latent.mu), slots)

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from clickembed.functions.arrays import Lists, unnest
+from clickembed.functions.draws import uniform_rows
 
 Parameters = dict[str, np.ndarray]
 
@@ -78,15 +79,21 @@ class Latent(NamedTuple):
     logvar: np.ndarray
 
 
-def random_parameters(widths: Widths, n_slots: int, held_slots: int, rng: np.random.Generator) -> Parameters:
-    """Weights and biases uniform within 1/sqrt(inputs), with rows for ``held_slots`` of the slots."""
-    parameters = {}
-    for layer, (units, inputs) in widths.layer_shapes(held_slots).items():
+def random_core(widths: Widths, n_slots: int, seed: int) -> Parameters:
+    """The fixed-size weights and biases, uniform within 1/sqrt(inputs)."""
+    rng, parameters = np.random.default_rng(seed), {}
+    for layer, (units, inputs) in widths.layer_shapes(0).items():
         bound = widths.layer_shapes(n_slots)[layer][1] ** -0.5
         parameters[f"{layer}.weights"] = rng.uniform(-bound, bound, (units, inputs)).astype(np.float32)
         parameters[f"{layer}.bias"] = rng.uniform(-bound, bound, units).astype(np.float32)
-    parameters["encoder.columns"] = parameters.pop("encoder.weights").T.copy()
-    return parameters
+    del parameters["encoder.weights"]
+    return core_of(parameters)
+
+
+def random_slots(widths: Widths, n_slots: int, slots: np.ndarray, seed: int) -> np.ndarray:
+    """The packed weights of some slots, drawn likewise; a slot's do not depend on which others are asked for."""
+    bounds = np.repeat([n_slots**-0.5, widths.hidden**-0.5], [widths.hidden, widths.hidden + 1])
+    return ((2 * uniform_rows(slots.astype(np.int64), len(bounds), seed) - 1) * bounds).astype(np.float32)
 
 
 def core_of(parameters: Parameters) -> Parameters:
@@ -132,14 +139,25 @@ def encode(p: Parameters, encoder_input: np.ndarray) -> Latent:
     return Latent(hidden, _forward(p, "enc_mu", hidden), _forward(p, "enc_logvar", hidden))
 
 
-def decode(p: Parameters, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The decoder's hidden layer, and each slot's probability."""
-    hidden = np.maximum(_forward(p, "decoder1", z), 0)
+def sample(latent: Latent, noise: np.ndarray | float) -> np.ndarray:
+    return latent.mu + np.asarray(noise, latent.mu.dtype) * np.exp(latent.logvar / 2)
+
+
+def decoder_hidden(p: Parameters, z: np.ndarray) -> np.ndarray:
+    return np.maximum(_forward(p, "decoder1", z), 0)
+
+
+def slot_probabilities(p: Parameters, hidden: np.ndarray) -> np.ndarray:
     values = _forward(p, "decoder2", hidden)
     with np.errstate(over="ignore"):
         np.exp(np.negative(values, out=values), out=values)
     values += 1
-    return hidden, np.reciprocal(values, out=values)
+    return np.reciprocal(values, out=values)
+
+
+def decode(p: Parameters, z: np.ndarray) -> np.ndarray:
+    """Each slot's probability."""
+    return slot_probabilities(p, decoder_hidden(p, z))
 
 
 def cross_entropy(probabilities: np.ndarray, ones: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -156,26 +174,28 @@ def divergence(mu: np.ndarray, logvar: np.ndarray) -> np.ndarray:
     return (np.square(mu) + np.expm1(logvar) - logvar).sum(axis=1, dtype=np.float64) / 2
 
 
-def output_gradients(
-    p: Parameters, latent: Latent, noise: np.ndarray | float, cells: Cells, with_divergence: bool = True
+def output_errors(p: Parameters, hidden: np.ndarray, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of the summed cross-entropy for each slot's logit, and that sum."""
+    errors = slot_probabilities(p, hidden)
+    bce = cross_entropy(errors, (cells.rows, cells.slots)).sum(keepdims=True)
+    errors[cells.rows, cells.slots] -= 1
+    return errors, bce
+
+
+def output_gradients(hidden: np.ndarray, errors: np.ndarray) -> Parameters:
+    return {"decoder2.weights": errors.T @ hidden, "decoder2.bias": errors.sum(axis=0)}
+
+
+def latent_gradients(
+    p: Parameters, latent: Latent, z: np.ndarray, hidden: np.ndarray, d_hidden: np.ndarray
 ) -> tuple[Parameters, np.ndarray]:
-    """Back from the loss to the encoder's input.
+    """Back from the decoder's hidden layer to the encoder's input, taking in the divergence on the way.
 
-    Returns the gradients of the layers on the way, with the sums ``bce`` and ``kld``, and that of the input.
+    Returns the gradients of the layers in between, with the sum ``kld``, and that of the input.
     """
-    gradients = {}
-    jitter = noise * np.exp(latent.logvar / 2)
-    z = latent.mu + jitter
-    hidden, errors = decode(p, z)
-    gradients["bce"] = cross_entropy(errors, (cells.rows, cells.slots)).sum(keepdims=True)
-    errors[cells.rows, cells.slots] -= 1
-
-    d_hidden = _backward(p, "decoder2", hidden, errors, gradients) * (hidden > 0)
-    d_mu = _backward(p, "decoder1", z, d_hidden, gradients)
-    d_logvar = d_mu * jitter / 2
-    if with_divergence:
-        gradients["kld"] = divergence(latent.mu, latent.logvar).sum(keepdims=True)
-        d_mu, d_logvar = d_mu + latent.mu, d_logvar + np.expm1(latent.logvar) / 2
+    gradients = {"kld": divergence(latent.mu, latent.logvar).sum(keepdims=True)}
+    d_z = _backward(p, "decoder1", z, d_hidden * (hidden > 0), gradients)
+    d_mu, d_logvar = d_z + latent.mu, (d_z * (z - latent.mu) + np.expm1(latent.logvar)) / 2
     d_input = _backward(p, "enc_mu", latent.hidden, d_mu, gradients)
     d_input += _backward(p, "enc_logvar", latent.hidden, d_logvar, gradients)
     d_input *= latent.hidden > 0
@@ -208,14 +228,14 @@ def content_gradients(p: Parameters, d_direction: np.ndarray, d_base: np.ndarray
     }
 
 
-def batch_gradients(p: Parameters, content: np.ndarray, cells: Cells, noise: np.ndarray | float) -> Parameters:
-    """Gradients of a batch's summed loss for a model held whole, with the sums ``bce`` and ``kld``."""
-    lifts = content @ lift_direction(p)
+def batch_gradients(p: Parameters, lifts: np.ndarray, cells: Cells, noise: np.ndarray | float) -> Parameters:
+    """Gradients of a batch's summed loss, as far back as ``lifts`` and ``base``, with the sums ``bce`` and ``kld``."""
     latent = encode(p, resting_input(p) + lifted_input(p, cells, lifts))
-    gradients, d_input = output_gradients(p, latent, noise, cells)
-    gradients |= input_gradients(p, cells, lifts, d_input)
-    d_direction, d_base = gradients.pop("lifts") @ content, gradients.pop("base")
-    return gradients | content_gradients(p, d_direction, d_base)
+    z = sample(latent, noise)
+    hidden = decoder_hidden(p, z)
+    errors, bce = output_errors(p, hidden, cells)
+    gradients, d_input = latent_gradients(p, latent, z, hidden, errors @ p["decoder2.weights"])
+    return gradients | output_gradients(hidden, errors) | input_gradients(p, cells, lifts, d_input) | {"bce": bce}
 
 
 def _lift_matrix(cells: Cells, lifts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

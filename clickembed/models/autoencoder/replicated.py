@@ -1,8 +1,6 @@
 """The layout for a model that fits in a worker: it is broadcast, and the examples stay where they are."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_matrix, working_slices
-from clickembed.functions.draws import bucket
 from clickembed.models.autoencoder import network
-from clickembed.models.autoencoder.adam import PARTS, AdamState
+from clickembed.models.autoencoder.adam import AdamState
+from clickembed.models.autoencoder.batches import Batch
 from clickembed.models.autoencoder.checkpoint import from_parameters
-from clickembed.models.autoencoder.learner import Learner, Leg, Objective, Tally, census, noise_of
+from clickembed.models.autoencoder.learner import Learner, Objective, Tally, census, noise_of
 from clickembed.models.autoencoder.model import LATENT_FIELDS, Autoencoder, decoded_scores, latent_struct
 from clickembed.models.autoencoder.network import Cells, Latent, Parameters
-from clickembed.operators.ranking import Summary
-from clickembed.operators.sums import Arrays, Batches, add_into, sum_over_partitions
+from clickembed.operators.ranking import Scores, Summary
+from clickembed.operators.sums import Arrays, Batches, add_into
 from clickembed.operators.tiles import Partials
 from clickembed.sources.staging import Sized
 
@@ -38,6 +36,9 @@ class ReplicatedAutoencoder(Autoencoder):
         shared = vocabulary.frame.sparkSession.sparkContext.broadcast(precise)
         return cls(vocabulary, network.core_of(parameters), lookup, parameters, shared)
 
+    def release(self) -> None:
+        self.shared.destroy()
+
     def checkpoint(self) -> DataFrame:
         return from_parameters(self.vocabulary.frame.sparkSession, self.parameters)
 
@@ -62,94 +63,58 @@ class ReplicatedAutoencoder(Autoencoder):
 
         return Partials(examples.mapInArrow(score, schema), whole=True)
 
+    def map_decoded(self, latents: DataFrame, summarise: Summary, schema: str) -> Partials:
+        shared = self.shared
+
+        def score(batches: Batches) -> Batches:
+            slots = np.arange(len(shared.value["lifts"]), dtype=np.int32)
+            for batch in working_slices(batches, len(slots)):
+                yield summarise(Scores(batch, network.decode(shared.value, to_matrix(batch["z"])), slots))
+
+        return Partials(latents.mapInArrow(score, schema), whole=True)
+
 
 @dataclass(frozen=True)
 class ReplicatedLearner(Learner):
-    content: Broadcast
+    """Tasks get the weights and each slot's lift, and return only gradients; moments and ``content`` never move."""
+
+    content: np.ndarray
 
     @classmethod
     def of(cls, objective: Objective, adam: AdamState) -> Learner:
         table = objective.content.frame.select("item_index", "embedding").toArrow().sort_by("item_index")
-        content = to_matrix(table["embedding"], adam.weights["encoder.bias"].dtype)
-        return cls(objective, adam, objective.spark.sparkContext.broadcast(content))
+        return cls(objective, adam, to_matrix(table["embedding"], adam.weights["encoder.bias"].dtype))
 
-    def step(self, examples: DataFrame) -> tuple[Learner, Tally]:
-        sums = self._sum_over(examples, _sum_gradients, self.adam.weights)
-        if not sums:
-            return self, Tally()
-        return replace(self, adam=self.adam.copy().update(sums, self.objective.learning_rate)), Tally.of_batch(sums)
+    def step(self, batch: Batch, seed: int | None = None) -> tuple[Learner, Tally]:
+        weights, steps, lookup = self.adam.weights, self.adam.steps, self.objective.lookup
+        needed = {name: values for name, values in weights.items() if name != "content1.weights"}
+        shared = self.objective.spark.sparkContext.broadcast((needed, self.content @ network.lift_direction(weights)))
 
-    def run_leg(self, examples: DataFrame, leg: Leg) -> tuple[Learner, list[Tally]]:
-        """Each replica runs Adam on its own share; then weights and moments are averaged.
+        def sum_gradients(batches: Batches) -> Arrays:
+            (p, lifts), sums = shared.value, {}
+            for examples in working_slices(batches, len(lifts)):
+                cells = Cells.of(examples["active"], lookup)
+                gradients = network.batch_gradients(p, lifts, cells, noise_of(examples, p, seed, steps))
+                add_into(sums, gradients | census(cells))
+            return sums
 
-        A Spark job per mini-batch would spend its time moving the model. This moves it once per leg
-        (local SGD: Zinkevich et al., 2010; Stich, 2019).
-        """
-        steps = self.adam.steps
-        shares = examples.repartitionById(leg.replicas, bucket(leg.replicas, "example_id", F.lit(steps)))
-        task = partial(_train_replica, leg=leg, steps_before=steps, learning_rate=self.objective.learning_rate)
-        sums = self._sum_over(shares, task, self.adam.parts())
+        try:
+            sums = batch.sum(sum_gradients)
+        finally:
+            shared.destroy()
         if not sums:
-            return self, []
-        tallies = [Tally(*row) for row in sums["tallies"].tolist()]
-        seen = sum(tally.examples for tally in tallies)
-        means = {part: {name: sums[f"{part}/{name}"] / seen for name in self.adam.weights} for part in PARTS}
-        return replace(self, adam=AdamState(**means, steps=steps + leg.steps)), tallies
+            return self, Tally()
+        sums |= network.content_gradients(weights, sums["lifts"] @ self.content, sums["base"])
+        return replace(self, adam=self.adam.copy().update(sums, self.objective.learning_rate)), Tally.of_batch(sums)
 
     def model(self) -> Autoencoder:
         weights = self.adam.weights
-        lifts = self.content.value @ network.lift_direction(network.in_precision(network.core_of(weights), np.float64))
+        lifts = self.content @ network.lift_direction(network.in_precision(network.core_of(weights), np.float64))
         return ReplicatedAutoencoder.of(self.objective.vocabulary, weights, lifts, self.objective.lookup)
 
     def checkpoint(self, part: str = "weights") -> DataFrame:
         return from_parameters(self.objective.spark, self.adam.parts()[part])
 
-    def _sum_over(self, rows: DataFrame, task: Callable[..., Arrays], state: dict) -> Arrays:
-        """Sum ``task(batches, state, content, lookup)`` over the partitions; ``state`` is sent for this job only."""
-        content, lookup = self.content, self.objective.lookup
-        shared = self.objective.spark.sparkContext.broadcast(state)
-        try:
-            return sum_over_partitions(rows, lambda batches: task(batches, shared.value, content.value, lookup))
-        finally:
-            shared.destroy()
-
 
 def _encode(p: Parameters, active: pa.Array, lookup: str) -> Latent:
     return network.encode(p, p["resting"] + network.lifted_input(p, Cells.of(active, lookup), p["lifts"]))
-
-
-def _sum_gradients(batches: Batches, weights: Parameters, content: np.ndarray, lookup: str) -> Arrays:
-    sums = {}
-    for batch in working_slices(batches, len(content)):
-        cells = Cells.of(batch["active"], lookup)
-        add_into(sums, network.batch_gradients(weights, content, cells, noise_of(batch)) | census(cells))
-    return sums
-
-
-def _train_replica(
-    batches: Batches,
-    parts: dict[str, Parameters],
-    content: np.ndarray,
-    lookup: str,
-    leg: Leg,
-    steps_before: int,
-    learning_rate: float,
-) -> Arrays:
-    """One replica's state after its share of a leg, weighted by that share, and a tally per step."""
-    if not (batches := list(batches)):
-        return {}
-    # Sorting first makes batches and noise the same when the task is retried.
-    share = pa.Table.from_batches(batches).sort_by("example_id")
-    rng = np.random.default_rng([leg.seed, steps_before, abs(share["example_id"][0].as_py())])
-    adam = AdamState(**parts, steps=steps_before).copy()
-    latent = adam.weights["enc_mu.bias"]
-    sums = {"tallies": np.zeros((leg.steps, len(Tally._fields)))}
-    for step, picks in enumerate(np.array_split(rng.permutation(len(share)), min(leg.steps, len(share)))):
-        cells = Cells.of(share["active"].take(picks), lookup)
-        noise = rng.standard_normal((len(picks), len(latent)), latent.dtype)
-        gradients = network.batch_gradients(adam.weights, content, cells, noise)
-        adam.update(gradients, learning_rate)
-        sums["tallies"][step] = Tally.of_batch(gradients | census(cells))
-    for part, parameters in adam.parts().items():
-        sums |= {f"{part}/{name}": values * len(share) for name, values in parameters.items()}
-    return sums

@@ -73,6 +73,29 @@ def predictions(
     return blocks.groupBy(carried).agg(concatenated_by("first_slot", "predicted"))
 
 
+def decode_latents(
+    model: Autoencoder, latents: DataFrame, keys: Sequence[str], threshold: float = THRESHOLD
+) -> DataFrame:
+    """The ascending ``predicted`` slots of each row's latent ``z``, sampled or chosen.
+
+    If the rows also have their ``active`` slots, ``bce`` is the reconstruction loss against those.
+    """
+    targets = ["active"] if "active" in latents.columns else []
+
+    def summarise(scores: Scores) -> pa.RecordBatch:
+        rows, columns = np.nonzero(scores.values >= threshold)
+        loss = {"bce": network.cross_entropy(scores.values, scores.cells("active"))} if targets else {}
+        predicted = nest(rows, scores.ids[columns], len(scores.rows))
+        return with_columns(_block_rows(scores, keys), predicted=predicted, **loss)
+
+    schema = keyed_schema(latents, keys, "first_slot int, predicted array<int>" + ", bce double" * len(targets))
+    blocks, whole = model.map_decoded(latents.select(*dict.fromkeys([*keys, "z", *targets])), summarise, schema)
+    if whole:
+        return blocks.drop("first_slot")
+    total_loss = [F.sum("bce").alias("bce")] if targets else []
+    return blocks.groupBy(*keys).agg(concatenated_by("first_slot", "predicted"), *total_loss)
+
+
 def precision_recall(
     model: Autoencoder, examples: DataFrame, by: Sequence[str] = (), threshold: float = THRESHOLD
 ) -> DataFrame:

@@ -1,13 +1,12 @@
 """The layout for a vocabulary too large to copy: per-slot weights stay in a table, cut into blocks.
 
 Each task meets one lane of the examples and one block of the slots, and the partial results are
-summed by shuffles. Scores and exact steps equal those of the replicated layout.
+summed by shuffles. Scores equal those of the replicated layout.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +16,18 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix, working_slices
 from clickembed.functions.draws import bucket
-from clickembed.functions.vectors import zeros
 from clickembed.models.autoencoder import network
-from clickembed.models.autoencoder.adam import PARTS, AdamState
 from clickembed.models.autoencoder.checkpoint import from_slot_table
-from clickembed.models.autoencoder.latents import latent_noise
-from clickembed.models.autoencoder.learner import Learner, Leg, Objective, Tally, census, noise_of
 from clickembed.models.autoencoder.model import LATENT_FIELDS, Autoencoder, content_lifts, decoded_scores, latent_struct
 from clickembed.models.autoencoder.network import Cells, Parameters
 from clickembed.operators.joins import shuffle_join
-from clickembed.operators.ranking import Summary
-from clickembed.operators.sums import Arrays, Batches, add_into, sum_over_partitions, sum_vectors
+from clickembed.operators.ranking import Scores, Summary
+from clickembed.operators.sums import Batches, sum_vectors
 from clickembed.operators.tiles import Partials, cogroup_tiles, tile_count
-from clickembed.sources.staging import Sized, materialise, stage, stage_with_row_ids
+from clickembed.sources.staging import Sized, stage, stage_with_row_ids
 
 BlockKernel = Callable[[Batches, Parameters, np.ndarray], Batches]
 
-# A term of a gradient: of one row, slot or lift if it has a key, else of the whole named array.
-_TERMS = "name string, key bigint, vector array<double>"
-
 
 @dataclass(frozen=True)
 class ShardedAutoencoder(Autoencoder):
@@ -51,6 +43,9 @@ class ShardedAutoencoder(Autoencoder):
         lifts = vectors.sparkSession.sparkContext.broadcast(content_lifts(vectors, core, slots.rows))
         return cls(vocabulary, core, lookup, slots.narrowed(slots.frame.select("slot", "weights")), lifts)
 
+    def release(self) -> None:
+        self.lifts.destroy()
+
     def checkpoint(self) -> DataFrame:
         return from_slot_table(self.core, self.slots.frame)
 
@@ -72,6 +67,12 @@ class ShardedAutoencoder(Autoencoder):
 
         return Partials(self.map_blocks(self.with_encoder_input(examples), score, schema), whole=False)
 
+    def map_decoded(self, latents: DataFrame, summarise: Summary, schema: str) -> Partials:
+        def score(batches: Batches, p: Parameters, slots: np.ndarray) -> Batches:
+            return (summarise(Scores(batch, network.decode(p, to_matrix(batch["z"])), slots)) for batch in batches)
+
+        return Partials(self.map_blocks(stage_with_row_ids(latents), score, schema), whole=False)
+
     def with_encoder_input(self, examples: DataFrame) -> Sized:
         """Add a ``row_id`` and the ``encoder_input``, summed over the blocks."""
         lifts, lookup = self.lifts, self.lookup
@@ -103,120 +104,3 @@ class ShardedAutoencoder(Autoencoder):
         in_lanes = rows.frame.withColumn("lane", bucket(lanes, "row_id"))
         in_blocks = self.slots.frame.withColumn("block", block)
         return cogroup_tiles(in_lanes, in_blocks, F.lit(lanes), F.lit(blocks), on_tile, schema)
-
-
-@dataclass(frozen=True)
-class ShardedLearner(Learner):
-    """``adam`` holds the fixed-size layers; ``slots`` holds ``slot`` and one packed array per part."""
-
-    slots: Sized
-
-    @classmethod
-    def at_rest(cls, objective: Objective, core: Parameters, slots: DataFrame) -> Learner:
-        """From weights alone, with zero moments."""
-        element_type = slots.schema["weights"].dataType.elementType.simpleString()
-        rest = zeros(2 * len(core["encoder.bias"]) + 1, element_type)
-        return cls(objective, AdamState.at_rest(core), stage(slots.withColumns({"mean": rest, "variance": rest})))
-
-    def step(self, examples: DataFrame) -> tuple[Learner, Tally]:
-        model = self.model()
-        rows = model.with_encoder_input(examples)
-        if not rows.rows:
-            return self, Tally()
-        terms = materialise(model.map_blocks(rows, partial(_output_terms, lookup=model.lookup), _TERMS))
-        d_inputs = shuffle_join(_summed(terms, "row", "row_id"), rows.frame.select("row_id", "active"), "row_id")
-        behind_input = partial(_input_terms, lookup=model.lookup, lifts=model.lifts)
-        terms = terms.unionByName(materialise(model.map_blocks(rows.narrowed(d_inputs), behind_input, _TERMS)))
-
-        core = self.adam.weights
-        sums = sum_over_partitions(terms.where(F.isnull("key")), _add_by_name)
-        d_lifts = shuffle_join(_summed(terms, "lift", "item_index"), self.objective.content.frame, "item_index")
-        d_direction = sum_over_partitions(d_lifts, _chain_lifts)["direction"]
-        gradients = {name: sums[name].reshape(values.shape) for name, values in core.items() if name in sums}
-        gradients |= network.content_gradients(core, d_direction, sums["base"])
-
-        adam = self.adam.copy().update(gradients, self.objective.learning_rate)
-        slots = stage(self._updated_slots(_summed(terms, "slot", "slot")))
-        return replace(self, adam=adam, slots=slots), Tally.of_batch(sums)
-
-    def run_leg(self, examples: DataFrame, leg: Leg) -> tuple[Learner, list[Tally]]:
-        """Every step is exact, over the batches of all replicas together."""
-        draw = [F.col("example_id"), F.lit(self.adam.steps)]
-        noise = latent_noise(len(self.adam.weights["enc_mu.bias"]), *draw, seed=leg.seed)
-        learner, tallies = self, []
-        for step in range(leg.steps):
-            learner, tally = learner.step(examples.where(bucket(leg.steps, *draw) == step).withColumn("noise", noise))
-            tallies.append(tally)
-        return learner, tallies
-
-    def model(self) -> ShardedAutoencoder:
-        objective = self.objective
-        vectors = objective.content.frame.withColumnRenamed("embedding", "vector")
-        return ShardedAutoencoder.of(objective.vocabulary, self.adam.weights, self.slots, vectors, objective.lookup)
-
-    def checkpoint(self, part: str = "weights") -> DataFrame:
-        return from_slot_table(self.adam.parts()[part], self.slots.frame.select("slot", F.col(part).alias("weights")))
-
-    def _updated_slots(self, gradients: DataFrame) -> DataFrame:
-        steps, learning_rate = self.adam.steps, self.objective.learning_rate
-
-        def update(batches: Batches) -> Batches:
-            for batch in batches:
-                adam = AdamState(*({"packed": to_matrix(batch[part], dtype=None)} for part in PARTS), steps).copy()
-                adam.update({"packed": to_matrix(batch["vector"])}, learning_rate)
-                packed = {part: to_lists(values["packed"]) for part, values in adam.parts().items()}
-                yield pa.record_batch({"slot": batch["slot"], **packed})
-
-        return shuffle_join(self.slots.frame, gradients, "slot").mapInArrow(update, self.slots.frame.schema)
-
-
-def _output_terms(batches: Batches, p: Parameters, slots: np.ndarray, lookup: str) -> Batches:
-    """A tile's share of the gradients between the loss and the encoder's input."""
-    sums = {"encoder.columns": np.zeros_like(p["encoder.columns"])}
-    # What belongs to an example as a whole is counted in the first block only.
-    is_first = slots[0] == 0
-    for batch in batches:
-        cells = Cells.of(batch["active"], lookup)
-        latent = network.encode(p, to_matrix(batch["encoder_input"]))
-        gradients, d_input = network.output_gradients(p, latent, noise_of(batch), cells.within(slots), is_first)
-        add_into(sums, gradients | (census(cells) if is_first else {}))
-        yield _terms("row", batch["row_id"], d_input)
-    yield _terms("slot", slots, network.pack_slots(sums))
-    for name, values in network.core_of(sums).items():
-        yield _terms(name, [None], values.reshape(1, -1))
-
-
-def _input_terms(batches: Batches, p: Parameters, slots: np.ndarray, lookup: str, lifts: Broadcast) -> Batches:
-    """A tile's share of the gradients behind the encoder's input."""
-    sums = {name: np.zeros_like(p[name]) for name in network.SLOT_PARAMETERS}
-    for batch in batches:
-        cells = Cells.of(batch["active"], lookup).within(slots)
-        add_into(sums, network.input_gradients(p, cells, lifts.value, to_matrix(batch["vector"])))
-    sources = np.union1d(np.flatnonzero(sums["lifts"]), [0])
-    yield _terms("slot", slots, network.pack_slots(sums))
-    yield _terms("lift", sources, sums["lifts"][sources, None])
-    yield _terms("base", [None], sums["base"][None])
-
-
-def _terms(name: str, keys: Sequence, matrix: np.ndarray) -> pa.RecordBatch:
-    names, vectors = pa.repeat(name, len(matrix)), to_lists(matrix.astype(np.float64, copy=False))
-    return pa.record_batch({"name": names, "key": pa.array(keys, pa.int64()), "vector": vectors})
-
-
-def _summed(terms: DataFrame, name: str, key: str) -> DataFrame:
-    return sum_vectors(terms.where(F.col("name") == name).withColumnRenamed("key", key), key)
-
-
-def _add_by_name(batches: Batches) -> Arrays:
-    sums = {}
-    for batch in batches:
-        for name, vector in zip(batch["name"].to_pylist(), batch["vector"]):
-            add_into(sums, {name: vector.values.to_numpy()})
-    return sums
-
-
-def _chain_lifts(batches: Batches) -> Arrays:
-    sums = {}
-    for batch in batches:
-        add_into(sums, {"direction": to_matrix(batch["vector"])[:, 0] @ to_matrix(batch["embedding"])})
-    return sums

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Recording the Python call site of every expression slows down jobs that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over loopback TCP, each Python task waits some 40 ms for an acknowledgement, which adds up in training.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Iterative jobs reuse more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

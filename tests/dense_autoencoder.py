@@ -76,13 +76,21 @@ class DenseAutoencoder:
 
     def train(self, actives: list[list[int]], steps: int) -> list[tuple[int, float, float]]:
         """Full-batch Adam; the mean losses after 0, 1, ... steps."""
-        first, second = dict.fromkeys(self.layers, 0), dict.fromkeys(self.layers, 0)
-        losses = [self.forward(actives)]
-        for step in range(1, steps + 1):
+        losses = [*self.train_on([actives] * steps), self.mean_losses(actives)]
+        return [(step, *loss) for step, loss in enumerate(losses)]
+
+    def train_on(self, batches: list[list[list[int]]]) -> list[tuple[float, float]]:
+        """One Adam step per batch; each batch's mean losses before its step."""
+        first, second, losses = dict.fromkeys(self.layers, 0), dict.fromkeys(self.layers, 0), []
+        for step, actives in enumerate(batches, start=1):
+            losses.append(self.mean_losses(actives))
             for name, gradient in self.gradients(actives).items():
                 first[name] = 0.9 * first[name] + 0.1 * gradient
                 second[name] = 0.999 * second[name] + 0.001 * gradient**2
                 scale = np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8
                 self.layers[name] = self.layers[name] - 1e-3 * first[name] / (1 - 0.9**step) / scale
-            losses.append(self.forward(actives))
-        return [(step, float(loss["bce"].mean()), float(loss["kld"].mean())) for step, loss in enumerate(losses)]
+        return losses
+
+    def mean_losses(self, actives: list[list[int]]) -> tuple[float, float]:
+        values = self.forward(actives)
+        return float(values["bce"].mean()), float(values["kld"].mean())

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickembed.limits import MODEL_BYTES, TILE_BYTES
-from clickembed.models.autoencoder import network, scoring
+from clickembed.models.autoencoder import network, scoring, sharded_learner
 from clickembed.models.autoencoder.checkpoint import (
     check_shapes,
     collect_core,
@@ -16,7 +16,7 @@ from clickembed.models.autoencoder.checkpoint import (
     slot_table,
 )
 from clickembed.models.autoencoder.latents import sample_latents
-from clickembed.models.autoencoder.loading import bind_checkpoint, load_autoencoder
+from clickembed.models.autoencoder.loading import bind_checkpoint, load_autoencoder, restore_learner
 from clickembed.models.autoencoder.network import FIRST_ITEM, LOOKUPS, PER_ITEM, Cells, Widths
 from clickembed.models.autoencoder.resuming import ResumableRun
 from clickembed.models.autoencoder.sharded import ShardedAutoencoder
@@ -26,6 +26,7 @@ from clickembed.sources.staging import small_table
 from tests.builders import content_of, vocabulary_of
 from tests.comparison import assert_same_rows
 from tests.dense_autoencoder import DenseAutoencoder
+from tests.spying import count_jobs
 
 WIDTHS = Widths(content=5, item=4, hidden=6, latent=3)
 ACTIVES = [[1, 2, 9], [], [9], [3, 4], [1, 2, 9], list(range(1, 10)), [5, 6, 8]]
@@ -85,6 +86,21 @@ def test_a_saved_model_keeps_its_lookup(spark, examples, vocabulary, content, tm
         np.testing.assert_allclose([row[column] for row in encoded], dense.forward(ACTIVES)[column])
 
 
+@both_layouts
+def test_given_latents_are_decoded_without_descriptions(spark, vocabulary, set_limits, limits):
+    set_limits(limits)
+    dense = DenseAutoencoder.random(WIDTHS, CONTENT)
+    truth = dense.forward(ACTIVES, np.random.default_rng(3).normal(size=(len(ACTIVES), WIDTHS.latent)))
+    rows = list(zip(range(len(ACTIVES)), truth["decoder1"][:, :-1].tolist(), ACTIVES))
+    latents = small_table(spark, rows, "id bigint, z array<double>, active array<int>")
+    decoder = bind_checkpoint(dense.checkpoint(spark), vocabulary, content=None)
+
+    predicted = [(row, np.flatnonzero(y >= 0.5).tolist()) for row, y in enumerate(truth["y"])]
+    assert sorted(scoring.decode_latents(decoder, latents.drop("active"), ["id"]).collect()) == predicted
+    decoded = sorted(scoring.decode_latents(decoder, latents, ["id"]).collect())
+    np.testing.assert_allclose([row.bce for row in decoded], truth["bce"])
+
+
 def test_metrics_without_examples_are_zero(spark, examples, vocabulary, content):
     model = bind_checkpoint(DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark), vocabulary, content)
     none = examples.where("id < 0")
@@ -111,6 +127,12 @@ def test_a_checkpoint_of_the_wrong_shape_is_refused(spark, kept_rows, n_slots, m
         check_shapes(DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark).where(kept_rows), n_slots)
 
 
+def test_repeated_units_are_refused_even_if_their_sum_is_right(spark):
+    doubled = F.expr("IF(layer = 'decoder1', element_at(array(0, 0, 2, 3, 5, 5), CAST(unit AS INT) + 1), unit)")
+    with pytest.raises(DataError, match="each unit once"):
+        check_shapes(DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark).withColumn("unit", doubled))
+
+
 def test_a_checkpoint_survives_the_round_trip_through_a_slot_table(spark):
     checkpoint = DenseAutoencoder.random(WIDTHS, np.zeros((9000, WIDTHS.content))).checkpoint(spark)
     restored = from_slot_table(collect_core(checkpoint), slot_table(checkpoint))
@@ -132,7 +154,9 @@ def test_gradients_equal_finite_differences(spark, lookup):
     dense = DenseAutoencoder.random(WIDTHS, CONTENT, lookup)
     noise = np.random.default_rng(2).normal(size=(len(ACTIVES), WIDTHS.latent))
     cells = Cells.of(pa.array(ACTIVES), lookup)
-    gradients = network.batch_gradients(collect_parameters(dense.checkpoint(spark)), CONTENT, cells, noise)
+    weights = collect_parameters(dense.checkpoint(spark))
+    gradients = network.batch_gradients(weights, CONTENT @ network.lift_direction(weights), cells, noise)
+    gradients |= network.content_gradients(weights, gradients["lifts"] @ CONTENT, gradients["base"])
 
     def loss_with(layer: np.ndarray, cell: tuple, shift: float) -> float:
         layer[cell] += shift
@@ -164,6 +188,7 @@ def test_a_restart_equals_uninterrupted_dense_training(
     set_limits(second_limits)
     history = ResumableRun(data, str(tmp_path), TrainingSettings(lookup=lookup)).fit_steps(3).history
     assert_same_rows(history.collect(), dense.train(ACTIVES, steps=3))
+    assert not (tmp_path / "state-1").exists() and (tmp_path / "state-2").exists()
     saved = DenseAutoencoder.from_checkpoint(spark.read.parquet(str(tmp_path / "model/weights")), CONTENT)
     for name, layer in dense.layers.items():
         np.testing.assert_allclose(saved.layers[name], layer, atol=1e-9)
@@ -171,5 +196,21 @@ def test_a_restart_equals_uninterrupted_dense_training(
 
 def test_no_examples_give_no_steps(spark, examples, vocabulary, content, tmp_path):
     data = TrainingSet.of(examples.where("id < 0"), ["id"], vocabulary, content, WIDTHS.content)
-    checkpoint = DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark)
-    assert ResumableRun(data, str(tmp_path)).fit_steps(2, checkpoint).history.collect() == []
+    ResumableRun(data, str(tmp_path)).take_steps(1, DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark))
+    assert ResumableRun(data, str(tmp_path)).fit_steps(2).history.collect() == []
+
+
+def test_a_sharded_step_takes_few_jobs_and_may_come_in_pieces(
+    spark, examples, vocabulary, content, set_limits, monkeypatch
+):
+    set_limits(SHARDED)
+    dense, settings = DenseAutoencoder.random(WIDTHS, CONTENT), TrainingSettings(WIDTHS)
+    data = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content)
+    learner = restore_learner(data.objective(settings), dense.checkpoint(spark), np.float64)
+    with data.batches(F.lit(0), 1, settings) as (batch,):
+        assert count_jobs(spark, lambda: learner.step(batch)) <= 6
+        monkeypatch.setattr(sharded_learner, "PIECE_EXAMPLES", 4)
+        stepped = DenseAutoencoder.from_checkpoint(learner.step(batch)[0].checkpoint(), CONTENT)
+    dense.train(ACTIVES, steps=1)
+    for name, layer in dense.layers.items():
+        np.testing.assert_allclose(stepped.layers[name], layer, atol=1e-9)
