@@ -1,5 +1,7 @@
 """How page views are spelled as tokens."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ ITEM_PREFIX = "t"
 LOCATION_INFIX = ";l"
 
 
+class EventNames(NamedTuple):
+    item_view: str = ITEM_VIEW
+    location_view: str = LOCATION_VIEW
+
+
 def item_token(item_id: Column) -> Column:
     """Token of an item; null for a null id."""
     return F.concat(F.lit(ITEM_PREFIX), item_id.cast("long").cast("string"))
@@ -28,16 +35,16 @@ def token_item_id(token: Column) -> Column:
     return F.when(item_token(item_id) == token, item_id)
 
 
-def event_token(event: Column) -> Column:
+def event_token(event: Column, names: EventNames = EventNames()) -> Column:
     """Token of an event struct; null if its name is neither page view or its payload is missing."""
-    return F.when(event["event_name"] == ITEM_VIEW, item_token(event["item_id"])).when(
-        event["event_name"] == LOCATION_VIEW, location_token(event["location_type"], event["location_id"])
+    return F.when(event["event_name"] == names.item_view, item_token(event["item_id"])).when(
+        event["event_name"] == names.location_view, location_token(event["location_type"], event["location_id"])
     )
 
 
-def tokenize(events: Column) -> Column:
+def tokenize(events: Column, names: EventNames = EventNames()) -> Column:
     """Tokens of an event array, in order; events without a token are passed over."""
-    return F.array_compact(F.transform(events, event_token))
+    return F.array_compact(F.transform(events, lambda event: event_token(event, names)))
 
 
 def is_item_view() -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.barriers import evaluated_once
-from clickembed.functions.tokens import tokenize
+from clickembed.functions.tokens import EventNames, tokenize
 from clickembed.operators.sessions import collect_sessions, keep_long, session_struct, whole_and_segments
+from clickembed.operators.validation import judge_events
 from clickembed.sources.schemas import EVENT_FIELDS
 
 # Tokens that a session needs to be worth training on. There is no maximum.
@@ -15,23 +16,32 @@ MIN_TOKENS = 20
 EVENT_ORDER = ["timestamp", *EVENT_FIELDS]
 
 
-def session_events(clicks: DataFrame, min_events: int = 1) -> DataFrame:
+def session_events(clicks: DataFrame, min_events: int = 1, counts: DataFrame | None = None) -> DataFrame:
     """Each session's ``events`` in viewing order, repeats and events of any name included."""
-    sessions = collect_sessions(clicks, EVENT_ORDER, min_events)
+    sessions = collect_sessions(clicks, EVENT_ORDER, min_events, counts)
     payload = [F.col(f"events.{field}").alias(field) for field in EVENT_FIELDS]
     return sessions.withColumn("events", F.arrays_zip(*payload))
 
 
-def with_narrative(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn("narrative", evaluated_once(tokenize(F.col("events"))))
+def with_narrative(sessions: DataFrame, names: EventNames = EventNames()) -> DataFrame:
+    return sessions.withColumn("narrative", evaluated_once(tokenize(F.col("events"), names)))
 
 
-def build_narratives(clicks: DataFrame, min_tokens: int = MIN_TOKENS) -> DataFrame:
+def build_narratives(
+    clicks: DataFrame,
+    min_tokens: int = MIN_TOKENS,
+    names: EventNames = EventNames(),
+    strict: bool = False,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Session key, ``events`` and ``narrative`` of every session with enough tokens.
 
-    Oversized sessions come as segments; see :mod:`clickembed.operators.sessions`.
+    A view without its payload gives no token or, with ``strict``, raises :class:`DataError`. For segments and
+    ``counts``, see :mod:`clickembed.operators.sessions`.
     """
-    return keep_long(with_narrative(session_events(clicks, min_tokens)), min_tokens)
+    if strict:
+        judge_events(clicks, strict, names)
+    return keep_long(with_narrative(session_events(clicks, min_tokens, counts), names), min_tokens)
 
 
 def token_occurrences(narratives: DataFrame) -> DataFrame:

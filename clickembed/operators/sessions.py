@@ -1,20 +1,21 @@
 """Collecting clicks into ordered sessions without ever holding an unbounded one in a task.
 
-A crawler, or the null key that all anonymous traffic shares, can own a large part of a log. Such a
-session is sorted across the cluster and held as several rows, its *segments*, which a ``segment``
-column puts in order. Ordinary sessions take one row, with a null segment. A table without the
-column has no segments at all, and the operators here then do no extra work.
+A crawler, or the null key that all anonymous traffic shares, can own a large part of a log. So a session is
+held as *segments* of a fixed number of events, each a row with its ``segment`` number and the session's
+``n_segments``; all but the largest sessions have just one. Stored sets always have both columns. A table in
+memory may leave them out when every session has one segment, and the operators here then do no extra work.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickembed.functions.vectors import concatenated_by
 from clickembed.limits import SEGMENT_EVENTS
 from clickembed.operators.joins import lookup_join
-from clickembed.sources.schemas import SEGMENT, SESSION_KEY
+from clickembed.sources.datasets import with_segment_numbers
+from clickembed.sources.schemas import N_SEGMENTS, SEGMENT, SESSION_KEY
 from clickembed.sources.staging import materialise, stage
 
 # The session key with its most selective part first. Spark sorts when it aggregates lists, and that
@@ -27,18 +28,28 @@ def session_struct() -> Column:
     return F.struct(*SESSION_KEY)
 
 
-def collect_sessions(clicks: DataFrame, fields: Sequence[str], min_events: int = 1) -> DataFrame:
+def count_session_clicks(clicks: DataFrame, *by: str) -> DataFrame:
+    """The ``count`` of clicks per ``session_hash``, and per any further parts of the session key."""
+    return clicks.groupBy(F.xxhash64(*SESSION_KEY).alias("session_hash"), *by).count()
+
+
+def collect_sessions(
+    clicks: DataFrame, fields: Sequence[str], min_events: int = 1, counts: DataFrame | None = None
+) -> DataFrame:
     """Each session's ``events``: structs of ``fields``, sorted by those fields with nulls first.
 
-    A first pass counts clicks per hash of the session key. It finds the oversized sessions, and it
-    spares the work of collecting the many that are shorter than ``min_events``. Hashes can collide,
-    so a short session may slip through: follow with :func:`keep_long` for an exact minimum.
+    A first pass counts clicks per hash of the session key, unless those ``counts`` are given. It finds the
+    oversized sessions, and it spares the work of collecting the many that are shorter than ``min_events``. Hashes
+    can collide, so a short session may slip through: follow with :func:`keep_long` for an exact minimum.
     """
+    if counts is None:
+        counts = count_session_clicks(clicks)
+    else:
+        counts = counts.groupBy("session_hash").agg(F.sum("count").alias("count"))
     clicks = clicks.select(F.xxhash64(*SESSION_KEY).alias("session_hash"), *SESSION_KEY, *fields)
     is_oversized = F.col("count") > SEGMENT_EVENTS.of(clicks.sparkSession)
     is_noteworthy = F.col("count") >= min_events if min_events > 1 else is_oversized
-    counts = clicks.groupBy("session_hash").count().where(is_noteworthy)
-    sizes = stage(counts, oversized=F.count_if(is_oversized))
+    sizes = stage(counts.where(is_noteworthy), oversized=F.count_if(is_oversized))
 
     def collect_whole(rows: DataFrame) -> DataFrame:
         keys = GROUPING_KEY
@@ -52,17 +63,27 @@ def collect_sessions(clicks: DataFrame, fields: Sequence[str], min_events: int =
     oversized = sizes.subset(is_oversized, sizes.stats["oversized"])
     whole = collect_whole(lookup_join(clicks, oversized, "session_hash", "left_anti"))
     segments = collect_segments(lookup_join(clicks, oversized, "session_hash", "left_semi"), fields)
-    return whole.unionByName(segments, allowMissingColumns=True)
+    return with_segment_numbers(whole).unionByName(segments)
 
 
 def collect_segments(clicks: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Sort the clicks of oversized sessions across the cluster, and collect them in bounded runs."""
+    """Sort the clicks of oversized sessions across the cluster, and collect them in runs of the segment size."""
+    size = SEGMENT_EVENTS.of(clicks.sparkSession)
     # The source partition breaks ties, so that even a flood of identical clicks is spread out.
     sourced = materialise(clicks.select(*SESSION_KEY, *fields, F.spark_partition_id().alias("source")))
-    numbered = sourced.orderBy(sourced.columns).withColumn("position", F.monotonically_increasing_id())
-    segment = F.expr(f"position div {SEGMENT_EVENTS.of(clicks.sparkSession)}").alias(SEGMENT)
-    # Another execution of the sort could cut elsewhere, so the result is fixed here.
-    return materialise(numbered.groupBy(segment, *SESSION_KEY).agg(_sorted_events(fields)))
+    stretch = F.struct(session_struct().alias("session"), F.spark_partition_id().alias("range"))
+    marks = {"stretch": stretch, "arrival": F.monotonically_increasing_id()}
+    # Another execution of the sort could draw other ranges, so the result is fixed here.
+    ordered = materialise(sourced.orderBy(sourced.columns).withColumns(marks))
+
+    # A session has one stretch per range. Their lengths turn a click's arrival into its place in the session.
+    stretches = ordered.groupBy("stretch").agg(F.min("arrival").alias("first"), F.count("*").alias("length"))
+    session = Window.partitionBy("stretch.session")
+    before = F.sum("length").over(session.orderBy("first")) - F.col("length")
+    n_segments = F.ceil(F.sum("length").over(session) / size).alias(N_SEGMENTS)
+    shifts = stage(stretches.select("stretch", (before - F.col("first")).alias("shift"), n_segments))
+    placed = lookup_join(ordered, shifts, "stretch").withColumn(SEGMENT, F.expr(f"(arrival + shift) div {size}"))
+    return materialise(placed.groupBy(SEGMENT, *SESSION_KEY, N_SEGMENTS).agg(_sorted_events(fields)))
 
 
 def _sorted_events(fields: Sequence[str]) -> Column:
@@ -70,10 +91,10 @@ def _sorted_events(fields: Sequence[str]) -> Column:
 
 
 def whole_and_segments(sessions: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The rows that hold a whole session, and those that hold a segment (None if there cannot be any)."""
+    """The rows that hold a whole session, and those that hold a part of one (None if there cannot be any)."""
     if SEGMENT not in sessions.columns:
         return sessions, None
-    return sessions.where(F.isnull(SEGMENT)), sessions.where(F.isnotnull(SEGMENT))
+    return sessions.where(F.col(N_SEGMENTS) == 1), sessions.where(F.col(N_SEGMENTS) > 1)
 
 
 def keep_long(sessions: DataFrame, min_length: int, array: str = "narrative") -> DataFrame:

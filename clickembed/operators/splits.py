@@ -42,8 +42,12 @@ def split_entities(clicks: DataFrame, split: Split = Split()) -> DataFrame:
 
 
 def with_sides(clicks: DataFrame, split: Split = Split()) -> DataFrame:
-    """Add ``visitor_side``, ``item_side`` and the ``outcome``: their common side, or ``dropped``."""
-    sides = {f"{role}_side": split.side(role, F.col(f"{role}_id")) for role in ("visitor", "item")}
+    """Add ``visitor_side``, ``item_side`` and the ``outcome``: their common side, or ``dropped``.
+
+    A side that the clicks already have, say from a table of items, is not drawn again.
+    """
+    roles = [role for role in ("visitor", "item") if f"{role}_side" not in clicks.columns]
+    sides = {f"{role}_side": split.side(role, F.col(f"{role}_id")) for role in roles}
     outcome = F.when(F.col("visitor_side") == F.col("item_side"), F.col("item_side")).otherwise(DROPPED)
     return clicks.withColumns(sides).withColumn("outcome", outcome)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickembed.functions.tokens import ITEM_VIEW, LOCATION_VIEW
+from clickembed.functions.tokens import ITEM_VIEW, EventNames
 
 
 class DataError(ValueError):
@@ -17,7 +17,7 @@ def refuse_any(offenders: DataFrame, message: str) -> None:
         raise DataError(message.format(**offender.asDict()))
 
 
-def judge_events(events: DataFrame, strict: bool = False) -> DataFrame:
+def judge_events(events: DataFrame, strict: bool = False, names: EventNames = EventNames()) -> DataFrame:
     """Add a ``verdict`` to unfiltered clicks: ``ok``, ``ignored``, or ``missing_<field>``.
 
     A page view must carry the fields that its token is made of; other events are ignored. With
@@ -25,10 +25,10 @@ def judge_events(events: DataFrame, strict: bool = False) -> DataFrame:
     """
     name = F.col("event_name")
     verdict = (
-        F.when((name == ITEM_VIEW) & F.isnull("item_id"), "missing_item_id")
-        .when((name == LOCATION_VIEW) & F.isnull("location_type"), "missing_location_type")
-        .when((name == LOCATION_VIEW) & F.isnull("location_id"), "missing_location_id")
-        .when(name.isin(ITEM_VIEW, LOCATION_VIEW), "ok")
+        F.when((name == names.item_view) & F.isnull("item_id"), "missing_item_id")
+        .when((name == names.location_view) & F.isnull("location_type"), "missing_location_type")
+        .when((name == names.location_view) & F.isnull("location_id"), "missing_location_id")
+        .when(name.isin(*names), "ok")
         .otherwise("ignored")
     )
     judged = events.withColumn("verdict", verdict)

@@ -6,12 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickembed.functions.tokens import EventNames
 from clickembed.operators.clicks import as_clicks
 from clickembed.operators.examples import judge_lines
+from clickembed.operators.joins import lookup_join
+from clickembed.operators.narratives import EVENT_ORDER, MIN_TOKENS, build_narratives
+from clickembed.operators.sessions import session_struct
 from clickembed.operators.validation import judge_events, violations
+from clickembed.sources.datasets import read_narratives, write_narratives
 from clickembed.sources.event_logs import Paths, read_event_log
 from clickembed.sources.narrative_lines import parse_lines
-from clickembed.sources.staging import Sized, replace_partitioned
+from clickembed.sources.schemas import SEGMENT
+from clickembed.sources.staging import Sized, replace_partitioned, stage
 
 
 def audit_events(spark: SparkSession, logs: Mapping[str, Paths], quarantine: str, strict: bool = False) -> DataFrame:
@@ -24,6 +30,32 @@ def audit_events(spark: SparkSession, logs: Mapping[str, Paths], quarantine: str
     return judged.groupBy("log_name", "date", "verdict").agg(F.count("*").alias("n_rows"))
 
 
+def tokenize_strictly(
+    spark: SparkSession,
+    logs: Paths,
+    folder: str,
+    names: EventNames = EventNames(),
+    min_tokens: int = MIN_TOKENS,
+    strict: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Turn unfiltered logs into narratives without skipping a view; returns those, and the refused sessions.
+
+    A session in which a view lacks its payload is refused whole, with its ``n_violations`` and the first as its
+    ``error``; with ``strict`` it raises :class:`DataError`. They are stored in ``narratives`` and ``refused``.
+    """
+    events = as_clicks(read_event_log(spark, logs))
+    faults = violations(judge_events(events, strict, names)).groupBy(session_struct().alias("session"))
+    first_error = F.min_by("verdict", F.struct(*EVENT_ORDER)).alias("error")
+    refused = stage(faults.agg(F.count("*").alias("n_violations"), first_error))
+    sound = lookup_join(events.withColumn("session", session_struct()), refused, "session", "left_anti")
+    narratives = build_narratives(sound, min_tokens, names)
+
+    set_aside = refused.frame.select("session.*", "n_violations", "error")
+    set_aside.write.mode("overwrite").parquet(f"{folder}/refused")
+    write_narratives(narratives, f"{folder}/narratives")
+    return read_narratives(spark, f"{folder}/narratives", SEGMENT in narratives.columns), set_aside
+
+
 def load_examples(
     lines: DataFrame, vocabulary: Sized, folder: str, strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:

@@ -2,10 +2,10 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.concurrency import run_together
@@ -13,12 +13,18 @@ from clickembed.operators.clicks import Day, clean_clicks
 from clickembed.operators.narratives import MIN_TOKENS, build_narratives, token_statistics
 from clickembed.operators.popularity import MIN_VISITORS, clicks_on, popular_items
 from clickembed.operators.profiles import item_funnel
-from clickembed.operators.sessions import join_segments, session_keys, session_struct
+from clickembed.operators.sessions import count_session_clicks
 from clickembed.operators.splits import TEST, TRAIN, Split, side_narratives, with_sides
 from clickembed.operators.vocabulary import number_items
-from clickembed.sources.datasets import read_narratives, read_vocabulary, write_narratives, write_vocabulary
+from clickembed.sources.datasets import (
+    read_narratives,
+    read_vocabulary,
+    with_segment_numbers,
+    write_narratives,
+    write_vocabulary,
+)
 from clickembed.sources.event_logs import Paths, read_event_log
-from clickembed.sources.schemas import SEGMENT
+from clickembed.sources.schemas import SEGMENT, SESSION_KEY
 from clickembed.sources.staging import materialise, replace_partitioned
 
 logger = logging.getLogger(__name__)
@@ -71,13 +77,18 @@ class Datasets:
 
     def sessions_with_sides(self) -> DataFrame:
         """Each session's ``narrative``, the ``side`` whose set holds it, and its ``side_narrative`` there."""
+        tagged = [self.narratives(name).withColumn("set", F.lit(name)) for name in (ALL, TRAIN, TEST)]
+        rows, on_a_side = with_segment_numbers(reduce(DataFrame.unionByName, tagged)), F.col("set") != ALL
 
-        def side(name: str) -> DataFrame:
-            sessions = join_segments(self.narratives(name), "narrative")
-            return sessions.select(session_struct(), F.lit(name), "narrative").toDF("session", "side", "side_narrative")
+        def tokens(chosen: Column) -> Column:
+            return F.flatten(F.sort_array(F.collect_list(F.when(chosen, F.struct(SEGMENT, "narrative"))))["narrative"])
 
-        sessions = join_segments(self.narratives(ALL), "narrative").withColumn("session", session_struct())
-        return sessions.join(side(TRAIN).union(side(TEST)), "session", "left").drop("session")
+        # One grouping builds each session's row, once and last.
+        return rows.groupBy(*SESSION_KEY).agg(
+            tokens(~on_a_side).alias("narrative"),
+            F.max(F.when(on_a_side, F.col("set"))).alias("side"),
+            F.when(F.bool_or(on_a_side), tokens(on_a_side)).alias("side_narrative"),
+        )
 
     def vocabulary_usage(self) -> DataFrame:
         """The vocabulary with each item's ``n_tokens`` and ``n_narratives`` in the set of all sessions."""
@@ -104,23 +115,24 @@ def prepare_datasets(
     """Write the vocabulary and the all, train and test narratives of a date range, and report their sizes.
 
     Every output is a pure function of the log and replaces what its folder held, so a stopped run is
-    repaired by running it again. The log is grouped into sessions once; the sides are cut from those.
+    repaired by running it again. The log is read to count items, to count sessions, and to collect the long
+    sessions; the sides are cut from those.
     """
     clicks = load_clicks(spark, start, end, item_logs)
     n_items, popular = item_funnel(clicks, settings.min_visitors)
     kept = clicks_on(clicks, popular)
+    counts = materialise(count_session_clicks(kept, "visitor_id"))
     narratives, n_popular_items, n_visitors = run_together(
         spark,
-        lambda: materialise(build_narratives(kept, settings.min_tokens)),
+        lambda: materialise(build_narratives(kept, settings.min_tokens, counts=counts)),
         lambda: write_vocabulary(number_items(popular.frame), paths.vocabulary),
-        kept.select("visitor_id").distinct().count,
+        counts.select("visitor_id").distinct().count,
     )
     datasets = Datasets(spark, paths, SEGMENT in narratives.columns)
 
     def write(name: str) -> int:
         chosen = narratives if name == ALL else side_narratives(narratives, name, settings.split, settings.min_tokens)
-        lines = write_narratives(chosen, getattr(paths, name))
-        return session_keys(chosen).count() if datasets.segmented else lines
+        return write_narratives(chosen, getattr(paths, name))
 
     set_sizes = run_together(spark, *[partial(write, name) for name in (ALL, TRAIN, TEST)])
     funnel = Funnel(n_items, n_popular_items, n_visitors, *set_sizes)

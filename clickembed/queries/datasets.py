@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickembed.limits import SEGMENT_EVENTS
 from clickembed.operators import narratives, profiles, splits
-from clickembed.operators.popularity import keep_popular
+from clickembed.operators.popularity import clicks_on, keep_popular, popular_items
 from clickembed.operators.sessions import join_segments, keep_long
 from clickembed.plans import datasets
+from clickembed.plans.audits import tokenize_strictly
 from clickembed.plans.session_table import SessionTable
 from clickembed.queries import shared_sql as sql
 from clickembed.queries import tables
 from clickembed.queries.logs import CLICKS_WITH_LOCATIONS_SQL, MERGED_LOG_SQL
 from clickembed.sources import datasets as storage
 from clickembed.sources.folders import new_folder
-from clickembed.sources.schemas import SEGMENT, SESSION_KEY
+from clickembed.sources.schemas import N_SEGMENTS, SEGMENT, SESSION_KEY
 from clickembed.sources.staging import small_table
 
 BACKFILL_START = "2024-04-01"
 DAILY_MERGES = ("2024-05-28", "2024-05-29", "2024-05-30", "2024-05-31")
 
+_SEGMENT_KEY = [*SESSION_KEY, SEGMENT, N_SEGMENTS]
 _EVENT_ORDER = "ORDER BY " + ", ".join(f"{field} NULLS FIRST" for field in narratives.EVENT_ORDER)
 _EVENTS = f"list(struct_pack(item_id, location_id, location_type, event_name) {_EVENT_ORDER})"
 
@@ -95,28 +98,58 @@ FROM ({PREPARATION_COUNTS_SQL})"""
 
 
 def collect_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session's item and location events in viewing order."""
-    return join_segments(narratives.session_events(tables.clicks(spark, data_dir, with_locations=True)), "events")
-
+    """The month's item events and all location events in viewing order, one row per segment of a session."""
+    sessions = narratives.session_events(tables.clicks(spark, data_dir, with_locations=True))
+    return storage.with_segment_numbers(sessions).select(*_SEGMENT_KEY, "events")
+
+
+_TOKENIZED_CLICKS = f"""(
+    SELECT *, CASE WHEN {sql.IS_ITEM_VIEW} THEN 't' || item_id
+                   WHEN {sql.IS_LOCATION_VIEW} THEN lower(location_type) || ';l' || location_id END AS token
+    FROM ({CLICKS_WITH_LOCATIONS_SQL}))"""
+_NARRATIVE = f"coalesce(list(token {_EVENT_ORDER}) FILTER (token IS NOT NULL), [])"
+_MIXED_SEGMENTS = f"""(
+    SELECT {sql.KEY}, segment, n_segments, {_EVENTS} AS events, {_NARRATIVE} AS narrative, n_tokens
+    FROM (SELECT *, (row_number() OVER (session {_EVENT_ORDER}) - 1) // {SEGMENT_EVENTS.default} AS segment,
+              ceil(count(*) OVER session / {SEGMENT_EVENTS.default})::BIGINT AS n_segments,
+              count(token) OVER session AS n_tokens
+          FROM {_TOKENIZED_CLICKS} WINDOW session AS (PARTITION BY {sql.KEY}))
+    GROUP BY ALL)"""
 
-SESSION_EVENTS_SQL = f"SELECT {sql.KEY}, {_EVENTS} AS events FROM ({CLICKS_WITH_LOCATIONS_SQL}) GROUP BY ALL"
+SESSION_EVENTS_SQL = f"SELECT * EXCLUDE (narrative, n_tokens) FROM {_MIXED_SEGMENTS}"
 
 
 def tokenize_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session's item and location tokens, however few."""
+    """The item and location tokens of those segments, however few."""
     sessions = narratives.session_events(tables.clicks(spark, data_dir, with_locations=True))
-    return join_segments(narratives.with_narrative(sessions), "narrative")
+    return storage.with_segment_numbers(narratives.with_narrative(sessions)).select(*_SEGMENT_KEY, "narrative")
 
 
-_MIXED_SESSIONS = f"""(
-    SELECT {sql.KEY}, count(*) AS n_events, {_EVENTS} AS events,
-        coalesce(list(token {_EVENT_ORDER}) FILTER (token IS NOT NULL), []) AS narrative
-    FROM (SELECT *, CASE WHEN {sql.IS_ITEM_VIEW} THEN 't' || item_id
-                         WHEN {sql.IS_LOCATION_VIEW} THEN lower(location_type) || ';l' || location_id END AS token
-          FROM ({CLICKS_WITH_LOCATIONS_SQL}))
-    GROUP BY ALL)"""
+SESSION_TOKENS_SQL = f"SELECT * EXCLUDE (events, n_tokens) FROM {_MIXED_SEGMENTS}"
+
 
-SESSION_TOKENS_SQL = f"SELECT {sql.KEY}, narrative FROM {_MIXED_SESSIONS}"
+def tokenize_logs_strictly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw logs as long narratives, and the sessions that were refused because a view lacks its payload."""
+    logs = [tables.path(data_dir, name) for name in ("item_views", "location_views")]
+    accepted, refused = tokenize_strictly(spark, logs, new_folder(spark, "strict-narratives"))
+    accepted = join_segments(accepted, "narrative").withColumn("n_violations", F.lit(0))
+    return refused.unionByName(accepted, allowMissingColumns=True)
+
+
+STRICT_NARRATIVES_SQL = f"""
+WITH {sql.ITEM_EVENTS}, {sql.LOCATION_EVENTS},
+judged AS (
+    SELECT *,
+        CASE WHEN {sql.IS_ITEM_VIEW} THEN 't' || item_id
+             WHEN {sql.IS_LOCATION_VIEW} THEN lower(location_type) || ';l' || location_id END AS token,
+        CASE WHEN {sql.IS_ITEM_VIEW} AND item_id IS NULL THEN 'missing_item_id'
+             WHEN {sql.IS_LOCATION_VIEW} AND location_type IS NULL THEN 'missing_location_type'
+             WHEN {sql.IS_LOCATION_VIEW} AND location_id IS NULL THEN 'missing_location_id' END AS violation
+    FROM (FROM item_events UNION ALL FROM location_events))
+SELECT {sql.KEY}, count(violation) AS n_violations,
+    first(violation {_EVENT_ORDER}) FILTER (violation IS NOT NULL) AS error,
+    if(n_violations = 0, {_NARRATIVE}, NULL) AS narrative
+FROM judged GROUP BY {sql.KEY} HAVING n_violations > 0 OR count(token) >= 20"""
 
 
 def filter_min_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +162,8 @@ LONG_NARRATIVES_SQL = "SELECT * FROM archived_narratives WHERE len(narrative) >=
 
 def build_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and tokens of each long session of popular items, stored and read back."""
-    return _stored(narratives.build_narratives(keep_popular(tables.clicks(spark, data_dir))))
+    stored = _stored(narratives.build_narratives(keep_popular(tables.clicks(spark, data_dir))))
+    return join_segments(stored, "events", "narrative")
 
 
 NARRATIVES_WITH_EVENTS_SQL = f"""
@@ -145,15 +179,18 @@ def build_mixed_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_segments(counted, "narrative", n_events=F.sum("n_events")).select(*SESSION_KEY, "n_events", "narrative")
 
 
-MIXED_NARRATIVES_SQL = f"SELECT * EXCLUDE (events) FROM {_MIXED_SESSIONS} WHERE len(narrative) >= 20"
+MIXED_NARRATIVES_SQL = f"""
+SELECT {sql.KEY}, count(*) AS n_events, {_NARRATIVE} AS narrative
+FROM {_TOKENIZED_CLICKS} GROUP BY ALL HAVING count(token) >= 20"""
 
 
 def write_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mixed narratives with their nested item and location events, stored and read back."""
-    return _stored(narratives.build_narratives(tables.clicks(spark, data_dir, with_locations=True)))
+    """The mixed narratives with their nested item and location events, stored and read back line by line."""
+    stored = _stored(narratives.build_narratives(tables.clicks(spark, data_dir, with_locations=True)))
+    return storage.with_segment_numbers(stored).select(*_SEGMENT_KEY, "events", "narrative")
 
 
-MIXED_NARRATIVES_WITH_EVENTS_SQL = f"SELECT * EXCLUDE (n_events) FROM {_MIXED_SESSIONS} WHERE len(narrative) >= 20"
+MIXED_NARRATIVES_WITH_EVENTS_SQL = f"SELECT * EXCLUDE (n_tokens) FROM {_MIXED_SEGMENTS} WHERE n_tokens >= 20"
 
 
 def upsert_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +228,13 @@ SELECT *, {sql.side("role", "entity")} AS side FROM ({DISTINCT_ENTITIES_SQL}) WH
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the popular clicks as train, test and dropped; how each visitor and item pair fared."""
-    clicks = keep_popular(tables.clicks(spark, data_dir))
-    stored = datasets.write_split_clicks(clicks, new_folder(spark, "split-clicks"))
-    return splits.with_sides(stored.groupBy("visitor_id", "item_id").agg(F.count("*").alias("n_clicks")))
+    clicks, split = tables.clicks(spark, data_dir), splits.Split()
+    popular = popular_items(clicks)
+    sided_items = popular.narrowed(popular.frame.withColumn("item_side", split.side("item", F.col("item_id"))))
+    sided = splits.with_sides(clicks_on(clicks, sided_items), split).drop("outcome", "n_visitors")
+    stored = datasets.write_split_clicks(sided, new_folder(spark, "split-clicks"), split)
+    pair, sides = ["visitor_id", "item_id"], ["visitor_side", "item_side", "outcome"]
+    return stored.groupBy(*pair, *sides).agg(F.count("*").alias("n_clicks")).select(*pair, "n_clicks", *sides)
 
 
 SPLIT_OUTCOMES_SQL = f"""
@@ -206,5 +247,4 @@ FROM sided_clicks GROUP BY ALL"""
 def _stored(built: DataFrame) -> DataFrame:
     folder = new_folder(built.sparkSession, "narratives")
     storage.write_narratives(built, folder)
-    stored = storage.read_narratives(built.sparkSession, folder, segmented=SEGMENT in built.columns)
-    return join_segments(stored, "events", "narrative")
+    return storage.read_narratives(built.sparkSession, folder, segmented=SEGMENT in built.columns)

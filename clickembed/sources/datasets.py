@@ -4,7 +4,7 @@ Writers replace whatever the folder held. Readers declare their schema, because
 null fields and an empty set has nothing to infer one from, and they fail on a damaged line.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.sources import schemas
@@ -12,11 +12,12 @@ from clickembed.sources.event_logs import Paths, as_path_list
 from clickembed.sources.folders import committed_versions
 
 _ADDITION = "added-after"
+_ONLY_SEGMENT = {schemas.SEGMENT: 0, schemas.N_SEGMENTS: 1}
 
 
 def write_vocabulary(vocabulary: DataFrame, path: str) -> int:
     """Store ``item_token`` and ``item_index``; returns the number of items."""
-    return _write_lines(vocabulary.select("item_token", "item_index"), path)
+    return _write_lines(vocabulary.select("item_token", "item_index"), path, F.lit(True))
 
 
 def append_to_vocabulary(added: DataFrame, path: str, after_index: int) -> int:
@@ -30,24 +31,33 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return _read_lines(spark, [path, *additions], schemas.VOCABULARY)
 
 
+def with_segment_numbers(sessions: DataFrame) -> DataFrame:
+    """Make the segment columns explicit: without them, every row is the only segment of its session."""
+    if schemas.SEGMENT in sessions.columns:
+        return sessions
+    return sessions.withColumns({name: F.lit(value).cast("long") for name, value in _ONLY_SEGMENT.items()})
+
+
 def write_narratives(narratives: DataFrame, path: str) -> int:
-    """Store one line per session, or per segment of an oversized session; returns the number of lines."""
-    return _write_lines(narratives, path)
+    """Store one line per segment, each with its ``segment`` and ``n_segments``; returns the number of sessions."""
+    return _write_lines(with_segment_numbers(narratives), path, F.col(schemas.SEGMENT) == 0)
 
 
 def read_narratives(spark: SparkSession, paths: Paths, segmented: bool = True) -> DataFrame:
-    """Read a narrative set from folders or files.
+    """Read a narrative set from folders or files. A line without segment numbers is a whole session.
 
     Pass ``segmented=False`` for a set known to hold every session on one line: later steps then
     skip their search for segments.
     """
-    segment = f", {schemas.SEGMENT} bigint" if segmented else ""
-    return _read_lines(spark, paths, schemas.NARRATIVES + segment)
+    if not segmented:
+        return _read_lines(spark, paths, schemas.NARRATIVES)
+    lines = _read_lines(spark, paths, ", ".join([schemas.NARRATIVES, *(f"{name} bigint" for name in _ONLY_SEGMENT)]))
+    return lines.fillna(_ONLY_SEGMENT)
 
 
-def _write_lines(frame: DataFrame, path: str) -> int:
+def _write_lines(frame: DataFrame, path: str, counted: Column) -> int:
     written = Observation()
-    frame.observe(written, F.count("*").alias("lines")).write.mode("overwrite").json(path)
+    frame.observe(written, F.count_if(counted).alias("lines")).write.mode("overwrite").json(path)
     return written.get["lines"]
 
 

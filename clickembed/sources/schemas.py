@@ -3,8 +3,8 @@
 SESSION_KEY = ["platform", "locale_code", "visitor_id", "session_id"]
 EVENT_FIELDS = ["item_id", "location_id", "location_type", "event_name"]
 
-# Orders the pieces of a session that is too large for one row; null for a session held whole.
-SEGMENT = "segment"
+# A row holds segment number ``segment``, from 0, of the ``n_segments`` of its session. Most sessions have one.
+SEGMENT, N_SEGMENTS = "segment", "n_segments"
 
 _ENVELOPE = (
     "event_properties struct<timestamp: timestamp_ntz>, header struct<platform: string>, "

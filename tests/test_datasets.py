@@ -10,6 +10,7 @@ from clickembed.operators.splits import Split, split_clicks, split_entities
 from clickembed.plans.datasets import DatasetPaths, PreparationSettings, prepare_datasets, write_split_clicks
 from tests.builders import by_session, click_table, messy_views, narratives_by_hand, view, write_log
 from tests.comparison import assert_same_rows
+from tests.spying import parquet_scans
 
 VIEWS = messy_views(400)
 SPLIT = Split(test_ratio=0.4)
@@ -64,3 +65,9 @@ def test_an_empty_log_gives_empty_outputs_and_zero_counts(spark, tmp_path):
     assert funnel == preparation_counts(nothing).first() == (0,) * 6
     assert_same_rows(popularity_threshold_sweep(nothing, [1, 5]).collect(), [(1, 0, 0, 0, 0), (5, 0, 0, 0, 0)])
     assert session_length_profile(nothing).isEmpty()
+
+
+def test_preparation_reads_the_log_three_times(spark, tmp_path):
+    log, paths = write_log(tmp_path / "log.parquet", VIEWS), DatasetPaths.under(str(tmp_path / "out"))
+    scans = parquet_scans(spark, lambda: prepare_datasets(spark, "2024-05-01", "2024-05-31", log, paths, SETTINGS))
+    assert len(scans) == 3

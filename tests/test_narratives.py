@@ -1,17 +1,30 @@
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickembed.functions.tokens import LOCATION_VIEW
+from clickembed.functions.tokens import LOCATION_VIEW, EventNames
 from clickembed.limits import BROADCAST_BYTES, SEGMENT_EVENTS
 from clickembed.operators.coviews import cooccurrences
 from clickembed.operators.examples import session_examples
 from clickembed.operators.narratives import build_narratives, token_statistics
 from clickembed.operators.sessions import join_segments, session_keys
+from clickembed.operators.validation import DataError
+from clickembed.queries import datasets
 from clickembed.sources.datasets import read_narratives, write_narratives
-from tests.builders import by_session, click_table, location_view, messy_views, narratives_by_hand, view, vocabulary_of
-from tests.comparison import assert_same_rows
+from clickembed.sources.schemas import LOCATION_LOG, SESSION_KEY
+from tests.builders import (
+    by_session,
+    click_table,
+    location_view,
+    messy_views,
+    narratives_by_hand,
+    view,
+    vocabulary_of,
+    write_log,
+)
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 VIEWS = messy_views(300)
 EXPECTED = narratives_by_hand(VIEWS, min_tokens=6)
@@ -79,3 +92,37 @@ def test_an_empty_set_stays_readable(spark, tmp_path):
     assert write_narratives(empty, str(tmp_path)) == 0
     stored = read_narratives(spark, str(tmp_path), segmented=False)
     assert (stored.count(), stored.dtypes) == (0, empty.dtypes)
+
+
+def test_every_stored_line_has_its_segment_number_and_count(narratives, tmp_path):
+    assert write_narratives(narratives, str(tmp_path)) == len(EXPECTED)
+    numbers = {}
+    for line in (json.loads(text) for file in tmp_path.glob("*.json") for text in file.read_text().splitlines()):
+        numbers.setdefault(tuple(map(line.get, SESSION_KEY)), []).append((line["segment"], line["n_segments"]))
+    assert all(sorted(own) == [(number, len(own)) for number in range(len(own))] for own in numbers.values())
+
+
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (datasets.collect_session_events, datasets.SESSION_EVENTS_SQL),
+        (datasets.tokenize_sessions, datasets.SESSION_TOKENS_SQL),
+        (datasets.write_narratives, datasets.MIXED_NARRATIVES_WITH_EVENTS_SQL),
+    ],
+    ids=["events", "tokens", "stored"],
+)
+def test_reports_keep_a_hot_session_in_bounded_rows(spark, tmp_path, set_limits, report, statement):
+    set_limits({SEGMENT_EVENTS: 30})
+    write_log(tmp_path / "item_views.parquet", VIEWS)
+    write_log(tmp_path / "location_views.parquet", [location_view("a", "City", 5)], LOCATION_LOG)
+    result = report(spark, str(tmp_path))
+    assert result.agg(F.max(F.size(result.columns[-1]))).first()[0] <= 30
+    assert_matches_sql(result, statement.replace(str(SEGMENT_EVENTS.default), "30"), str(tmp_path))
+
+
+def test_event_names_are_parameters_and_strict_mode_names_the_missing_field(spark):
+    names = EventNames("ProductPage", "PlacePage")
+    views = [view("a", 1, event_name="ProductPage"), view("a", 2), view("a", None, event_name="PlacePage")]
+    assert build_narratives(click_table(spark, views), 1, names).first().narrative == ["t1"]
+    with pytest.raises(DataError, match="PlacePage lacks its location_type"):
+        build_narratives(click_table(spark, views), 1, names, strict=True)

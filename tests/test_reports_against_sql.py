@@ -3,7 +3,7 @@
 import pytest
 
 from clickembed.queries import datasets, features, logs, scores, similarity, sizing, streams, vocabularies
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 
 REPORTS = [
     (logs.load_clicks, logs.CLICKS_SQL),
@@ -36,6 +36,7 @@ REPORTS = [
     (datasets.output_counts, datasets.OUTPUT_COUNTS_SQL),
     (datasets.collect_session_events, datasets.SESSION_EVENTS_SQL),
     (datasets.tokenize_sessions, datasets.SESSION_TOKENS_SQL),
+    (datasets.tokenize_logs_strictly, datasets.STRICT_NARRATIVES_SQL),
     (datasets.filter_min_length, datasets.LONG_NARRATIVES_SQL),
     (datasets.build_narratives, datasets.NARRATIVES_WITH_EVENTS_SQL),
     (datasets.build_mixed_narratives, datasets.MIXED_NARRATIVES_SQL),
@@ -84,3 +85,8 @@ REPORTS = [
 @pytest.mark.parametrize(("report", "statement"), REPORTS, ids=[report.__name__ for report, _ in REPORTS])
 def test_report_matches_its_sql(spark, odd_data_dir, report, statement):
     assert_matches_sql(report(spark, odd_data_dir), statement, odd_data_dir)
+
+
+def test_items_come_in_vocabulary_order(spark, odd_data_dir):
+    expected = run_sql(vocabularies.ORDERED_ITEMS_SQL, odd_data_dir).to_pylist()
+    assert [row.asDict() for row in vocabularies.order_items(spark, odd_data_dir).collect()] == expected
