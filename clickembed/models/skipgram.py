@@ -1,48 +1,25 @@
 """Skip-gram vectors for tokens (Mikolov et al., 2013): the behaviour-only baseline."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickembed.functions.draws import DEFAULT_SEED
-from clickembed.functions.vectors import zeros
-from clickembed.limits import MODEL_BYTES
-from clickembed.operators.coviews import WINDOW, cooccurrences, followers
+from clickembed.concurrency import run_together
+from clickembed.models.skipgram_training import SkipGramSettings, train_vectors
+from clickembed.operators.coviews import cooccurrences, followers
 from clickembed.operators.joins import lookup_join
 from clickembed.operators.narratives import token_occurrences
 from clickembed.operators.neighbours import TIE_DECIMALS, nearest_neighbours
 from clickembed.operators.ordering import number_rows
-from clickembed.operators.pooling import mean_of_vectors
+from clickembed.operators.pooling import mean_of_vectors, merge_segment_means
 from clickembed.operators.ranking import VectorScorer, rank_targets
 from clickembed.sources.staging import Sized, materialise, stage
 
-# Each training task learns from its own share before the shares are averaged. It must see the average
-# token often enough to learn it, and few enough tokens in all to finish in minutes.
-MIN_OCCURRENCES_PER_TASK = 40
-MAX_TOKENS_PER_TASK = 20_000_000
-
-# Spark ML trains on a longer narrative in consecutive pieces of this many tokens.
-SENTENCE_TOKENS = 1000
-
 # Nearly every token can follow a popular one, so its successors are ranked in parts of this size.
 MAX_TARGETS_PER_ROW = 4096
 
 
-@dataclass(frozen=True)
-class SkipGramSettings:
-    width: int = 300
-    window: int = WINDOW
-    min_occurrences: int = 20
-    epochs: int = 1
-    learning_rate: float = 0.025
-    seed: int = DEFAULT_SEED
-
-
 @dataclass(frozen=True)
 class TokenVectors:
     """A fitted model, held as a table of ``token``, ``occurrences`` and ``vector``."""
@@ -62,8 +39,11 @@ class TokenVectors:
         return self.table.narrowed(self.table.frame.select(F.col("token").alias("id"), "vector"))
 
     def embed(self, narratives: DataFrame) -> DataFrame:
-        """Add ``n_tokens``, ``n_known`` and ``embedding``, the mean vector of any narrative's tokens."""
-        return mean_of_vectors(narratives, "narrative", self.by_id(), self.width)
+        """Add ``n_tokens``, ``n_known`` and ``embedding``, the mean vector of any narrative's tokens.
+
+        A set that may have segments gives the session key and these three, one row per session.
+        """
+        return merge_segment_means(mean_of_vectors(narratives, "narrative", self.by_id(), self.width))
 
     def similar_tokens(self, k: int) -> DataFrame:
         """``token``, ``rank``, ``neighbour`` and ``cosine`` of each token's ``k`` closest others."""
@@ -95,75 +75,13 @@ class TokenVectors:
 def fit_skipgram(narratives: DataFrame, settings: SkipGramSettings = SkipGramSettings()) -> TokenVectors:
     """Learn a vector for every token that occurs often enough; without any, the model is empty.
 
-    Spark ML's Word2Vec copies two matrices of vocabulary by width to every task. A vocabulary too
-    large for that is fitted by distributed matrix factorisation instead. Tasks on one executor update
-    the same copy, so the vectors differ a little from run to run even with one seed.
-    """
-    spark = narratives.sparkSession
-    sentences = materialise(_sentences(narratives))
-    frequent = token_occurrences(sentences).where(F.col("occurrences") >= settings.min_occurrences)
-    counts = stage(frequent, tokens=F.sum("occurrences"))
-
-    if not counts.rows:
-        vectors = counts.frame.select("token", zeros(settings.width, "float").alias("vector"))
-    elif counts.bytes + 2 * 4 * settings.width * counts.rows <= MODEL_BYTES.of(spark):
-        vectors = _train_replicated(sentences, counts, settings)
-    else:
-        vectors = _factorise(sentences, counts, settings)
-    return TokenVectors(stage(counts.join_side().join(vectors, "token")), settings.width)
-
-
-def _sentences(narratives: DataFrame) -> DataFrame:
-    """All non-null tokens, in the pieces that training uses, so a long narrative is shared among tasks."""
-    tokens = F.col("narrative")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(SENTENCE_TOKENS))
-    pieces = F.transform(starts, lambda start: F.slice(tokens, start, SENTENCE_TOKENS))
-    compact = narratives.select(F.array_compact(tokens).alias("narrative"))
-    return compact.select(F.explode(pieces).alias("narrative"))
-
-
-def _train_replicated(sentences: DataFrame, counts: Sized, settings: SkipGramSettings) -> DataFrame:
-    n_tokens, cores = counts.stats["tokens"], sentences.sparkSession.sparkContext.defaultParallelism
-    useful_tasks = min(cores, n_tokens // (counts.rows * MIN_OCCURRENCES_PER_TASK))
-    tasks = max(useful_tasks, math.ceil(n_tokens / MAX_TOKENS_PER_TASK))
-    estimator = Word2Vec(
-        inputCol="narrative",
-        vectorSize=settings.width,
-        windowSize=settings.window,
-        minCount=settings.min_occurrences,
-        maxIter=settings.epochs,
-        stepSize=settings.learning_rate,
-        maxSentenceLength=SENTENCE_TOKENS,
-        numPartitions=tasks,
-        seed=settings.seed,
-    )
-    vectors = estimator.fit(sentences).getVectors()
-    return vectors.select(F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector"))
-
-
-def _factorise(sentences: DataFrame, counts: Sized, settings: SkipGramSettings) -> DataFrame:
-    """Factorise the tokens' pointwise mutual information, as skip-gram does implicitly.
-
-    See Levy and Goldberg, 2014. Alternating least squares keeps the factors partitioned.
+    Every two tokens within the window of each other are a training pair, equal ones too, however long the
+    narrative and wherever it is cut into segments. Null tokens are skipped. One seed gives one result.
     """
-    ids = stage(number_rows(counts.frame, ["token"], "id"))
-    partners = ids.narrowed(ids.frame.toDF("partner", "partner_occurrences", "partner_id"))
-    pairs = lookup_join(lookup_join(cooccurrences(sentences, settings.window), ids, "token"), partners, "partner")
-    by_chance = F.col("occurrences") / counts.stats["tokens"] * F.col("partner_occurrences") * 2 * settings.window
-    associations = pairs.select("id", "partner_id", F.log1p(F.col("n_pairs") / by_chance).alias("rating"))
-    # Pairing each token with itself gives a vector even to one that never stands beside another.
-    selves = ids.frame.select("id", F.col("id").alias("partner_id"), F.lit(1.0).alias("rating"))
-    blocks = sentences.sparkSession.sparkContext.defaultParallelism
-    estimator = ALS(
-        userCol="id",
-        itemCol="partner_id",
-        rank=settings.width,
-        implicitPrefs=True,
-        regParam=0.2,
-        maxIter=5,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=settings.seed,
+    sentences = narratives.withColumn("narrative", F.array_compact("narrative"))
+    tokens, pairs = run_together(
+        narratives.sparkSession,
+        lambda: stage(token_occurrences(narratives).where(F.col("occurrences") >= settings.min_occurrences)),
+        lambda: stage(cooccurrences(sentences, settings.window, with_repeats=True)),
     )
-    factors = estimator.fit(materialise(associations.unionByName(selves))).userFactors
-    return ids.join_side().join(factors, "id").select("token", F.col("features").alias("vector"))
+    return TokenVectors(train_vectors(tokens, pairs, settings), settings.width)

@@ -13,8 +13,8 @@ from clickembed.sources.schemas import SEGMENT
 WINDOW = 5
 
 
-def followers(narratives: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``token`` and ``next_token`` for each two different tokens at most ``window`` positions apart."""
+def followers(narratives: DataFrame, window: int = WINDOW, with_repeats: bool = False) -> DataFrame:
+    """``token`` and ``next_token`` for each two tokens at most ``window`` apart; equal ones only ``with_repeats``."""
     whole, segments = whole_and_segments(narratives)
     rows = whole.select("narrative", F.col("narrative").alias("reach"))
     if segments is not None:
@@ -24,7 +24,7 @@ def followers(narratives: DataFrame, window: int = WINDOW) -> DataFrame:
         rows.withColumns(shifted)
         .select(F.inline(F.arrays_zip("narrative", *shifted)))
         .select(F.col("narrative").alias("token"), F.explode(F.array(*shifted)).alias("next_token"))
-        .where(F.col("token") != F.col("next_token"))
+        .where(F.isnotnull("next_token") if with_repeats else F.col("token") != F.col("next_token"))
     )
 
 
@@ -38,10 +38,11 @@ def _reach_into_next_segments(segments: DataFrame, window: int) -> DataFrame:
     return extended.select("narrative", F.concat("narrative", "overhang").alias("reach"))
 
 
-def cooccurrences(narratives: DataFrame, window: int = WINDOW) -> DataFrame:
+def cooccurrences(narratives: DataFrame, window: int = WINDOW, with_repeats: bool = False) -> DataFrame:
     """``n_pairs`` for each ``token`` and ``partner`` seen within the window, in either order."""
     ends = ["token", "next_token"]
-    unordered = followers(narratives, window).groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    pairs = followers(narratives, window, with_repeats)
+    unordered = pairs.groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("token", "partner")
     return unordered.agg(F.count("*").alias("n_pairs")).select(both_ways, "n_pairs")
 

@@ -6,11 +6,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickembed.functions.arrays import contiguous, to_lists, to_matrix, unnest
-from clickembed.functions.vectors import zeros
+from clickembed.functions.arrays import WORKING_CELLS, contiguous, to_lists, to_matrix, unnest
+from clickembed.functions.vectors import concatenated_by, zeros
 from clickembed.limits import MODEL_BYTES
 from clickembed.operators.joins import lookup_join, shuffle_join
+from clickembed.operators.sessions import whole_and_segments
 from clickembed.operators.sums import sum_vectors
+from clickembed.sources.schemas import SESSION_KEY
 from clickembed.sources.staging import Sized, stage_with_row_ids
 
 
@@ -24,6 +26,20 @@ def mean_of_vectors(rows: DataFrame, tokens: str, vectors: Sized, width: int) ->
     return pool(rows.withColumn("n_tokens", F.array_size(tokens)), tokens, vectors, width)
 
 
+def merge_segment_means(pooled: DataFrame) -> DataFrame:
+    """Where :func:`mean_of_vectors` was given segments, one row per session with its key, counts and mean."""
+    whole, segments = whole_and_segments(pooled)
+    if segments is None:
+        return whole
+    counts = ["n_tokens", "n_known"]
+    values = segments.select(*SESSION_KEY, *counts, F.posexplode("embedding").alias("dimension", "value"))
+    mean = F.sum(F.col("value") * F.col("n_tokens")) / F.greatest(F.sum("n_tokens"), F.lit(1))
+    totals = [F.sum(name).cast("int").alias(name) for name in counts]
+    means = values.groupBy(*SESSION_KEY, "dimension").agg(*totals, F.array(mean).alias("embedding"))
+    merged = means.groupBy(*SESSION_KEY, *counts).agg(concatenated_by("dimension", "embedding"))
+    return whole.select(merged.columns).union(merged)
+
+
 def _pool_in_place(rows: DataFrame, tokens: str, vectors: Sized, width: int) -> DataFrame:
     table = vectors.frame.select("id", "vector").toArrow()
     shared = rows.sparkSession.sparkContext.broadcast((contiguous(table["id"]), contiguous(table["vector"])))
@@ -35,10 +51,10 @@ def _pool_in_place(rows: DataFrame, tokens: str, vectors: Sized, width: int) ->
         positions = pc.index_in(listed, ids)
         known = owners[positions.is_valid().to_numpy(zero_copy_only=False)]
         n_known = np.bincount(known, minlength=len(lists)).astype(np.int32)
-        means = np.empty((len(lists), width))
-        for mean, bag in zip(means, np.split(positions.drop_null().to_numpy(), n_known.cumsum()[:-1])):
-            distinct, counts = np.unique(bag, return_counts=True)
-            mean[:] = counts.astype(np.float64) @ matrix[distinct]
+        means, positions = np.zeros((len(lists), width)), positions.drop_null().to_numpy()
+        for start in range(0, len(known), step := max(1, WORKING_CELLS // width)):
+            bags, firsts = np.unique(known[start : start + step], return_index=True)
+            means[bags] += np.add.reduceat(matrix[positions[start : start + step]], firsts, dtype=np.float64)
         means /= np.maximum(np.bincount(owners, minlength=len(lists)), 1)[:, None]
         return pa.StructArray.from_arrays([pa.array(n_known), to_lists(means)], ["n_known", "embedding"])
 
