@@ -1,44 +1,66 @@
 """A stored table of sessions that grows with each delivery of clicks instead of being rebuilt.
 
 A session has one *open* row, which each delivery that continues it rewrites. When that row outgrows
-the segment limit, its views are *sealed* into segments that are never rewritten. A delivery therefore
+the segment limit, its views are *sealed* into segments that no later delivery touches. A delivery therefore
 costs the same however much a crawler has viewed before.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import is_item_view, item_token
 from clickembed.operators.clicks import Day, as_date, clean_clicks
 from clickembed.operators.joins import lookup_join
-from clickembed.operators.sessions import collect_segments, collect_sessions, join_segments, keep_long, session_struct
+from clickembed.operators.sessions import (
+    collect_segments,
+    collect_sessions,
+    join_segments,
+    keep_long,
+    session_struct,
+    whole_and_segments,
+)
+from clickembed.sources.datasets import with_segment_numbers
 from clickembed.sources.schemas import SEGMENT, SESSION, SESSION_KEY
-from clickembed.sources.staging import stage
+from clickembed.sources.staging import materialise, stage
 from clickembed.sources.upsert_table import UpsertTable
 
 # Views keep their time, so that a late one can take its place among those already stored.
 VIEW_FIELDS = ["timestamp", "item_id", "date"]
-_SCHEMA = f"{SESSION}, is_sealed boolean, events array<struct<timestamp: timestamp_ntz, item_id: bigint, date: date>>"
+_SCHEMA = (
+    f"{SESSION}, sealed_in bigint, segment bigint, "
+    "events array<struct<timestamp: timestamp_ntz, item_id: bigint, date: date>>"
+)
 
 
 class SessionTable:
     """All sessions with an item view. Short ones are kept too, since any session may still grow."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, [*SESSION_KEY, "is_sealed"], _SCHEMA)
+        # An open row has neither the version that it was sealed in nor a segment number.
+        self._table = UpsertTable(spark, path, [*SESSION_KEY, "sealed_in", SEGMENT], _SCHEMA)
 
     def merge(self, version: int, clicks: DataFrame) -> None:
-        """Insert new sessions and extend continued ones. A version that was merged before is skipped."""
-        views = clicks.where(is_item_view()).select(*SESSION_KEY, *VIEW_FIELDS)
+        """Insert new sessions and extend continued ones. A version that was merged before is skipped.
+
+        The clicks are read once.
+        """
+        if (merged := self._table.last_version()) is not None and version <= merged:
+            return
+        views = materialise(clicks.where(is_item_view()).select(*SESSION_KEY, *VIEW_FIELDS))
 
         def extend(stored: DataFrame) -> DataFrame:
-            sessions = collect_sessions(views.unionByName(_views(stored.where(~F.col("is_sealed")))), VIEW_FIELDS)
-            is_sealed = F.isnotnull(SEGMENT) if SEGMENT in sessions.columns else F.lit(False)
-            return sessions.withColumn("is_sealed", is_sealed).drop(SEGMENT).unionByName(stored.where("is_sealed"))
+            sessions = collect_sessions(views.unionByName(_views(stored.where(~_is_sealed()))), VIEW_FIELDS)
+            whole, segments = whole_and_segments(sessions)
+            rows = _as_open(whole).select(stored.columns).union(stored.where(_is_sealed()))
+            if segments is None:
+                return rows
+            emptied = _as_open(segments.where(F.col(SEGMENT) == 0)).withColumn("events", F.slice("events", 1, 0))
+            sealed = segments.withColumn("sealed_in", F.lit(version)).unionByName(emptied)
+            return rows.union(sealed.select(stored.columns))
 
-        self._table.upsert(version, views.withColumn("is_sealed", F.lit(False)), extend)
+        self._table.upsert(version, _as_open(views), extend)
 
     def merge_days(self, item_log: DataFrame, first_day: Day, last_day: Day) -> None:
         """Bring the table up to ``last_day``, reading only the days of the log that it does not hold yet.
@@ -49,21 +71,29 @@ class SessionTable:
         start = first_day if merged is None else date.fromordinal(merged) + timedelta(days=1)
         self.merge(as_date(last_day).toordinal(), clean_clicks(item_log, start, last_day))
 
-    def sessions(self) -> DataFrame:
-        """Session key and ordered ``events``; oversized sessions come as segments."""
-        stored = self._table.read().withColumn("session", session_struct())
-        oversized = stage(stored.where("is_sealed").select("session").distinct())
+    def sessions(self, of: DataFrame | None = None) -> DataFrame:
+        """Session key and ordered ``events``, in segments: of all sessions, or of those whose keys are in ``of``."""
+        if of is None:
+            stored, sealed = self._table.read(), self._table.read(_is_sealed())
+        else:
+            keys = stage(of.select(session_struct().alias("session")).distinct())
+            opened = self._table.lookup(_as_open(keys.frame.select("session.*"))).where(~_is_sealed())
+            stored = opened.unionByName(self._table.read(_is_sealed())).withColumn("session", session_struct())
+            stored = stored.join(keys.join_side(), "session", "left_semi")
+            sealed = stored.where(_is_sealed())
+        stored = stored.withColumn("session", session_struct()).where(F.size("events") > 0)
+        oversized = stage(sealed.select(session_struct().alias("session")).distinct())
         if not oversized.rows:
             return stored.select(*SESSION_KEY, "events")
         # Late views make the rows of different deliveries overlap in time, so they are sorted again.
         pieces = lookup_join(stored, oversized, "session", "left_semi").hint("rebalance")
         segments = collect_segments(_views(pieces), VIEW_FIELDS)
         whole = lookup_join(stored, oversized, "session", "left_anti").select(*SESSION_KEY, "events")
-        return whole.unionByName(segments, allowMissingColumns=True)
+        return with_segment_numbers(whole).unionByName(segments)
 
-    def narratives(self, min_tokens: int = 1) -> DataFrame:
+    def narratives(self, min_tokens: int = 1, of: DataFrame | None = None) -> DataFrame:
         """Session key, ``narrative``, ``first_date``, ``last_date`` and ``last_seen``, one row each."""
-        sessions = keep_long(self.sessions(), min_tokens, "events")
+        sessions = keep_long(self.sessions(of), min_tokens, "events")
         pieces = sessions.withColumns(
             {
                 "narrative": F.transform("events.item_id", item_token),
@@ -76,5 +106,13 @@ class SessionTable:
         return join_segments(pieces, "narrative", **spans)
 
 
+def _is_sealed() -> Column:
+    return F.isnotnull("sealed_in")
+
+
+def _as_open(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(["sealed_in", SEGMENT], F.lit(None).cast("long")))
+
+
 def _views(stored: DataFrame) -> DataFrame:
     return stored.select(*SESSION_KEY, F.inline("events"))

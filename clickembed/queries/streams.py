@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickembed.operators.narratives import MIN_TOKENS
-from clickembed.plans.session_table import SessionTable
 from clickembed.queries import shared_sql as sql
 from clickembed.queries import tables
 from clickembed.queries.logs import ALL_VALID_EVENTS_SQL
@@ -12,7 +10,7 @@ from clickembed.streaming.clicks import ingest_clicks, read_clicks
 from clickembed.streaming.coverage import coverage_table, watch_coverage
 from clickembed.streaming.popularity import read_popular_items, track_popular_items
 from clickembed.streaming.runtime import StreamOptions, click_stream
-from clickembed.streaming.sessions import embed_sessions, grow_narratives, session_embeddings
+from clickembed.streaming.sessions import embed_sessions, grow_narratives, long_narratives, session_embeddings
 
 
 def stream_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +41,8 @@ GROUP BY item_id HAVING n_visitors >= 500"""
 def stream_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that have grown long enough for training."""
     table, options = _new_stream(spark)
-    sessions = SessionTable(spark, table)
-    grow_narratives(_clicks(spark, data_dir, options), sessions, options).awaitTermination()
-    return sessions.narratives(MIN_TOKENS).drop("first_date", "last_date")
+    grow_narratives(_clicks(spark, data_dir, options), table, options).awaitTermination()
+    return long_narratives(spark, table).read()
 
 
 LONG_SESSIONS_SQL = f"""

@@ -1,24 +1,41 @@
 """A keyed Parquet table that takes numbered batches of changes, each exactly once.
 
-Parquet files cannot be updated, so a batch adds a folder with its new rows and with markers for the
-rows that they replace. A folder counts only when its write has finished, and nothing is rewritten in
-place, so a stop at any moment leaves the table as it was. Every so often a batch is written as a full
-snapshot instead, which keeps reads short; folders older than the last snapshot may then be expired.
+A batch adds a folder with the new rows of its keys; of the rows with one key hash, those of the latest version
+count. Each file holds a range of hashes from one version, and a manifest lists the live files with their ranges.
+So a batch searches the hash column of only the files that can hold its keys, and reads rows from only those that do.
+It also takes over the rows of files that are mostly replaced, or too small; the table is never rewritten whole.
+
+The manifest is written last and nothing is changed in place, so a stop at any moment leaves the table as it was.
 """
 
+import bisect
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickembed.sources.folders import committed_versions
-from clickembed.sources.staging import materialise, measure, small_table, stage
+from clickembed.sources.folders import claim_folder, committed_versions, release_folder
+from clickembed.sources.staging import Sized, materialise, small_table, stage
 
 Merge = Callable[[DataFrame], DataFrame]
 
-# Where a stored row lies. All rows with one hash in one version are replaced together.
-_PLACE = ["key_hash", "version"]
+# Where a stored row lies.
+_PLACE = ["key_hash", "version", "file"]
+
+# Files are told apart by the leading bits of their hashes, a number below this.
+_PREFIXES = 1 << 16
+_MANIFEST = "name string, lowest bigint, highest bigint, n_rows bigint, n_replaced bigint"
+
+
+class _File(NamedTuple):
+    name: str
+    lowest: int
+    highest: int
+    n_rows: int
+    n_replaced: int
 
 
 @dataclass(frozen=True)
@@ -27,64 +44,118 @@ class UpsertTable:
     path: str
     key: Sequence[str]
     schema: str
-    snapshot_every: int = 32
+    keys_per_file: int = 100_000
+    max_small_files: int = 16
 
     def last_version(self) -> int | None:
-        return max(self._live_folders(), default=None)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._live_folders()).drop(*_PLACE)
+        return max(committed_versions(self.spark, self.path, "manifest"), default=None)
+
+    def read(self, keys: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition on the key columns."""
+        files = self._files(self.last_version())
+        rows = self._scan(files) if keys is None else self._scan(files).where(keys)
+        if any(file.n_replaced for file in files):
+            versions = rows.groupBy("key_hash").agg(F.min("version").alias("first"), F.max("version").alias("latest"))
+            rewritten = stage(versions.where("first < latest").drop("first"))
+            rows = rows.join(rewritten.join_side(), "key_hash", "left").where("version = coalesce(latest, version)")
+        return rows.drop(*_PLACE, "latest")
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Current rows, among them all that have one of the given keys."""
+        return self._find(self._files(self.last_version()), self._distinct(self._hashes(keys))).drop(*_PLACE)
 
     def upsert(self, version: int, changes: DataFrame, merge: Merge | None = None) -> None:
         """Apply a batch, unless the table has reached ``version`` already.
 
-        Without ``merge`` the changes replace the rows of their keys. Otherwise ``merge`` gets stored
-        rows, among them all that share a key with a change, and returns the rows to put in their place.
+        Without ``merge`` the changes replace the rows of their keys. Otherwise ``merge`` gets stored rows, among
+        them all that share a key with a change, and returns the rows to put in their place, for each of those keys.
         """
-        folders = self._live_folders()
-        if folders and version <= max(folders):
+        previous = self.last_version()
+        if previous is not None and version <= previous:
             return
-        current = self._current(folders)
-        replaced = self._touched(current, changes) if folders else current
+        files = self._files(previous)
+        retired = self._to_retire(files)
+        hashes = self._distinct(self._hashes(changes).union(self._scan(retired).select("key_hash")))
+        replaced = self._find(files, hashes)
         stored = replaced.drop(*_PLACE)
         rows = merge(stored) if merge else changes.unionByName(self._without_keys(stored, changes))
 
-        if len(folders) >= self.snapshot_every:
-            untouched = current.join(replaced.select("key_hash"), "key_hash", "left_anti").drop(*_PLACE)
-            name, output = "snapshot", self._placed(rows.unionByName(untouched), version)
-        else:
-            markers = replaced.select(*_PLACE, F.lit(True).alias("is_marker"))
-            name, output = "batch", self._placed(rows, version).unionByName(markers, allowMissingColumns=True)
-        output.write.mode("overwrite").parquet(f"{self.path}/{name}-{version}")
+        n_files = min(max(1, math.ceil(hashes.rows / self.keys_per_file)), _PREFIXES)
+        rows = rows.withColumns({"key_hash": F.xxhash64(*self.key), "version": F.lit(version).cast("long")})
+        rows = rows.repartitionById(n_files, F.floor(_prefix() * n_files / _PREFIXES).cast("int"))
+        folder = claim_folder(self.spark, f"{self.path}/batch-{version}")
+        rows.write.mode("overwrite").parquet(folder)
+
+        live = self._next_manifest([file for file in files if file not in retired], replaced, folder, version)
+        manifest = claim_folder(self.spark, f"{self.path}/manifest-{version}")
+        small_table(self.spark, live, _MANIFEST).write.mode("overwrite").parquet(manifest)
+        self._release_unused([*files, *live], previous)
+
+    def _files(self, version: int | None) -> list[_File]:
+        if version is None:
+            return []
+        manifest = self.spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifest-{version}")
+        return [_File(*row) for row in manifest.collect()]
+
+    def _to_retire(self, files: list[_File]) -> set[_File]:
+        small = {file for file in files if 4 * file.n_rows < self.keys_per_file}
+        worn = {file for file in files if 2 * file.n_replaced > file.n_rows}
+        return worn | small if len(small) > self.max_small_files else worn
+
+    def _find(self, files: list[_File], hashes: Sized) -> DataFrame:
+        """The current rows with these hashes, and their places."""
+        prefixes = [int(prefix) for prefix in hashes.stats["prefixes"].split()]
+        files = [f for f in files if bisect.bisect_left(prefixes, f.lowest) < bisect.bisect_right(prefixes, f.highest)]
+        if not files:
+            return self._scan([])
+        places = self._scan(files).join(hashes.join_side(), "key_hash", "left_semi").groupBy("key_hash")
+        places = stage(places.agg(F.max_by("file", "version").alias("file")), files=_distinct_values(F.col("file")))
+        holding = set(places.stats["files"].split())
+        rows = self._scan([file for file in files if file.name in holding])
+        return materialise(rows.join(places.join_side(), ["key_hash", "file"], "left_semi"))
+
+    def _next_manifest(self, kept: list[_File], replaced: DataFrame, folder: str, version: int) -> list[_File]:
+        """The kept files that still have a current row, and those just written."""
+        counts = self._read([folder]).select(_PLACE).union(replaced.select(_PLACE)).groupBy("version", "file")
+        counts = counts.agg(F.min(_prefix()), F.max(_prefix()), F.count("*").alias("n_rows")).collect()
+        losses = {row.file: row.n_rows for row in counts}
+        kept = [file._replace(n_replaced=file.n_replaced + losses.get(file.name, 0)) for file in kept]
+        written = [_File(*row[1:], n_replaced=0) for row in counts if row.version == version]
+        return [file for file in kept if file.n_replaced < file.n_rows] + written
+
+    def _release_unused(self, needed: list[_File], previous: int | None) -> None:
+        """Remove what this process wrote and neither the last version needs nor, for its readers, the one before."""
+        in_use = {file.name.partition("/")[0] for file in needed}
+        for kind in ("manifest", "batch"):
+            for version in committed_versions(self.spark, self.path, kind):
+                if previous is not None and version < previous and f"{kind}-{version}" not in in_use:
+                    release_folder(self.spark, f"{self.path}/{kind}-{version}")
+
+    def _scan(self, files: Sequence[_File] | set[_File]) -> DataFrame:
+        return self._read([f"{self.path}/{file.name}" for file in files])
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = f"{self.schema}, key_hash bigint, version bigint"
+        if not paths:
+            return small_table(self.spark, [], f"{schema}, file string")
+        name = F.concat(F.lit("batch-"), F.col("version").cast("string"), F.lit("/"), "_metadata.file_name")
+        return self.spark.read.schema(schema).parquet(*paths).withColumn("file", name)
 
-    def _live_folders(self) -> dict[int, str]:
-        snapshots = committed_versions(self.spark, self.path, "snapshot")
-        folders = committed_versions(self.spark, self.path, "batch") | snapshots
-        return {version: path for version, path in folders.items() if version >= max(snapshots, default=version)}
+    def _hashes(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.xxhash64(*self.key).alias("key_hash"))
 
-    def _current(self, folders: dict[int, str]) -> DataFrame:
-        schema = f"{self.schema}, key_hash bigint, version bigint"
-        if not folders:
-            return small_table(self.spark, [], schema)
-        stored = self.spark.read.schema(f"{schema}, is_marker boolean").parquet(*folders.values())
-        rows = stored.where(~F.col("is_marker")).drop("is_marker")
-        if len(folders) == 1:
-            return rows
-        return rows.join(measure(stored.where("is_marker").select(_PLACE)).join_side(), _PLACE, "left_anti")
-
-    def _touched(self, current: DataFrame, changes: DataFrame) -> DataFrame:
-        """Search the narrow hash column first; Parquet's statistics then skip the versions before any hit."""
-        hashes = stage(changes.select(F.xxhash64(*self.key).alias("key_hash")).distinct())
-        places = current.select(_PLACE).join(hashes.join_side(), "key_hash", "left_semi")
-        places = stage(places, oldest=F.min("version"))
-        candidates = current.where(F.col("version") >= F.lit(places.stats["oldest"]))
-        return materialise(candidates.join(places.join_side(), "key_hash", "left_semi"))
-
-    def _placed(self, rows: DataFrame, version: int) -> DataFrame:
-        place = {"key_hash": F.xxhash64(*self.key), "version": F.lit(version).cast("long")}
-        return rows.withColumns({**place, "is_marker": F.lit(False)})
+    def _distinct(self, hashes: DataFrame) -> Sized:
+        return stage(hashes.distinct(), prefixes=_distinct_values(_prefix()))
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         keys = others.select(F.struct(*self.key).alias("other_key"))
         return rows.join(keys, F.struct(*self.key) == F.col("other_key"), "left_anti")
+
+
+def _prefix() -> Column:
+    return F.shiftrightunsigned("key_hash", 64 - (_PREFIXES - 1).bit_length())
+
+
+def _distinct_values(value: Column) -> Column:
+    """Aggregate: the values in ascending order, as one text with spaces between them."""
+    return F.array_join(F.sort_array(F.collect_set(value)).cast("array<string>"), " ")

@@ -3,23 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickembed.functions.tokens import is_item_view
 from clickembed.models.autoencoder.model import Autoencoder
 from clickembed.operators.examples import examples_from_clicks
 from clickembed.operators.narratives import MIN_TOKENS
 from clickembed.plans.session_table import SessionTable
 from clickembed.sources.schemas import SESSION, SESSION_KEY
+from clickembed.sources.staging import materialise
 from clickembed.sources.upsert_table import UpsertTable
 from clickembed.streaming.runtime import StreamOptions, for_each_batch, start
 
 
-def grow_narratives(clicks: DataFrame, sessions: SessionTable, options: StreamOptions) -> StreamingQuery:
-    """Merge each batch of clicks into a session table.
+def grow_narratives(
+    clicks: DataFrame, table: str, options: StreamOptions, min_tokens: int = MIN_TOKENS
+) -> StreamingQuery:
+    """Keep :func:`long_narratives` current: one stored row for each session with enough tokens.
 
-    The views live in the table rather than in streaming state, where a session would be one value
-    that grows without bound.
+    The views of all sessions live in a session table beside it rather than in streaming state, where a session
+    would be one value that grows without bound.
     """
-    writer = clicks.writeStream.foreachBatch(lambda batch, batch_id: sessions.merge(batch_id, batch))
-    return start(clicks.sparkSession, writer, options)
+    sessions = SessionTable(clicks.sparkSession, f"{table}/sessions")
+    narratives = long_narratives(clicks.sparkSession, table)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        views = materialise(batch.where(is_item_view()))
+        sessions.merge(batch_id, views)
+        grown = sessions.narratives(min_tokens, of=views).drop("first_date", "last_date")
+        narratives.upsert(batch_id, materialise(grown))
+
+    return start(clicks.sparkSession, clicks.writeStream.foreachBatch(apply), options)
+
+
+def long_narratives(spark: SparkSession, table: str) -> UpsertTable:
+    schema = f"{SESSION}, narrative array<string>, last_seen timestamp_ntz"
+    return UpsertTable(spark, f"{table}/narratives", SESSION_KEY, schema)
 
 
 def embed_sessions(

@@ -6,16 +6,15 @@ from collections.abc import Callable
 import numpy as np
 import pytest
 
-from clickembed.limits import BROADCAST_BYTES
+from clickembed.limits import BROADCAST_BYTES, SEGMENT_EVENTS
 from clickembed.models.autoencoder.loading import bind_checkpoint
 from clickembed.models.autoencoder.network import Widths
-from clickembed.plans.session_table import SessionTable
 from clickembed.sources.schemas import LOCATION_LOG
 from clickembed.streaming.clicks import ingest_clicks, read_clicks
 from clickembed.streaming.coverage import coverage_table, watch_coverage
 from clickembed.streaming.popularity import read_popular_items, track_popular_items
 from clickembed.streaming.runtime import StreamOptions, click_stream
-from clickembed.streaming.sessions import embed_sessions, grow_narratives, session_embeddings
+from clickembed.streaming.sessions import embed_sessions, grow_narratives, long_narratives, session_embeddings
 from tests import builders
 from tests.comparison import assert_same_rows
 from tests.dense_autoencoder import DenseAutoencoder
@@ -68,10 +67,11 @@ def test_late_rows_move_the_day_an_item_became_popular(spark, replay, table, opt
     assert_same_rows(read_popular_items(spark, table).collect(), expected)
 
 
-def test_late_views_take_their_place_in_a_narrative(spark, replay, table, options):
-    sessions = SessionTable(spark, table)
-    replay(lambda clicks: grow_narratives(clicks, sessions, options))
-    assert builders.by_session(sessions.narratives(min_tokens=8)) == builders.narratives_by_hand(VIEWS, min_tokens=8)
+@pytest.mark.parametrize("limits", [{}, {SEGMENT_EVENTS: 30}], ids=["whole", "segmented"])
+def test_late_views_take_their_place_in_the_one_stored_row(spark, replay, table, options, set_limits, limits):
+    set_limits(limits)
+    replay(lambda clicks: grow_narratives(clicks, table, options, min_tokens=8))
+    assert builders.by_session(long_narratives(spark, table).read()) == builders.narratives_by_hand(VIEWS, min_tokens=8)
 
 
 @pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES: 0}], ids=["broadcast", "salted"])
