@@ -28,13 +28,10 @@ from clickembed.limits import BROADCAST_BYTES, TILE_BYTES
 from clickembed.operators.ordering import top_per_group
 from clickembed.operators.ranking import best_among, best_cells
 from clickembed.operators.tiles import cogroup_tiles, map_tiles
-from clickembed.sources.staging import Sized, materialise, measure, stage
+from clickembed.sources.staging import Sized, materialise, measure, small_table, stage
 
 DEFAULT_RECALL = 0.97
 
-# A table smaller than this is searched exactly in less time than its cells would take to fit.
-MIN_INDEXED_POINTS = 16_384
-
 # Below this many points per cell, shipping a visit costs more than the distances it saves.
 MIN_CELL_POINTS = 1024
 TRAINING_POINTS_PER_CELL = 64
@@ -57,13 +54,10 @@ def approximate_neighbours(
     others if there are fewer; about the share ``recall`` of them are among its true nearest.
     """
     staged = stage(points.select("id", "vector"))
-    centres = _fit_centres(staged, cells, seed)
-    if centres is None:
-        one_cell = staged.narrowed(staged.frame.withColumn("cell", F.lit(0)))
-        hits = _search_exactly(one_cell, _members(one_cell, k), k)
-    else:
-        hits = _search_cells(staged, points.sparkSession.sparkContext.broadcast(centres), k, recall, seed)
-    return hits.select("id", "rank", "neighbour_id", "distance")
+    if staged.rows < 2:
+        return small_table(points.sparkSession, [], "id bigint, rank int, neighbour_id bigint, distance double")
+    centres = points.sparkSession.sparkContext.broadcast(_fit_centres(staged, cells, seed))
+    return _search_cells(staged, centres, k, recall, seed).select("id", "rank", "neighbour_id", "distance")
 
 
 def approximate_cosine_neighbours(points: DataFrame, k: int, **options) -> DataFrame:
@@ -73,16 +67,14 @@ def approximate_cosine_neighbours(points: DataFrame, k: int, **options) -> DataF
     return hits.withColumn("cosine", 1 - F.pow("distance", 2) / 2).drop("distance")
 
 
-def _fit_centres(points: Sized, cells: int | None, seed: int) -> np.ndarray | None:
-    """Cell centres, never more than fit a broadcast; None if there are too few points to need cells."""
-    if cells is None and points.rows < MIN_INDEXED_POINTS:
-        return None
+def _fit_centres(points: Sized, cells: int | None, seed: int) -> np.ndarray:
+    """Cell centres, fitted on ``TRAINING_POINTS_PER_CELL`` drawn points each, and never more than fit a broadcast."""
     cells = cells or math.ceil(points.rows / max(MIN_CELL_POINTS, math.sqrt(points.rows)))
     cells = max(2, min(cells, BROADCAST_BYTES.of(points.frame.sparkSession) // _point_bytes(points)))
     share = min(1.0, cells * TRAINING_POINTS_PER_CELL / max(points.rows, 1))
     drawn = stage(points.frame.where(chance(F.col("id"), share, "centres", seed)).select("vector").distinct())
     if drawn.rows < 2:
-        return None
+        return np.array([points.frame.first()["vector"]])
     kmeans = KMeans(k=min(cells, drawn.rows), initMode="random", maxIter=6, solver="block", seed=seed)
     features = drawn.spread(MIN_CELL_POINTS).select(array_to_vector(F.col("vector")).alias("features"))
     return np.stack(kmeans.fit(features).clusterCenters())
