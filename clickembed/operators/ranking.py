@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickembed.functions.arrays import Lists, to_matrix, unit_rows, unnest, with_columns, working_slices
+from clickembed.functions.arrays import WORKING_CELLS, Lists, to_matrix, unit_rows, unnest, with_columns, working_slices
 from clickembed.operators.joins import shuffle_join
 from clickembed.operators.ordering import top_per_group
 from clickembed.operators.tiles import Partials, map_tiles
@@ -138,13 +138,13 @@ def rank_targets(scorer: Scorer, rows: DataFrame, keys: Sequence[str]) -> DataFr
             targets = targets.filter(present)
             owners, columns, present = owners[present], columns[present], present[present]
             levels = scores.values[owners, columns]
-        ahead = [
-            np.count_nonzero(scores.values[owner, :column] >= level)
-            + np.count_nonzero(scores.values[owner, after:] > level)
-            for owner, column, after, level in zip(owners, columns, columns + present, levels)
-        ]
-        keyed = scores.rows.select(keys).take(owners)
-        return with_columns(keyed, target=targets, score=levels, ahead=np.array(ahead, np.int64))
+        ahead, step = np.zeros(len(owners), np.int64), max(1, WORKING_CELLS // len(scores.ids))
+        for part in (slice(start, start + step) for start in range(0, len(owners), step)):
+            rivals, level = scores.values[owners[part]], levels[part, None]
+            after = np.arange(len(scores.ids)) - columns[part, None]
+            beaten = np.where(after < 0, rivals >= level, (rivals > level) & (after >= present[part, None]))
+            ahead[part] = np.count_nonzero(beaten, axis=1)
+        return with_columns(scores.rows.select(keys).take(owners), target=targets, score=levels, ahead=ahead)
 
     schema = keyed_schema(rows, keys, f"target {scorer.id_type}, score double, ahead bigint")
     counted, whole = scorer.map_scores(rows, summarise, schema)
