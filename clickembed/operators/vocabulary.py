@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import item_token
+from clickembed.limits import BROADCAST_BYTES
 from clickembed.operators.ordering import number_rows
 from clickembed.operators.validation import DataError
 from clickembed.sources.staging import Sized, stage
@@ -21,13 +22,16 @@ def build_vocabulary(clicks: DataFrame) -> DataFrame:
 
 
 def checked_vocabulary(vocabulary: DataFrame) -> Sized:
-    """Stage a vocabulary, so that it cannot change under a model; fails unless its indices are 1..V."""
-    index = F.col("item_index")
-    entries = vocabulary.select("item_token", index.cast("int"))
-    sized = stage(entries, lowest=F.min(index), highest=F.max(index), total=F.sum(index))
-    size = sized.rows
-    if size and sized.stats != {"lowest": 1, "highest": size, "total": size * (size + 1) // 2}:
-        raise DataError(f"the indices of a vocabulary of {size} items must be exactly 1..{size}")
+    """Stage a vocabulary, so that it cannot change under a model; fails unless distinct tokens have indices 1..V."""
+    sized = stage(vocabulary.select("item_token", F.col("item_index").cast("int")))
+    index = F.when(F.col("item_index").between(1, sized.rows), F.col("item_index"))
+    # A vocabulary that could be broadcast is counted in one task, which saves two shuffles.
+    entries = sized.frame.coalesce(1) if sized.fits(BROADCAST_BYTES) else sized.frame
+    n_indices, n_tokens = entries.agg(F.count_distinct(index), F.count_distinct("item_token")).first()
+    if n_indices != sized.rows:
+        raise DataError(f"the indices of a vocabulary of {sized.rows} items must be exactly 1..{sized.rows}")
+    if n_tokens != sized.rows:
+        raise DataError("the tokens of a vocabulary must be distinct and not null")
     return sized
 
 

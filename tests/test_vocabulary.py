@@ -27,6 +27,15 @@ def test_gaps_and_repeats_are_refused(spark, indices):
         checked_vocabulary(small_table(spark, list(zip(["t1", "t2", "t3"], indices)), VOCABULARY))
 
 
+@pytest.mark.parametrize(
+    ("tokens", "indices"),
+    [(["t1", "t2", "t3", "t4"], [1, 1, 4, 4]), (["t1", "t1"], [1, 2]), (["t1", None], [1, 2]), (["t1"], [None])],
+)
+def test_repeats_that_keep_the_sum_and_nulls_are_refused(spark, tokens, indices):
+    with pytest.raises(DataError):
+        checked_vocabulary(small_table(spark, list(zip(tokens, indices)), VOCABULARY))
+
+
 def test_merging_keeps_indices_and_can_be_repeated(spark, tmp_path):
     write_vocabulary(vocabulary_of(spark, [5, 9]).frame, str(tmp_path))
     # Made up: what a merge that was stopped midway leaves behind.
