@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.sources.event_logs import Paths, as_path_list
-from clickembed.sources.schemas import EVENT, SESSION_KEY
+from clickembed.sources.schemas import EVENT, N_SEGMENTS, SEGMENT, SESSION_KEY
 
 # Text fields are parsed as variants: as strings, Spark would accept a number or an object too.
 _LINE = (
     "struct<platform: variant, locale_code: variant, visitor_id: variant, session_id: variant, "
     "events: array<struct<item_id: bigint, location_id: bigint, location_type: variant, "
-    "event_name: variant>>, narrative: array<variant>>"
+    "event_name: variant>>, narrative: array<variant>, segment: variant, n_segments: variant>"
 )
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -25,17 +25,21 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     return lines.select(F.col("_metadata.file_path"), F.col("value").alias("line_text"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, segmented: bool = False) -> DataFrame:
     """Replace ``line_text`` by a ``status`` and the typed narrative columns.
 
     Files without ``.json`` in their path are markers or leftovers and are skipped. The status is
     ``ok`` for exactly one JSON object that fits the schema and has a narrative, ``blank`` for white
-    space, and otherwise ``malformed``; only ``ok`` lines have values.
+    space, and otherwise ``malformed``; only ``ok`` lines have values. With ``segmented`` the segment numbers
+    are added; a line without them is a whole session.
     """
-    # Spark ignores whatever follows the first JSON value, so the line is wrapped to expose it.
-    wrapped = F.concat(F.lit('{"values":['), F.col("line_text"), F.lit('],"closed":true}'))
-    document = F.from_json(wrapped, f"values array<{_LINE}>, closed boolean, damage string", _STRICT_JSON)
-    is_one_value = F.col("document.closed") & F.isnull("document.damage") & (F.size("document.values") == 1)
+    # Spark ignores whatever follows the first JSON value, so the line is wrapped, with a seal behind it. The seal
+    # is the line's own hash, which the line cannot hold, so it is read only if the wrapper was parsed to its end.
+    # A line such as `{},"x":1` continues an object and `{}],"x":[1` an array, but only a single value fits both.
+    text, seal = F.col("line_text"), F.sha2("line_text", 256)
+    wrapped = F.format_string('{"copy":[%s],"value":%s,"seal":"%s"}', text, text, seal)
+    document = F.from_json(wrapped, f"value {_LINE}, seal string, damage string", _STRICT_JSON)
+    is_one_value = (F.col("document.seal") == seal) & F.isnull("document.damage")
     line = F.col("line")
     status = (
         F.when(line["narrative"].isNotNull() & _has_only_text_in_text_fields(line), "ok")
@@ -44,10 +48,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     types = {**dict.fromkeys(SESSION_KEY, "string"), "events": f"array<{EVENT}>", "narrative": "array<string>"}
     values = {name: F.when(F.col("status") == "ok", line[name].cast(kind)) for name, kind in types.items()}
+    if segmented:
+        values[SEGMENT] = F.coalesce(line[SEGMENT].try_cast("long"), F.lit(0))
+        values[N_SEGMENTS] = F.greatest(line[N_SEGMENTS].try_cast("long"), F.lit(1))
     return (
         lines.where(F.col("file_path").contains(".json"))
         .withColumn("document", document)
-        .withColumn("line", F.when(is_one_value, F.get("document.values", 0)))
+        .withColumn("line", F.when(is_one_value, F.col("document.value")))
         .withColumn("status", status)
         .withColumns(values)
         .drop("line_text", "document", "line")

@@ -33,6 +33,11 @@ LINES = {
     '{"narrative":["t2"]},{"narrative":["t2"]}': "malformed",
     '{"narrative":["t2"]}]}': "malformed",
     '[{"narrative":["t2"]}]': "malformed",
+    '{"narrative":["t2"]}],"x":[1': "malformed",
+    '{"narrative":["t2"]},"x":1': "malformed",
+    '{"narrative":["t2"]}],"closed":true} junk': "malformed",
+    '1],"value":{"narrative":["t2"]},"seal":"guess"} junk': "malformed",
+    '1],"value":{"narrative":["t2"]},"x":{"y":[1': "malformed",
     "{'narrative':['t2']}": "malformed",
     '{"narrative":[2]}': "malformed",
     '{"narrative":[["t2"]]}': "malformed",
