@@ -14,11 +14,13 @@ def ingest_clicks(
 ) -> StreamingQuery:
     """Append the clean clicks of both logs to one table, partitioned by date.
 
-    Spark's file sink keeps a manifest of committed files, which makes the append exactly-once.
+    Spark's file sink keeps a manifest of committed files, which makes the append exactly-once. A batch
+    is dealt into ranges of date and time, so it writes about one file per task, and a busy day is shared among many.
     """
     items = item_clicks(stream_event_log(spark, item_log, ITEM_LOG, options.max_files_per_batch))
     locations = location_clicks(stream_event_log(spark, location_log, LOCATION_LOG, options.max_files_per_batch))
-    writer = items.unionByName(locations).writeStream.format("parquet").partitionBy("date").option("path", table)
+    clicks = items.unionByName(locations).repartitionByRange(spark.sparkContext.defaultParallelism, "date", "timestamp")
+    writer = clicks.writeStream.format("parquet").partitionBy("date").option("path", table)
     return start(spark, writer, options)
 
 
