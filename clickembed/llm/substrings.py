@@ -2,26 +2,28 @@
 
 A window's *minimiser* is its run of a few words with the least hash, so equal windows have equal minimisers.
 Consecutive windows mostly share theirs, and travel to its bucket as one packed string, a *super-k-mer*: about
-three times the text is moved instead of one copy per window. In the bucket, Spark sorts the strings and then the
+three times the text is moved instead of one copy per window. In the bucket the strings are sorted, and then the
 windows themselves, so hashes only route; equality is decided on the words.
 
 Hot buckets are avoided in two ways. Very common runs of words become minimisers only where a window has no other,
 and such a window is routed by its own hash. And a task sends any one string only twice, which proves it repeated.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickembed.functions.arrays import unnest
-from clickembed.llm.columns import address, annotate, let, text_slices, unused_name, with_results
+from clickembed.functions.arrays import unnest, with_columns
+from clickembed.llm.columns import address, annotate, text_slices, unused_name, with_results
 from clickembed.llm.words import (
     NOT_WHITESPACE,
     Words,
@@ -43,6 +45,9 @@ MINIMISER_WORDS = 5
 HOT_RUN_COUNT = 256
 MAX_HOT_RUNS = 100_000
 
+# Consecutive windows of one row.
+_STRETCH = ["id", "text_hash", "first", "n_windows"]
+
 _MIN_COUNT_IN_SLICE = 4
 _REMEMBERED_STRINGS = 50_000
 _DICTIONARY_BYTES, _DICTIONARY_SAMPLES, _PACKING_LEVEL = 1 << 18, 10_000, 5
@@ -197,34 +202,69 @@ def _single_spaced(words: Words) -> tuple[bytes, np.ndarray]:
 
 
 def _repeated_windows(strings: DataFrame, window_words: int, routing: _Routing) -> DataFrame:
-    """The stretches of windows that occur at least twice. One shuffle serves both sorts, and both can spill.
+    """The stretches of windows that occur at least twice, from one shuffle.
 
-    Equal strings are repeated as a whole, and a string alone in its bucket is unique as a whole. Only where a
-    bucket holds different strings is one of each unpacked into its windows.
+    Equal strings are repeated as a whole, and a string alone in its bucket is unique as a whole. Only where a bucket
+    holds different strings are they unpacked, and their windows sorted. A task does that for the buckets within one
+    batch. Windows of a bucket that crosses batches, however large it is, are left to Spark's sort, which can spill.
     """
 
-    @F.arrow_udf("string")
-    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def count_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor(**routing.codec_options())
-        for packed in batches:
-            yield pa.array([string and unpacker.decompress(string) for string in packed.to_pylist()], pa.string())
-
-    ordered = Window.partitionBy("bucket").orderBy("packed")
-    bucket = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    again, once_more = (neighbour("packed").over(ordered).eqNullSafe(F.col("packed")) for neighbour in (F.lag, F.lead))
-    mixed = F.first("packed", ignorenulls=True).over(bucket) != F.last("packed").over(bucket)
-    flags = {"copied": F.isnull("packed") | again | once_more, "opened": mixed & ~again}
-    shared = strings.withColumns(flags).where("copied OR opened")
-
-    words = F.split(unpack(F.when(F.col("opened"), F.col("packed"))), " ")
-    offsets = F.sequence(F.lit(1), F.when(F.col("opened") & F.isnotnull("packed"), F.col("n_windows")))
-    windows = let(words, lambda own: F.transform(offsets, lambda at: F.concat_ws(" ", F.slice(own, at, window_words))))
-    windows = shared.select("*", F.posexplode_outer(windows).alias("offset", "window"))
-    count = F.sum(F.col("copied").cast("int") + 1).over(Window.partitionBy("bucket", "window"))
-    counted = windows.withColumn("count", count).fillna({"offset": 0})
-    # A copied string was opened only for the sake of the others, and reports back in one piece.
-    repeated = counted.where(F.when(F.col("copied"), F.col("offset") == 0).otherwise(F.col("count") >= 2))
-    return repeated.selectExpr("id", "text_hash", "first + offset AS first", "IF(copied, n_windows, 1) AS n_windows")
+        for batch, (same_bucket, same_string) in _compared_with_neighbours(batches, "bucket", "packed"):
+            copied = same_string[:-1] | same_string[1:] | np.asarray(batch["packed"].is_null())
+            yield _with_verdict(batch.filter(copied), pa.nulls(copied.sum(), pa.binary()))
+
+            rivals = same_bucket & ~same_string
+            opened = np.flatnonzero((rivals[:-1] | rivals[1:]) & np.asarray(batch["packed"].is_valid()))
+            unpacked = pa.array(map(unpacker.decompress, batch["packed"].take(opened).to_pylist()), pa.binary())
+            words = Words.of(unpacked)
+            data, (owner, first) = words.data.tobytes(), words.windows(window_words)
+            borders = zip(words.starts[first].tolist(), words.ends[first + window_words - 1].tolist())
+            windows, rows = pa.array([data[start:end] for start, end in borders], pa.binary()), opened[owner]
+            ranks = pc.rank(windows, tiebreaker="dense").to_numpy().view(np.int64)
+
+            number = np.cumsum(~same_bucket)
+            crossing = (number[rows] == 0) | (number[rows] == number[-1])
+            chosen = np.flatnonzero(crossing | ((np.bincount(ranks)[ranks] > 1) & ~copied[rows]))
+            # A copied string has reported back already. Its windows only bear witness, as stretches of no length.
+            stretches = with_columns(
+                batch.drop_columns("packed").take(rows[chosen]),
+                first=(batch["first"].to_numpy()[rows] + first - words.first[owner])[chosen].astype(np.int32),
+                n_windows=(~copied[rows[chosen]]).astype(np.int32),
+            )
+            yield _with_verdict(stretches, windows.take(pa.array(chosen, mask=~crossing[chosen])))
+
+    def count_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, (same,) in _compared_with_neighbours(batches, "undecided"):
+            repeated = same[:-1] | same[1:] | np.asarray(batch["undecided"].is_null())
+            yield batch.select(_STRETCH).filter(repeated)
+
+    schema = strings.select(_STRETCH).schema
+    buckets = strings.repartition("bucket").sortWithinPartitions("bucket", "packed")
+    counted = buckets.mapInArrow(count_within_batches, T.StructType([*schema]).add("undecided", "binary"))
+    return counted.sortWithinPartitions("undecided").mapInArrow(count_the_rest, schema).where("n_windows > 0")
+
+
+def _with_verdict(stretches: pa.RecordBatch, undecided: pa.Array) -> pa.RecordBatch:
+    """Stretches that are repeated, or that hold the window which is still to be counted."""
+    return with_columns(stretches.select(_STRETCH), undecided=undecided)
+
+
+def _compared_with_neighbours(
+    batches: Iterator[pa.RecordBatch], *names: str
+) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Each batch, and per column whether its rows and the next one equal the row before. Null equals nothing."""
+    previous = None
+    for batch, following in itertools.pairwise(itertools.chain(filter(len, batches), [None])):
+        flags = []
+        for name in names:
+            null = pa.nulls(1, batch[name].type)
+            before, after = previous[name][-1:] if previous else null, following[name][:1] if following else null
+            values = pa.concat_arrays([before, batch[name], after])
+            flags.append(np.asarray(pc.equal(values[:-1], values[1:]).fill_null(False)))
+        yield batch, flags
+        previous = batch
 
 
 def _stretches(start: Column, end: Column) -> Column:

@@ -38,9 +38,9 @@ def corpus_with_repeats(rng):
     return rows
 
 
-@pytest.mark.parametrize(("width", "hot_run_count"), [(35, 4), (12, 256), (3, 4)])
-def test_removal_equals_brute_force(spark, set_limits, width, hot_run_count):
-    set_limits({BROADCAST_BYTES: 0})
+@pytest.mark.parametrize(("width", "hot_run_count", "batch_rows"), [(35, 4, 7), (12, 256, 50), (3, 4, 10_000)])
+def test_removal_equals_brute_force(spark, configure, width, hot_run_count, batch_rows):
+    configure({BROADCAST_BYTES.key: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     rows = corpus_with_repeats(random.Random(width))
     result = remove_repeated_passages(documents(spark, rows), width, hot_run_count=hot_run_count)
     assert_equals_brute_force(result, rows, width)
