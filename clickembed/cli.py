@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 from clickembed.models.autoencoder import scoring
 from clickembed.models.autoencoder.loading import load_autoencoder
 from clickembed.models.autoencoder.network import LOOKUPS
-from clickembed.models.autoencoder.training import TrainingSettings
+from clickembed.models.autoencoder.training import BATCHES_PER_EPOCH, MAX_VALIDATED_EPOCHS, TrainingSettings
 from clickembed.models.evaluation import TOP_K
 from clickembed.models.skipgram import SkipGramSettings
 from clickembed.operators.examples import examples_from_clicks
 from clickembed.operators.splits import Split
-from clickembed.plans.datasets import DatasetPaths, PreparationSettings, load_clicks, prepare_datasets
+from clickembed.plans import stored_training
+from clickembed.plans.datasets import DatasetPaths, Datasets, PreparationSettings, load_clicks, prepare_datasets
 from clickembed.plans.embeddings import logs_to_autoencoder, logs_to_skipgram
 from clickembed.plans.session_table import SessionTable
+from clickembed.plans.stored_training import Holdout
 from clickembed.session import build_session
 from clickembed.sources.content import read_content
 from clickembed.sources.event_logs import read_event_log
@@ -44,12 +46,28 @@ def skipgram(spark: SparkSession, args: argparse.Namespace) -> None:
 def autoencoder(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the autoencoder on the raw log and embed its sessions."""
     preparation = PreparationSettings(args.min_visitors, args.min_tokens)
-    settings = TrainingSettings(lookup=args.lookup, epochs=args.epochs, batch_size=args.batch_size, seed=args.seed)
+    settings = _training_settings(args)
     logs_to_autoencoder(
         spark, args.start, args.end, args.item_log, args.content_table, args.output, preparation, settings
     )
 
 
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and save both models from the train set of a prepared folder."""
+    paths, skipgram_settings = DatasetPaths.under(args.datasets), SkipGramSettings(seed=args.seed)
+    sources = paths.train, paths.vocabulary, args.content_table
+    stored_training.train_from_files(spark, *sources, args.output, skipgram_settings, _training_settings(args))
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the autoencoder on a prepared train set with early stopping, and print the best kept model."""
+    datasets, holdout = Datasets(spark, DatasetPaths.under(args.datasets)), Holdout(args.holdout, args.seed)
+    kept = stored_training.train_validated(datasets, args.content_table, args.output, _training_settings(args), holdout)
+    if kept is None:
+        raise SystemExit(f"{datasets.paths.train} holds no narrative to train on")
+    print(json.dumps(kept._asdict()))
+
+
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recommend unseen items to each long session, with a stored autoencoder."""
     model = load_autoencoder(args.model, read_content(spark, args.content_table))
@@ -69,8 +87,12 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_clicks(spark, args.item_log, args.location_log, args.output, options).awaitTermination()
 
 
+def _training_settings(args: argparse.Namespace) -> TrainingSettings:
+    return TrainingSettings(lookup=args.lookup, epochs=args.epochs, batch_size=args.batch_size, seed=args.seed)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    batch, learning, described = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    batch, learning, described, prepared = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     batch.add_argument("--start", type=date.fromisoformat, required=True, help="first day, YYYY-MM-DD")
     batch.add_argument("--end", type=date.fromisoformat, required=True, help="last day, inclusive")
     batch.add_argument("--item-log", nargs="+", required=True, help="Parquet files or folders of item views")
@@ -78,6 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
     learning.add_argument("--min-tokens", type=int, default=PreparationSettings.min_tokens)
     learning.add_argument("--seed", type=int, default=Split.seed)
     described.add_argument("--content-table", required=True, help="table of description vectors, or parquet.`PATH`")
+    prepared.add_argument("--datasets", required=True, help="the output folder of a prepare run")
+    prepared.add_argument("--seed", type=int, default=Split.seed)
 
     parser = argparse.ArgumentParser(prog="clickembed", description="Embeddings from clickstream logs.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -95,13 +119,20 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--window", type=int, default=SkipGramSettings.window)
     options.add_argument("--min-occurrences", type=int, default=SkipGramSettings.min_occurrences)
 
-    options = command(autoencoder, batch, learning, described)
-    options.add_argument("--epochs", type=int, default=TrainingSettings.epochs)
-    options.add_argument("--batch-size", type=int, help="per task; chosen from the data size if left out")
-    options.add_argument("--lookup", choices=LOOKUPS, default=TrainingSettings.lookup)
+    def training_command(job: Callable, epochs: int, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = command(job, described, *parents)
+        subparser.add_argument("--epochs", type=int, default=epochs)
+        subparser.add_argument("--batch-size", type=int, help=f"default: {BATCHES_PER_EPOCH} batches per epoch")
+        subparser.add_argument("--lookup", choices=LOOKUPS, default=TrainingSettings.lookup)
+        return subparser
+
+    training_command(autoencoder, TrainingSettings.epochs, batch, learning)
+    training_command(train, TrainingSettings.epochs, prepared)
+    options = training_command(validate, MAX_VALIDATED_EPOCHS, prepared)
+    options.add_argument("--holdout", type=float, default=Holdout.share, help="share of visitors to validate on")
 
     options = command(recommend, batch, described)
-    options.add_argument("--model", required=True, help="the model folder of an autoencoder run")
+    options.add_argument("--model", required=True, help="the folder of a saved autoencoder")
     options.add_argument("--min-tokens", type=int, default=PreparationSettings.min_tokens)
     options.add_argument("--top", type=int, default=TOP_K, help="items per session")
 

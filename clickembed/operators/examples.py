@@ -111,14 +111,18 @@ def slots_by_item_id(vocabulary: Sized) -> Sized:
     return vocabulary.narrowed(vocabulary.frame.select(item_id, "item_index"))
 
 
-def examples_from_clicks(clicks: DataFrame, vocabulary: Sized, min_tokens: int = MIN_TOKENS) -> DataFrame:
+def examples_from_clicks(
+    clicks: DataFrame, vocabulary: Sized, min_tokens: int = MIN_TOKENS, **aggregates: Column
+) -> DataFrame:
     """Session key, ``n_tokens`` and ``active`` slots of sessions with enough views of known items.
 
     No narrative is built on the way, so a session never takes more room than the vocabulary.
+    Further ``aggregates`` are taken over the same views.
     """
     views = lookup_join(clicks.where(is_item_view()), slots_by_item_id(vocabulary), "item_id")
-    sessions = views.groupBy(GROUPING_KEY).agg(F.count("*").alias("n_tokens"), _collect_active())
-    return sessions.where(F.col("n_tokens") >= min_tokens).select(*SESSION_KEY, "n_tokens", "active")
+    further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    sessions = views.groupBy(GROUPING_KEY).agg(F.count("*").alias("n_tokens"), _collect_active(), *further)
+    return sessions.where(F.col("n_tokens") >= min_tokens).select(*SESSION_KEY, "n_tokens", "active", *aggregates)
 
 
 def judge_lines(parsed_lines: DataFrame, vocabulary: Sized, strict: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ from clickembed.operators.ranking import rank_targets
 from clickembed.queries import shared_sql as sql
 from clickembed.queries import tables
 from clickembed.queries.tables import NARRATIVE_KEY
+from clickembed.sources.folders import new_folder
 from clickembed.sources.schemas import SESSION_KEY
 
 # A distance below this is rounding noise.
@@ -86,6 +87,15 @@ def sample_session_latents(spark: SparkSession, data_dir: str) -> DataFrame:
     return latents.sample_latents(encoded, F.col("narrative_id"))
 
 
+def decode_stored_latents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sampled latent per narrative and decode that table: the predicted slots, and the loss training sees."""
+    model, examples = model_and_examples(spark, data_dir)
+    keys, folder = ["narrative_id", "mu", "logvar", "z"], new_folder(spark, "latents")
+    sampled = latents.sample_latents(model.encode(examples), F.col("narrative_id")).select(*keys, "active")
+    sampled.write.parquet(folder)
+    return scoring.decode_latents(model, spark.read.schema(sampled.schema).parquet(folder), keys)
+
+
 def visitor_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitor's mean latent vector, over their narratives with a known item."""
     model, examples = model_and_examples(spark, data_dir)

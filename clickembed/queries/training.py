@@ -4,21 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import token_item_id
+from clickembed.models.autoencoder import scoring
+from clickembed.models.autoencoder.loading import load_autoencoder
 from clickembed.models.autoencoder.model import project_items
 from clickembed.models.autoencoder.network import Widths
 from clickembed.models.autoencoder.resuming import ResumableRun
 from clickembed.models.autoencoder.training import TrainingSettings, fit, fit_validated
 from clickembed.models.cold_start import predict_from_content
+from clickembed.models.evaluation import TOP_K
 from clickembed.models.skipgram import SkipGramSettings, TokenVectors, fit_skipgram
 from clickembed.operators.content import item_vectors
 from clickembed.operators.examples import multi_hot, slots_by_item_id
-from clickembed.operators.narratives import build_narratives
-from clickembed.plans import embeddings, experiments
+from clickembed.operators.joins import shuffle_join
+from clickembed.operators.narratives import build_narratives, token_occurrences
+from clickembed.plans import embeddings, experiments, stored_training
+from clickembed.plans.refreshing import refresh_autoencoder
 from clickembed.queries import tables
 from clickembed.queries.datasets import prepared_month
 from clickembed.sources.folders import new_folder
+from clickembed.sources.schemas import SESSION
+from clickembed.sources.staging import small_table
 
 RELATED_TOKENS = 10
+TRAIN_FOLDER = "narratives/train/"
 STEPS_BEFORE_STOP, STEPS_IN_ALL = 3, 6
 
 # Each trial differs from an earlier one in one respect.
@@ -29,8 +37,8 @@ SKIPGRAM_TRIALS = [
     SkipGramSettings(width=100, epochs=2),
 ]
 AUTOENCODER_TRIALS = [
-    TrainingSettings(widths, batch_size=batch_size, epochs=epochs)
-    for widths, batch_size in [(Widths(), 128), (Widths(), 32), (Widths(hidden=128, latent=10), 32)]
+    TrainingSettings(widths, epochs=epochs, batches_per_epoch=batches)
+    for widths, batches in [(Widths(), 8), (Widths(), 32), (Widths(hidden=128, latent=10), 32)]
     for epochs in (5, 10)
 ]
 
@@ -103,6 +111,37 @@ def resume_vae_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return ResumableRun(data, folder).fit_steps(STEPS_IN_ALL).history
 
 
+def refresh_vae_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the stored model by the month's newly popular items, learn day by day and save it; each day's losses."""
+    stored = tables.read(spark, data_dir, "model_weights"), tables.vocabulary(spark, data_dir)
+    model, history = refresh_autoencoder(*stored, tables.content(spark, data_dir), tables.clicks(spark, data_dir))
+    model.save(new_folder(spark, "refreshed-autoencoder"))
+    return history
+
+
+def train_from_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models from the stored train files; per token, its counts and what the reloaded models make of it."""
+    lines = tables.lines(spark, data_dir).where(F.col("file_path").startswith(TRAIN_FOLDER))
+    content, folder = tables.content(spark, data_dir), new_folder(spark, "models")
+    narratives, examples = stored_training.train_from_lines(lines, tables.vocabulary(spark, data_dir), content, folder)
+
+    by_slot = scoring.metrics_by_item(load_autoencoder(f"{folder}/{experiments.VAE}", content), examples)
+    by_slot = by_slot.withColumnsRenamed({"item_token": "token", "n_active": "n_examples"})
+    vectors = TokenVectors.load(spark, f"{folder}/{experiments.SKIP_GRAM}").table.frame.drop("occurrences")
+    tokens = shuffle_join(by_slot, vectors, "token", "full")
+    tokens, counts = shuffle_join(tokens, token_occurrences(narratives), "token", "left"), ["occurrences", "n_examples"]
+    return tokens.fillna(0, counts).select("token", "item_index", *counts, "vector", "mean_score")
+
+
+def train_validated_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the prepared train set with early stopping; what the best kept model says of held-out visitors."""
+    (datasets, _), content_table = prepared_month(spark, data_dir), tables.content_table(spark, data_dir)
+    if kept := stored_training.train_validated(datasets, content_table, new_folder(spark, "best-checkpoints")):
+        return stored_training.review_checkpoint(kept, datasets, content_table, TOP_K)
+    lists = "active array<int>, predicted array<int>, recommended array<string>"
+    return small_table(spark, [], f"{SESSION}, epoch int, recall double, {lists}")
+
+
 def vae_item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned embedding and score of every described item; ``item_index`` is null for unknown ones."""
     folds = _folds(spark, data_dir)
@@ -114,7 +153,7 @@ def vae_item_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_on_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models, trained on the prepared train set and judged on unseen visitors and items."""
     datasets, _ = prepared_month(spark, data_dir)
-    return experiments.evaluate_on_test_split(datasets, tables.content(spark, data_dir))
+    return experiments.evaluate_on_test_split(datasets, tables.clicks(spark, data_dir), tables.content(spark, data_dir))
 
 
 def compare_embedding_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,17 @@ def test_ingest_catches_up_and_stops(spark, run, data_dir, tmp_path):
     locations = tables.path(data_dir, "location_views")
     table = run("ingest", "--location-log", locations, "--checkpoint", str(tmp_path / "progress"))
     assert spark.read.parquet(table).count() == len(run_sql(logs.ALL_VALID_EVENTS_SQL, data_dir))
+
+
+def test_a_prepared_set_trains_models_and_a_kept_checkpoint_recommends(spark, run, data_dir, tmp_path, capsys):
+    content = ["--content-table", f"parquet.`{tables.path(data_dir, 'item_content')}`"]
+    options = ["--datasets", run("prepare"), *content, "--epochs", "3"]
+    main(["train", *options, "--output", str(tmp_path / "both")])
+    assert TokenVectors.load(spark, str(tmp_path / "both/skip_gram")).table.rows > 0
+
+    main(["validate", *options, "--holdout", "0.3", "--output", str(tmp_path / "kept")])
+    best = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert sorted(folder.name for folder in (tmp_path / "kept").iterdir()) == ["best-0", "best-1", "history"]
+    assert best["recall"] == max(row.recall for row in spark.read.parquet(str(tmp_path / "kept/history")).collect())
+    for model in (best["folder"], str(tmp_path / "both/vae")):
+        assert spark.read.parquet(run("recommend", *content, "--model", model, "--top", "1")).count() > 0

@@ -1,11 +1,18 @@
 """Reports whose values depend on training or on a draw, checked by what must hold for any outcome."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from clickembed.queries import datasets, features, scores, similarity, tables, training
+from clickembed.limits import MODEL_BYTES, TILE_BYTES
+from clickembed.models.autoencoder.model import project_items
+from clickembed.models.autoencoder.network import random_core
+from clickembed.models.autoencoder.training import TrainingSettings
+from clickembed.operators.content import item_vectors
+from clickembed.queries import datasets, features, scores, similarity, tables, training, vocabularies
 from clickembed.queries import shared_sql as sql
 from tests.builders import session_of
 from tests.comparison import assert_same_rows, run_sql
@@ -16,15 +23,19 @@ TRAINING_EXAMPLES = f"FROM ({features.MULTI_HOT_SQL}) SEMI JOIN ({TRAINING_NARRA
 
 
 @pytest.mark.parametrize(
-    ("report", "narratives_sql"),
+    ("report", "narratives_sql", "limits"),
     [
-        (training.word2vec_item_vectors, TRAINING_NARRATIVES),
-        (training.logs_to_word2vec, datasets.NARRATIVES_WITH_EVENTS_SQL),
-        (training.word2vec_mixed_vectors, datasets.MIXED_NARRATIVES_SQL),
+        (training.word2vec_item_vectors, TRAINING_NARRATIVES, {}),
+        (training.word2vec_item_vectors, TRAINING_NARRATIVES, {MODEL_BYTES: 0, TILE_BYTES: 60_000}),
+        (training.logs_to_word2vec, datasets.NARRATIVES_WITH_EVENTS_SQL, {}),
+        (training.word2vec_mixed_vectors, datasets.MIXED_NARRATIVES_SQL, {}),
     ],
-    ids=["archive", "log", "mixed"],
+    ids=["archive", "archive in many blocks", "log", "mixed"],
 )
-def test_adjacent_tokens_are_closer_than_arbitrary_ones(spark, larger_data_dir, report, narratives_sql):
+def test_adjacent_tokens_are_closer_than_arbitrary_ones(
+    spark, larger_data_dir, set_limits, report, narratives_sql, limits
+):
+    set_limits(limits)
     narratives = run_sql(narratives_sql, larger_data_dir)["narrative"].to_pylist()
     counts = Counter(token for tokens in narratives for token in tokens)
     rows = report(spark, larger_data_dir).collect()
@@ -56,6 +67,16 @@ def test_related_tokens_are_ranked_by_one_cosine_per_pair(spark, odd_data_dir):
     assert all(a != b and cosines.get((b, a), cosine) == cosine for (a, b), cosine in cosines.items())
 
 
+def test_first_neighbours_share_narratives_more_often_than_by_chance(spark, larger_data_dir):
+    narratives = [set(tokens) for tokens in run_sql(TRAINING_NARRATIVES, larger_data_dir)["narrative"].to_pylist()]
+
+    def share(*tokens: str) -> float:
+        return np.mean([narrative.issuperset(tokens) for narrative in narratives])
+
+    rows = training.word2vec_similar_items(spark, larger_data_dir).where("rank = 1").collect()
+    assert np.mean([share(row.token, row.neighbour) > share(row.token) * share(row.neighbour) for row in rows]) >= 0.7
+
+
 def test_predictions_from_descriptions_resemble_learned_vectors(spark, larger_data_dir):
     rows = training.predict_cold_item_vectors(spark, larger_data_dir).collect()
     learned, predicted = (np.array([row[name] for row in rows if not row.is_cold]) for name in ("learned", "predicted"))
@@ -76,9 +97,10 @@ def test_fixed_epochs_lower_the_loss(spark, data_dir):
     assert history[-1].loss < history[0].loss / 4
 
 
-def test_validated_training_stops_ten_epochs_after_its_best(spark, data_dir):
-    history = training.fit_vae_validated(spark, data_dir).collect()
+def test_validated_training_stops_ten_epochs_after_its_best(spark, larger_data_dir):
+    history = training.fit_vae_validated(spark, larger_data_dir).collect()
     best = max(history, key=lambda row: row.recall)
+    assert best.recall > 0.5
     assert [row.epoch for row in history] == list(range(1, min(best.epoch + 10, 30) + 1))
     assert best.kept and sum(row.kept for row in history) == 2 and history[-1].loss < history[0].loss
 
@@ -97,6 +119,100 @@ def test_resumed_training_equals_dense_adam(spark, data_dir):
     assert_same_rows(training.resume_vae_training(spark, data_dir).collect(), expected, tolerance=1e-7)
 
 
+def test_resuming_without_training_narratives_gives_no_rows(spark, data_dir, tmp_path):
+    for name in ("model_vocab", "model_weights", "item_content"):
+        Path(tables.path(str(tmp_path), name)).symlink_to(tables.path(data_dir, name))
+    validation_only = run_sql("FROM archived_narratives WHERE fold = 'validation'", data_dir)
+    pq.write_table(validation_only, tables.path(str(tmp_path), "archived_narratives"))
+    assert training.resume_vae_training(spark, str(tmp_path)).collect() == []
+
+
+def test_stored_latents_decode_as_in_the_dense_model(spark, odd_data_dir):
+    content = run_sql(f"{features.MODEL_CONTENT_MATRIX_SQL} ORDER BY item_index", odd_data_dir)["embedding"].to_pylist()
+    dense = DenseAutoencoder.from_checkpoint(tables.read(spark, odd_data_dir, "model_weights"), np.array(content))
+    actives = run_sql(f"FROM ({features.MULTI_HOT_SQL}) ORDER BY narrative_id", odd_data_dir)["active"].to_pylist()
+    rows = sorted(scores.decode_stored_latents(spark, odd_data_dir).collect())
+
+    noise = np.array([(np.array(row.z) - row.mu) / np.exp(np.array(row.logvar) / 2) for row in rows])
+    truth = dense.forward(actives, noise)
+    assert abs(noise.var() - 1) < 0.15
+    assert [row.predicted for row in rows] == [np.flatnonzero(y >= 0.5).tolist() for y in truth["y"]]
+    np.testing.assert_allclose([row.bce for row in rows], truth["bce"])
+
+
+def test_a_refresh_equals_dense_adam_on_a_grown_model(spark, larger_data_dir):
+    slots = run_sql(
+        f"""WITH {sql.VECTORS} SELECT item_token, is_new, coalesce(v, {sql.ZERO_VECTOR}) AS v
+        FROM ({vocabularies.EXTENDED_VOCABULARY_SQL}) LEFT JOIN vectors USING (item_token) ORDER BY item_index""",
+        larger_data_dir,
+    )
+    days = run_sql(
+        f"""WITH {sql.CLICKS} SELECT day, count(*) AS n, sum(n_new) AS n_new, list(active) AS actives FROM (
+            SELECT max(date) AS day, list(DISTINCT item_index) AS active,
+                count(DISTINCT item_id) FILTER (is_new) AS n_new
+            FROM clicks JOIN ({vocabularies.EXTENDED_VOCABULARY_SQL}) ON item_token = 't' || item_id
+            WHERE {sql.IS_ITEM_VIEW} GROUP BY {sql.KEY} HAVING count(*) >= 20)
+        GROUP BY day ORDER BY day""",
+        larger_data_dir,
+    ).to_pylist()
+    content, n_new = np.array([[0] * 768, *slots["v"].to_pylist()]), sum(slots["is_new"].to_pylist())
+    dense = DenseAutoencoder.from_checkpoint(tables.read(spark, larger_data_dir, "model_weights"), content)
+    dense.layers["encoder"] = np.insert(dense.layers["encoder"], [-1] * n_new, 0, axis=1)
+    dense.layers["decoder2"] = np.pad(dense.layers["decoder2"], [(0, n_new), (0, 0)])
+
+    losses = dense.train_on([day["actives"] for day in days])
+    expected = [(day["day"], day["n"], int(day["n_new"]), *loss) for day, loss in zip(days, losses)]
+    assert n_new > 0
+    assert_same_rows(training.refresh_vae_from_logs(spark, larger_data_dir).collect(), expected, tolerance=1e-6)
+
+
+def test_stored_files_train_both_models_on_the_train_folder_only(spark, larger_data_dir):
+    in_train = "SEMI JOIN (FROM narrative_lines WHERE file_path LIKE 'narratives/train/%') USING (line_id)"
+    narratives = run_sql(f"FROM ({features.PARSED_LINES_SQL}) {in_train} WHERE status = 'ok'", larger_data_dir)
+    examples = run_sql(f"FROM ({features.TRAINING_EXAMPLES_SQL}) {in_train}", larger_data_dir)
+    slots = {row["item_token"]: row["item_index"] for row in run_sql("FROM model_vocab", larger_data_dir).to_pylist()}
+    occurrences = Counter(token for tokens in narratives["narrative"].to_pylist() for token in tokens)
+    holders = Counter(slot for active in examples["active"].to_pylist() for slot in active)
+
+    rows = training.train_from_stored_files(spark, larger_data_dir).collect()
+    tokens = slots.keys() | {token for token, count in occurrences.items() if count >= 20}
+    expected = [(token, slots.get(token), occurrences[token], holders[slots.get(token)]) for token in tokens]
+    assert_same_rows([row[:4] for row in rows], expected)
+    assert all((row.vector is not None) == (row.occurrences >= 20) for row in rows)
+    assert np.corrcoef([(row.n_examples, row.mean_score) for row in rows if row.item_index], rowvar=False)[0, 1] > 0.8
+
+
+def test_a_kept_checkpoint_reproduces_its_recall_on_held_out_visitors(spark, larger_data_dir):
+    rows = training.train_validated_recommender(spark, larger_data_dir).collect()
+    train_set = run_sql(f"FROM ({datasets.SESSIONS_WITH_SIDES_SQL}) WHERE side = 'train'", larger_data_dir).to_pylist()
+    visitors = {row.visitor_id for row in rows}
+    of_those_visitors = [session_of(row) for row in train_set if row["visitor_id"] in visitors]
+    assert_same_rows(list(map(session_of, rows)), of_those_visitors)
+    assert len(rows) < 0.2 * len(train_set)
+
+    n_correct = sum(len(set(row.active) & set(row.predicted)) for row in rows)
+    assert {row.recall for row in rows} == {n_correct / sum(len(row.active) for row in rows)}
+    assert min(rows[0].recall, n_correct / sum(len(row.predicted) for row in rows)) > 0.4
+    vocabulary = run_sql(vocabularies.VOCABULARY_SQL, larger_data_dir).to_pylist()
+    slots = {row["item_token"]: row["item_index"] for row in vocabulary}
+    for row in rows:
+        unseen = {slots[token] for token in row.recommended} - set(row.active)
+        assert len(row.recommended) == len(unseen) == min(10, len(slots) - len(row.active))
+
+
+def test_every_trained_model_beats_popularity_by_far(spark, larger_data_dir):
+    hit_rates = {row.model: row.hit_rate for row in training.compare_embedding_models(spark, larger_data_dir).collect()}
+    assert min(hit_rates[model] for model in ("skip_gram", "vae_first_item", "vae_per_item")) >= 0.75
+    assert hit_rates["popularity"] < 0.4
+
+
+def test_tuning_tells_good_settings_from_poor_ones(spark, larger_data_dir):
+    trials = training.tune_embedding_models(spark, larger_data_dir).collect()
+    best = {row.model: row for row in trials if row.is_best}
+    assert len(trials) == 10 and all(row.mrr <= best[row.model].mrr for row in trials)
+    assert min(row.hit_rate for row in best.values()) >= 0.75 > 2 * min(row.hit_rate for row in trials)
+
+
 def test_autoencoder_from_the_log(spark, data_dir):
     sessions = run_sql(datasets.NARRATIVES_WITH_EVENTS_SQL, data_dir).to_pylist()
     rows = training.logs_to_vae(spark, data_dir).collect()
@@ -111,6 +227,11 @@ def test_every_described_item_gets_a_learned_embedding(spark, data_dir):
     assert sorted(row.item_id for row in rows) == sorted(described)
     assert all(len(row.embedding) == 300 and np.isfinite(row.embedding).all() for row in rows)
 
+    first_weights = random_core(TrainingSettings.widths, 801, TrainingSettings.seed)
+    untrained = project_items(item_vectors(tables.content(spark, data_dir)), first_weights).collect()
+    before, after = (np.array([row.embedding for row in sorted(found)]) for found in (untrained, rows))
+    assert np.linalg.norm(after - before) > 0.5 * np.linalg.norm(before)
+
 
 def test_only_content_lets_skipgram_rank_unseen_items(spark, larger_data_dir):
     rows = {(row.model, row.split): row for row in training.evaluate_on_test_split(spark, larger_data_dir).collect()}
@@ -120,24 +241,30 @@ def test_only_content_lets_skipgram_rank_unseen_items(spark, larger_data_dir):
     assert rows["vae", "test_short"].recall < rows["vae", "train"].recall
 
 
-def test_look_alike_sessions_report_true_distances(spark, data_dir):
-    encoded = run_sql(f"FROM ({scores.ENCODED_SESSIONS_SQL}) WHERE n_active > 0", data_dir).to_pylist()
-    means = {row["narrative_id"]: np.array(row["mu"]) for row in encoded}
-    rows = similarity.approx_similar_sessions(spark, data_dir).collect()
+def test_look_alike_sessions_are_near_and_report_true_distances(spark, larger_data_dir):
+    encoded = scores.encode_sessions(spark, larger_data_dir).where("n_active > 0").collect()
+    means = {row.narrative_id: np.array(row.mu) for row in encoded}
+    rows = similarity.approx_similar_sessions(spark, larger_data_dir).collect()
     assert Counter(row.narrative_id for row in rows) == dict.fromkeys(means, 5)
     distances = [np.linalg.norm(means[row.narrative_id] - means[row.neighbour_id]) for row in rows]
     assert [row.distance for row in rows] == pytest.approx(distances, abs=1e-9)
 
+    matrix = np.array(list(means.values()))
+    fifth = {key: np.sort(np.linalg.norm(matrix - mean, axis=1))[5] for key, mean in means.items()}
+    assert np.mean([row.distance <= fifth[row.narrative_id] + 1e-9 for row in rows]) >= 0.9
+
 
-def test_catalog_reports_cover_every_comparable_item(spark, data_dir):
-    catalog = run_sql(f"WITH {sql.VECTORS} FROM vectors WHERE list_dot_product(v, v) > 0", data_dir).to_pylist()
+def test_catalog_reports_cover_every_comparable_item(spark, larger_data_dir):
+    catalog = run_sql(f"WITH {sql.VECTORS} FROM vectors WHERE list_dot_product(v, v) > 0", larger_data_dir).to_pylist()
     units = {row["item_id"]: np.array(row["v"]) / np.linalg.norm(row["v"]) for row in catalog}
 
-    neighbours = similarity.approx_similar_items(spark, data_dir).collect()
+    neighbours = similarity.approx_similar_items(spark, larger_data_dir).collect()
     assert Counter(row.item_id for row in neighbours) == dict.fromkeys(units, 10)
     cosines = [units[row.item_id] @ units[row.neighbour_id] for row in neighbours]
     assert [row.cosine for row in neighbours] == pytest.approx(cosines, abs=1e-6)
-    assert sorted(row.item_id for row in similarity.cluster_items(spark, data_dir).collect()) == sorted(units)
+    tenth = {item_id: np.sort(np.array(list(units.values())) @ unit)[-11] for item_id, unit in units.items()}
+    assert np.mean([row.cosine >= tenth[row.item_id] - 1e-5 for row in neighbours]) >= 0.9
+    assert sorted(row.item_id for row in similarity.cluster_items(spark, larger_data_dir).collect()) == sorted(units)
 
 
 def test_session_groups_explain_much_of_the_spread(spark, data_dir):
