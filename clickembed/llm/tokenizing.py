@@ -1,5 +1,6 @@
 """Running a stored tokenizer inside tasks."""
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,12 +11,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from clickembed.limits import MODEL_BYTES
-from clickembed.llm.words import Words, offsets_of, ranges
+from clickembed.llm.words import Words, byte_set, offsets_of, ranges
 
 # A task forgets the words that it has tokenized when their ids, or four times their number, pass this count.
 MAX_REMEMBERED_IDS = 8 << 20
 
 _WORDS_PER_CALL = 256
+_DIVIDER = "~"
+_CLOSING_MARKS, _LETTERS = byte_set(b".,;:!?"), byte_set(string.ascii_letters.encode())
 _PROBE = "Two words,  one\nline's end: 42."
 
 # Texts to all their ids in a row, and the offsets that part them.
@@ -26,8 +29,9 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 class TokenizerFile:
     """A JSON file of the ``tokenizers`` library. No special tokens are added, and nothing is cut or padded.
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. A text's ids are then those
-    of its words in a row, and a task tokenizes each distinct word only once, recognising it by 64-bit hash.
+    Set ``by_word`` for a tokenizer that drops white space, and merges neither across it nor a letter with a
+    punctuation mark. A text's ids are then those of its words in a row, and a task tokenizes each distinct word only
+    once, recognising it by 64-bit hash.
     """
 
     path: str
@@ -67,12 +71,13 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.divider_ids = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if max(len(self.ids), 4 * len(self.hashes)) > MAX_REMEMBERED_IDS:
             self._forget()
-        words = Words.of(texts)
+        words = _with_closing_marks_apart(Words.of(texts))
         hashes, of_word = np.unique(words.hashes(), return_inverse=True)
         example = np.empty(len(hashes), np.int64)
         example[of_word] = np.arange(len(of_word))
@@ -95,11 +100,28 @@ class _WordEncoder:
         self.starts, self.lengths, self.ids = np.zeros(1, np.int32), np.zeros(1, np.int32), np.empty(0, "<u4")
 
     def _tokenize(self, words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        data, ids, lengths = words.data.tobytes(), [], np.zeros(len(chosen), np.int32)
-        spelled = [data[a:b].decode() for a, b in zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())]
+        """The chosen words' ids in a row, and how many each has."""
+        data, parts = words.data.tobytes(), [(np.empty(0, "<u4"), np.empty(0, int))]
+        spelled = [data[start:end] for start, end in zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())]
         for start in range(0, len(spelled), _WORDS_PER_CALL):
-            some = spelled[start : start + _WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        return np.array(ids, "<u4"), lengths
+            parts.append(self._tokenize_together(spelled[start : start + _WORDS_PER_CALL]))
+        ids, lengths = map(np.concatenate, zip(*parts))
+        return ids, lengths
+
+    def _tokenize_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """One text with a divider behind each word is the fastest input, unless a word has the divider's id too."""
+        text = f" {_DIVIDER} ".encode().join([*words, b""]).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        dividers = np.flatnonzero(np.isin(ids, self.divider_ids))
+        if len(self.divider_ids) == 1 and len(dividers) == len(words):
+            return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
+        apart = self.tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
+        return np.array(apart.ids, "<u4"), np.bincount(np.array(apart.word_ids, int), minlength=len(words))
+
+
+def _with_closing_marks_apart(words: Words) -> Words:
+    """Make a mark behind a word's last letter a word of its own, so that "end" and "end." are not both new."""
+    closed = _CLOSING_MARKS[words.data[words.ends - 1]] & _LETTERS[words.data[np.maximum(words.ends - 2, words.starts)]]
+    places, cuts = np.flatnonzero(closed), words.ends[closed] - 1
+    starts, ends = np.insert(words.starts, places + 1, cuts), np.insert(words.ends, places, cuts)
+    return Words(words.data, words.text_offsets, starts, ends, np.searchsorted(starts, words.text_offsets))

@@ -64,7 +64,7 @@ def test_every_token_lies_in_exactly_one_place(spark, name, by_word, gap):
 def test_remembering_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_IDS", 3000)
     rng = random.Random(13)
-    parts = [*"aZΣİß'7.! \n\t\x0b\x1c  ́\0😀", "'s", "the", "<|endoftext|>"]
+    parts = [*"aZΣİß'7.,!~ \n\t\x0b\x1c  ́\0😀", "'s", "the", "<|endoftext|>"]
     encode = tokenizing._WordEncoder(Tokenizer.from_file(tokenizer_path()))
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(2000)]
     actual = []
