@@ -1,7 +1,8 @@
 """Cutting an ordered table into contiguous shards of nearly equal size, from global prefix sums.
 
 Rows are dealt into ranges of the order. The totals of the ranges, one row per partition, give each range its
-offset, and a running sum inside the range does the rest. Only DataFrame functions are used.
+offset, and a running sum inside the range does the rest. That work needs only the sizes, so the rows themselves
+are shuffled once. Only DataFrame functions are used.
 """
 
 from collections.abc import Sequence
@@ -35,30 +36,28 @@ def assign_shards(
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, got {n_shards}")
-    keys = {f"key_{index}": key for index, key in enumerate([*([] if group is None else [group]), *order])}
-    keys = {name: F.col(key) if isinstance(key, str) else key for name, key in keys.items()}
-    row = unused_name()
-    keyed = rows.select(
-        F.struct("*").alias(row),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        *[key.alias(name) for name, key in keys.items()],
-    )
-    placed = _with_prefix_sums(keyed, list(keys))
-
-    twice_middle = 2 * F.col("start") + F.col("size")
+    keys = [F.col(key) if isinstance(key, str) else key for key in ([] if group is None else [group]) + list(order)]
+    names, row, result = [f"key_{index}" for index in range(len(keys))], unused_name(), unused_name()
+    size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
+    keyed = rows.select(F.struct("*").alias(row), size, *[key.alias(name) for key, name in zip(keys, names)])
+    # Being stored, the ranges and the order of ties are the same for every reader, and after a lost executor.
+    marks = {"range": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}
+    ranged = materialise(keyed.repartitionByRange(*names).sortWithinPartitions(*names).withColumns(marks))
+
+    laid_out, twice_middle = _with_prefix_sums(ranged.drop(row)), 2 * F.col("start") + F.col("size")
     if group is not None:
-        placed = placed.withColumn("group", F.struct("key_0"))
-        placed = with_group_aggregates(placed, ["group"], "rank", group_start=F.min("start"), group_size=F.sum("size"))
+        extent = {"group_start": F.min("start"), "group_size": F.sum("size")}
+        laid_out = laid_out.withColumn("group", F.struct(names[0]))
+        laid_out = with_group_aggregates(laid_out, ["group"], "arrival", **extent)
         together = F.col("group_size") <= F.col("total") * (max_group_share / n_shards)
         twice_middle = F.when(together, 2 * F.col("group_start") + F.col("group_size")).otherwise(twice_middle)
     twice_total = F.greatest(2 * F.col("total"), F.lit(1))
     shard = F.call_function("div", twice_middle.cast("decimal(20)") * n_shards, twice_total)
-    placed = placed.withColumn("shard", F.least(shard, F.lit(n_shards - 1)).cast("int"))
+    cuts = _cuts(laid_out.withColumn("shard", F.least(shard, F.lit(n_shards - 1)).cast("int")))
 
-    firsts = placed.groupBy("shard").agg(F.min("rank").alias("first_rank"))
-    place, result = F.struct("shard", (F.col("rank") - F.col("first_rank")).alias("slot")), unused_name()
-    placed = placed.join(F.broadcast(firsts), "shard").select(f"{row}.*", place.alias(result))
-    return placed.drop("shard", "slot").select("*", f"{result}.*").drop(result)
+    placed = ranged.join(F.broadcast(cuts), "range").where("arrival BETWEEN first AND last")
+    place = F.struct("shard", (F.col("first_slot") + F.col("arrival") - F.col("first")).alias("slot"))
+    return placed.select(f"{row}.*", place.alias(result)).drop("shard", "slot").select("*", f"{result}.*").drop(result)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -66,24 +65,18 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _with_prefix_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Add each row's ``rank``, the ``start`` (the sizes of all rows before it) and the ``total`` of all sizes."""
-    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    # Being stored, the ranges and the order of ties are the same for both readers, and after a lost executor.
-    marks = {"range": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}
-    ranged = materialise(ranged.withColumns(marks))
-
-    totals = ranged.groupBy("range").agg(F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes"))
-    so_far = Window.orderBy("range")
-    offsets = totals.select(
-        "range",
-        (F.sum("n_rows").over(so_far) - F.col("n_rows")).alias("rows_before"),
-        (F.sum("n_bytes").over(so_far) - F.col("n_bytes")).alias("bytes_before"),
-        F.sum("n_bytes").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
-    )
-    within = Window.partitionBy("range").orderBy("arrival").rowsBetween(Window.unboundedPreceding, 0)
-    sums = {
-        "rank": F.col("rows_before") + F.count("*").over(within) - 1,
-        "start": F.col("bytes_before") + F.sum("size").over(within) - F.col("size"),
-    }
-    return ranged.join(F.broadcast(offsets), "range").withColumns(sums)
+def _with_prefix_sums(ranged: DataFrame) -> DataFrame:
+    """Add each row's ``start``, the sizes of all rows before it, and the ``total`` of all sizes."""
+    totals = ranged.groupBy("range").agg(F.sum("size").alias("size"))
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offset = F.sum("size").over(Window.orderBy("range")) - F.col("size")
+    offsets = totals.select("range", offset.alias("offset"), F.sum("size").over(everything).alias("total"))
+    within = F.sum("size").over(Window.partitionBy("range").orderBy("arrival")) - F.col("size")
+    return ranged.join(F.broadcast(offsets), "range").withColumn("start", F.col("offset") + within)
+
+
+def _cuts(laid_out: DataFrame) -> DataFrame:
+    """The arrivals that each range gives to each shard. There are fewer such runs than ranges and shards together."""
+    runs = laid_out.groupBy("range", "shard").agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+    length = F.col("last") - F.col("first") + 1
+    return runs.withColumn("first_slot", F.sum(length).over(Window.partitionBy("shard").orderBy("range")) - length)
