@@ -48,6 +48,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def times_vector(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """``matrix @ vector`` on one thread. The threads of BLAS would keep spinning afterwards, beside Spark's tasks."""
+    return np.einsum("ij,j->i", matrix, vector)
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distance from every row of ``left`` to every row of ``right``, as one product."""
     extended_left = np.column_stack([-2 * left, np.square(left).sum(axis=1), np.ones(len(left))])

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clickembed.functions.arrays import Lists, unnest
+from clickembed.functions.arrays import Lists, times_vector, unnest
 from clickembed.functions.draws import uniform_rows
 
 Parameters = dict[str, np.ndarray]
@@ -116,7 +116,7 @@ def unpack_slots(matrix: np.ndarray) -> Parameters:
 
 def lift_direction(p: Parameters) -> np.ndarray:
     """The two content layers have no activation, so a lift is the dot product with this one vector."""
-    return p["content2.weights"][0] @ p["content1.weights"]
+    return times_vector(p["content1.weights"].T, p["content2.weights"][0])
 
 
 def base_score(p: Parameters) -> np.floating:
@@ -223,7 +223,7 @@ def content_gradients(p: Parameters, d_direction: np.ndarray, d_base: np.ndarray
     return {
         "content1.weights": np.outer(outer, d_direction),
         "content1.bias": outer * d_base,
-        "content2.weights": (p["content1.weights"] @ d_direction + p["content1.bias"] * d_base)[None],
+        "content2.weights": (times_vector(p["content1.weights"], d_direction) + p["content1.bias"] * d_base)[None],
         "content2.bias": d_base,
     }
 

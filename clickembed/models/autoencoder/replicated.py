@@ -4,11 +4,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickembed.functions.arrays import to_matrix, working_slices
+from clickembed.functions.arrays import times_vector, to_matrix, working_slices
 from clickembed.models.autoencoder import network
 from clickembed.models.autoencoder.adam import AdamState
 from clickembed.models.autoencoder.batches import Batch
@@ -79,32 +79,28 @@ class ReplicatedLearner(Learner):
     """Tasks get the weights and each slot's lift, and return only gradients; moments and ``content`` never move."""
 
     content: np.ndarray
+    # The task's code travels by value, and pickling it anew would take a quarter of a small step.
+    pickled_task: bytes
 
     @classmethod
     def of(cls, objective: Objective, adam: AdamState) -> Learner:
         table = objective.content.frame.select("item_index", "embedding").toArrow().sort_by("item_index")
-        return cls(objective, adam, to_matrix(table["embedding"], adam.weights["encoder.bias"].dtype))
+        content = to_matrix(table["embedding"], adam.weights["encoder.bias"].dtype)
+        return cls(objective, adam, content, cloudpickle.dumps(_sum_gradients))
 
     def step(self, batch: Batch, seed: int | None = None) -> tuple[Learner, Tally]:
-        weights, steps, lookup = self.adam.weights, self.adam.steps, self.objective.lookup
+        weights, task = self.adam.weights, self.pickled_task
         needed = {name: values for name, values in weights.items() if name != "content1.weights"}
-        shared = self.objective.spark.sparkContext.broadcast((needed, self.content @ network.lift_direction(weights)))
-
-        def sum_gradients(batches: Batches) -> Arrays:
-            (p, lifts), sums = shared.value, {}
-            for examples in working_slices(batches, len(lifts)):
-                cells = Cells.of(examples["active"], lookup)
-                gradients = network.batch_gradients(p, lifts, cells, noise_of(examples, p, seed, steps))
-                add_into(sums, gradients | census(cells))
-            return sums
-
+        lifts = times_vector(self.content, network.lift_direction(weights))
+        arguments = needed, lifts, self.objective.lookup, seed, self.adam.steps
+        shared = self.objective.spark.sparkContext.broadcast(arguments)
         try:
-            sums = batch.sum(sum_gradients)
+            sums = batch.sum(lambda batches: cloudpickle.loads(task)(batches, *shared.value))
         finally:
             shared.destroy()
         if not sums:
             return self, Tally()
-        sums |= network.content_gradients(weights, sums["lifts"] @ self.content, sums["base"])
+        sums |= network.content_gradients(weights, times_vector(self.content.T, sums["lifts"]), sums["base"])
         return replace(self, adam=self.adam.copy().update(sums, self.objective.learning_rate)), Tally.of_batch(sums)
 
     def model(self) -> Autoencoder:
@@ -118,3 +114,13 @@ class ReplicatedLearner(Learner):
 
 def _encode(p: Parameters, active: pa.Array, lookup: str) -> Latent:
     return network.encode(p, p["resting"] + network.lifted_input(p, Cells.of(active, lookup), p["lifts"]))
+
+
+def _sum_gradients(
+    batches: Batches, p: Parameters, lifts: np.ndarray, lookup: str, seed: int | None, steps: int
+) -> Arrays:
+    sums = {}
+    for examples in working_slices(batches, len(lifts)):
+        cells = Cells.of(examples["active"], lookup)
+        add_into(sums, network.batch_gradients(p, lifts, cells, noise_of(examples, p, seed, steps)) | census(cells))
+    return sums
