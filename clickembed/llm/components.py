@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.llm.groups import with_group_aggregates
-from clickembed.sources.staging import materialise
+from clickembed.sources.staging import materialise, stage
+
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other").where("one != other")
     edges = ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-    edges = materialise(edges.distinct())
+    # The edges never grow in number and are usually far fewer than the rows that the session is sized for.
+    staged = stage(edges.distinct())
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, staged.rows // EDGES_PER_TASK)
+    edges = staged.frame.coalesce(n_tasks)
     while not _all_stars(edges):
-        edges = materialise(_small_star(_large_star(edges)).distinct())
+        edges = materialise(_small_star(_large_star(edges).coalesce(n_tasks)).distinct().coalesce(n_tasks))
     return edges
 
 
