@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickembed.functions.arrays import nest
-from clickembed.llm.columns import text_slices
+from clickembed.llm.columns import map_batches, text_slices
 from clickembed.llm.words import offsets_of, ranges, run_starts, text_bytes, to_texts
 from clickembed.operators.joins import lookup_join
 from clickembed.sources.staging import stage
@@ -98,7 +98,7 @@ def format_conversations(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_assemble(batch, template, loss_roles) for batch in _keeping_conversations_whole(text_slices(batches)))
 
-    formatted = ordered.mapInArrow(assemble, T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL(_FIELDS)]))
+    formatted = map_batches(ordered, assemble, T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL(_FIELDS)]))
     part = F.when(F.col("whole"), 0).otherwise(F.monotonically_increasing_id()).alias("part")
     return formatted.select("conv_id", part, "whole", "n_turns", "text", "loss_spans")
 

@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickembed.llm.words import bounded_slices
+from clickembed.operators.sums import Batches
 
 # Text that a task works on at once. Its index arrays take some dozen times as much memory.
 SLICE_BYTES = 1 << 20
@@ -18,6 +19,9 @@ SLICE_BYTES = 1 << 20
 # What a row weighs besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
 
+# Spark's default makes batches of tens of megabytes, which executor and worker each hold several times off the heap.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 
 def annotate(
     rows: DataFrame, inputs: Sequence[Column | str], fields: str | T.StructType, describe: Callable[..., dict]
@@ -29,13 +33,22 @@ def annotate(
     """
     struct = T.StructType.fromDDL(fields) if isinstance(fields, str) else fields
     schema = to_arrow_schema(struct)
+    _limit_batches(rows.sparkSession)
+
+    @F.arrow_udf(struct)
+    def describe_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in (batch.flatten() for batch in batches):
+            for part in _slices(columns[0], SLICE_BYTES):
+                described = describe(*[column[part] for column in columns])
+                yield pa.RecordBatch.from_pydict(described, schema).to_struct_array()
+
+    return with_fields(rows, describe_slices(F.struct(*inputs)), struct.names)
 
-    def describe_batch(*columns: pa.Array) -> pa.Array:
-        parts = [describe(*[column[part] for column in columns]) for part in _slices(columns[0], SLICE_BYTES)]
-        arrays = [pa.RecordBatch.from_pydict(part, schema).to_struct_array() for part in parts]
-        return pa.chunked_array(arrays, pa.struct(schema)).combine_chunks()
 
-    return with_fields(rows, F.arrow_udf(describe_batch, struct)(*inputs), struct.names)
+def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str | T.StructType) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
@@ -75,5 +88,11 @@ def unused_name() -> str:
     return f"column_{uuid.uuid4().hex}"
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """A session that sets the size of Arrow batches itself keeps its choice."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)

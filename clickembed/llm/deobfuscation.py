@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickembed.llm.columns import annotate, text_slices
+from clickembed.llm.columns import annotate, map_batches, text_slices
 from clickembed.llm.words import NON_ASCII, Words, byte_set, offsets_of, text_bytes, to_texts
 
 # The letters that each character may stand for.
@@ -100,7 +100,7 @@ def fit_character_model(corpus: DataFrame, text_col: str = "text") -> CharacterM
             counts += np.bincount(_grams(batch["text"]), minlength=len(counts))
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counted = corpus.select(F.col(text_col).alias("text")).mapInArrow(count, "gram long, count long")
+    counted = map_batches(corpus.select(F.col(text_col).alias("text")), count, "gram long, count long")
     counted = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.bincount(counted["gram"], counted["count"], N_SYMBOLS**ORDER).reshape([N_SYMBOLS] * ORDER)
 

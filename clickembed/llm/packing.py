@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickembed.llm.columns import text_slices
+from clickembed.llm.columns import map_batches, text_slices
 from clickembed.llm.tokenizing import TokenizerFile
 
 ID_BYTES = 4
@@ -95,7 +95,7 @@ def pack_documents(
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     streams = texts.coalesce(max(cores, texts.rdd.getNumPartitions() // PARTITIONS_PER_STREAM))
-    return streams.mapInArrow(pack, schema).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+    return map_batches(streams, pack, schema).select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
