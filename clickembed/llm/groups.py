@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.draws import bucket
 from clickembed.operators.joins import shuffle_join
+from clickembed.sources.staging import Sized, stage
 
 _SALTS = 64
 
@@ -26,6 +27,15 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], member: str, **a
     return shuffle_join(salted, groups, [*keys, "salt"]).drop("salt")
 
 
+def drawn_by_hash(table: Sized, key: Column, count: int) -> DataFrame:
+    """The ``count`` rows with the least 64-bit hashes ``key``, in that order.
+
+    A filter first leaves about twice as many, so the rows that are brought together do not grow with the table.
+    """
+    share = (2 * count + 64) / max(table.rows, 1)
+    return table.frame.where(key <= (share - 0.5) * 2.0**64).orderBy(key).limit(count)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_ids: int, id_col: str) -> DataFrame:
     """The documents of at most ``max_ids`` labelled ids, drawn by hash, with their label in a column ``label``.
 
@@ -35,5 +45,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_ids:
     label = F.col(label_col).cast("int")
     known = labels.where(F.col(id_col).isNotNull()).groupBy(id_col)
     known = known.agg(F.min(label).alias("label"), F.max(label).alias("highest")).where("label = highest")
-    drawn = known.orderBy(F.xxhash64(id_col), id_col).limit(max_ids).select(id_col, "label")
+    drawn = drawn_by_hash(stage(known.drop("highest")), F.xxhash64(id_col), max_ids)
     return docs.drop("label").join(F.broadcast(drawn), id_col)

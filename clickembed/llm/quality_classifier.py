@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix
 from clickembed.llm.columns import annotate
+from clickembed.llm.groups import drawn_by_hash
 from clickembed.llm.linear import minimise, sigmoid
 from clickembed.llm.words import Words, gram_hashes, owners, run_starts
-from clickembed.sources.staging import materialise
+from clickembed.sources.staging import Sized, stage
 
 MAX_EXAMPLES = 20_000
 
@@ -65,7 +66,7 @@ def fit_quality_model(
     features leave the executors. The prior is estimated over all distinct texts of the corpus. Null texts count as
     empty and repeated ones once. If either table is empty, nothing can be learned and every score is 0.5.
     """
-    corpus_features = materialise(_distinct_features(corpus, text_col))
+    corpus_features = _distinct_features(corpus, text_col)
     positives = _draw(_distinct_features(trusted, text_col), max_examples)
     unlabelled = _draw(corpus_features, max_examples)
     if not len(positives) or not len(unlabelled):
@@ -79,7 +80,7 @@ def fit_quality_model(
 
     # The ranker would flatter the positives that it was fitted on, so the prior is read off the others.
     ranker = _fit_ranker(positives[: (len(positives) + 1) // 2], unlabelled)
-    histogram = _score_histogram(corpus_features, *unscaled(ranker))
+    histogram = _score_histogram(corpus_features.frame, *unscaled(ranker))
     prior, error = estimate_prior(sigmoid(positives[len(positives) // 2 :] @ ranker), histogram)
     # A prior that is too high lets bad text pass, while one that is a little too low does no harm.
     return QualityModel(*unscaled(fit_non_negative_risk(positives, unlabelled, prior * max(1 - error, 0.8))), prior)
@@ -156,17 +157,17 @@ def _fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     return minimise(gradient, positives.shape[1], _L2_PENALTY)
 
 
-def _distinct_features(docs: DataFrame, text_col: str) -> DataFrame:
+def _distinct_features(docs: DataFrame, text_col: str) -> Sized:
     def describe(texts: pa.Array) -> dict:
         return {"features": to_lists(text_features(texts).astype(np.float32))}
 
     texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     described = annotate(texts.withColumn("key", F.xxhash64("text")), ["text"], "features array<float>", describe)
-    return described.drop("text").dropDuplicates(["key"])
+    return stage(described.drop("text").dropDuplicates(["key"]))
 
 
-def _draw(features: DataFrame, max_examples: int) -> np.ndarray:
-    return to_matrix(features.orderBy("key").limit(max_examples).toArrow()["features"])
+def _draw(features: Sized, max_examples: int) -> np.ndarray:
+    return to_matrix(drawn_by_hash(features, F.col("key"), max_examples).toArrow()["features"])
 
 
 def _score_histogram(features: DataFrame, weights: np.ndarray, bias: float) -> np.ndarray:

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix
-from clickembed.llm.columns import annotate, text_slices
+from clickembed.functions.draws import mix
+from clickembed.llm.columns import annotate, map_batches, text_slices
 from clickembed.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model
+from clickembed.llm.groups import drawn_by_hash
 from clickembed.llm.linear import minimise, sigmoid
-from clickembed.llm.words import NON_ASCII, Words, byte_set, combine, find, mix, run_starts, sieve_of
+from clickembed.llm.words import NON_ASCII, Words, byte_set, combine, find, sieve_of
 from clickembed.sources.staging import stage
 
 MAX_EXAMPLES = 20_000
@@ -78,9 +80,9 @@ def fit_toxicity_model(
     def describe(texts: pa.Array, labels: pa.Array) -> dict:
         return {"evidence": to_lists(_evidence(texts, shared.value, labels.to_numpy()))}
 
-    drawn = annotate(restored.frame, ["text", "label"], "evidence array<double>", describe)
-    drawn = drawn.select(F.xxhash64("text", "label").alias("key"), "label", "evidence")
-    drawn = drawn.orderBy("key").limit(max_examples).toArrow()
+    weighed = annotate(restored.frame, ["text", "label"], "evidence array<double>", describe)
+    weighed = stage(weighed.select(F.xxhash64("text", "label").alias("key"), "label", "evidence"))
+    drawn = drawn_by_hash(weighed, F.col("key"), max_examples).toArrow()
     evidence, labels = to_matrix(drawn["evidence"]).reshape(-1, STRONGEST_WORDS + 1), drawn["label"].to_numpy()
 
     def gradient(weights: np.ndarray) -> np.ndarray:
@@ -91,14 +93,14 @@ def fit_toxicity_model(
 
 def _strongest_cues(examples: DataFrame, toxic_share: float) -> dict:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
+        for batch in text_slices(batches):
             words = Words.of(batch["text"], _WORD_BYTES)
             rows, (of_word, keys) = words.owners(), _cues(words, _first_mentions(words, np.arange(len(words.starts))))
             keys, of_cue = np.unique(keys, return_inverse=True)
             counts = np.bincount(2 * of_cue + batch["label"].to_numpy()[rows[of_word]], minlength=2 * len(keys))
             yield pa.record_batch({"key": keys.view(np.int64), "clean": counts[0::2], "toxic": counts[1::2]})
 
-    counts = examples.mapInArrow(count, "key long, clean long, toxic long")
+    counts = map_batches(examples, count, "key long, clean long, toxic long")
     counts = counts.groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds_ratio = _odds_ratio(F.col("clean"), F.col("toxic"), toxic_share)
     kept = counts.where((F.col("toxic") > 1) & (odds_ratio > 2)).orderBy(odds_ratio.desc(), "key").limit(MAX_CUES)
