@@ -6,11 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from clickembed.functions.draws import mix
+
 WHITESPACE = b" \t\n\x0b\x0c\r"
 NON_ASCII = bytes(range(0x80, 0x100))
 
-# Multipliers of the SplitMix64 finaliser, and 2**64 divided by the golden ratio.
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# 2**64 divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -130,13 +131,6 @@ def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(weights)])
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers, one to one."""
-    values = (values ^ (values >> np.uint64(30))) * _MIXERS[0]
-    values = (values ^ (values >> np.uint64(27))) * _MIXERS[1]
-    return values ^ (values >> np.uint64(31))
-
-
 def combine(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash for each row of several columns of hashes; the order of the columns matters."""
     columns = iter(columns)

@@ -3,7 +3,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickembed.llm.words import Words, bounded_slices, find, mix, sieve_of
+from clickembed.functions.draws import mix
+from clickembed.llm.words import Words, bounded_slices, find, sieve_of
 from tests.llm.corpora import words_of
 
 TEXTS = st.lists(st.none() | st.text("aab\0é😀 \n\x0b ", max_size=40), min_size=1, max_size=6)
