@@ -37,6 +37,8 @@ def assign_shards(
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, got {n_shards}")
     keys = [F.col(key) if isinstance(key, str) else key for key in ([] if group is None else [group]) + list(order)]
+    # The source partition breaks ties, so that even a flood of identical rows is spread over the ranges.
+    keys.append(F.spark_partition_id())
     names, row, result = [f"key_{index}" for index in range(len(keys))], unused_name(), unused_name()
     size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
     keyed = rows.select(F.struct("*").alias(row), size, *[key.alias(name) for key, name in zip(keys, names)])
