@@ -36,7 +36,9 @@ def test_the_chosen_level_minimises_the_sum_of_squares():
         assert best_level(counts, length) == min(squares, key=lambda level: (squares[level], -level))
 
 
-@pytest.mark.parametrize(("name", "by_word", "gap"), [("word_bpe_49k.json", True, 0), ("byte_bpe_50k.json", False, 100)])
+@pytest.mark.parametrize(
+    ("name", "by_word", "gap"), [("word_bpe_49k.json", True, 0), ("byte_bpe_50k.json", False, 100)]
+)
 def test_every_token_lies_in_exactly_one_place(spark, name, by_word, gap):
     rng, path = random.Random(12), tokenizer_path(name)
     rows = [*odd_rows(rng), *[(doc_id, prose(rng, rng.randint(1, 70))) for doc_id in range(300)]]

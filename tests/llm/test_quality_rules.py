@@ -36,7 +36,8 @@ def test_failing_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
     body = prose(random.Random(15), 120)
     # A made-up web page frame.
     frame = ["Home | About us | Shop | Help", "» Sign in", "© 2020. All Rights Reserved.", "BUY!! NOW!! ok", "no mark"]
-    rows = [(1, "\n".join([*frame[:2], body, "", *frame[2:]])), (2, "\n".join([*frame, "Too little is left."])), (3, body)]
+    rows = [(1, "\n".join([*frame[:2], body, "", *frame[2:]])), (2, "\n".join([*frame, "Too little is left."]))]
+    rows.append((3, body))
     found = {row.doc_id: row for row in clean_lines(documents(spark, rows)).collect()}
     assert [(found[n].clean_text, found[n].kept) for n in (1, 2, 3)] == [
         (body + "\n", True),

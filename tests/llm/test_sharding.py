@@ -54,7 +54,8 @@ def test_tables_without_bytes(spark, rows):
 def test_written_shards_hold_their_rows_in_order(spark, tmp_path):
     rows = spark.range(1000).withColumn("key", F.xxhash64("id"))
     write_shards(assign_shards(rows, 3, F.lit(1), ["key"]), str(tmp_path / "shards"))
-    keys = [key for path in sorted(tmp_path.glob("shards/*/*.parquet")) for key in pq.read_table(path)["key"].to_pylist()]
+    files = sorted(tmp_path.glob("shards/*/*.parquet"))
+    keys = [key for file in files for key in pq.read_table(file)["key"].to_pylist()]
     assert keys == sorted(row.key for row in rows.collect())
 
 
