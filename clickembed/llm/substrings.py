@@ -17,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickembed.functions.arrays import unnest, with_columns
-from clickembed.llm.columns import address, annotate, text_slices, unused_name, with_results
+from clickembed.llm.columns import address, annotate, map_batches, text_slices, unused_name, with_results
+from clickembed.llm.groups import drawn_by_hash
 from clickembed.llm.words import (
     NOT_WHITESPACE,
     Words,
@@ -37,7 +38,7 @@ from clickembed.llm.words import (
     sieve_of,
     to_texts,
 )
-from clickembed.sources.staging import stage
+from clickembed.sources.staging import measure, stage
 
 MINIMISER_WORDS = 5
 
@@ -50,6 +51,7 @@ _STRETCH = ["id", "text_hash", "first", "n_windows"]
 
 _MIN_COUNT_IN_SLICE = 4
 _REMEMBERED_STRINGS = 50_000
+_STRINGS_PER_BATCH = 5000
 _DICTIONARY_BYTES, _DICTIONARY_SAMPLES, _PACKING_LEVEL = 1 << 18, 10_000, 5
 _SAMPLE_BYTES, _SAMPLES_PER_SLICE = 384, 64
 
@@ -123,11 +125,11 @@ def _plan_routing(texts: DataFrame, run_words: int, hot_run_count: int) -> _Rout
 
     schema = T.StructType.fromDDL("n_runs long, runs array<long>, counts array<long>, snippets array<binary>")
     arrow_schema = to_arrow_schema(schema)
-    seen = stage(texts.mapInArrow(look, schema), n_runs=F.coalesce(F.sum("n_runs"), F.lit(0)))
+    seen = stage(map_batches(texts, look, schema), n_runs=F.coalesce(F.sum("n_runs"), F.lit(0)))
     counts = seen.frame.select(F.inline(F.arrays_zip("runs", "counts"))).groupBy("runs").agg(F.sum("counts").alias("n"))
     hot = counts.where(F.col("n") >= max(hot_run_count, seen.stats["n_runs"] / MAX_HOT_RUNS)).toArrow()["runs"]
-    snippets = seen.frame.select(F.explode("snippets").alias("snippet")).orderBy(F.xxhash64("snippet"))
-    snippets = [bytes(row["snippet"]) for row in snippets.take(_DICTIONARY_SAMPLES)]
+    snippets = measure(seen.frame.select(F.explode("snippets").alias("snippet")))
+    snippets = drawn_by_hash(snippets, F.xxhash64("snippet"), _DICTIONARY_SAMPLES).toArrow()["snippet"].to_pylist()
     try:
         dictionary = zstandard.train_dictionary(_DICTIONARY_BYTES, snippets, k=200, d=6, level=_PACKING_LEVEL)
     except zstandard.ZstdError:
@@ -173,7 +175,9 @@ def _super_kmers(texts: DataFrame, window_words: int, run_words: int, routing: _
             )
 
     fields = T.StructType.fromDDL("minimiser long, first int, n_windows int, packed binary").fields
-    strings = texts.mapInArrow(split, T.StructType([*texts.drop("text").schema, *fields]))
+    # Which occurrences are sent depends on the order of the rows, so that must be the same when a task is retried.
+    ordered = texts.sortWithinPartitions("text_hash", "id")
+    strings = map_batches(ordered, split, T.StructType([*texts.drop("text").schema, *fields]))
     # A string that is known to be repeated needs no company, so it goes where its address sends it.
     bucket = F.when(F.isnull("packed"), F.xxhash64("id", "text_hash", "first")).otherwise(F.col("minimiser"))
     return strings.withColumn("bucket", bucket).drop("minimiser")
@@ -202,48 +206,56 @@ def _single_spaced(words: Words) -> tuple[bytes, np.ndarray]:
 
 
 def _repeated_windows(strings: DataFrame, window_words: int, routing: _Routing) -> DataFrame:
-    """The stretches of windows that occur at least twice, from one shuffle.
+    """The stretches of windows that occur at least twice.
 
     Equal strings are repeated as a whole, and a string alone in its bucket is unique as a whole. Only where a bucket
     holds different strings are they unpacked, and their windows sorted. A task does that for the buckets within one
-    batch. Windows of a bucket that crosses batches, however large it is, are left to Spark's sort, which can spill.
+    batch. Windows of a bucket that crosses batches, however large, are spread over the cluster for Spark to sort.
     """
 
     def count_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor(**routing.codec_options())
+        batches = (part for batch in batches for part in pa.table(batch).to_batches(_STRINGS_PER_BATCH))
         for batch, (same_bucket, same_string) in _compared_with_neighbours(batches, "bucket", "packed"):
             copied = same_string[:-1] | same_string[1:] | np.asarray(batch["packed"].is_null())
             yield _with_verdict(batch.filter(copied), pa.nulls(copied.sum(), pa.binary()))
 
             rivals = same_bucket & ~same_string
-            opened = np.flatnonzero((rivals[:-1] | rivals[1:]) & np.asarray(batch["packed"].is_valid()))
-            unpacked = pa.array(map(unpacker.decompress, batch["packed"].take(opened).to_pylist()), pa.binary())
-            words = Words.of(unpacked)
-            data, (owner, first) = words.data.tobytes(), words.windows(window_words)
-            borders = zip(words.starts[first].tolist(), words.ends[first + window_words - 1].tolist())
-            windows, rows = pa.array([data[start:end] for start, end in borders], pa.binary()), opened[owner]
-            ranks = pc.rank(windows, tiebreaker="dense").to_numpy().view(np.int64)
-
-            number = np.cumsum(~same_bucket)
-            crossing = (number[rows] == 0) | (number[rows] == number[-1])
-            chosen = np.flatnonzero(crossing | ((np.bincount(ranks)[ranks] > 1) & ~copied[rows]))
-            # A copied string has reported back already. Its windows only bear witness, as stretches of no length.
-            stretches = with_columns(
-                batch.drop_columns("packed").take(rows[chosen]),
-                first=(batch["first"].to_numpy()[rows] + first - words.first[owner])[chosen].astype(np.int32),
-                n_windows=(~copied[rows[chosen]]).astype(np.int32),
-            )
-            yield _with_verdict(stretches, windows.take(pa.array(chosen, mask=~crossing[chosen])))
-
-    def count_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, (same,) in _compared_with_neighbours(batches, "undecided"):
-            repeated = same[:-1] | same[1:] | np.asarray(batch["undecided"].is_null())
-            yield batch.select(_STRETCH).filter(repeated)
-
-    schema = strings.select(_STRETCH).schema
+            opened = (rivals[:-1] | rivals[1:]) & np.asarray(batch["packed"].is_valid())
+            bucket_number = np.cumsum(~same_bucket)
+            crossing = (bucket_number[:-1] == 0) | (bucket_number[:-1] == bucket_number[-1])
+            rows = batch.filter(opened)
+            words = Words.of(pa.array(map(unpacker.decompress, rows["packed"].to_pylist()), pa.binary()))
+            yield _count_windows(rows.select(_STRETCH), words, window_words, copied[opened], crossing[opened])
+
+    schema = T.StructType([*strings.select(_STRETCH).schema]).add("undecided", "binary")
     buckets = strings.repartition("bucket").sortWithinPartitions("bucket", "packed")
-    counted = buckets.mapInArrow(count_within_batches, T.StructType([*schema]).add("undecided", "binary"))
-    return counted.sortWithinPartitions("undecided").mapInArrow(count_the_rest, schema).where("n_windows > 0")
+    counted = map_batches(buckets, count_within_batches, schema)
+    same_window = Window.partitionBy(F.nvl2("undecided", F.xxhash64("undecided"), F.xxhash64(*_STRETCH)), "undecided")
+    counted = counted.withColumn("count", F.count("*").over(same_window))
+    return counted.where("n_windows > 0 AND (undecided IS NULL OR count > 1)").select(_STRETCH)
+
+
+def _count_windows(
+    strings: pa.RecordBatch, words: Words, window_words: int, copied: np.ndarray, crossing: np.ndarray
+) -> pa.RecordBatch:
+    """Sort the windows of unpacked strings. Repeated ones come back in stretches, those of crossing buckets singly."""
+    data, (rows, first) = words.data.tobytes(), words.windows(window_words)
+    borders = zip(words.starts[first].tolist(), words.ends[first + window_words - 1].tolist())
+    windows = pa.array([data[start:end] for start, end in borders], pa.binary())
+    ranks = pc.rank(windows, tiebreaker="dense").to_numpy().view(np.int64)
+
+    chosen = np.flatnonzero(crossing[rows] | ((np.bincount(ranks)[ranks] > 1) & ~copied[rows]))
+    heads = np.flatnonzero(run_starts(rows[chosen], chosen - np.arange(len(chosen))) | crossing[rows[chosen]])
+    lengths, chosen = np.diff(heads, append=len(chosen)), chosen[heads]
+    rows, first = rows[chosen], first[chosen]
+    # A copied string has reported back already. Its windows only bear witness, as stretches of no length.
+    stretches = with_columns(
+        strings.take(rows),
+        first=(strings["first"].to_numpy()[rows] + first - words.first[rows]).astype(np.int32),
+        n_windows=np.where(copied[rows], 0, lengths).astype(np.int32),
+    )
+    return _with_verdict(stretches, windows.take(pa.array(chosen, mask=~crossing[rows])))
 
 
 def _with_verdict(stretches: pa.RecordBatch, undecided: pa.Array) -> pa.RecordBatch:
