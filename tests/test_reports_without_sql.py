@@ -1,12 +1,15 @@
 """Reports whose values depend on training or on a draw, checked by what must hold for any outcome."""
 
 from collections import Counter
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from clickembed.concurrency import run_together
 from clickembed.limits import MODEL_BYTES, TILE_BYTES
 from clickembed.models.autoencoder.model import project_items
 from clickembed.models.autoencoder.network import random_core
@@ -22,6 +25,21 @@ TRAINING_NARRATIVES = "SELECT * FROM archived_narratives WHERE fold = 'train'"
 TRAINING_EXAMPLES = f"FROM ({features.MULTI_HOT_SQL}) SEMI JOIN ({TRAINING_NARRATIVES}) USING (narrative_id)"
 
 
+@pytest.fixture(scope="module")
+def trained(spark, larger_data_dir) -> dict[Callable, list]:
+    """The rows of the reports that train longest. Their steps are small, so they run side by side."""
+    reports = [
+        training.fit_vae_validated,
+        training.train_validated_recommender,
+        training.tune_embedding_models,
+        training.compare_embedding_models,
+        training.evaluate_on_test_split,
+        training.train_from_stored_files,
+    ]
+    results = run_together(spark, *[partial(report, spark, larger_data_dir) for report in reports])
+    return {report: result.collect() for report, result in zip(reports, results)}
+
+
 @pytest.mark.parametrize(
     ("report", "narratives_sql", "limits"),
     [
@@ -97,8 +115,8 @@ def test_fixed_epochs_lower_the_loss(spark, data_dir):
     assert history[-1].loss < history[0].loss / 4
 
 
-def test_validated_training_stops_ten_epochs_after_its_best(spark, larger_data_dir):
-    history = training.fit_vae_validated(spark, larger_data_dir).collect()
+def test_validated_training_stops_ten_epochs_after_its_best(trained):
+    history = trained[training.fit_vae_validated]
     best = max(history, key=lambda row: row.recall)
     assert best.recall > 0.5
     assert [row.epoch for row in history] == list(range(1, min(best.epoch + 10, 30) + 1))
@@ -166,7 +184,7 @@ def test_a_refresh_equals_dense_adam_on_a_grown_model(spark, larger_data_dir):
     assert_same_rows(training.refresh_vae_from_logs(spark, larger_data_dir).collect(), expected, tolerance=1e-6)
 
 
-def test_stored_files_train_both_models_on_the_train_folder_only(spark, larger_data_dir):
+def test_stored_files_train_both_models_on_the_train_folder_only(trained, larger_data_dir):
     in_train = "SEMI JOIN (FROM narrative_lines WHERE file_path LIKE 'narratives/train/%') USING (line_id)"
     narratives = run_sql(f"FROM ({features.PARSED_LINES_SQL}) {in_train} WHERE status = 'ok'", larger_data_dir)
     examples = run_sql(f"FROM ({features.TRAINING_EXAMPLES_SQL}) {in_train}", larger_data_dir)
@@ -174,7 +192,7 @@ def test_stored_files_train_both_models_on_the_train_folder_only(spark, larger_d
     occurrences = Counter(token for tokens in narratives["narrative"].to_pylist() for token in tokens)
     holders = Counter(slot for active in examples["active"].to_pylist() for slot in active)
 
-    rows = training.train_from_stored_files(spark, larger_data_dir).collect()
+    rows = trained[training.train_from_stored_files]
     tokens = slots.keys() | {token for token, count in occurrences.items() if count >= 20}
     expected = [(token, slots.get(token), occurrences[token], holders[slots.get(token)]) for token in tokens]
     assert_same_rows([row[:4] for row in rows], expected)
@@ -182,8 +200,8 @@ def test_stored_files_train_both_models_on_the_train_folder_only(spark, larger_d
     assert np.corrcoef([(row.n_examples, row.mean_score) for row in rows if row.item_index], rowvar=False)[0, 1] > 0.8
 
 
-def test_a_kept_checkpoint_reproduces_its_recall_on_held_out_visitors(spark, larger_data_dir):
-    rows = training.train_validated_recommender(spark, larger_data_dir).collect()
+def test_a_kept_checkpoint_reproduces_its_recall_on_held_out_visitors(trained, larger_data_dir):
+    rows = trained[training.train_validated_recommender]
     train_set = run_sql(f"FROM ({datasets.SESSIONS_WITH_SIDES_SQL}) WHERE side = 'train'", larger_data_dir).to_pylist()
     visitors = {row.visitor_id for row in rows}
     of_those_visitors = [session_of(row) for row in train_set if row["visitor_id"] in visitors]
@@ -200,14 +218,14 @@ def test_a_kept_checkpoint_reproduces_its_recall_on_held_out_visitors(spark, lar
         assert len(row.recommended) == len(unseen) == min(10, len(slots) - len(row.active))
 
 
-def test_every_trained_model_beats_popularity_by_far(spark, larger_data_dir):
-    hit_rates = {row.model: row.hit_rate for row in training.compare_embedding_models(spark, larger_data_dir).collect()}
+def test_every_trained_model_beats_popularity_by_far(trained):
+    hit_rates = {row.model: row.hit_rate for row in trained[training.compare_embedding_models]}
     assert min(hit_rates[model] for model in ("skip_gram", "vae_first_item", "vae_per_item")) >= 0.75
     assert hit_rates["popularity"] < 0.4
 
 
-def test_tuning_tells_good_settings_from_poor_ones(spark, larger_data_dir):
-    trials = training.tune_embedding_models(spark, larger_data_dir).collect()
+def test_tuning_tells_good_settings_from_poor_ones(trained):
+    trials = trained[training.tune_embedding_models]
     best = {row.model: row for row in trials if row.is_best}
     assert len(trials) == 10 and all(row.mrr <= best[row.model].mrr for row in trials)
     assert min(row.hit_rate for row in best.values()) >= 0.75 > 2 * min(row.hit_rate for row in trials)
@@ -233,8 +251,8 @@ def test_every_described_item_gets_a_learned_embedding(spark, data_dir):
     assert np.linalg.norm(after - before) > 0.5 * np.linalg.norm(before)
 
 
-def test_only_content_lets_skipgram_rank_unseen_items(spark, larger_data_dir):
-    rows = {(row.model, row.split): row for row in training.evaluate_on_test_split(spark, larger_data_dir).collect()}
+def test_only_content_lets_skipgram_rank_unseen_items(trained):
+    rows = {(row.model, row.split): row for row in trained[training.evaluate_on_test_split]}
     assert len(rows) == 9
     assert rows["skip_gram", "train"].hit_rate > 0.5
     assert rows["skip_gram", "test_short"].n_ranked == 0 < rows["skip_gram_with_content", "test_short"].hit_rate
