@@ -244,19 +244,14 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFram
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("component", "ascending")])
         components, labels = np.unique(tile["component"].to_numpy(), return_inverse=True)
-        signatures, shingles = to_matrix(tile["signature"], None), contiguous(tile["shingles"])
-        sizes, shingles = shingles.value_lengths().to_numpy(), shingles.flatten().to_numpy().view(np.uint64)
-        starts, roots = offsets_of(sizes), np.arange(len(components))
+        signatures, sets = to_matrix(tile["signature"], None), _TileSets(contiguous(tile["shingles"]), threshold)
         low, high = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
+        roots = np.arange(len(components))
         for row in low:
-            others = high[(high > row) & (roots[labels[high]] != roots[labels[row]])]
+            others = sets.within_reach(row, high[(high > row) & (roots[labels[high]] != roots[labels[row]])])
             others = others[np.count_nonzero(signatures[others] == signatures[row], axis=1) >= min_agreement]
             if len(others):
-                own, theirs = shingles[starts[row] : starts[row + 1]], shingles[ranges(starts[others], sizes[others])]
-                in_own = own[np.searchsorted(own[:-1], theirs)] == theirs
-                shared = np.add.reduceat(in_own, offsets_of(sizes[others])[:-1], dtype=np.int64)
-                similar = shared * threshold.denominator >= (len(own) - shared + sizes[others]) * threshold.numerator
-                merged = roots[labels[np.append(others[similar], row)]]
+                merged = roots[labels[np.append(sets.similar(row, others), row)]]
                 roots[np.isin(roots, merged)] = merged.min()
         moved, id_type = roots != np.arange(len(roots)), tile["component"].type
         ends = components[moved], components[roots[moved]]
@@ -264,3 +259,29 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFram
 
     schema = tiles.select(F.col("component").alias("node"), F.col("component").alias("root")).schema
     return shuffle_join(tiles, sets, "id").groupBy("crowd", "low", "high").applyInArrow(link, schema)
+
+
+class _TileSets:
+    """The sorted shingle sets of a tile's rows, compared in integer arithmetic."""
+
+    def __init__(self, sets: pa.ListArray, threshold: Fraction) -> None:
+        self.threshold = threshold
+        self.shingles = sets.flatten().to_numpy().view(np.uint64)
+        self.sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        self.starts = offsets_of(self.sizes)
+        _, of_shingle, holders = np.unique(self.shingles, return_inverse=True, return_counts=True)
+        self.n_not_unique = np.diff(offsets_of(holders[of_shingle] > 1)[self.starts])
+
+    def within_reach(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Rule out the pairs that would fall short even if they shared all that they share with anyone."""
+        return self._passing(row, others, np.minimum(self.n_not_unique[row], self.n_not_unique[others]))
+
+    def similar(self, row: int, others: np.ndarray) -> np.ndarray:
+        own = self.shingles[self.starts[row] : self.starts[row + 1]]
+        theirs = self.shingles[ranges(self.starts[others], self.sizes[others])]
+        in_own = own[np.searchsorted(own[:-1], theirs)] == theirs
+        return self._passing(row, others, np.diff(offsets_of(in_own)[offsets_of(self.sizes[others])]))
+
+    def _passing(self, row: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        union = self.sizes[row] + self.sizes[others] - shared
+        return others[shared * self.threshold.denominator >= union * self.threshold.numerator]
