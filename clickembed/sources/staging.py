@@ -1,7 +1,8 @@
 """Tables of known size. Nothing in this library is broadcast before it has been measured here."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from clickembed.sources.folders import shared_root
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 24
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -74,6 +77,21 @@ def stage(frame: DataFrame, **stats: Column) -> Sized:
     return _sized(stored, dict(observation.get))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark drops a query's shuffle files when the query ends.
+
+    Otherwise they wait for a garbage collection, and a job whose steps are materialised one after the other needs
+    the disk of all steps together instead of that of its largest.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def stage_with_row_ids(frame: DataFrame) -> Sized:
     """Stage a table with a unique ``row_id``; being written, the ids cannot change on a retry."""
     return stage(frame.withColumn("row_id", F.monotonically_increasing_id()))
