@@ -5,8 +5,10 @@
    a *neighbourhood*, so any two documents that agree in a band meet in a neighbourhood.
 3. Neighbourhoods are dealt into blocks of bounded weight. A task compares the signatures in its block, confirms
    the promising pairs, and returns a spanning forest. Pairs themselves never become rows.
-4. Where a neighbourhood has several blocks, the members that are still outside its largest component are
-   compared with all other members, block against block. A group of true copies has no such members.
+4. Where a neighbourhood has several blocks, the members that are still outside its largest component *seek*: they
+   are compared with all other members, block against block. A group of true copies has no such members.
+5. Where those would be many, as among pages of one template, :mod:`clickembed.llm.overlap_bounds` finds fewer
+   seekers that reach the same links.
 """
 
 from dataclasses import dataclass
@@ -24,6 +26,7 @@ from clickembed.functions.draws import DEFAULT_SEED, bucket
 from clickembed.llm.columns import address, annotate, unused_name, with_results
 from clickembed.llm.components import connected_components
 from clickembed.llm.groups import with_group_aggregates
+from clickembed.llm.overlap_bounds import with_fewest_seekers
 from clickembed.llm.words import Words, combine, gram_hashes, offsets_of, ranges, run_starts
 from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.sources.staging import Sized, materialise, measure, stage
@@ -35,6 +38,9 @@ MISS_PROBABILITY = 1e-5
 BLOCK_WEIGHT = 1 << 20
 MEMBER_WEIGHT = 1 << 10
 
+# Each block of seekers costs one copy of its crowd's sets. Up to this many cost less than looking for fewer seekers.
+_FEW_SEEKER_BLOCKS = 3
+
 _SHINGLES_IN_CACHE = 1 << 15
 
 
@@ -55,6 +61,9 @@ class MinHash:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, got {self.threshold}")
 
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     def band_rows(self) -> int:
         """The widest bands, and so the fewest chance meetings, that keep the miss probability."""
         widths = range(1, self.n_hashes + 1)
@@ -153,9 +162,9 @@ def _group(
     links = _link_tiles(_own_blocks(members.frame), _with_sets(texts, members, minhash), minhash)
     if members.rows and members.stats["most_blocks"] > 1:
         links = connected_components(links)
-        crowds = _unsettled_crowds(members.frame.where("n_blocks > 1"), links, block_weight)
+        crowds = _unsettled_crowds(members.frame.where("n_blocks > 1"), links)
         if crowds.rows:
-            links = links.union(_link_tiles(_block_pairs(crowds.frame), _with_sets(texts, crowds, minhash), minhash))
+            links = links.union(_link_crowds(crowds.frame, _with_sets(texts, crowds, minhash), minhash, block_weight))
 
     copies = with_group_aggregates(linkable.select("id", "digest"), ["digest"], "id", root=F.min("id"))
     return sketches, connected_components(links.union(copies.select("id", "root"))).toDF("id", "root")
@@ -204,8 +213,8 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     return dealt.selectExpr("id", "id AS component", "hub AS crowd", "block", "block AS low", "block AS high")
 
 
-def _unsettled_crowds(members: DataFrame, roots: DataFrame, block_weight: int) -> Sized:
-    """The members of neighbourhoods that still hold several components, in blocks with the outsiders first.
+def _unsettled_crowds(members: DataFrame, roots: DataFrame) -> Sized:
+    """The members of neighbourhoods that still hold several components.
 
     Neighbourhoods with the same largest component overlap heavily, so they are merged into one ``crowd``.
     """
@@ -214,19 +223,32 @@ def _unsettled_crowds(members: DataFrame, roots: DataFrame, block_weight: int) -
     components = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
     largest = F.max_by("component", F.struct("weight", "component")).alias("crowd")
     mixed = components.groupBy("hub").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
-    crowds = materialise(lookup_join(members, stage(mixed), "hub").drop("hub").distinct())
+    return stage(lookup_join(members, stage(mixed), "hub").drop("hub").distinct())
+
+
+def _link_crowds(members: DataFrame, sets: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
+    """Links that connect the components of each crowd as all of its similar pairs would."""
+    dealt = _crowd_blocks(members.withColumn("seeks", F.col("component") != F.col("crowd")), block_weight)
+    if dealt.stats["most_outer"] > _FEW_SEEKER_BLOCKS:
+        sets = materialise(sets)
+        dealt = _crowd_blocks(materialise(with_fewest_seekers(members, sets, minhash.exact_threshold())), block_weight)
+    return _link_tiles(_block_pairs(dealt.frame), sets, minhash)
+
 
-    outside = F.col("component") != F.col("crowd")
-    sizes = crowds.groupBy("crowd").agg(
-        _blocks(F.sum(F.when(outside, F.col("weight"))), block_weight).alias("outer"),
-        _blocks(F.sum(F.when(~outside, F.col("weight"))), block_weight).alias("inner"),
+def _crowd_blocks(members: DataFrame, block_weight: int) -> Sized:
+    """Deal each crowd that has seekers into ``outer`` blocks of these, followed by ``inner`` blocks of the rest."""
+    seeks = F.col("seeks")
+    sizes = members.groupBy("crowd").agg(
+        _blocks(F.sum(F.when(seeks, F.col("weight")).otherwise(0)), block_weight).alias("outer"),
+        _blocks(F.sum(F.when(~seeks, F.col("weight")).otherwise(0)), block_weight).alias("inner"),
     )
-    block = F.when(outside, bucket(F.col("outer"), "id")).otherwise(F.col("outer") + bucket(F.col("inner"), "id"))
-    return measure(lookup_join(crowds, stage(sizes), "crowd").withColumn("block", block))
+    block = F.when(seeks, bucket(F.col("outer"), "id")).otherwise(F.col("outer") + bucket(F.col("inner"), "id"))
+    dealt = lookup_join(members, stage(sizes.where(F.col("outer") > 0)), "crowd").withColumn("block", block)
+    return measure(dealt, most_outer=F.max("outer"))
 
 
 def _block_pairs(crowds: DataFrame) -> DataFrame:
-    """Tiles that compare each block of outsiders with every block."""
+    """Tiles that compare each block of seekers with every block."""
     n_partners = F.col("outer") + F.when(F.col("block") < F.col("outer"), F.col("inner")).otherwise(0)
     dealt = crowds.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
@@ -239,7 +261,7 @@ def _blocks(weight: Column, block_weight: int) -> Column:
 
 def _link_tiles(tiles: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Links from each component of a tile to the least one that the tile connects it with."""
-    min_agreement, threshold = minhash.min_agreement(), Fraction(minhash.threshold).limit_denominator(10_000)
+    min_agreement, threshold = minhash.min_agreement(), minhash.exact_threshold()
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("block", "ascending"), ("component", "ascending")])

@@ -1,5 +1,6 @@
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from clickembed.limits import BROADCAST_BYTES
 from clickembed.llm import near_duplicates, queries
 from clickembed.llm.components import connected_components
 from clickembed.llm.near_duplicates import MinHash, drop_near_duplicates, mark_near_duplicates
+from clickembed.llm.overlap_bounds import with_fewest_seekers
 from clickembed.sources.staging import small_table
 from tests.llm.corpora import assert_extras_survive, documents, made_up_words, odd_rows, substituted, words_of
 
@@ -63,6 +65,38 @@ def test_a_large_group_of_true_near_copies_needs_no_block_pairs(spark, monkeypat
     assert [row.doc_id for row in kept.collect()] == [0]
 
 
+def test_pages_of_one_template_are_told_apart_without_block_pairs(spark, monkeypatch):
+    tiled, block_pairs = [], near_duplicates._block_pairs
+    monkeypatch.setattr(near_duplicates, "_block_pairs", lambda dealt: tiled.append(dealt) or block_pairs(dealt))
+    rng = random.Random(11)
+    template = made_up_words(rng, 150)
+    pages = [" ".join(template + made_up_words(rng, rng.randint(18, 24))) for _ in range(400)]
+    rows = list(enumerate(pages + [f"{page} again" for page in pages[:20]]))
+    marked = mark_near_duplicates(documents(spark, rows), MinHash(0.85), block_weight=20_000)
+    assert_equals_brute_force(marked.collect(), rows, 85)
+    assert [dealt.count() for dealt in tiled] == [0]
+
+
+def test_every_link_between_components_has_a_seeker(spark):
+    rng, members, sets = random.Random(12), [], []
+    for crowd in range(0, 6000, 20):
+        for doc_id in range(crowd, crowd + rng.randint(2, 12)):
+            members.append((crowd, doc_id, rng.choice([crowd, crowd + 1, doc_id]), rng.randint(1, 9)))
+            for _ in range(rng.choice([1, 1, 2])):
+                sets.append((doc_id, [*range(rng.randint(15, 17)), *rng.sample(range(20, 90), rng.randint(0, 5))]))
+    table = small_table(spark, members, "crowd long, id long, component long, weight long")
+    found = with_fewest_seekers(table, small_table(spark, sets, "id long, shingles array<long>"), Fraction(4, 5))
+    found = {row.id: row for row in found.collect()}
+    links = [
+        (found[a], found[b])
+        for _, in_crowd in itertools.groupby(sets, lambda row: row[0] // 20)
+        for (a, x), (b, y) in itertools.combinations(in_crowd, 2)
+        if found[a].component != found[b].component and 5 * len({*x} & {*y}) >= 4 * len({*x, *y})
+    ]
+    assert len(links) > 500 and all(one.seeks or other.seeks for one, other in links)
+    assert sum(row.seeks for row in found.values()) < 0.9 * sum(row.component != row.crowd for row in found.values())
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     rng = random.Random(9)
     rows, words = odd_rows(rng), [f"w{number}" for number in range(104)]
