@@ -38,7 +38,7 @@ from clickembed.llm.words import (
     sieve_of,
     to_texts,
 )
-from clickembed.sources.staging import measure, stage
+from clickembed.sources.staging import measure, short_lived_shuffles, stage
 
 MINIMISER_WORDS = 5
 
@@ -88,10 +88,12 @@ def remove_repeated_passages(
     key, spans = address(id_col, text_col), unused_name()
     texts = docs.select(key.alias("address"), F.col(text_col).alias("text")).select("address.*", "text")
     run_words = min(MINIMISER_WORDS, window_words)
-    routing = _plan_routing(texts.select("text"), run_words, hot_run_count)
-    repeated = _repeated_windows(_super_kmers(texts, window_words, run_words, routing), window_words, routing)
-    repeated = repeated.groupBy(F.struct("id", "text_hash").alias("address"))
-    repeated = stage(repeated.agg(_stretches(F.col("first"), F.col("first") + F.col("n_windows")).alias(spans)))
+    # The super-k-mers leave the disks before the texts are shuffled to meet their spans.
+    with short_lived_shuffles(docs.sparkSession):
+        routing = _plan_routing(texts.select("text"), run_words, hot_run_count)
+        repeated = _repeated_windows(_super_kmers(texts, window_words, run_words, routing), window_words, routing)
+        repeated = repeated.groupBy(F.struct("id", "text_hash").alias("address"))
+        repeated = stage(repeated.agg(_stretches(F.col("first"), F.col("first") + F.col("n_windows")).alias(spans)))
 
     def cut(some_texts: pa.Array, some_spans: pa.Array) -> dict:
         words, (rows, span) = Words.of(some_texts), unnest(some_spans)
