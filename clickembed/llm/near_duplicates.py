@@ -29,7 +29,7 @@ from clickembed.llm.groups import with_group_aggregates
 from clickembed.llm.overlap_bounds import with_fewest_seekers
 from clickembed.llm.words import Words, combine, gram_hashes, offsets_of, ranges, run_starts
 from clickembed.operators.joins import lookup_join, shuffle_join
-from clickembed.sources.staging import Sized, materialise, measure, stage
+from clickembed.sources.staging import Sized, materialise, measure, short_lived_shuffles, stage
 
 # Bands and the signature test each lose a pair exactly at the threshold with at most this probability.
 MISS_PROBABILITY = 1e-5
@@ -127,7 +127,8 @@ def mark_near_duplicates(
     kept, with a null component. Rows that share an id are one document with the links of all their texts.
     An empty table gives an empty one. ``block_weight`` bounds a task's memory and does not change the result.
     """
-    sketches, roots = _group(docs, minhash, id_col, text_col, block_weight)
+    with short_lived_shuffles(docs.sparkSession):
+        sketches, roots = _group(docs, minhash, id_col, text_col, block_weight)
     verdicts = shuffle_join(sketches, roots, "id", "left").select(
         "address", "n_shingles", F.coalesce("root", "id").alias("component_id"), F.isnull("root").alias("kept")
     )
@@ -142,7 +143,8 @@ def drop_near_duplicates(
     block_weight: int = BLOCK_WEIGHT,
 ) -> DataFrame:
     """The rows that :func:`mark_near_duplicates` keeps, unchanged. Of rows equal in id and text, one stays."""
-    sketches, roots = _group(docs, minhash, id_col, text_col, block_weight)
+    with short_lived_shuffles(docs.sparkSession):
+        sketches, roots = _group(docs, minhash, id_col, text_col, block_weight)
     key = unused_name()
     kept = docs.join(measure(roots.select(F.col("id").alias(key))).join_side(), F.col(id_col) == F.col(key), "anti")
     if sketches.groupBy("address").count().where("count > 1").count() == 0:
