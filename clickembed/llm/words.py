@@ -97,6 +97,21 @@ def to_texts(data: np.ndarray | pa.Buffer | bytes, offsets: np.ndarray) -> pa.Ar
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
+def text_pieces(texts: pa.Array, word_bytes: np.ndarray, limit: int) -> Iterator[pa.Array]:
+    """Arrays as long as ``texts`` that each hold a further stretch of them, cut between words.
+
+    Texts of up to twice ``limit`` bytes in all come as one array, and only a single word can make an array larger.
+    """
+    data, offsets = text_bytes(texts)
+    start, end = 0, -1
+    while end < len(data):
+        end = start + limit if len(data) - start > 2 * limit else len(data)
+        while (ahead := word_bytes.take(data[end : end + 4096])).any() and ahead[0]:
+            end += len(ahead) if ahead.all() else ahead.argmin()
+        yield to_texts(data[start:end], offsets.clip(start, end) - start)
+        start = end
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces starts, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
