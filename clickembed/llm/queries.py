@@ -5,6 +5,7 @@ The folder holds ``documents`` (``doc_id``, ``text``), ``labels`` (``doc_id``, `
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,26 @@ from pyspark.sql import functions as F
 from clickembed.llm import quality_classifier, toxicity
 from clickembed.llm.decontamination import mark_contamination
 from clickembed.llm.groups import labelled_sample
+from clickembed.llm.licenses import scan_licenses
+from clickembed.llm.manifest import build_manifest, fold_proof, leaf_digest, proof_digest
 from clickembed.llm.near_duplicates import MinHash, mark_near_duplicates
 from clickembed.llm.packing import pack_documents, packed_pieces
 from clickembed.llm.pii import find_pii
 from clickembed.llm.quality_rules import clean_lines, text_statistics
+from clickembed.llm.search import LexicalIndex
 from clickembed.llm.sharding import assign_shards
 from clickembed.llm.substrings import remove_repeated_passages
+from clickembed.llm.terms import TERM_PATTERN
 from clickembed.llm.tokenizing import TokenizerFile
 
 MIN_QUALITY, MIN_TOXICITY = 0.3, 0.7
 
+# What a document's leaf commits to, besides its text.
+_METADATA = ["doc_id", "source", "lang", "n_chars"]
+
 _WORDS_SQL = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_TERMS_SQL = f"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{TERM_PATTERN}')"""
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -142,6 +152,74 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return LexicalIndex.build(read(spark, data_dir, "documents")).search(read(spark, data_dir, "benchmark"), k=10)
+
+
+BEST_MATCHES_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_TERMS_SQL} AS terms FROM documents),
+totals AS (SELECT count(*) FILTER (len(terms) > 0) AS n_docs, sum(len(terms))::BIGINT AS n_terms FROM docs),
+postings AS MATERIALIZED (
+    SELECT *, count(*) AS tf FROM (SELECT doc, doc_id, len(terms) AS n, unnest(terms) AS term FROM docs) GROUP BY ALL),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, n_docs),
+asked AS (SELECT item_id, unnest({_TERMS_SQL}) AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)),
+scores AS (
+    SELECT item_id, doc_id,
+        sum(weight * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms))))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term), totals GROUP BY item_id, doc, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS FIRST))::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names a license family and which, and the labels and best similarity of all matches."""
+    return scan_licenses(read(spark, data_dir, "documents")).summary().select(
+        "doc_id",
+        "n_words",
+        F.col("n_names").alias("n_base"),
+        F.col("first_name").alias("first_word"),
+        F.col("last_name").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+# The columns of the license scan that do not depend on edit distances.
+LICENSE_NAMES_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_TERMS_SQL} AS words FROM documents),
+words AS (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM docs),
+phrases AS (
+    SELECT doc, place, string_agg(word || ' ', '')
+        OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS phrase FROM words),
+names(name, label) AS (
+    VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'), ('cc by ', 'cc-by'),
+        ('mit license ', 'mit')),
+found AS (FROM phrases JOIN names ON starts_with(phrase, name))
+SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM docs LEFT JOIN found USING (doc) GROUP BY doc, doc_id"""
+
+
+def audited_copies(docs: DataFrame, copy_col: str) -> DataFrame:
+    """Commit to documents with a tree per source, and tell for each whether the copy of its text is ``verified``.
+
+    Beside its digests in the manifest, a document gets the ``folded_root`` that the copy leads to.
+    """
+    entries = build_manifest(docs, [*_METADATA, "text"], carried=leaf_digest(*_METADATA, copy_col)).entries
+    folded = entries.select(
+        F.col("id").alias("doc_id"),
+        *["leaf", "subroot", "root"],
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        fold_proof(F.col("carried"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def _in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 

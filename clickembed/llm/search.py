@@ -151,8 +151,8 @@ def _search_segments(batches: Batches, queries: pa.Table, k: int, bm25: Bm25, to
             ranker = _Ranker(
                 len(segment.ids), postings.greatest(shares), cache(postings.bitmap), partial(postings.matrix, shares)
             )
-            found = []
-            for query, own in enumerate(np.split(encoded.indices.to_numpy(), offsets_of(sizes[part])[1:-1]), part.start):
+            found, by_query = [], np.split(encoded.indices.to_numpy(), offsets_of(sizes[part])[1:-1])
+            for query, own in enumerate(by_query, part.start):
                 documents, scores = ranker.best(own, weights[query].values.to_numpy(), leading[query])
                 leading[query] = _greatest(leading[query], scores)
                 found.append((np.full(len(scores), query), documents, scores))
