@@ -9,16 +9,17 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from clickembed.models.autoencoder import scoring
+from clickembed.models.autoencoder.early_stopping import MAX_VALIDATED_EPOCHS
 from clickembed.models.autoencoder.loading import load_autoencoder
 from clickembed.models.autoencoder.network import LOOKUPS
-from clickembed.models.autoencoder.training import BATCHES_PER_EPOCH, MAX_VALIDATED_EPOCHS, TrainingSettings
+from clickembed.models.autoencoder.training import BATCH_SIZE, TrainingSettings
 from clickembed.models.evaluation import TOP_K
 from clickembed.models.skipgram import SkipGramSettings
 from clickembed.operators.examples import examples_from_clicks
 from clickembed.operators.splits import Split
 from clickembed.plans import stored_training
 from clickembed.plans.datasets import DatasetPaths, Datasets, PreparationSettings, load_clicks, prepare_datasets
-from clickembed.plans.embeddings import logs_to_autoencoder, logs_to_skipgram
+from clickembed.plans.embeddings import CATALOG_TRAINING, catalog_autoencoder, logs_to_autoencoder, logs_to_skipgram
 from clickembed.plans.session_table import SessionTable
 from clickembed.plans.stored_training import Holdout
 from clickembed.session import build_session
@@ -52,6 +53,13 @@ def autoencoder(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train the autoencoder over every clicked item, long tail included. A stopped run goes on where it was."""
+    sources = args.start, args.end, args.item_log, args.content_table
+    history = catalog_autoencoder(spark, *sources, args.output, _training_settings(args), args.min_tokens).history
+    history.write.mode("overwrite").parquet(f"{args.output}/history")
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save both models from the train set of a prepared folder."""
     paths, skipgram_settings = DatasetPaths.under(args.datasets), SkipGramSettings(seed=args.seed)
@@ -119,16 +127,22 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--window", type=int, default=SkipGramSettings.window)
     options.add_argument("--min-occurrences", type=int, default=SkipGramSettings.min_occurrences)
 
-    def training_command(job: Callable, epochs: int, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def training_command(
+        job: Callable, defaults: TrainingSettings, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         subparser = command(job, described, *parents)
-        subparser.add_argument("--epochs", type=int, default=epochs)
-        subparser.add_argument("--batch-size", type=int, help=f"default: {BATCHES_PER_EPOCH} batches per epoch")
-        subparser.add_argument("--lookup", choices=LOOKUPS, default=TrainingSettings.lookup)
+        subparser.add_argument("--epochs", type=int, default=defaults.epochs)
+        usual_size = f"default: {defaults.batch_size or f'up to {BATCH_SIZE}'}"
+        subparser.add_argument("--batch-size", type=int, default=defaults.batch_size, help=usual_size)
+        subparser.add_argument("--lookup", choices=LOOKUPS, default=defaults.lookup)
         return subparser
 
-    training_command(autoencoder, TrainingSettings.epochs, batch, learning)
-    training_command(train, TrainingSettings.epochs, prepared)
-    options = training_command(validate, MAX_VALIDATED_EPOCHS, prepared)
+    training_command(autoencoder, TrainingSettings(), batch, learning)
+    options = training_command(catalog, CATALOG_TRAINING, batch)
+    options.add_argument("--min-tokens", type=int, default=PreparationSettings.min_tokens)
+    options.add_argument("--seed", type=int, default=Split.seed)
+    training_command(train, TrainingSettings(), prepared)
+    options = training_command(validate, TrainingSettings(epochs=MAX_VALIDATED_EPOCHS), prepared)
     options.add_argument("--holdout", type=float, default=Holdout.share, help="share of visitors to validate on")
 
     options = command(recommend, batch, described)

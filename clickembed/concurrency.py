@@ -19,10 +19,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 
 @contextmanager
-def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], None]]:
-    """Yield a function that starts an action and returns at once. Actions run one after another.
+def in_background(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Yield a function that starts some actions and returns at once. All actions run one after another.
 
-    Starting the next action, or leaving the block, waits for the last one and raises its error.
+    Starting the next ones, or leaving the block, waits for the last and raises the error that ended them.
     """
     running = []
 
@@ -30,9 +30,9 @@ def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]],
         if running:
             running.pop().result()
 
-    def start(action: Callable[[], Any]) -> None:
+    def start(*actions: Callable[[], Any]) -> None:
         wait()
-        running.append(pool.submit(_with_job_properties(spark, action)))
+        running.append(pool.submit(_with_job_properties(spark, lambda: [action() for action in actions])))
 
     with ThreadPoolExecutor(1) as pool:
         yield start

@@ -25,6 +25,9 @@ BROADCAST_BYTES = Limit("spark.clickembed.broadcastBytes", 64 * MIB)
 # Largest model or vector table that every Python worker holds whole; a larger one stays a table.
 MODEL_BYTES = Limit("spark.clickembed.modelBytes", 512 * MIB)
 
+# Most per-slot weights that a training step sends to its tasks; more stay on the executors, in blocks.
+STEP_BYTES = Limit("spark.clickembed.stepBytes", 4 * MIB)
+
 # Share of each side that one task holds when two large tables are multiplied tile by tile.
 TILE_BYTES = Limit("spark.clickembed.tileBytes", 32 * MIB)
 

@@ -4,6 +4,7 @@
 - ``checkpoint``: weights as a table.
 - ``model``, ``learner``: what a model and a model in training offer.
 - ``replicated``, ``sharded``, ``sharded_learner``: their two layouts on a cluster; ``loading`` picks one by size.
-- ``scoring``, ``latents``: what can be computed with a model.
-- ``batches``, ``training``, ``resuming``: epochs with early stopping, and runs that survive a restart.
+- ``slot_blocks``, ``tiled_step``: the resident state of the sharded layout, and the tasks of its steps.
+- ``batches``, ``training``: examples in batches, and epochs over them.
+- ``journal``, ``resuming``, ``early_stopping``: saved progress, and the runs that survive a stop with it.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists
-from clickembed.limits import MODEL_BYTES
+from clickembed.limits import MODEL_BYTES, STEP_BYTES
 from clickembed.models.autoencoder.adam import PARTS, AdamState
 from clickembed.models.autoencoder.checkpoint import check_shapes, collect_core, collect_parameters, slot_table
 from clickembed.models.autoencoder.learner import Learner, Objective
@@ -65,7 +65,7 @@ def fresh_learner(objective: Objective, widths: Widths, seed: int) -> Learner:
     """Random single-precision weights, the same in either layout, and zero moments."""
     n_slots = objective.n_slots
     core = random_core(widths, n_slots, seed)
-    if _fits_a_worker(objective, widths, np.float32):
+    if _travels_with_a_step(objective, widths, np.float32):
         slot_weights = unpack_slots(random_slots(widths, n_slots, np.arange(n_slots), seed))
         return ReplicatedLearner.of(objective, AdamState.at_rest(core | slot_weights).copy())
 
@@ -81,7 +81,7 @@ def restore_learner(objective: Objective, stored: DataFrame, dtype: type) -> Lea
     """Continue, in the given precision, from a saved state or from a plain checkpoint with zero moments."""
     has_moments = "part" in stored.columns
     tables = [stored.where(F.col("part") == part) for part in PARTS] if has_moments else [stored]
-    is_small = _fits_a_worker(objective, check_shapes(tables[0], objective.n_slots), dtype)
+    is_small = _travels_with_a_step(objective, check_shapes(tables[0], objective.n_slots), dtype)
     parts = [in_precision(collect_parameters(table) if is_small else collect_core(table), dtype) for table in tables]
     adam = AdamState(*parts, stored.select("steps").first()[0]) if has_moments else AdamState.at_rest(*parts)
     if is_small:
@@ -91,7 +91,7 @@ def restore_learner(objective: Objective, stored: DataFrame, dtype: type) -> Lea
     return ShardedLearner.of(objective, adam, reduce(partial(shuffle_join, on="slot"), packed))
 
 
-def _fits_a_worker(objective: Objective, widths: Widths, dtype: type) -> bool:
-    """Whether weights, moments and the content matrix together stay within the limit."""
-    values = len(PARTS) * widths.n_parameters(objective.n_slots) + objective.n_slots * widths.content
-    return values * np.dtype(dtype).itemsize <= MODEL_BYTES.of(objective.spark)
+def _travels_with_a_step(objective: Objective, widths: Widths, dtype: type) -> bool:
+    """Whether the weights that grow with the vocabulary are few enough to be sent out with every step."""
+    size = objective.n_slots * (2 * widths.hidden + 1) * np.dtype(dtype).itemsize
+    return size <= STEP_BYTES.of(objective.spark) and size + objective.content.bytes <= MODEL_BYTES.of(objective.spark)

@@ -48,7 +48,7 @@ class Autoencoder(ABC):
     def with_lookup(self, lookup: str) -> "Autoencoder":
         return replace(self, lookup=lookup)
 
-    def save(self, folder: str, **labels: float) -> None:
+    def save(self, folder: str, **labels: float | str) -> None:
         """Store the weights, with their lookup and any labels, and the vocabulary that gives their slots a meaning."""
         columns = {name: F.lit(value) for name, value in {"lookup": self.lookup, **labels}.items()}
         write_vocabulary(self.vocabulary.frame, f"{folder}/vocabulary")

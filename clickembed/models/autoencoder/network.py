@@ -67,7 +67,7 @@ class Cells(NamedTuple):
         slots = slots.to_numpy()
         return cls(len(active), rows, slots, slots if lookup == PER_ITEM else slots[np.searchsorted(rows, rows)])
 
-    def within(self, block: np.ndarray) -> "Cells":
+    def within(self, block: np.ndarray | range) -> "Cells":
         """The cells of a block of consecutive slots, numbered from its start."""
         inside = (self.slots >= block[0]) & (self.slots <= block[-1])
         return Cells(self.n_rows, self.rows[inside], self.slots[inside] - block[0], self.sources[inside])

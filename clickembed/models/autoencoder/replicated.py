@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from clickembed.models.autoencoder import network
 from clickembed.models.autoencoder.adam import AdamState
 from clickembed.models.autoencoder.batches import Batch
 from clickembed.models.autoencoder.checkpoint import from_parameters
-from clickembed.models.autoencoder.learner import Learner, Objective, Tally, census, noise_of
+from clickembed.models.autoencoder.learner import Learner, Objective, Tally, census, noise_of, pickled_once
 from clickembed.models.autoencoder.model import LATENT_FIELDS, Autoencoder, decoded_scores, latent_struct
 from clickembed.models.autoencoder.network import Cells, Latent, Parameters
 from clickembed.operators.ranking import Scores, Summary
@@ -76,26 +76,27 @@ class ReplicatedAutoencoder(Autoencoder):
 
 @dataclass(frozen=True)
 class ReplicatedLearner(Learner):
-    """Tasks get the weights and each slot's lift, and return only gradients; moments and ``content`` never move."""
+    """For a model so small that sending it out costs less than the exchanges of a sharded step.
+
+    Tasks get the weights and each slot's lift, and return only gradients; moments and ``content`` never move.
+    """
 
     content: np.ndarray
-    # The task's code travels by value, and pickling it anew would take a quarter of a small step.
-    pickled_task: bytes
 
     @classmethod
     def of(cls, objective: Objective, adam: AdamState) -> Learner:
         table = objective.content.frame.select("item_index", "embedding").toArrow().sort_by("item_index")
         content = to_matrix(table["embedding"], adam.weights["encoder.bias"].dtype)
-        return cls(objective, adam, content, cloudpickle.dumps(_sum_gradients))
+        return cls(objective, adam, content)
 
     def step(self, batch: Batch, seed: int | None = None) -> tuple[Learner, Tally]:
-        weights, task = self.adam.weights, self.pickled_task
+        weights, task = self.adam.weights, pickled_once(_sum_gradients)
         needed = {name: values for name, values in weights.items() if name != "content1.weights"}
         lifts = times_vector(self.content, network.lift_direction(weights))
         arguments = needed, lifts, self.objective.lookup, seed, self.adam.steps
         shared = self.objective.spark.sparkContext.broadcast(arguments)
         try:
-            sums = batch.sum(lambda batches: cloudpickle.loads(task)(batches, *shared.value))
+            sums = batch.sum(lambda batches: task(batches, *shared.value))
         finally:
             shared.destroy()
         if not sums:

@@ -1,10 +1,14 @@
 """Finding out how much work Spark does for a call."""
 
+import pickle
 import re
 import uuid
 from collections.abc import Callable
 
+import pytest
+from pyspark import RDD, SparkContext
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 
 def count_jobs(spark: SparkSession, call: Callable[[], object]) -> int:
@@ -18,6 +22,24 @@ def count_jobs(spark: SparkSession, call: Callable[[], object]) -> int:
     return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+def fetched_bytes(call: Callable[[], object]) -> int:
+    """The size of all results that the call brings back from the executors."""
+    sizes = []
+
+    def measured(fetch: Callable) -> Callable:
+        def fetch_and_measure(*arguments):
+            sizes.append(len(pickle.dumps(result := fetch(*arguments))))
+            return result
+
+        return fetch_and_measure
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in [(RDD, "collect"), (SparkContext, "runJob"), (DataFrame, "collect"), (DataFrame, "toArrow")]:
+            patch.setattr(owner, name, measured(getattr(owner, name)))
+        call()
+    return sum(sizes)
+
+
 def parquet_scans(spark: SparkSession, call: Callable[[], object]) -> list[tuple[str, int]]:
     """The description of every Parquet scan that the call runs, and the rows that it puts out."""
     store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()

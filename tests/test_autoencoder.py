@@ -3,10 +3,12 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from clickembed.limits import MODEL_BYTES, TILE_BYTES
-from clickembed.models.autoencoder import network, scoring, sharded_learner
+from clickembed.models.autoencoder import batches, network, scoring, sharded_learner, slot_blocks
+from clickembed.models.autoencoder.batches import Batch, given_batches
 from clickembed.models.autoencoder.checkpoint import (
     check_shapes,
     collect_core,
@@ -26,7 +28,7 @@ from clickembed.sources.staging import small_table
 from tests.builders import content_of, vocabulary_of
 from tests.comparison import assert_same_rows
 from tests.dense_autoencoder import DenseAutoencoder
-from tests.spying import count_jobs
+from tests.spying import count_jobs, fetched_bytes
 
 WIDTHS = Widths(content=5, item=4, hidden=6, latent=3)
 ACTIVES = [[1, 2, 9], [], [9], [3, 4], [1, 2, 9], list(range(1, 10)), [5, 6, 8]]
@@ -200,17 +202,61 @@ def test_no_examples_give_no_steps(spark, examples, vocabulary, content, tmp_pat
     assert ResumableRun(data, str(tmp_path)).fit_steps(2).history.collect() == []
 
 
-def test_a_sharded_step_takes_few_jobs_and_may_come_in_pieces(
+def assert_same_weights(learner, dense: DenseAutoencoder) -> None:
+    stepped = DenseAutoencoder.from_checkpoint(learner.checkpoint(), CONTENT)
+    for name, layer in dense.layers.items():
+        np.testing.assert_allclose(stepped.layers[name], layer, atol=1e-9)
+
+
+@pytest.mark.parametrize("lookup", LOOKUPS)
+def test_tiles_of_many_strips_equal_dense_adam(spark, examples, vocabulary, content, set_limits, monkeypatch, lookup):
+    set_limits(SHARDED | {TILE_BYTES: 1500})
+    monkeypatch.setattr(batches, "LANE_EXAMPLES", 2)
+    monkeypatch.setattr(sharded_learner, "LANES_PER_STRIP", 2)
+    monkeypatch.setattr(sharded_learner, "LANES_PER_TASK", 2)
+    dense = DenseAutoencoder.random(WIDTHS, CONTENT, lookup)
+    data = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content, carried=["id"])
+    learner = restore_learner(data.objective(TrainingSettings(WIDTHS, lookup)), dense.checkpoint(spark), np.float64)
+    with given_batches(data.examples, F.expr("IF(id < 6, 0, 2)"), 3) as deal:
+        assert [batch.n_lanes for batch in deal] == [3, 0, 1]
+        for batch in deal:
+            learner, _ = learner.step(batch)
+    dense.train_on([ACTIVES[:6], ACTIVES[6:]])
+    assert_same_weights(learner, dense)
+
+
+def test_a_sharded_step_is_one_job_that_reads_its_batch_once_and_fetches_no_example(
+    spark, vocabulary, content, set_limits, monkeypatch
+):
+    set_limits(SHARDED | {TILE_BYTES: 1500})
+    examples = spark.range(5001).withColumn("active", F.expr("sequence(1, CAST(1 + id % 9 AS INT))"))
+    data = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content, carried=["id"])
+    learner = data.fresh_learner(TrainingSettings(WIDTHS))
+    lanes_read, read = spark.sparkContext.accumulator(0), Batch.lanes
+    monkeypatch.setattr(Batch, "lanes", lambda batch: read(batch).map(lambda lane: lanes_read.add(1) or lane))
+    monkeypatch.setattr(SparkContext, "broadcast", None)
+
+    with given_batches(data.examples, F.sign("id"), 2) as (single, large):
+        assert (single.n_lanes, large.n_lanes) == (1, 40)
+        assert count_jobs(spark, lambda: learner.step(large)) == 1 and lanes_read.value == 40
+        assert 0 < fetched_bytes(lambda: learner.step(large)) < fetched_bytes(lambda: learner.step(single)) + 200
+
+
+def test_lost_blocks_are_recomputed_from_the_last_checkpoint(
     spark, examples, vocabulary, content, set_limits, monkeypatch
 ):
-    set_limits(SHARDED)
-    dense, settings = DenseAutoencoder.random(WIDTHS, CONTENT), TrainingSettings(WIDTHS)
+    set_limits(SHARDED | {TILE_BYTES: 1500})
+    monkeypatch.setattr(slot_blocks, "STEPS_BETWEEN_CHECKPOINTS", 3)
+    dense, written = DenseAutoencoder.random(WIDTHS, CONTENT), []
     data = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content)
-    learner = restore_learner(data.objective(settings), dense.checkpoint(spark), np.float64)
-    with data.batches(F.lit(0), 1, settings) as (batch,):
-        assert count_jobs(spark, lambda: learner.step(batch)) <= 6
-        monkeypatch.setattr(sharded_learner, "PIECE_EXAMPLES", 4)
-        stepped = DenseAutoencoder.from_checkpoint(learner.step(batch)[0].checkpoint(), CONTENT)
-    dense.train(ACTIVES, steps=1)
-    for name, layer in dense.layers.items():
-        np.testing.assert_allclose(stepped.layers[name], layer, atol=1e-9)
+    learner = restore_learner(data.objective(TrainingSettings(WIDTHS)), dense.checkpoint(spark), np.float64)
+    with given_batches(data.examples, F.lit(0), 1) as (batch,):
+        for step in range(1, 7):
+            learner, _ = learner.step(batch)
+            written.append(learner.blocks.state.isCheckpointed())
+            if step in (2, 5):
+                learner.blocks.state.unpersist(blocking=True)
+                learner.blocks.content.unpersist(blocking=True)
+    assert written == [False, False, True] * 2
+    dense.train(ACTIVES, steps=6)
+    assert_same_weights(learner, dense)
