@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickembed.concurrency import run_together
-from clickembed.models.skipgram_training import SkipGramSettings, train_vectors
-from clickembed.operators.coviews import cooccurrences, followers
-from clickembed.operators.joins import lookup_join
+from clickembed.models.huffman import CodeTree
+from clickembed.models.skipgram_training import SkipGramSettings, log_likelihoods, train_vectors
+from clickembed.operators.coviews import WINDOW, cooccurrences, followers
+from clickembed.operators.examples import index_narratives
+from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.operators.narratives import token_occurrences
 from clickembed.operators.neighbours import TIE_DECIMALS, nearest_neighbours
 from clickembed.operators.ordering import number_rows
@@ -72,16 +73,93 @@ class TokenVectors:
         )
 
 
-def fit_skipgram(narratives: DataFrame, settings: SkipGramSettings = SkipGramSettings()) -> TokenVectors:
-    """Learn a vector for every token that occurs often enough; without any, the model is empty.
+@dataclass(frozen=True)
+class ContextModel:
+    """The whole probability model: a code ``tree``, and a ``vector`` for each of its ``nodes``.
 
-    Every two tokens within the window of each other are a training pair, equal ones too, however long the
-    narrative and wherever it is cut into segments. Null tokens are skipped. One seed gives one result.
+    A node is a ``leaf`` with its ``token``, or an inner ``node``; its ``occurrences`` are summed over its leaves. The
+    chance of b beside a is the product, over b's ancestors, of sigmoid(d) for a branch 0 and sigmoid(-d) for a branch
+    1, where d is the dot product of the ancestor's vector and a's.
     """
-    sentences = narratives.withColumn("narrative", F.array_compact("narrative"))
-    tokens, pairs = run_together(
-        narratives.sparkSession,
-        lambda: stage(token_occurrences(narratives).where(F.col("occurrences") >= settings.min_occurrences)),
-        lambda: stage(cooccurrences(sentences, settings.window, with_repeats=True)),
-    )
-    return TokenVectors(train_vectors(tokens, pairs, settings), settings.width)
+
+    tree: CodeTree
+    nodes: Sized
+    width: int
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ContextModel":
+        nodes = stage(spark.read.parquet(path), width=F.max(F.size("vector")))
+        tree = _code_tree(nodes.frame.where(F.isnotnull("leaf")))
+        return cls(tree, nodes, nodes.stats["width"] or SkipGramSettings.width)
+
+    def save(self, path: str) -> None:
+        self.nodes.frame.write.mode("overwrite").parquet(path)
+
+    def tokens(self) -> TokenVectors:
+        """The leaves, which are all that embedding and comparing needs."""
+        leaves = self.nodes.subset(F.isnotnull("leaf"), (self.nodes.rows + 1) // 2)
+        return TokenVectors(leaves.narrowed(leaves.frame.select("token", "occurrences", "vector")), self.width)
+
+    def coded_nodes(self) -> DataFrame:
+        """Each node with its ``code``, the path to it. Fewer than two tokens leave nothing to choose, and no rows."""
+        code = self.tree.code(F.col("leaf"), F.col("node")).alias("code")
+        return self.nodes.frame.where(F.lit(self.nodes.rows > 1)).select(code, "token", "occurrences", "vector")
+
+    def gains(self, narratives: DataFrame, window: int = WINDOW) -> DataFrame:
+        """How well each known ``token`` predicts its ``n_pairs`` known neighbours in other narratives.
+
+        ``log_likelihood`` is the mean log chance of a neighbour, and ``gain`` its lead over guessing by popularity.
+        """
+        leaves = self.nodes.frame.where(F.isnotnull("leaf")).select("leaf", "token", "occurrences")
+        leaves = stage(leaves, total=F.sum("occurrences"))
+        pairs = materialise(_leaf_pairs(narratives, leaves, window))
+        modelled = log_likelihoods(self.nodes, self.width, _cells(pairs, self.tree))
+
+        log_share = F.ln(F.col("occurrences") / leaves.stats["total"]).alias("log_share")
+        shares = leaves.narrowed(leaves.frame.select(F.col("leaf").alias("partner"), log_share))
+        sums = F.sum("n_pairs").alias("n_pairs"), F.sum(F.col("n_pairs") * F.col("log_share")).alias("guessed")
+        guessed = lookup_join(pairs, shares, "partner").groupBy("leaf").agg(*sums)
+        return lookup_join(shuffle_join(guessed, modelled, "leaf"), leaves, "leaf").selectExpr(
+            "token",
+            "n_pairs",
+            "log_likelihood / n_pairs AS log_likelihood",
+            "(log_likelihood - guessed) / n_pairs AS gain",
+        )
+
+
+def fit_context_model(narratives: DataFrame, settings: SkipGramSettings = SkipGramSettings()) -> ContextModel:
+    """Learn from every occurrence of the tokens that occur often enough; without any, the model is empty.
+
+    The other tokens, and nulls, are taken out first. Every two that then stand within the window of each other are a
+    training pair, equal ones too, however long the narrative and wherever it is cut into segments.
+    """
+    frequent = materialise(token_occurrences(narratives).where(F.col("occurrences") >= settings.min_occurrences))
+    leaves, tree = stage(number_rows(frequent, [F.desc("occurrences"), "token"], "leaf", 0)), _code_tree(frequent)
+    inner = tree.with_ancestors(leaves.frame, "leaf").groupBy("node").agg(F.sum("occurrences").alias("occurrences"))
+    nodes = leaves.frame.unionByName(inner, allowMissingColumns=True)
+    cells = _cells(_leaf_pairs(narratives, leaves, settings.window), tree)
+    return ContextModel(tree, train_vectors(nodes, leaves.rows, cells, settings), settings.width)
+
+
+def fit_skipgram(narratives: DataFrame, settings: SkipGramSettings = SkipGramSettings()) -> TokenVectors:
+    """The token vectors of :func:`fit_context_model`."""
+    return fit_context_model(narratives, settings).tokens()
+
+
+def _code_tree(tokens: DataFrame) -> CodeTree:
+    return CodeTree.of(tokens.groupBy("occurrences").count().collect())
+
+
+def _leaf_pairs(narratives: DataFrame, leaves: Sized, window: int) -> DataFrame:
+    """``n_pairs`` for each ``leaf`` and ``partner`` leaf."""
+    vocabulary = leaves.narrowed(leaves.frame.selectExpr("token AS item_token", "leaf + 1 AS item_index"))
+    known = index_narratives(narratives, vocabulary).withColumn("narrative", F.col("indices"))
+    pairs = cooccurrences(known, window, with_repeats=True)
+    return pairs.selectExpr("token - 1 AS leaf", "partner - 1 AS partner", "n_pairs")
+
+
+def _cells(pairs: DataFrame, tree: CodeTree) -> Sized:
+    # A pair fans out into its path only after this shuffle. A leaf has at most one pair per token.
+    paths = tree.with_ancestors(pairs.repartition("leaf"), "partner")
+    zeros = F.sum(F.col("n_pairs") * (1 - F.col("branch"))).alias("n_zeros")
+    return stage(paths.groupBy("leaf", "node").agg(F.sum("n_pairs").alias("n_pairs"), zeros))

@@ -1,14 +1,17 @@
-"""Skip-gram with negative sampling, on vectors that are partitioned by token and never copied or averaged.
+"""Skip-gram with a hierarchical softmax, on vectors that are partitioned and never copied or averaged.
 
-Tokens are hashed into blocks, and each token has an input and a context vector. In one *turn*, every task holds one
-block of input vectors and a different block of context vectors, and descends on just the pairs between those two.
-No two tasks share a vector, so the result is that of one sequential descent in some order. The context blocks then
-move on by one task (stratified SGD: Gemulla et al., 2011).
+A token predicts a neighbour by the branches on the neighbour's path through a Huffman tree. The likelihood of a corpus
+therefore depends only on its *cells*: how often a token's neighbours reach an inner node, and how often they take its
+branch 0. Every occurrence counts in those in full, while the work of the fit stops growing once few cells are new.
+
+Tokens and inner nodes are hashed into blocks. In one *turn*, every task holds one block of each and descends on just
+the cells between the two. No two tasks share a vector, so the result is that of one sequential descent in some order.
+The node blocks then move on by one task (stratified SGD: Gemulla et al., 2011).
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickembed.functions.arrays import contiguous, to_lists, to_matrix
+from clickembed.functions.arrays import to_lists, to_matrix
 from clickembed.functions.draws import DEFAULT_SEED, bucket, normal_rows
 from clickembed.limits import TILE_BYTES
 from clickembed.operators.coviews import WINDOW
@@ -24,124 +27,149 @@ from clickembed.operators.sums import Batches
 from clickembed.sources.folders import new_folder, release_folder
 from clickembed.sources.staging import Sized, materialise, replace_partitioned, stage
 
-NEGATIVES = 5
-NOISE_POWER = 0.75
+# A pass is spread over cycles through the blocks and, within them, sweeps. Each takes an equal share of every cell.
+CYCLES_PER_EPOCH, MIN_SWEEPS_PER_EPOCH = 2, 96
 
-# A pass is spread over this many cycles through the blocks, each taking an equal share of every pair's count.
-CYCLES_PER_EPOCH = 2
+# Over a pass, the rates of all a vector's pairs add up to less than this. A rare vector learns each pair at the full
+# rate. A frequent one weighs all its pairs alike at a lower rate, so more data sharpens its direction but cannot drive
+# it into fitting noise.
+MAX_SUMMED_RATE = 60.0
 
-# Within a cycle, a pair's share is applied in at most this many updates, however frequent the pair is.
-MAX_UPDATES_PER_PAIR = 4
+# A further block pays for its turns once every task still has this many cells in each.
+CELLS_PER_TASK = 1 << 15
 
-MIN_BLOCKS = 3
-_BATCH_PAIRS, _MIN_BATCHES = 256, 16
-_INITIAL_LENGTH = 0.1
+_MIN_BLOCKS = 2
+_BATCH_TOKENS = 128
+_INITIAL_LENGTH = 0.3
 _TURNS_BETWEEN_CHECKPOINTS = 8
 
-_VECTORS = "token string, occurrences bigint, is_context boolean, vector array<float>"
-
 
 @dataclass(frozen=True)
 class SkipGramSettings:
+    """By default the number of ``blocks`` follows the work and the cores. Set it for equal vectors on any cluster."""
+
     width: int = 300
     window: int = WINDOW
     min_occurrences: int = 20
     epochs: int = 1
     learning_rate: float = 0.025
     seed: int = DEFAULT_SEED
+    blocks: int | None = None
+
+
+def block_count(n_tokens: int, width: int, cells: Sized) -> int:
+    """Enough blocks to keep a task's vectors and cells within a tile, and more while work and cores allow."""
+    spark = cells.frame.sparkSession
+    needed = max(8 * width * n_tokens / TILE_BYTES.of(spark), math.sqrt(cells.bytes / TILE_BYTES.of(spark)))
+    useful = min(math.sqrt(cells.rows / CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return math.ceil(max(_MIN_BLOCKS, needed, useful))
 
 
-def train_vectors(tokens: Sized, pairs: Sized, settings: SkipGramSettings) -> Sized:
-    """Add the learned ``vector`` to ``token`` and ``occurrences``, from ``token``, ``partner`` and ``n_pairs``.
+def train_vectors(nodes: DataFrame, n_tokens: int, cells: Sized, settings: SkipGramSettings) -> Sized:
+    """Add the learned ``vector`` to each ``leaf`` and inner ``node`` of a tree, which have their ``occurrences``.
 
-    Pairs with other tokens are ignored. There are as many blocks as keep a task's vectors and pairs within a tile.
+    ``cells`` has a ``leaf``, a ``node``, the ``n_pairs`` that reach it and the ``n_zeros`` that take branch 0.
     """
-    spark = tokens.frame.sparkSession
-    vector_tiles, pair_tiles = (size / TILE_BYTES.of(spark) for size in (4 * settings.width * tokens.rows, pairs.bytes))
-    n_blocks = max(MIN_BLOCKS, math.ceil(vector_tiles), math.ceil(math.sqrt(pair_tiles)))
-    block = bucket(n_blocks, "token")
-    dealt = pairs.frame.withColumn("shift", F.pmod(bucket(n_blocks, "partner") - block, F.lit(n_blocks)))
+    spark, n_blocks = nodes.sparkSession, settings.blocks or block_count(n_tokens, settings.width, cells)
+    leaf_block, node_block = bucket(n_blocks, "leaf"), bucket(n_blocks, "node")
+    dealt = cells.frame.withColumn("shift", F.pmod(node_block - leaf_block, F.lit(n_blocks)))
+    n_sweeps = math.ceil(MIN_SWEEPS_PER_EPOCH / (CYCLES_PER_EPOCH * n_blocks))
 
-    folder = new_folder(spark, "pairs")
+    folder = new_folder(spark, "cells")
     try:
         stored = replace_partitioned(dealt.hint("rebalance", "shift"), folder, "shift")
-        vectors, n_turns = _random_vectors(tokens.frame, settings), settings.epochs * CYCLES_PER_EPOCH * n_blocks
+        vectors, n_turns = _with_random_vectors(nodes, settings), settings.epochs * CYCLES_PER_EPOCH * n_blocks
         for turn in range(n_turns):
-            task = F.when(F.col("is_context"), F.pmod(block - turn, F.lit(n_blocks))).otherwise(block)
-            rows = vectors.unionByName(stored.where(F.col("shift") == turn % n_blocks), allowMissingColumns=True)
-            rate = settings.learning_rate * (1 - turn / n_turns)
-            vectors = rows.repartitionById(n_blocks, task).mapInArrow(_turn(rate, (settings.seed, turn)), _VECTORS)
-            if (turn + 1) % _TURNS_BETWEEN_CHECKPOINTS == 0:
+            if turn and turn % _TURNS_BETWEEN_CHECKPOINTS == 0:
                 vectors = materialise(vectors)
-        return stage(vectors.where(~F.col("is_context")).drop("is_context"))
+            task = F.nvl2("leaf", leaf_block, F.pmod(node_block - turn, F.lit(n_blocks)))
+            rows = vectors.unionByName(stored.where(F.col("shift") == turn % n_blocks), allowMissingColumns=True)
+            share = (1 - turn / n_turns) / (CYCLES_PER_EPOCH * n_sweeps)
+            descend = partial(_descend, columns=vectors.columns, n_sweeps=n_sweeps, share=share, settings=settings)
+            vectors = rows.repartitionById(n_blocks, task).mapInArrow(descend, vectors.schema.toNullable())
+        return stage(vectors)
     finally:
         release_folder(spark, folder)
 
 
-def _random_vectors(tokens: DataFrame, settings: SkipGramSettings) -> DataFrame:
+def log_likelihoods(vectors: Sized, width: int, cells: Sized) -> DataFrame:
+    """Per ``leaf``, the ``log_likelihood`` of all the pairs in its cells."""
+
+    def on_tile(rows: pa.Table) -> pa.Table:
+        tile = _Tile(rows)
+        sums = np.zeros(len(tile.inputs))
+        for batch in tile.batches:
+            logits, (pairs, zeros) = tile.inputs[batch.rows] @ tile.outputs[batch.columns].T, batch.counts()
+            terms = zeros * np.logaddexp(0, -logits) + (pairs - zeros) * np.logaddexp(0, logits)
+            sums[batch.rows] = -terms.sum(axis=1, dtype=np.float64)
+        return pa.table({"leaf": tile.leaves["leaf"], "log_likelihood": sums})
+
+    n_blocks = block_count(vectors.rows // 2, width, cells)
+    rows = vectors.frame.select("leaf", "node", "vector").unionByName(cells.frame, allowMissingColumns=True)
+    for name in ("leaf", "node"):
+        # A cell lies in one tile. A vector lacks one of the two numbers, and meets every block of that side.
+        blocks = F.nvl2(name, F.array(bucket(n_blocks, name)), F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        rows = rows.withColumn(f"{name}_block", F.explode(blocks))
+    terms = rows.groupBy("leaf_block", "node_block").applyInArrow(on_tile, "leaf int, log_likelihood double")
+    return terms.groupBy("leaf").agg(F.sum("log_likelihood").alias("log_likelihood"))
+
+
+def _with_random_vectors(nodes: DataFrame, settings: SkipGramSettings) -> DataFrame:
     @F.arrow_udf("array<float>")
     def draw(keys: pa.Array) -> pa.Array:
         values = normal_rows(keys.to_numpy(), settings.width, settings.seed)
         return to_lists((values * _INITIAL_LENGTH / math.sqrt(settings.width)).astype(np.float32))
 
-    both = tokens.select("token", "occurrences", F.explode(F.lit([False, True])).alias("is_context"))
-    return both.withColumn("vector", draw(F.xxhash64("token", "is_context")))
+    return nodes.withColumn("vector", draw(F.xxhash64("token", "node")))
+
+
+class _Batch:
+    """The cells of a few tokens, laid out over just the ``rows`` and ``columns`` of vectors that they use."""
 
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, *counts: np.ndarray):
+        (self.rows, row), (self.columns, column) = (np.unique(side, return_inverse=True) for side in (rows, columns))
+        self._places, self._counts = row * len(self.columns) + column, np.array(counts, np.float32)
 
-def _turn(rate: float, seeds: tuple[int, int]) -> Callable[[Batches], Batches]:
-    def descend(batches: Batches) -> Batches:
-        if not (batches := list(batches)):
-            return
+    def counts(self) -> np.ndarray:
+        """The pairs and the zeros, as two dense matrices."""
+        dense = np.zeros((2, len(self.rows) * len(self.columns)), np.float32)
+        dense[:, self._places] = self._counts
+        return dense.reshape(2, len(self.rows), -1)
+
+
+class _Tile:
+    """A block of ``leaves`` with their vectors as ``inputs``, one of ``nodes`` as ``outputs``, and the cells between."""
+
+    def __init__(self, rows: pa.Table):
         # Sorting makes the order of the updates the same when the task is retried.
-        rows = pa.Table.from_batches(batches).sort_by([("token", "ascending"), ("partner", "ascending")])
-        sides = [rows.filter(pc.field("is_context") == is_context) for is_context in (False, True)]
-        inputs, contexts = (to_matrix(side["vector"], np.float32).copy() for side in sides)
-        places = [pc.index_in(rows[name], contiguous(side["token"])) for name, side in zip(("token", "partner"), sides)]
-        pairs = pa.table([*places, rows["n_pairs"]], ["centre", "context", "count"]).drop_null()
-        centre, context, count = (column.to_numpy() for column in pairs.columns)
-
-        n_updates = np.minimum(np.ceil(count / CYCLES_PER_EPOCH), MAX_UPDATES_PER_PAIR).astype(int)
-        weights = count / (CYCLES_PER_EPOCH * n_updates)
-        # A batch holds contexts by their frequency; this turns them into the smoothed noise distribution.
-        damping = sides[1]["occurrences"].to_numpy() ** (NOISE_POWER - 1)
-        order = np.random.default_rng(seeds).permutation(np.repeat(np.arange(len(count)), n_updates))
-        for batch in filter(len, np.array_split(order, max(_MIN_BATCHES, len(order) // _BATCH_PAIRS))):
-            _update(inputs, contexts, centre[batch], context[batch], weights[batch], damping, rate)
-
-        for side, matrix in zip(sides, (inputs, contexts)):
-            labels = side.select(["token", "occurrences", "is_context"])
-            yield from labels.append_column("vector", to_lists(matrix)).to_batches()
-
-    return descend
-
-
-def _update(
-    inputs: np.ndarray,
-    contexts: np.ndarray,
-    centre: np.ndarray,
-    context: np.ndarray,
-    weights: np.ndarray,
-    damping: np.ndarray,
-    rate: float,
-) -> None:
-    """One step on weighted pairs, in place. The batch's contexts serve as the negatives of all its centres.
-
-    Each vector's step is shortened by the curvature of its loss, which keeps it stable under any weight.
-    """
-    (rows, row), (columns, column) = np.unique(centre, return_inverse=True), np.unique(context, return_inverse=True)
-    seen = np.bincount(row * len(columns) + column, weights, len(rows) * len(columns))
-    seen = seen.reshape(len(rows), -1).astype(np.float32)
-    noise = seen.sum(axis=0) * damping[columns].astype(np.float32)
-    trials = seen + np.outer(NEGATIVES * seen.sum(axis=1), noise / noise.sum())
-
-    u, v = inputs[rows], contexts[columns]
-    # The logit is shifted by the odds of a true pair, so that vectors need not share a direction to express them.
-    chance = 0.5 + 0.5 * np.tanh((u @ v.T - math.log(NEGATIVES)) / 2)
-    slope, curvature = seen - trials * chance, trials * chance * (1 - chance)
-    inputs[rows] += _step(slope, curvature, v, rate)
-    contexts[columns] += _step(slope.T, curvature.T, u, rate)
-
-
-def _step(slope: np.ndarray, curvature: np.ndarray, others: np.ndarray, rate: float) -> np.ndarray:
-    stiffness = 1 / rate + curvature @ np.square(others).sum(axis=1) + np.abs(slope).sum(axis=1)
-    return slope @ others / stiffness[:, None]
+        rows = rows.sort_by([("leaf", "ascending"), ("node", "ascending")])
+        self.leaves, self.nodes = (rows.filter(pc.field(absent).is_null()) for absent in ("node", "leaf"))
+        self.inputs, self.outputs = (to_matrix(side["vector"], np.float32).copy() for side in (self.leaves, self.nodes))
+        leaf, node, *counts = (c.to_numpy() for c in rows.select(["leaf", "node", "n_pairs", "n_zeros"]).drop_null())
+        row, column = np.searchsorted(self.leaves["leaf"], leaf), np.searchsorted(self.nodes["node"], node)
+        cuts = np.flatnonzero(np.diff(row // _BATCH_TOKENS)) + 1
+        parts = zip(*(np.split(values, cuts) for values in (row, column, *counts)))
+        self.batches = [_Batch(*part) for part in parts if len(row)]
+
+
+def _descend(batches: Batches, columns: list[str], n_sweeps: int, share: float, settings: SkipGramSettings) -> Batches:
+    """One turn of one task. Each sweep learns from a ``share`` of the counts, which falls to nothing over the run."""
+    if not (batches := list(batches)):
+        return
+    tile = _Tile(pa.Table.from_batches(batches))
+    n_pairs = (2 * settings.window * side["occurrences"].to_numpy() for side in (tile.leaves, tile.nodes))
+    input_rates, output_rates = (share / (1 / settings.learning_rate + pairs / MAX_SUMMED_RATE) for pairs in n_pairs)
+    for batch in tile.batches * n_sweeps:
+        inputs, outputs, (pairs, zeros) = tile.inputs[batch.rows], tile.outputs[batch.columns], batch.counts()
+        chance = 0.5 + 0.5 * np.tanh(inputs @ outputs.T / 2)
+        slope, curvature = zeros - pairs * chance, pairs * chance * (1 - chance)
+        tile.inputs[batch.rows] += _step(slope, curvature, outputs, input_rates[batch.rows])
+        tile.outputs[batch.columns] += _step(slope.T, curvature.T, inputs, output_rates[batch.columns])
+    for side, matrix in ((tile.leaves, tile.inputs), (tile.nodes, tile.outputs)):
+        yield from side.drop_columns("vector").append_column("vector", to_lists(matrix)).select(columns).to_batches()
+
+
+def _step(slope: np.ndarray, curvature: np.ndarray, others: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Each vector's step, shortened by the curvature of its loss, which keeps it stable under any counts."""
+    stiffness = 1 / rates + curvature @ np.square(others).sum(axis=1) + np.abs(slope).sum(axis=1)
+    return slope @ others / stiffness[:, None].astype(others.dtype)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import token_item_id
 from clickembed.models.autoencoder import scoring
+from clickembed.models.autoencoder.early_stopping import fit_validated
 from clickembed.models.autoencoder.loading import load_autoencoder
 from clickembed.models.autoencoder.model import project_items
 from clickembed.models.autoencoder.network import Widths
 from clickembed.models.autoencoder.resuming import ResumableRun
-from clickembed.models.autoencoder.training import TrainingSettings, fit, fit_validated
+from clickembed.models.autoencoder.training import TrainingSettings, fit
 from clickembed.models.cold_start import predict_from_content
 from clickembed.models.evaluation import TOP_K
-from clickembed.models.skipgram import SkipGramSettings, TokenVectors, fit_skipgram
+from clickembed.models.skipgram import SkipGramSettings, TokenVectors, fit_context_model, fit_skipgram
 from clickembed.operators.content import item_vectors
 from clickembed.operators.examples import multi_hot, slots_by_item_id
 from clickembed.operators.joins import shuffle_join
@@ -37,8 +38,8 @@ SKIPGRAM_TRIALS = [
     SkipGramSettings(width=100, epochs=2),
 ]
 AUTOENCODER_TRIALS = [
-    TrainingSettings(widths, epochs=epochs, batches_per_epoch=batches)
-    for widths, batches in [(Widths(), 8), (Widths(), 32), (Widths(hidden=128, latent=10), 32)]
+    TrainingSettings(widths, epochs=epochs, batch_size=batch_size)
+    for widths, batch_size in [(Widths(), 512), (Widths(), None), (Widths(hidden=128, latent=10), None)]
     for epochs in (5, 10)
 ]
 
@@ -48,6 +49,17 @@ def word2vec_item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return _skipgram(spark, data_dir).table.frame
 
 
+def word2vec_context_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip-gram as a whole probability model: every node of its code tree, with its vector."""
+    return fit_context_model(tables.archive(spark, data_dir, "train")).coded_nodes()
+
+
+def word2vec_context_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token, how much better than popularity that model predicts its neighbours in the validation narratives."""
+    train, validation = (tables.archive(spark, data_dir, fold) for fold in ("train", "validation"))
+    return fit_context_model(train).gains(validation)
+
+
 def word2vec_session_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every narrative as the mean of its tokens' skip-gram vectors."""
     embedded = _skipgram(spark, data_dir).embed(tables.archive(spark, data_dir))
@@ -90,6 +102,13 @@ def logs_to_vae(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.logs_to_autoencoder(spark, tables.START, tables.END, log, content_table, folder)
 
 
+def train_catalog_vae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the autoencoder over every clicked item in small batches, and save it; the loss of each batch."""
+    log, folder = tables.path(data_dir, "item_views"), new_folder(spark, "catalog-run")
+    content_table = tables.content_table(spark, data_dir)
+    return embeddings.catalog_autoencoder(spark, tables.START, tables.END, log, content_table, folder).history
+
+
 def fit_vae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the autoencoder for fixed epochs and save it; each epoch's mean losses."""
     model, history = fit(_folds(spark, data_dir).training_set())
