@@ -25,7 +25,8 @@ from clickembed.sources.datasets import (
 )
 from clickembed.sources.event_logs import Paths, read_event_log
 from clickembed.sources.schemas import SEGMENT, SESSION_KEY
-from clickembed.sources.staging import materialise, replace_partitioned
+from clickembed.sources.snapshots import Snapshots
+from clickembed.sources.staging import Sized, materialise, replace_partitioned
 
 logger = logging.getLogger(__name__)
 
@@ -69,6 +70,16 @@ class Datasets:
     paths: DatasetPaths
     segmented: bool = True
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Datasets":
+        """The last version that was published in a folder or, if none was, the outputs that lie directly in it."""
+        record = Snapshots(spark, folder).record()
+        return cls.of_record(spark, folder, record) if record else cls(spark, DatasetPaths.under(folder))
+
+    @classmethod
+    def of_record(cls, spark: SparkSession, folder: str, record: dict) -> "Datasets":
+        return cls(spark, DatasetPaths.under(f"{folder}/{record['name']}"), record["segmented"])
+
     def vocabulary(self) -> DataFrame:
         return read_vocabulary(self.spark, self.paths.vocabulary)
 
@@ -90,10 +101,15 @@ class Datasets:
             F.when(F.bool_or(on_a_side), tokens(on_a_side)).alias("side_narrative"),
         )
 
-    def vocabulary_usage(self) -> DataFrame:
-        """The vocabulary with each item's ``n_tokens`` and ``n_narratives`` in the set of all sessions."""
-        usage = token_statistics(self.narratives(ALL)).toDF("item_token", "n_tokens", "n_narratives")
-        return self.vocabulary().join(usage, "item_token", "left").fillna(0, ["n_tokens", "n_narratives"])
+    def vocabulary_usage(self, by_side: bool = False) -> DataFrame:
+        """The vocabulary with each item's ``n_tokens`` and ``n_narratives`` in the set of all sessions.
+
+        ``by_side`` adds ``n_train`` and ``n_test``, the narratives that hold the item in those sets.
+        """
+        usages = [token_statistics(self.narratives(ALL)).toDF("item_token", "n_tokens", "n_narratives")]
+        for side in (TRAIN, TEST) if by_side else ():
+            usages.append(token_statistics(self.narratives(side)).drop("occurrences").toDF("item_token", f"n_{side}"))
+        return reduce(partial(DataFrame.join, on="item_token", how="left"), usages, self.vocabulary()).fillna(0)
 
 
 def load_clicks(
@@ -114,30 +130,64 @@ def prepare_datasets(
 ) -> tuple[Datasets, Funnel]:
     """Write the vocabulary and the all, train and test narratives of a date range, and report their sizes.
 
-    Every output is a pure function of the log and replaces what its folder held, so a stopped run is
-    repaired by running it again. The log is read to count items, to count sessions, and to collect the long
-    sessions; the sides are cut from those.
+    Every output is a pure function of the log and replaces what its folder held, so a stopped run is repaired by
+    running it again; for readers that must not see it half done, use :func:`publish_datasets`. The log is read to
+    count items, to count sessions, and to collect the long sessions; the sides are cut from those.
     """
     clicks = load_clicks(spark, start, end, item_logs)
     n_items, popular = item_funnel(clicks, settings.min_visitors)
     kept = clicks_on(clicks, popular)
     counts = materialise(count_session_clicks(kept, "visitor_id"))
-    narratives, n_popular_items, n_visitors = run_together(
+    (datasets, set_sizes), n_visitors = run_together(
         spark,
-        lambda: materialise(build_narratives(kept, settings.min_tokens, counts=counts)),
-        lambda: write_vocabulary(number_items(popular.frame), paths.vocabulary),
+        lambda: write_datasets(kept, popular, counts, paths, settings),
         counts.select("visitor_id").distinct().count,
     )
-    datasets = Datasets(spark, paths, SEGMENT in narratives.columns)
+    funnel = Funnel(n_items, popular.rows, n_visitors, *set_sizes)
+    logger.info("prepared %s to %s: %s", start, end, funnel)
+    return datasets, funnel
+
+
+def publish_datasets(
+    spark: SparkSession,
+    start: Day,
+    end: Day,
+    item_logs: Paths,
+    folder: str,
+    settings: PreparationSettings = PreparationSettings(),
+) -> tuple[Datasets, Funnel]:
+    """:func:`prepare_datasets` as one commit: :meth:`Datasets.open` finds all four new outputs, or all four old ones.
+
+    Runs take turns between two subfolders, so the outputs that a reader has opened last until the run after next.
+    """
+    snapshots = Snapshots(spark, folder)
+    version = max(snapshots.versions(), default=0) + 1
+    name = f"sets-{'ab'[version % 2]}"
+    datasets, funnel = prepare_datasets(spark, start, end, item_logs, DatasetPaths.under(f"{folder}/{name}"), settings)
+    snapshots.commit(version, {"name": name, "segmented": datasets.segmented, **funnel._asdict()})
+    return datasets, funnel
+
+
+def write_datasets(
+    clicks: DataFrame, items: Sized, counts: DataFrame, paths: DatasetPaths, settings: PreparationSettings
+) -> tuple[Datasets, list[int]]:
+    """Write the four outputs from the clicks on the given items; also returns the sessions in all, train and test.
+
+    ``counts`` are those of :func:`count_session_clicks`, and may include clicks on other items.
+    """
+    spark = clicks.sparkSession
+    narratives, _ = run_together(
+        spark,
+        lambda: materialise(build_narratives(clicks, settings.min_tokens, counts=counts)),
+        lambda: write_vocabulary(number_items(items.frame), paths.vocabulary),
+    )
 
     def write(name: str) -> int:
         chosen = narratives if name == ALL else side_narratives(narratives, name, settings.split, settings.min_tokens)
         return write_narratives(chosen, getattr(paths, name))
 
     set_sizes = run_together(spark, *[partial(write, name) for name in (ALL, TRAIN, TEST)])
-    funnel = Funnel(n_items, n_popular_items, n_visitors, *set_sizes)
-    logger.info("prepared %s to %s: %s", start, end, funnel)
-    return datasets, funnel
+    return Datasets(spark, paths, SEGMENT in narratives.columns), set_sizes
 
 
 def prepare_unsplit(

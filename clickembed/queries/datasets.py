@@ -9,6 +9,7 @@ from clickembed.operators.popularity import clicks_on, keep_popular, popular_ite
 from clickembed.operators.sessions import join_segments, keep_long
 from clickembed.plans import datasets
 from clickembed.plans.audits import tokenize_strictly
+from clickembed.plans.rolling import WINDOW_DAYS, RollingDatasets
 from clickembed.plans.session_table import SessionTable
 from clickembed.queries import shared_sql as sql
 from clickembed.queries import tables
@@ -19,16 +20,16 @@ from clickembed.sources.schemas import N_SEGMENTS, SEGMENT, SESSION_KEY
 from clickembed.sources.staging import small_table
 
 BACKFILL_START = "2024-04-01"
-DAILY_MERGES = ("2024-05-28", "2024-05-29", "2024-05-30", "2024-05-31")
+LAST_DAYS = ("2024-05-28", "2024-05-29", "2024-05-30", "2024-05-31")
 
 _SEGMENT_KEY = [*SESSION_KEY, SEGMENT, N_SEGMENTS]
 _EVENT_ORDER = "ORDER BY " + ", ".join(f"{field} NULLS FIRST" for field in narratives.EVENT_ORDER)
 _EVENTS = f"list(struct_pack(item_id, location_id, location_type, event_name) {_EVENT_ORDER})"
 
 
-def prepared_month(spark: SparkSession, data_dir: str) -> tuple[datasets.Datasets, datasets.Funnel]:
-    paths = datasets.DatasetPaths.under(new_folder(spark, "datasets"))
-    return datasets.prepare_datasets(spark, tables.START, tables.END, tables.path(data_dir, "item_views"), paths)
+def prepared_month(spark: SparkSession, data_dir: str, *further_logs: str) -> tuple[datasets.Datasets, datasets.Funnel]:
+    logs = [tables.path(data_dir, name) for name in ("item_views", *further_logs)]
+    return datasets.publish_datasets(spark, tables.START, tables.END, logs, new_folder(spark, "datasets"))
 
 
 def prepare_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,30 @@ LEFT JOIN (SELECT ({sql.KEY}) AS session, unnest(narrative) AS item_token FROM n
 GROUP BY ALL"""
 
 
+def publish_rolling_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a four-week window on each of the month's last days; every version's items and their use."""
+    rolling = RollingDatasets(spark, new_folder(spark, "rolling-datasets"))
+    for day in LAST_DAYS:
+        rolling.publish(day, WINDOW_DAYS, tables.path(data_dir, "item_views"))
+    return rolling.vocabulary_history()
+
+
+ROLLING_VOCABULARIES_SQL = " UNION ALL ".join(
+    f"""(
+WITH {sql.ITEM_EVENTS},
+clicks AS (FROM item_events WHERE date > DATE '{day}' - {WINDOW_DAYS} AND date <= DATE '{day}' AND item_id > 0),
+{sql.POPULAR}, {sql.NARRATIVES}, {sql.SIDES},
+tokens AS (
+    SELECT ({sql.KEY}) AS session, 'all' AS side, unnest(narrative) AS item_token FROM narratives
+    UNION ALL SELECT ({sql.KEY}), side, unnest(side_narrative) FROM side_narratives)
+SELECT DATE '{day}' AS end_date, item_token, item_index, count(session) FILTER (side = 'all') AS n_tokens,
+    count(DISTINCT session) FILTER (side = 'all') AS n_narratives,
+    count(DISTINCT session) FILTER (side = 'train') AS n_train, count(DISTINCT session) FILTER (side = 'test') AS n_test
+FROM vocabulary LEFT JOIN tokens USING (item_token) GROUP BY ALL)"""
+    for day in LAST_DAYS
+)
+
+
 def preparation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of a preparation run, without running it."""
     return profiles.preparation_counts(tables.clicks(spark, data_dir))
@@ -196,7 +221,7 @@ MIXED_NARRATIVES_WITH_EVENTS_SQL = f"SELECT * EXCLUDE (n_tokens) FROM {_MIXED_SE
 def upsert_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A session table built up to one day and then brought forward day by day."""
     sessions, log = SessionTable(spark, new_folder(spark, "session-table")), tables.log(spark, data_dir, "item_views")
-    for day in DAILY_MERGES:
+    for day in LAST_DAYS:
         sessions.merge_days(log, tables.START, day)
     return sessions.narratives().drop("last_seen")
 

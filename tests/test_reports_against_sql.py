@@ -31,6 +31,7 @@ REPORTS = [
     (vocabularies.token_frequencies, vocabularies.TOKEN_FREQUENCIES_SQL),
     (datasets.prepare_datasets, datasets.SESSIONS_WITH_SIDES_SQL),
     (datasets.backfill_datasets, datasets.BACKFILLED_VOCABULARY_SQL),
+    (datasets.publish_rolling_datasets, datasets.ROLLING_VOCABULARIES_SQL),
     (datasets.preparation_counts, datasets.PREPARATION_COUNTS_SQL),
     (datasets.funnel_counts, datasets.FUNNEL_COUNTS_SQL),
     (datasets.output_counts, datasets.OUTPUT_COUNTS_SQL),
