@@ -51,27 +51,34 @@ def collect_sessions(
     is_noteworthy = F.col("count") >= min_events if min_events > 1 else is_oversized
     sizes = stage(counts.where(is_noteworthy), oversized=F.count_if(is_oversized))
 
-    def collect_whole(rows: DataFrame) -> DataFrame:
-        keys = GROUPING_KEY
-        if min_events > 1:
-            # Should this join shuffle, grouping by the hash as well reuses that shuffle.
-            rows, keys = rows.join(sizes.join_side(), "session_hash", "left_semi"), ["session_hash", *keys]
-        return rows.groupBy(keys).agg(_sorted_events(fields)).select(*SESSION_KEY, "events")
+    def whole(rows: DataFrame) -> DataFrame:
+        if min_events <= 1:
+            return collect_whole(rows, fields)
+        # Should this join shuffle, grouping by the hash as well reuses that shuffle.
+        return collect_whole(rows.join(sizes.join_side(), "session_hash", "left_semi"), fields, "session_hash")
 
     if not sizes.stats["oversized"]:
-        return collect_whole(clicks)
+        return whole(clicks)
     oversized = sizes.subset(is_oversized, sizes.stats["oversized"])
-    whole = collect_whole(lookup_join(clicks, oversized, "session_hash", "left_anti"))
     segments = collect_segments(lookup_join(clicks, oversized, "session_hash", "left_semi"), fields)
-    return with_segment_numbers(whole).unionByName(segments)
+    others = whole(lookup_join(clicks, oversized, "session_hash", "left_anti"))
+    return with_segment_numbers(others).unionByName(segments)
 
 
-def collect_segments(clicks: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Sort the clicks of oversized sessions across the cluster, and collect them in runs of the segment size."""
-    size = SEGMENT_EVENTS.of(clicks.sparkSession)
+def collect_whole(clicks: DataFrame, fields: Sequence[str], *leading_keys: str) -> DataFrame:
+    """One row of sorted ``events`` per session, for sessions that are known not to be oversized."""
+    return clicks.groupBy(*leading_keys, *GROUPING_KEY).agg(_sorted_events(fields)).select(*SESSION_KEY, "events")
+
+
+def collect_segments(clicks: DataFrame, fields: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Sort the clicks of oversized sessions across the cluster, and collect them in runs of the segment size.
+
+    Each value of the columns ``within`` is cut and numbered as if it were a session of its own.
+    """
+    size, key = SEGMENT_EVENTS.of(clicks.sparkSession), [*SESSION_KEY, *within]
     # The source partition breaks ties, so that even a flood of identical clicks is spread out.
-    sourced = materialise(clicks.select(*SESSION_KEY, *fields, F.spark_partition_id().alias("source")))
-    stretch = F.struct(session_struct().alias("session"), F.spark_partition_id().alias("range"))
+    sourced = materialise(clicks.select(*key, *fields, F.spark_partition_id().alias("source")))
+    stretch = F.struct(F.struct(*key).alias("session"), F.spark_partition_id().alias("range"))
     marks = {"stretch": stretch, "arrival": F.monotonically_increasing_id()}
     # Another execution of the sort could draw other ranges, so the result is fixed here.
     ordered = materialise(sourced.orderBy(sourced.columns).withColumns(marks))
@@ -83,7 +90,7 @@ def collect_segments(clicks: DataFrame, fields: Sequence[str]) -> DataFrame:
     n_segments = F.ceil(F.sum("length").over(session) / size).alias(N_SEGMENTS)
     shifts = stage(stretches.select("stretch", (before - F.col("first")).alias("shift"), n_segments))
     placed = lookup_join(ordered, shifts, "stretch").withColumn(SEGMENT, F.expr(f"(arrival + shift) div {size}"))
-    return materialise(placed.groupBy(SEGMENT, *SESSION_KEY, N_SEGMENTS).agg(_sorted_events(fields)))
+    return materialise(placed.groupBy(SEGMENT, *key, N_SEGMENTS).agg(_sorted_events(fields)))
 
 
 def _sorted_events(fields: Sequence[str]) -> Column:

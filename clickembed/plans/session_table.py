@@ -1,8 +1,9 @@
 """A stored table of sessions that grows with each delivery of clicks instead of being rebuilt.
 
-A session has one *open* row, which each delivery that continues it rewrites. When that row outgrows
-the segment limit, its views are *sealed* into segments that no later delivery touches. A delivery therefore
-costs the same however much a crawler has viewed before.
+A session has one *head* row, which each delivery that continues it rewrites. Once it outgrows the segment limit, its
+views move into *parts*, by the hour of their timestamp, and the head only lists those. Hours never overlap, so parts
+need no sorting when they are read, and a delivery reopens just the hours that it adds views to, late ones included.
+A delivery therefore costs the same however much a crawler has viewed before.
 """
 
 from datetime import date, timedelta
@@ -11,56 +12,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import is_item_view, item_token
+from clickembed.limits import SEGMENT_EVENTS
 from clickembed.operators.clicks import Day, as_date, clean_clicks
-from clickembed.operators.joins import lookup_join
-from clickembed.operators.sessions import (
-    collect_segments,
-    collect_sessions,
-    join_segments,
-    keep_long,
-    session_struct,
-    whole_and_segments,
-)
+from clickembed.operators.joins import lookup_join, shuffle_join
+from clickembed.operators.sessions import collect_segments, collect_whole, join_segments, keep_long, session_struct
 from clickembed.sources.datasets import with_segment_numbers
-from clickembed.sources.schemas import SEGMENT, SESSION, SESSION_KEY
-from clickembed.sources.staging import materialise, stage
-from clickembed.sources.upsert_table import UpsertTable
+from clickembed.sources.schemas import N_SEGMENTS, SEGMENT, SESSION, SESSION_KEY
+from clickembed.sources.staging import Sized, materialise, stage
+from clickembed.sources.upsert_table import Upsert, UpsertTable
 
 # Views keep their time, so that a late one can take its place among those already stored.
 VIEW_FIELDS = ["timestamp", "item_id", "date"]
+
+# A head has no ``part``, and only the head of a long session has ``parts``.
+_PART = "struct<hour: bigint, segment: bigint>"
 _SCHEMA = (
-    f"{SESSION}, sealed_in bigint, segment bigint, "
+    f"{SESSION}, part {_PART}, parts array<{_PART}>, "
     "events array<struct<timestamp: timestamp_ntz, item_id: bigint, date: date>>"
 )
 
+# Views without a timestamp come before all others.
+_NO_HOUR = -(1 << 62)
+
 
 class SessionTable:
     """All sessions with an item view. Short ones are kept too, since any session may still grow."""
 
     def __init__(self, spark: SparkSession, path: str):
-        # An open row has neither the version that it was sealed in nor a segment number.
-        self._table = UpsertTable(spark, path, [*SESSION_KEY, "sealed_in", SEGMENT], _SCHEMA)
+        self._table = UpsertTable(spark, path, [*SESSION_KEY, "part"], _SCHEMA, recency="array_max(events.date)")
 
     def merge(self, version: int, clicks: DataFrame) -> None:
         """Insert new sessions and extend continued ones. A version that was merged before is skipped.
 
         The clicks are read once.
         """
-        if (merged := self._table.last_version()) is not None and version <= merged:
+        if not (batch := self._table.begin(version)):
             return
         views = materialise(clicks.where(is_item_view()).select(*SESSION_KEY, *VIEW_FIELDS))
-
-        def extend(stored: DataFrame) -> DataFrame:
-            sessions = collect_sessions(views.unionByName(_views(stored.where(~_is_sealed()))), VIEW_FIELDS)
-            whole, segments = whole_and_segments(sessions)
-            rows = _as_open(whole).select(stored.columns).union(stored.where(_is_sealed()))
-            if segments is None:
-                return rows
-            emptied = _as_open(segments.where(F.col(SEGMENT) == 0)).withColumn("events", F.slice("events", 1, 0))
-            sealed = segments.withColumn("sealed_in", F.lit(version)).unionByName(emptied)
-            return rows.union(sealed.select(stored.columns))
-
-        self._table.upsert(version, _as_open(views), extend)
+        stored = batch.take(_as_heads(views))
+        views = _with_session(views.unionByName(_views(stored.where(F.isnull("part")))))
+        long = _long_sessions(views, _with_session(stored))
+        short = lookup_join(views, long, "session", "left_anti") if long.rows else views
+        rows = _as_heads(collect_whole(short, VIEW_FIELDS))
+        if long.rows:
+            rows = rows.unionByName(_extend_parts(batch, lookup_join(views, long, "session", "left_semi"), stored))
+        batch.commit(rows)
 
     def merge_days(self, item_log: DataFrame, first_day: Day, last_day: Day) -> None:
         """Bring the table up to ``last_day``, reading only the days of the log that it does not hold yet.
@@ -74,22 +70,19 @@ class SessionTable:
     def sessions(self, of: DataFrame | None = None) -> DataFrame:
         """Session key and ordered ``events``, in segments: of all sessions, or of those whose keys are in ``of``."""
         if of is None:
-            stored, sealed = self._table.read(), self._table.read(_is_sealed())
+            stored = _with_session(self._table.read())
         else:
             keys = stage(of.select(session_struct().alias("session")).distinct())
-            opened = self._table.lookup(_as_open(keys.frame.select("session.*"))).where(~_is_sealed())
-            stored = opened.unionByName(self._table.read(_is_sealed())).withColumn("session", session_struct())
+            stored = _with_session(self._table.lookup(_as_heads(keys.frame.select("session.*"))))
             stored = stored.join(keys.join_side(), "session", "left_semi")
-            sealed = stored.where(_is_sealed())
-        stored = stored.withColumn("session", session_struct()).where(F.size("events") > 0)
-        oversized = stage(sealed.select(session_struct().alias("session")).distinct())
-        if not oversized.rows:
-            return stored.select(*SESSION_KEY, "events")
-        # Late views make the rows of different deliveries overlap in time, so they are sorted again.
-        pieces = lookup_join(stored, oversized, "session", "left_semi").hint("rebalance")
-        segments = collect_segments(_views(pieces), VIEW_FIELDS)
-        whole = lookup_join(stored, oversized, "session", "left_anti").select(*SESSION_KEY, "events")
-        return with_segment_numbers(whole).unionByName(segments)
+        whole = stored.where(F.isnull("part") & F.isnull("parts")).select(*SESSION_KEY, "events")
+        listed = F.posexplode("parts").alias(SEGMENT, "part"), F.size("parts").alias(N_SEGMENTS)
+        places = stage(stored.where(F.isnotnull("parts")).select("session", *listed))
+        if not places.rows:
+            return whole
+        parts = stored if of is None else _with_session(self._table.lookup(places.frame.select("session.*", "part")))
+        segments = parts.join(places.join_side(), ["session", "part"])
+        return with_segment_numbers(whole).unionByName(segments.select(*SESSION_KEY, "events", SEGMENT, N_SEGMENTS))
 
     def narratives(self, min_tokens: int = 1, of: DataFrame | None = None) -> DataFrame:
         """Session key, ``narrative``, ``first_date``, ``last_date`` and ``last_seen``, one row each."""
@@ -106,13 +99,48 @@ class SessionTable:
         return join_segments(pieces, "narrative", **spans)
 
 
-def _is_sealed() -> Column:
-    return F.isnotnull("sealed_in")
+def _long_sessions(views: DataFrame, stored: DataFrame) -> Sized:
+    """The sessions that have parts already, and those whose views no longer fit a head."""
+    outgrown = views.groupBy(*SESSION_KEY).count().where(F.col("count") > SEGMENT_EVENTS.of(views.sparkSession))
+    in_parts = stored.where(F.isnotnull("part") | F.isnotnull("parts"))
+    return stage(_with_session(outgrown).select("session").union(in_parts.select("session")).distinct())
+
+
+def _extend_parts(batch: Upsert, views: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of long sessions: the parts of the hours that get ``views``, their heads, and any other taken parts."""
+    hour = F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "timestamp") / 3600)
+    views = views.drop("session").withColumn("hour", F.coalesce(hour, F.lit(_NO_HOUR)))
+    touched = stage(views.select(_session_hour("hour")).distinct())
+
+    def in_touched_hours(parts: DataFrame, how: str) -> DataFrame:
+        return lookup_join(parts.select("*", _session_hour("part.hour")), touched, "period", how).drop("period")
+
+    listed = stored.select(*SESSION_KEY, F.explode("parts").alias("part"))
+    taken = stored.where(F.isnotnull("part")).unionByName(batch.take(in_touched_hours(listed, "left_semi")))
+    reopened = in_touched_hours(taken, "left_semi")
+    segments = collect_segments(views.unionByName(_views(reopened, "part.hour")), VIEW_FIELDS, within=["hour"])
+    parts = segments.select(session_struct().alias("session"), F.struct("hour", SEGMENT).alias("part"), "events")
+    # If the segment limit was raised, an hour needs fewer parts than it has. Those left over stay, empty.
+    parts = shuffle_join(parts, _with_session(reopened).select("session", "part"), ["session", "part"], "full")
+    parts = parts.select("session.*", "part", F.coalesce("events", F.array()).alias("events"))
+
+    heads = listed.union(parts.drop("events")).groupBy(*SESSION_KEY)
+    heads = heads.agg(F.sort_array(F.collect_set("part")).alias("parts"))
+    rows = in_touched_hours(taken, "left_anti").unionByName(parts, allowMissingColumns=True)
+    return rows.unionByName(heads, allowMissingColumns=True)
+
+
+def _session_hour(hour: str) -> Column:
+    return F.struct(*SESSION_KEY, F.col(hour).alias("hour")).alias("period")
+
+
+def _with_session(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("session", session_struct())
 
 
-def _as_open(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict.fromkeys(["sealed_in", SEGMENT], F.lit(None).cast("long")))
+def _as_heads(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"part": F.lit(None).cast(_PART), "parts": F.lit(None).cast(f"array<{_PART}>")})
 
 
-def _views(stored: DataFrame) -> DataFrame:
-    return stored.select(*SESSION_KEY, F.inline("events"))
+def _views(stored: DataFrame, *further: str) -> DataFrame:
+    return stored.select(*SESSION_KEY, *further, F.inline("events"))

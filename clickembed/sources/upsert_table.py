@@ -1,23 +1,25 @@
 """A keyed Parquet table that takes numbered batches of changes, each exactly once.
 
 A batch adds a folder with the new rows of its keys; of the rows with one key hash, those of the latest version
-count. Each file holds a range of hashes from one version, and a manifest lists the live files with their ranges.
-So a batch searches the hash column of only the files that can hold its keys, and reads rows from only those that do.
+count. Its files are clustered by recency, since recent keys are the ones that change again, and each has a Bloom
+filter. So a batch opens only the few files that hold its keys, however many keys it has and however large the table.
 It also takes over the rows of files that are mostly replaced, or too small; the table is never rewritten whole.
 
-The manifest is written last and nothing is changed in place, so a stop at any moment leaves the table as it was.
+A manifest lists the live files. It is written last and nothing is changed in place, so a stop at any moment leaves the
+table as it was.
 """
 
-import bisect
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickembed.sources.folders import claim_folder, committed_versions, release_folder
+from clickembed.sources.key_filters import FILTERS, build_filters, files_that_may_hold
 from clickembed.sources.staging import Sized, materialise, small_table, stage
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -25,36 +27,37 @@ Merge = Callable[[DataFrame], DataFrame]
 # Where a stored row lies.
 _PLACE = ["key_hash", "version", "file"]
 
-# Files are told apart by the leading bits of their hashes, a number below this.
-_PREFIXES = 1 << 16
-_MANIFEST = "name string, lowest bigint, highest bigint, n_rows bigint, n_replaced bigint"
+_MANIFEST = "file string, version bigint, n_rows bigint, n_replaced bigint"
 
 
-class _File(NamedTuple):
-    name: str
-    lowest: int
-    highest: int
-    n_rows: int
-    n_replaced: int
+class _Manifest(NamedTuple):
+    """The live ``files``, the ``versions`` that wrote them, and the names of those that are due to be rewritten."""
+
+    files: DataFrame
+    versions: list[int]
+    retiring: list[str]
 
 
 @dataclass(frozen=True)
 class UpsertTable:
+    """``recency`` is an SQL expression over a row, such as its last date; null counts as most recent."""
+
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: str
+    recency: str | None = None
     keys_per_file: int = 100_000
     max_small_files: int = 16
 
     def last_version(self) -> int | None:
         return max(committed_versions(self.spark, self.path, "manifest"), default=None)
 
-    def read(self, keys: Column | None = None) -> DataFrame:
-        """The current rows, or those that meet a condition on the key columns."""
-        files = self._files(self.last_version())
-        rows = self._scan(files) if keys is None else self._scan(files).where(keys)
-        if any(file.n_replaced for file in files):
+    def read(self) -> DataFrame:
+        """The current rows."""
+        names, n_replaced = self._live_files().agg(F.collect_list("file"), F.sum("n_replaced")).first()
+        rows = self._scan(names)
+        if n_replaced:
             versions = rows.groupBy("key_hash").agg(F.min("version").alias("first"), F.max("version").alias("latest"))
             rewritten = stage(versions.where("first < latest").drop("first"))
             rows = rows.join(rewritten.join_side(), "key_hash", "left").where("version = coalesce(latest, version)")
@@ -62,7 +65,12 @@ class UpsertTable:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Current rows, among them all that have one of the given keys."""
-        return self._find(self._files(self.last_version()), self._distinct(self._hashes(keys))).drop(*_PLACE)
+        return self._find(self._manifest(), stage(self._hashes(keys).distinct())).drop(*_PLACE)
+
+    def begin(self, version: int) -> "Upsert | None":
+        """Start a batch, unless the table has reached ``version`` already."""
+        previous = self.last_version()
+        return Upsert(self, version, previous) if previous is None or version > previous else None
 
     def upsert(self, version: int, changes: DataFrame, merge: Merge | None = None) -> None:
         """Apply a batch, unless the table has reached ``version`` already.
@@ -70,73 +78,36 @@ class UpsertTable:
         Without ``merge`` the changes replace the rows of their keys. Otherwise ``merge`` gets stored rows, among
         them all that share a key with a change, and returns the rows to put in their place, for each of those keys.
         """
-        previous = self.last_version()
-        if previous is not None and version <= previous:
-            return
-        files = self._files(previous)
-        retired = self._to_retire(files)
-        hashes = self._distinct(self._hashes(changes).union(self._scan(retired).select("key_hash")))
-        replaced = self._find(files, hashes)
-        stored = replaced.drop(*_PLACE)
-        rows = merge(stored) if merge else changes.unionByName(self._without_keys(stored, changes))
-
-        n_files = min(max(1, math.ceil(hashes.rows / self.keys_per_file)), _PREFIXES)
-        rows = rows.withColumns({"key_hash": F.xxhash64(*self.key), "version": F.lit(version).cast("long")})
-        rows = rows.repartitionById(n_files, F.floor(_prefix() * n_files / _PREFIXES).cast("int"))
-        folder = claim_folder(self.spark, f"{self.path}/batch-{version}")
-        rows.write.mode("overwrite").parquet(folder)
-
-        live = self._next_manifest([file for file in files if file not in retired], replaced, folder, version)
-        manifest = claim_folder(self.spark, f"{self.path}/manifest-{version}")
-        small_table(self.spark, live, _MANIFEST).write.mode("overwrite").parquet(manifest)
-        self._release_unused([*files, *live], previous)
-
-    def _files(self, version: int | None) -> list[_File]:
-        if version is None:
-            return []
-        manifest = self.spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifest-{version}")
-        return [_File(*row) for row in manifest.collect()]
-
-    def _to_retire(self, files: list[_File]) -> set[_File]:
-        small = {file for file in files if 4 * file.n_rows < self.keys_per_file}
-        worn = {file for file in files if 2 * file.n_replaced > file.n_rows}
-        return worn | small if len(small) > self.max_small_files else worn
-
-    def _find(self, files: list[_File], hashes: Sized) -> DataFrame:
+        if batch := self.begin(version):
+            stored, keys = batch.take(changes), changes.select(F.struct(*self.key).alias("changed"))
+            unchanged = stored.join(keys, F.struct(*self.key) == F.col("changed"), "left_anti")
+            batch.commit(merge(stored) if merge else changes.unionByName(unchanged))
+
+    def _live_files(self) -> DataFrame:
+        if (version := self.last_version()) is None:
+            return small_table(self.spark, [], _MANIFEST)
+        return self.spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifest-{version}")
+
+    def _manifest(self) -> _Manifest:
+        files = self._live_files()
+        conditions = "2 * n_replaced > n_rows", f"4 * n_rows < {self.keys_per_file}"
+        listed = [F.collect_list(F.when(F.expr(condition), F.col("file"))) for condition in conditions]
+        versions, worn, small = files.agg(F.collect_set("version"), *listed).first()
+        return _Manifest(files, versions, sorted({*worn, *small}) if len(small) > self.max_small_files else worn)
+
+    def _find(self, manifest: _Manifest, hashes: Sized) -> DataFrame:
         """The current rows with these hashes, and their places."""
-        prefixes = [int(prefix) for prefix in hashes.stats["prefixes"].split()]
-        files = [f for f in files if bisect.bisect_left(prefixes, f.lowest) < bisect.bisect_right(prefixes, f.highest)]
-        if not files:
+        if not manifest.versions or not hashes.rows:
             return self._scan([])
-        places = self._scan(files).join(hashes.join_side(), "key_hash", "left_semi").groupBy("key_hash")
-        places = stage(places.agg(F.max_by("file", "version").alias("file")), files=_distinct_values(F.col("file")))
-        holding = set(places.stats["files"].split())
-        rows = self._scan([file for file in files if file.name in holding])
-        return materialise(rows.join(places.join_side(), ["key_hash", "file"], "left_semi"))
-
-    def _next_manifest(self, kept: list[_File], replaced: DataFrame, folder: str, version: int) -> list[_File]:
-        """The kept files that still have a current row, and those just written."""
-        counts = self._read([folder]).select(_PLACE).union(replaced.select(_PLACE)).groupBy("version", "file")
-        counts = counts.agg(F.min(_prefix()), F.max(_prefix()), F.count("*").alias("n_rows")).collect()
-        losses = {row.file: row.n_rows for row in counts}
-        kept = [file._replace(n_replaced=file.n_replaced + losses.get(file.name, 0)) for file in kept]
-        written = [_File(*row[1:], n_replaced=0) for row in counts if row.version == version]
-        return [file for file in kept if file.n_replaced < file.n_rows] + written
-
-    def _release_unused(self, needed: list[_File], previous: int | None) -> None:
-        """Remove what this process wrote and neither the last version needs nor, for its readers, the one before."""
-        in_use = {file.name.partition("/")[0] for file in needed}
-        for kind in ("manifest", "batch"):
-            for version in committed_versions(self.spark, self.path, kind):
-                if previous is not None and version < previous and f"{kind}-{version}" not in in_use:
-                    release_folder(self.spark, f"{self.path}/{kind}-{version}")
-
-    def _scan(self, files: Sequence[_File] | set[_File]) -> DataFrame:
-        return self._read([f"{self.path}/{file.name}" for file in files])
-
-    def _read(self, paths: list[str]) -> DataFrame:
+        filters = self.spark.read.schema(FILTERS).parquet(*[f"{self.path}/filters-{n}" for n in manifest.versions])
+        holding = manifest.files.join(files_that_may_hold(filters, hashes).hint("merge"), "file", "left_semi")
+        rows = self._scan(row.file for row in holding.collect()).join(hashes.join_side(), "key_hash", "left_semi")
+        latest = F.max("version").over(Window.partitionBy("key_hash"))
+        return materialise(rows.withColumn("latest", latest).where("version = latest").drop("latest"))
+
+    def _scan(self, names: Iterable[str]) -> DataFrame:
         schema = f"{self.schema}, key_hash bigint, version bigint"
-        if not paths:
+        if not (paths := [f"{self.path}/{name}" for name in names]):
             return small_table(self.spark, [], f"{schema}, file string")
         name = F.concat(F.lit("batch-"), F.col("version").cast("string"), F.lit("/"), "_metadata.file_name")
         return self.spark.read.schema(schema).parquet(*paths).withColumn("file", name)
@@ -144,18 +115,50 @@ class UpsertTable:
     def _hashes(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.xxhash64(*self.key).alias("key_hash"))
 
-    def _distinct(self, hashes: DataFrame) -> Sized:
-        return stage(hashes.distinct(), prefixes=_distinct_values(_prefix()))
-
-    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        keys = others.select(F.struct(*self.key).alias("other_key"))
-        return rows.join(keys, F.struct(*self.key) == F.col("other_key"), "left_anti")
 
-
-def _prefix() -> Column:
-    return F.shiftrightunsigned("key_hash", 64 - (_PREFIXES - 1).bit_length())
-
-
-def _distinct_values(value: Column) -> Column:
-    """Aggregate: the values in ascending order, as one text with spaces between them."""
-    return F.array_join(F.sort_array(F.collect_set(value)).cast("array<string>"), " ")
+class Upsert:
+    """One batch in the making. It takes stored rows out of the table, and commits rows in their place."""
+
+    def __init__(self, table: UpsertTable, version: int, previous: int | None):
+        self._table, self._version, self._previous, self._manifest = table, version, previous, table._manifest()
+        self._taken: list[DataFrame] = []
+        self._n_keys = 0
+
+    def take(self, keys: DataFrame) -> DataFrame:
+        """Stored rows that were not taken before, among them all with these keys. The commit must replace each."""
+        table, hashes = self._table, self._table._hashes(keys)
+        for earlier in self._taken:
+            hashes = hashes.join(earlier.select("key_hash").hint("merge"), "key_hash", "left_anti")
+        if not self._taken:
+            hashes = hashes.union(table._scan(self._manifest.retiring).select("key_hash"))
+        asked = stage(hashes.distinct())
+        self._n_keys += asked.rows
+        self._taken.append(table._find(self._manifest, asked))
+        return self._taken[-1].drop(*_PLACE)
+
+    def commit(self, rows: DataFrame) -> None:
+        table, version = self._table, F.lit(self._version).cast("long")
+        order = [F.expr(table.recency).asc_nulls_last(), "key_hash"] if table.recency else ["key_hash"]
+        rows = rows.withColumns({"key_hash": F.xxhash64(*table.key), "version": version})
+        self._write("batch", rows.repartitionByRange(max(1, math.ceil(self._n_keys / table.keys_per_file)), *order))
+        filters = self._write("filters", build_filters(table._scan([f"batch-{self._version}"])))
+
+        written = table.spark.read.schema(FILTERS).parquet(filters).select("file", version, "n_rows", F.lit(0))
+        losses = [taken.select("file", "version", F.lit(0), F.lit(1)) for taken in self._taken]
+        files = reduce(DataFrame.union, [self._manifest.files, written, *losses]).groupBy("file", "version")
+        files = files.agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_replaced")])
+        self._write("manifest", files.where("n_replaced < n_rows").where(~F.col("file").isin(self._manifest.retiring)))
+        self._release_unused()
+
+    def _write(self, kind: str, rows: DataFrame) -> str:
+        folder = claim_folder(self._table.spark, f"{self._table.path}/{kind}-{self._version}")
+        rows.write.mode("overwrite").parquet(folder)
+        return folder
+
+    def _release_unused(self) -> None:
+        """Remove what this process wrote and neither this version needs nor, for its readers, the one before."""
+        spark, path = self._table.spark, self._table.path
+        needed = {"manifest": [self._previous], "batch": self._manifest.versions, "filters": self._manifest.versions}
+        for kind, versions in needed.items():
+            for version in committed_versions(spark, path, kind).keys() - {self._version, *versions}:
+                release_folder(spark, f"{path}/{kind}-{version}")

@@ -36,7 +36,7 @@ def grow_narratives(
 
 def long_narratives(spark: SparkSession, table: str) -> UpsertTable:
     schema = f"{SESSION}, narrative array<string>, last_seen timestamp_ntz"
-    return UpsertTable(spark, f"{table}/narratives", SESSION_KEY, schema)
+    return UpsertTable(spark, f"{table}/narratives", SESSION_KEY, schema, recency="to_date(last_seen)")
 
 
 def embed_sessions(
