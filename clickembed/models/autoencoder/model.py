@@ -5,6 +5,7 @@ in double precision and, unless they are given latents, decode the latent mean,
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,6 +18,7 @@ from clickembed.functions.vectors import affine
 from clickembed.models.autoencoder import network
 from clickembed.models.autoencoder.network import LOOKUPS, Latent, Parameters
 from clickembed.operators.ranking import Scores, Summary
+from clickembed.operators.sums import Batches
 from clickembed.operators.tiles import Partials
 from clickembed.sources.datasets import write_vocabulary
 from clickembed.sources.staging import Sized
@@ -26,6 +28,9 @@ MAX_SLOTS = 1 << 26
 
 LATENT_FIELDS = "mu array<double>, logvar array<double>"
 
+Encoded = Iterator[tuple[pa.RecordBatch, Latent]]
+EncodedKernel = Callable[[Encoded, Parameters, np.ndarray], Batches]
+
 
 @dataclass(frozen=True)
 class Autoencoder(ABC):
@@ -67,9 +72,19 @@ class Autoencoder(ABC):
         """Add the latent mean ``mu`` and log-variance ``logvar``."""
 
     @abstractmethod
+    def map_encoded(self, examples: DataFrame, kernel: EncodedKernel, schema: str) -> Partials:
+        """Call ``kernel(encoded, parameters, slots)`` so that each example, with its latent, meets each slot once."""
+
     def map_scores(self, examples: DataFrame, summarise: Summary, schema: str) -> Partials:
         """Hand every slot's probability to ``summarise``; the rows it sees have ``mu`` and ``logvar``."""
 
+        def score(encoded: Encoded, p: Parameters, slots: np.ndarray) -> Batches:
+            for batch, latent in encoded:
+                rows = with_columns(batch, mu=to_lists(latent.mu), logvar=to_lists(latent.logvar))
+                yield summarise(Scores(rows, network.decode(p, latent.mu), slots))
+
+        return self.map_encoded(examples, score, schema)
+
     @abstractmethod
     def map_decoded(self, latents: DataFrame, summarise: Summary, schema: str) -> Partials:
         """Like :meth:`map_scores` for rows that bring their own latent ``z``; only the decoder takes part."""
@@ -105,8 +120,3 @@ def content_lifts(vectors: DataFrame, core: Parameters, n_slots: int) -> np.ndar
 
 def latent_struct(latent: Latent) -> pa.StructArray:
     return pa.StructArray.from_arrays([to_lists(latent.mu), to_lists(latent.logvar)], ["mu", "logvar"])
-
-
-def decoded_scores(p: Parameters, batch: pa.RecordBatch, latent: Latent, slots: np.ndarray) -> Scores:
-    rows = with_columns(batch, mu=to_lists(latent.mu), logvar=to_lists(latent.logvar))
-    return Scores(rows, network.decode(p, latent.mu), slots)

@@ -14,7 +14,7 @@ from clickembed.models.autoencoder.adam import AdamState
 from clickembed.models.autoencoder.batches import Batch
 from clickembed.models.autoencoder.checkpoint import from_parameters
 from clickembed.models.autoencoder.learner import Learner, Objective, Tally, census, noise_of, pickled_once
-from clickembed.models.autoencoder.model import LATENT_FIELDS, Autoencoder, decoded_scores, latent_struct
+from clickembed.models.autoencoder.model import LATENT_FIELDS, Autoencoder, EncodedKernel, latent_struct
 from clickembed.models.autoencoder.network import Cells, Latent, Parameters
 from clickembed.operators.ranking import Scores, Summary
 from clickembed.operators.sums import Arrays, Batches, add_into
@@ -52,16 +52,16 @@ class ReplicatedAutoencoder(Autoencoder):
 
         return examples.withColumn("latent", encode_active("active")).select(*examples.columns, "latent.*")
 
-    def map_scores(self, examples: DataFrame, summarise: Summary, schema: str) -> Partials:
+    def map_encoded(self, examples: DataFrame, kernel: EncodedKernel, schema: str) -> Partials:
         shared, lookup = self.shared, self.lookup
 
-        def score(batches: Batches) -> Batches:
+        def on_partition(batches: Batches) -> Batches:
             p = shared.value
             slots = np.arange(len(p["lifts"]), dtype=np.int32)
-            for batch in working_slices(batches, len(slots)):
-                yield summarise(decoded_scores(p, batch, _encode(p, batch["active"], lookup), slots))
+            parts = working_slices(batches, len(slots))
+            return kernel(((batch, _encode(p, batch["active"], lookup)) for batch in parts), p, slots)
 
-        return Partials(examples.mapInArrow(score, schema), whole=True)
+        return Partials(examples.mapInArrow(on_partition, schema), whole=True)
 
     def map_decoded(self, latents: DataFrame, summarise: Summary, schema: str) -> Partials:
         shared = self.shared

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from clickembed.functions.arrays import nest, to_lists, to_matrix, with_columns
 from clickembed.functions.vectors import concatenated_by
 from clickembed.models.autoencoder import network
-from clickembed.models.autoencoder.model import Autoencoder
+from clickembed.models.autoencoder.model import Autoencoder, Encoded
+from clickembed.models.autoencoder.top_slots import SlotSearch
 from clickembed.operators.joins import lookup_join
-from clickembed.operators.ranking import Scores, keyed_schema, top_candidates
+from clickembed.operators.ordering import top_per_group
+from clickembed.operators.ranking import Scores, keyed_schema
+from clickembed.operators.sums import Batches
 
 # A slot counts as predicted from this probability on.
 THRESHOLD = 0.5
@@ -146,9 +149,24 @@ def metrics_by_item(model: Autoencoder, examples: DataFrame, threshold: float =
 
 
 def recommend(model: Autoencoder, examples: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """``rank``, ``item_token`` and ``score`` of the ``k`` likeliest items that each example has not viewed."""
+    """``rank``, ``item_token`` and ``score`` of the ``k`` likeliest items that each example has not viewed.
+
+    The result is exact, though slots that cannot make it are not scored; see :mod:`.top_slots`.
+    """
+
+    def search(encoded: Encoded, p: network.Parameters, slots: np.ndarray) -> Batches:
+        index = SlotSearch.of(p)
+        for batch, latent in encoded:
+            seen = network.Cells.of(batch["excluded"], network.PER_ITEM).within(slots)
+            columns, scores, _ = index.best(network.decoder_hidden(p, latent.mu), (seen.rows, seen.slots), k)
+            found = rows, places = np.nonzero(np.isfinite(scores))
+            ranks, owners = (places + 1).astype(np.int32), batch.select(keys).take(rows)
+            yield with_columns(owners, rank=ranks, item_index=slots[columns[found]], score=scores[found])
+
     rows = examples.select(*keys, "active", F.array_prepend("active", RESERVED_SLOT).alias("excluded"))
-    best = top_candidates(model, rows, keys, k).withColumnRenamed("candidate", "item_index")
+    best, whole = model.map_encoded(rows, search, keyed_schema(rows, keys, "rank int, item_index int, score double"))
+    if not whole:
+        best = top_per_group(best, keys, [F.desc("score"), "item_index"], k)
     return lookup_join(best, model.vocabulary, "item_index").select(*keys, "rank", "item_token", "score")
 
 

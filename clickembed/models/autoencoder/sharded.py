@@ -18,7 +18,7 @@ from clickembed.functions.arrays import to_lists, to_matrix, working_slices
 from clickembed.functions.draws import bucket
 from clickembed.models.autoencoder import network
 from clickembed.models.autoencoder.checkpoint import from_slot_table
-from clickembed.models.autoencoder.model import LATENT_FIELDS, Autoencoder, content_lifts, decoded_scores, latent_struct
+from clickembed.models.autoencoder.model import LATENT_FIELDS, Autoencoder, EncodedKernel, content_lifts, latent_struct
 from clickembed.models.autoencoder.network import Cells, Parameters
 from clickembed.operators.joins import shuffle_join
 from clickembed.operators.ranking import Scores, Summary
@@ -59,13 +59,12 @@ class ShardedAutoencoder(Autoencoder):
         rows = self.with_encoder_input(examples).frame
         return rows.withColumn("latent", encode_input("encoder_input")).select(*examples.columns, "latent.*")
 
-    def map_scores(self, examples: DataFrame, summarise: Summary, schema: str) -> Partials:
-        def score(batches: Batches, p: Parameters, slots: np.ndarray) -> Batches:
-            for batch in batches:
-                latent = network.encode(p, to_matrix(batch["encoder_input"]))
-                yield summarise(decoded_scores(p, batch, latent, slots))
+    def map_encoded(self, examples: DataFrame, kernel: EncodedKernel, schema: str) -> Partials:
+        def on_tile(batches: Batches, p: Parameters, slots: np.ndarray) -> Batches:
+            encoded = ((batch, network.encode(p, to_matrix(batch["encoder_input"]))) for batch in batches)
+            return kernel(encoded, p, slots)
 
-        return Partials(self.map_blocks(self.with_encoder_input(examples), score, schema), whole=False)
+        return Partials(self.map_blocks(self.with_encoder_input(examples), on_tile, schema), whole=False)
 
     def map_decoded(self, latents: DataFrame, summarise: Summary, schema: str) -> Partials:
         def score(batches: Batches, p: Parameters, slots: np.ndarray) -> Batches:

@@ -22,6 +22,7 @@ from clickembed.models.autoencoder.loading import bind_checkpoint, load_autoenco
 from clickembed.models.autoencoder.network import FIRST_ITEM, LOOKUPS, PER_ITEM, Cells, Widths
 from clickembed.models.autoencoder.resuming import ResumableRun
 from clickembed.models.autoencoder.sharded import ShardedAutoencoder
+from clickembed.models.autoencoder.top_slots import SlotSearch
 from clickembed.models.autoencoder.training import TrainingSet, TrainingSettings
 from clickembed.operators.validation import DataError
 from clickembed.sources.staging import small_table
@@ -103,6 +104,24 @@ def test_given_latents_are_decoded_without_descriptions(spark, vocabulary, set_l
     np.testing.assert_allclose([row.bce for row in decoded], truth["bce"])
 
 
+@pytest.mark.parametrize("k", [1, 10, 300])
+def test_the_search_skips_the_tail_and_equals_scoring_every_slot(k):
+    rng = np.random.default_rng(4)
+    rarity = rng.permutation(np.log(np.arange(1, 20_001)))
+    weights = rng.normal(0, 0.1, (len(rarity), 16)) - 0.2 * rarity[:, None]
+    # Equal slots must tie, so their logits saturate.
+    weights[[7, 15_000, 19_999]] = 50
+    p = {"decoder1.bias": np.ones(16), "decoder2.weights": weights, "decoder2.bias": rng.normal(0, 0.1, len(rarity))}
+    hidden = np.maximum(rng.normal(0.5, 1, (50, 16)), 0)
+    scores = network.slot_probabilities(p, hidden)
+    excluded = np.nonzero((scores > 0.05) & (rng.random(scores.shape) < 0.3))
+    scores[excluded] = -np.inf
+
+    best = SlotSearch.of(p).best(hidden, excluded, k)
+    assert best.columns.tolist() == np.argsort(-scores, kind="stable")[:, :k].tolist()
+    assert best.n_scored < scores.size / 10
+
+
 def test_metrics_without_examples_are_zero(spark, examples, vocabulary, content):
     model = bind_checkpoint(DenseAutoencoder.random(WIDTHS, CONTENT).checkpoint(spark), vocabulary, content)
     none = examples.where("id < 0")
