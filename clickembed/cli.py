@@ -18,10 +18,12 @@ from clickembed.models.skipgram import SkipGramSettings
 from clickembed.operators.examples import examples_from_clicks
 from clickembed.operators.splits import Split
 from clickembed.plans import stored_training
-from clickembed.plans.datasets import DatasetPaths, Datasets, PreparationSettings, load_clicks, prepare_datasets
+from clickembed.plans.datasets import Datasets, PreparationSettings, load_clicks, publish_datasets
 from clickembed.plans.embeddings import CATALOG_TRAINING, catalog_autoencoder, logs_to_autoencoder, logs_to_skipgram
+from clickembed.plans.rolling import WINDOW_DAYS, RollingDatasets
 from clickembed.plans.session_table import SessionTable
 from clickembed.plans.stored_training import Holdout
+from clickembed.plans.unseen_items import rank_unseen_items
 from clickembed.session import build_session
 from clickembed.sources.content import read_content
 from clickembed.sources.event_logs import read_event_log
@@ -31,12 +33,17 @@ from clickembed.streaming.runtime import StreamOptions
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the vocabulary and the all, train and test narratives, and print their sizes."""
-    settings = PreparationSettings(args.min_visitors, args.min_tokens, Split(args.test_ratio, args.seed))
-    _, funnel = prepare_datasets(spark, args.start, args.end, args.item_log, DatasetPaths.under(args.output), settings)
+    """Publish the vocabulary and the all, train and test narratives together, and print their sizes."""
+    _, funnel = publish_datasets(spark, args.start, args.end, args.item_log, args.output, _preparation_settings(args))
     print(json.dumps(funnel._asdict()))
 
 
+def roll(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish those outputs for a window that ends on the end date, reading only new dates, and print their paths."""
+    rolling = RollingDatasets(spark, args.output)
+    print(json.dumps(rolling.publish(args.end, args.days, args.item_log, _preparation_settings(args)).paths._asdict()))
+
+
 def skipgram(spark: SparkSession, args: argparse.Namespace) -> None:
     """Learn skip-gram item vectors from the raw log."""
     preparation = PreparationSettings(args.min_visitors, args.min_tokens)
@@ -62,20 +69,27 @@ def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train and save both models from the train set of a prepared folder."""
-    paths, skipgram_settings = DatasetPaths.under(args.datasets), SkipGramSettings(seed=args.seed)
+    paths, skipgram_settings = Datasets.open(spark, args.datasets).paths, SkipGramSettings(seed=args.seed)
     sources = paths.train, paths.vocabulary, args.content_table
     stored_training.train_from_files(spark, *sources, args.output, skipgram_settings, _training_settings(args))
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train the autoencoder on a prepared train set with early stopping, and print the best kept model."""
-    datasets, holdout = Datasets(spark, DatasetPaths.under(args.datasets)), Holdout(args.holdout, args.seed)
+    datasets, holdout = Datasets.open(spark, args.datasets), Holdout(args.holdout, args.seed)
     kept = stored_training.train_validated(datasets, args.content_table, args.output, _training_settings(args), holdout)
     if kept is None:
         raise SystemExit(f"{datasets.paths.train} holds no narrative to train on")
     print(json.dumps(kept._asdict()))
 
 
+def coldstart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train both models on a prepared train set, and rank the test set's unseen items from their descriptions."""
+    datasets, content = Datasets.open(spark, args.datasets), read_content(spark, args.content_table)
+    ranks = rank_unseen_items(datasets, content, SkipGramSettings(seed=args.seed), _training_settings(args))
+    ranks.write.mode("overwrite").parquet(args.output)
+
+
 def recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recommend unseen items to each long session, with a stored autoencoder."""
     model = load_autoencoder(args.model, read_content(spark, args.content_table))
@@ -95,20 +109,25 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_clicks(spark, args.item_log, args.location_log, args.output, options).awaitTermination()
 
 
+def _preparation_settings(args: argparse.Namespace) -> PreparationSettings:
+    return PreparationSettings(args.min_visitors, args.min_tokens, Split(args.test_ratio, args.seed))
+
+
 def _training_settings(args: argparse.Namespace) -> TrainingSettings:
     return TrainingSettings(lookup=args.lookup, epochs=args.epochs, batch_size=args.batch_size, seed=args.seed)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    batch, learning, described, prepared = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    batch.add_argument("--start", type=date.fromisoformat, required=True, help="first day, YYYY-MM-DD")
-    batch.add_argument("--end", type=date.fromisoformat, required=True, help="last day, inclusive")
-    batch.add_argument("--item-log", nargs="+", required=True, help="Parquet files or folders of item views")
+    log, learning, described, prepared = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    log.add_argument("--end", type=date.fromisoformat, required=True, help="last day, YYYY-MM-DD, inclusive")
+    log.add_argument("--item-log", nargs="+", required=True, help="Parquet files or folders of item views")
+    batch = argparse.ArgumentParser(add_help=False, parents=[log])
+    batch.add_argument("--start", type=date.fromisoformat, required=True, help="first day")
     learning.add_argument("--min-visitors", type=int, default=PreparationSettings.min_visitors)
     learning.add_argument("--min-tokens", type=int, default=PreparationSettings.min_tokens)
     learning.add_argument("--seed", type=int, default=Split.seed)
     described.add_argument("--content-table", required=True, help="table of description vectors, or parquet.`PATH`")
-    prepared.add_argument("--datasets", required=True, help="the output folder of a prepare run")
+    prepared.add_argument("--datasets", required=True, help="the output folder of prepare or roll")
     prepared.add_argument("--seed", type=int, default=Split.seed)
 
     parser = argparse.ArgumentParser(prog="clickembed", description="Embeddings from clickstream logs.")
@@ -121,6 +140,9 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command(prepare, batch, learning).add_argument("--test-ratio", type=float, default=Split.test_ratio)
+    options = command(roll, log, learning)
+    options.add_argument("--test-ratio", type=float, default=Split.test_ratio)
+    options.add_argument("--days", type=int, default=WINDOW_DAYS, help="dates in the window")
 
     options = command(skipgram, batch, learning)
     options.add_argument("--width", type=int, default=SkipGramSettings.width)
@@ -142,6 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--min-tokens", type=int, default=PreparationSettings.min_tokens)
     options.add_argument("--seed", type=int, default=Split.seed)
     training_command(train, TrainingSettings(), prepared)
+    training_command(coldstart, TrainingSettings(), prepared)
     options = training_command(validate, TrainingSettings(epochs=MAX_VALIDATED_EPOCHS), prepared)
     options.add_argument("--holdout", type=float, default=Holdout.share, help="share of visitors to validate on")
 

@@ -51,23 +51,32 @@ class Scorer(Protocol):
 
 @dataclass(frozen=True)
 class VectorScorer:
-    """Scores a row's ``vector`` against a table of ``id`` and ``vector``, by cosine or dot product."""
+    """Scores a row's ``vector`` against a table of ``id`` and ``vector``, by cosine or dot product.
+
+    Scores are rounded to ``decimals``, if given. With a zero vector on either side they are ``undefined``.
+    """
 
     candidates: Sized
     cosine: bool = True
+    decimals: int | None = None
+    undefined: float = 0.0
 
     @property
     def id_type(self) -> str:
         return dict(self.candidates.frame.dtypes)["id"]
 
     def map_scores(self, rows: DataFrame, summarise: Summary, schema: str) -> Partials:
-        scale = unit_rows if self.cosine else np.asarray
+        scale, decimals, undefined = unit_rows if self.cosine else np.asarray, self.decimals, self.undefined
 
         def kernel(lane: pa.Table, block: pa.Table) -> Iterator[pa.RecordBatch]:
             block = block.sort_by("id")
             ids, candidates = block["id"].to_numpy(), scale(to_matrix(block["vector"]))
+            blank_candidates = np.flatnonzero(~candidates.any(axis=1))
             for batch in working_slices(lane.to_batches(), len(ids)):
-                yield summarise(Scores(batch, scale(to_matrix(batch["vector"])) @ candidates.T, ids))
+                vectors = scale(to_matrix(batch["vector"]))
+                values = vectors @ candidates.T
+                values[~vectors.any(axis=1)] = values[:, blank_candidates] = undefined
+                yield summarise(Scores(batch, values if decimals is None else values.round(decimals), ids))
 
         return map_tiles(stage(rows), self.candidates, kernel, schema)
 

@@ -14,11 +14,12 @@ from clickembed.models.autoencoder.training import TrainingSettings, fit
 from clickembed.models.cold_start import predict_from_content
 from clickembed.models.evaluation import TOP_K
 from clickembed.models.skipgram import SkipGramSettings, TokenVectors, fit_context_model, fit_skipgram
+from clickembed.operators.clicks import clean_clicks
 from clickembed.operators.content import item_vectors
 from clickembed.operators.examples import multi_hot, slots_by_item_id
 from clickembed.operators.joins import shuffle_join
 from clickembed.operators.narratives import build_narratives, token_occurrences
-from clickembed.plans import embeddings, experiments, stored_training
+from clickembed.plans import embeddings, experiments, stored_training, unseen_items
 from clickembed.plans.refreshing import refresh_autoencoder
 from clickembed.queries import tables
 from clickembed.queries.datasets import prepared_month
@@ -27,6 +28,7 @@ from clickembed.sources.schemas import SESSION
 from clickembed.sources.staging import small_table
 
 RELATED_TOKENS = 10
+AGENCY_LOG = "agency_item_views"
 TRAIN_FOLDER = "narratives/train/"
 STEPS_BEFORE_STOP, STEPS_IN_ALL = 3, 6
 
@@ -175,6 +177,19 @@ def evaluate_on_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.evaluate_on_test_split(datasets, tables.clicks(spark, data_dir), tables.content(spark, data_dir))
 
 
+def evaluate_with_agency_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with the travel agents' log added, whose sessions are long enough to fill the test set."""
+    datasets, _ = prepared_month(spark, data_dir, AGENCY_LOG)
+    clicks = clean_clicks(tables.log(spark, data_dir, "item_views", AGENCY_LOG), tables.START, tables.END)
+    return experiments.evaluate_on_test_split(datasets, clicks, tables.content(spark, data_dir))
+
+
+def rank_unseen_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test narrative of both item logs, how high each model ranks its last item from the description alone."""
+    datasets, _ = prepared_month(spark, data_dir, AGENCY_LOG)
+    return unseen_items.rank_unseen_items(datasets, tables.content(spark, data_dir))
+
+
 def compare_embedding_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours and held-out hit rates of every model, beside plain descriptions and popularity."""
     return experiments.compare_models(_folds(spark, data_dir))

@@ -92,9 +92,12 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def stage_with_row_ids(frame: DataFrame) -> Sized:
-    """Stage a table with a unique ``row_id``; being written, the ids cannot change on a retry."""
-    return stage(frame.withColumn("row_id", F.monotonically_increasing_id()))
+def stage_with_row_ids(frame: DataFrame, name: str = "row_id") -> Sized:
+    """Stage a table with unique ids; being written, they cannot change on a retry.
+
+    Operators use the default name for their own ends, so ids that are to pass through one need another.
+    """
+    return stage(frame.withColumn(name, F.monotonically_increasing_id()))
 
 
 def replace_partitioned(frame: DataFrame, folder: str, column: str) -> DataFrame:

@@ -55,7 +55,23 @@ def test_a_prepared_set_trains_models_and_a_kept_checkpoint_recommends(spark, ru
 
     main(["validate", *options, "--holdout", "0.3", "--output", str(tmp_path / "kept")])
     best = json.loads(capsys.readouterr().out.splitlines()[-1])
-    assert sorted(folder.name for folder in (tmp_path / "kept").iterdir()) == ["best-0", "best-1", "history"]
+    assert sorted(path.name for path in (tmp_path / "kept").iterdir()) == ["best-0", "best-1", "history", "progress"]
     assert best["recall"] == max(row.recall for row in spark.read.parquet(str(tmp_path / "kept/history")).collect())
     for model in (best["folder"], str(tmp_path / "both/vae")):
         assert spark.read.parquet(run("recommend", *content, "--model", model, "--top", "1")).count() > 0
+
+
+def test_catalog_trains_a_model_that_recommends(spark, run, data_dir):
+    content = ["--content-table", f"parquet.`{tables.path(data_dir, 'item_content')}`"]
+    folder = run("catalog", *content, "--epochs", "2", "--batch-size", "20")
+    assert spark.read.parquet(f"{folder}/history").selectExpr("max(epoch)", "max(n_narratives)").first() == (2, 20)
+    assert spark.read.parquet(run("recommend", *content, "--model", f"{folder}/training/model")).count() > 0
+
+
+def test_a_rolled_version_feeds_the_cold_start_test(spark, data_dir, tmp_path, capsys):
+    item_logs = [tables.path(data_dir, name) for name in ("item_views", "agency_item_views")]
+    main(["roll", "--end", tables.END, "--item-log", *item_logs, "--test-ratio", "0.4", "--output", str(tmp_path)])
+    n_tested = spark.read.json(json.loads(capsys.readouterr().out)["test"]).count()
+    content = ["--content-table", f"parquet.`{tables.path(data_dir, 'item_content')}`"]
+    main(["coldstart", "--datasets", str(tmp_path), *content, "--epochs", "1", "--output", str(tmp_path / "ranks")])
+    assert spark.read.parquet(str(tmp_path / "ranks")).count() == n_tested > 0

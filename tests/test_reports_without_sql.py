@@ -20,6 +20,7 @@ from clickembed.queries import shared_sql as sql
 from tests.builders import session_of
 from tests.comparison import assert_same_rows, run_sql
 from tests.dense_autoencoder import DenseAutoencoder
+from tests.test_unseen_items import ranking_by_hand
 
 TRAINING_NARRATIVES = "SELECT * FROM archived_narratives WHERE fold = 'train'"
 TRAINING_EXAMPLES = f"FROM ({features.MULTI_HOT_SQL}) SEMI JOIN ({TRAINING_NARRATIVES}) USING (narrative_id)"
@@ -35,6 +36,9 @@ def trained(spark, larger_data_dir) -> dict[Callable, list]:
         training.compare_embedding_models,
         training.evaluate_on_test_split,
         training.train_from_stored_files,
+        training.evaluate_with_agency_sessions,
+        training.rank_unseen_items,
+        training.train_catalog_vae,
     ]
     results = run_together(spark, *[partial(report, spark, larger_data_dir) for report in reports])
     return {report: result.collect() for report, result in zip(reports, results)}
@@ -259,6 +263,38 @@ def test_only_content_lets_skipgram_rank_unseen_items(trained):
     assert rows["vae", "test_short"].recall < rows["vae", "train"].recall
 
 
+def test_agency_sessions_give_the_test_set_cases(trained):
+    rows = {(row.model, row.split): row for row in trained[training.evaluate_with_agency_sessions]}
+    assert rows["skip_gram_with_content", "test"].n_ranked == rows["vae", "test"].n_cases > 0
+
+
+def test_unseen_items_are_ranked_as_by_hand_from_their_descriptions(trained, larger_data_dir):
+    rows = trained[training.rank_unseen_items]
+    described = run_sql(f"WITH {sql.VECTORS} FROM vectors", larger_data_dir).to_pylist()
+    tested = {token for row in rows for token in row.narrative}
+    pool = {item["item_token"]: np.array(item["v"]) for item in described if item["item_token"] in tested}
+    assert [row[5:8] for row in rows] == [ranking_by_hand(row.narrative, pool) for row in rows]
+    ranked = [row for row in rows if row.hidden_token]
+    assert ranked and all(1 <= min(row[8:]) <= max(row[8:]) <= row.n_candidates for row in ranked)
+
+
+def test_catalog_batches_cover_every_narrative_and_slot(trained, larger_data_dir):
+    n_slots, n_narratives, n_active = run_sql(
+        f"""WITH {sql.CLICKS} SELECT (SELECT count(DISTINCT item_id) + 1 FROM clicks), count(*), sum(n) FROM (
+            SELECT count(DISTINCT item_id) AS n FROM clicks WHERE {sql.IS_ITEM_VIEW}
+            GROUP BY {sql.KEY} HAVING count(*) >= 20)""",
+        larger_data_dir,
+    ).to_pylist()[0].values()
+    rows = sorted(trained[training.train_catalog_vae])
+    sizes = [min(128, n_narratives - start) for start in range(0, n_narratives, 128)]
+    assert [row[:4] for row in rows] == [(e, b, n_slots, n) for e in (1, 2, 3) for b, n in enumerate(sizes, start=1)]
+    for epoch in (rows[start : start + len(sizes)] for start in range(0, len(rows), len(sizes))):
+        assert sum(row.n_active for row in epoch) == n_active
+        means = np.cumsum([row.batch_loss for row in epoch]) / np.arange(1, len(sizes) + 1)
+        np.testing.assert_allclose([row.running_loss for row in epoch], means)
+    assert rows[-2].batch_loss < rows[0].batch_loss
+
+
 def test_look_alike_sessions_are_near_and_report_true_distances(spark, larger_data_dir):
     encoded = scores.encode_sessions(spark, larger_data_dir).where("n_active > 0").collect()
     means = {row.narrative_id: np.array(row.mu) for row in encoded}
