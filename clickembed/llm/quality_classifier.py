@@ -7,7 +7,9 @@ of a first model that tells trusted text from the corpus (best-bin estimation; G
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix
-from clickembed.llm.columns import annotate
+from clickembed.llm import risk
+from clickembed.llm.columns import annotate, map_batches, text_slices
 from clickembed.llm.groups import drawn_by_hash
-from clickembed.llm.linear import minimise, sigmoid
-from clickembed.llm.words import Words, gram_hashes, owners, run_starts
-from clickembed.sources.staging import Sized, stage
+from clickembed.llm.linear import sigmoid
+from clickembed.llm.risk import Loss, Term
+from clickembed.llm.words import NON_ASCII, Words, gram_hashes, owners, run_starts, text_bytes
+from clickembed.operators.sums import Batches
+from clickembed.sources.staging import Sized, materialise, stage
 
 MAX_EXAMPLES = 20_000
 
@@ -31,7 +36,12 @@ BYTE_CLASSES = (
 # Words are counted up to each of these lengths in bytes, and above the last.
 WORD_LENGTHS = (1, 3, 7, 15)
 REPEATED_RUNS = (1, 2, 4)
-N_FEATURES = len(BYTE_CLASSES) + 1 + len(WORD_LENGTHS) + 1 + len(REPEATED_RUNS) + 2
+N_FEATURES = len(BYTE_CLASSES) + 1 + len(WORD_LENGTHS) + 1 + len(REPEATED_RUNS) + 3
+
+# Letters are numbered from 1, whatever their case; each byte outside ASCII counts as one.
+_LETTERS = string.ascii_lowercase.encode() + NON_ASCII
+_LETTER_OF = np.array([_LETTERS.find(bytes([byte]).lower()) + 1 for byte in range(256)], np.uint16)
+_N_LETTERS = len(_LETTERS) + 1
 
 _L2_PENALTY = 1e-3
 _SCORE_BINS = 1000
@@ -41,6 +51,7 @@ _SCORE_BINS = 1000
 class QualityModel:
     """A linear model over :func:`text_features`, and the estimated share of good text in its corpus."""
 
+    spelling: np.ndarray
     weights: np.ndarray
     bias: float
     prior: float
@@ -48,11 +59,12 @@ class QualityModel:
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """Append a score from 0 to 1, higher for better text, computed from the whole text and nothing else.
 
-        A null text scores as an empty one does. Rows are scored one by one, and an empty table stays empty.
+        A null text scores as an empty one does. Rows are scored one by one, and an empty table stays empty. A column
+        of that name is replaced. A very long text is read whole, and takes some dozen times its size in the worker.
         """
 
         def describe(texts: pa.Array) -> dict:
-            return {score_col: sigmoid((text_features(texts) * self.weights).sum(axis=1) + self.bias)}
+            return {score_col: sigmoid((text_features(texts, self.spelling) * self.weights).sum(axis=1) + self.bias)}
 
         return annotate(docs, [text_col], f"{score_col} double", describe)
 
@@ -62,32 +74,55 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from texts that are known to be good, and from an unlabelled corpus with good and bad ones.
 
-    The weights are fitted on at most ``max_examples`` distinct texts of each table, drawn by hash; only their
-    features leave the executors. The prior is estimated over all distinct texts of the corpus. Null texts count as
-    empty and repeated ones once. If either table is empty, nothing can be learned and every score is 0.5.
+    The risk and the prior cover every distinct text of the corpus, and at most ``max_examples`` trusted ones, drawn by
+    hash. Null texts count as empty and repeated ones once. If either table is empty, nothing can be learned and every
+    score is 0.5.
     """
-    corpus_features = _distinct_features(corpus, text_col)
-    positives = _draw(_distinct_features(trusted, text_col), max_examples)
-    unlabelled = _draw(corpus_features, max_examples)
-    if not len(positives) or not len(unlabelled):
-        return QualityModel(np.zeros(N_FEATURES), 0.0, 0.5)
+    trusted = materialise(trusted.select(F.col(text_col).alias("text")))
+    spelling = fit_spelling(trusted)
+    corpus_features = _distinct_features(corpus.select(F.col(text_col).alias("text")), spelling)
+    drawn = drawn_by_hash(_distinct_features(trusted, spelling), F.col("key"), max_examples).toArrow()
+    if not len(drawn) or not corpus_features.rows:
+        return QualityModel(spelling, np.zeros(N_FEATURES), 0.0, 0.5)
+
+    columns = [F.col("features")[index] for index in range(N_FEATURES)]
+    moments = [F.array(*[F.round(moment(column), 4) for column in columns]) for moment in (F.avg, F.stddev_pop)]
+    mean, deviation = np.array(corpus_features.frame.agg(*moments).first())
+    scale = np.maximum(deviation, 0.05)
 
-    mean, scale = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.05)
-    positives, unlabelled = (np.column_stack([(x - mean) / scale, np.ones(len(x))]) for x in (positives, unlabelled))
+    def as_examples(features: np.ndarray) -> np.ndarray:
+        return np.column_stack([(features - mean) / scale, np.ones(len(features))])
 
     def unscaled(parameters: np.ndarray) -> tuple[np.ndarray, float]:
         return parameters[:-1] / scale, float(parameters[-1] - (parameters[:-1] * mean / scale).sum())
 
+    positives = as_examples(to_matrix(drawn["features"]))
+    unlabelled = partial(risk.corpus_loss, corpus_features, as_examples)
     # The ranker would flatter the positives that it was fitted on, so the prior is read off the others.
     ranker = _fit_ranker(positives[: (len(positives) + 1) // 2], unlabelled)
     histogram = _score_histogram(corpus_features.frame, *unscaled(ranker))
     prior, error = estimate_prior(sigmoid(positives[len(positives) // 2 :] @ ranker), histogram)
     # A prior that is too high lets bad text pass, while one that is a little too low does no harm.
-    return QualityModel(*unscaled(fit_non_negative_risk(positives, unlabelled, prior * max(1 - error, 0.8))), prior)
+    terms = partial(non_negative_risk, positives, unlabelled, prior * max(1 - error, 0.8))
+    return QualityModel(spelling, *unscaled(risk.minimise_clipped(terms, np.outer(risk.STEP_LENGTHS, ranker))), prior)
+
+
+def fit_spelling(trusted: DataFrame) -> np.ndarray:
+    """For each pair of letters, how surprising the second is after the first in the ``text`` of trusted rows."""
 
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(_N_LETTERS**2, np.int64)
+        for batch in text_slices(batches):
+            counts += np.bincount(_letter_pairs(*text_bytes(batch["text"])), minlength=len(counts))
+        yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """What a text is made of, in any language: classes of bytes, lengths of words, repetition and size.
+    counted = map_batches(trusted, count, "pair long, count long").groupBy("pair").sum("count").toArrow()
+    counts = np.bincount(*counted.columns, _N_LETTERS**2).reshape(_N_LETTERS, -1) + 0.5
+    return np.log(counts.sum(axis=1, keepdims=True) / counts).astype(np.float32).ravel()
+
+
+def text_features(texts: pa.Array, spelling: np.ndarray) -> np.ndarray:
+    """What a text is made of: classes of bytes, lengths of words, repetition, size, and how strangely it is spelled.
 
     Shares are damped for very short texts, and their roots are taken so that small ones count.
     """
@@ -101,7 +136,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     classes = np.full(256, len(BYTE_CLASSES))
     for number, members in enumerate(BYTE_CLASSES):
         classes[list(members.encode())] = number
-    by_class = tally(owners(n_bytes), classes.take(words.data), len(BYTE_CLASSES) + 1)
+    text_of_byte = owners(n_bytes)
+    by_class = tally(text_of_byte, classes.take(words.data), len(BYTE_CLASSES) + 1)
     by_length = tally(rows, np.searchsorted(WORD_LENGTHS, words.ends - words.starts), len(WORD_LENGTHS) + 1)
 
     repeats = [np.bincount(rows[~run_starts(rows, hashes)], minlength=n_texts)]
@@ -112,7 +148,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
         repeats.append(np.bincount((runs[~run_starts(runs)] >> hash_bits).view(np.int64), minlength=n_texts))
 
     shares = [by_class / (n_bytes[:, None] + 40), np.column_stack([by_length, *repeats]) / (n_words[:, None] + 2)]
-    return np.column_stack([*map(np.sqrt, shares), np.log1p(n_words) / 10])
+    pairs = _letter_pairs(words.data, words.text_offsets)
+    spelled, pairs = text_of_byte[pairs > 0], pairs[pairs > 0]
+    surprise = np.bincount(spelled, spelling.take(pairs), n_texts) / (np.bincount(spelled, minlength=n_texts) + 2)
+    return np.column_stack([*map(np.sqrt, shares), np.log1p(n_words) / 10, surprise / 10])
 
 
 def estimate_prior(positive_scores: np.ndarray, corpus_histogram: np.ndarray) -> tuple[float, float]:
@@ -131,43 +170,42 @@ def estimate_prior(positive_scores: np.ndarray, corpus_histogram: np.ndarray) ->
     return float(min(ratio[best], 1)), float(error[best])
 
 
-def fit_non_negative_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Minimise ``prior * loss(positives as good) + max(0, loss(unlabelled as bad) - prior * loss(positives as bad))``.
+def non_negative_risk(
+    positives: np.ndarray, unlabelled: Callable[[np.ndarray, Loss], Term], prior: float, points: np.ndarray
+) -> tuple[Term, Term]:
+    """The terms of ``prior * loss(positives as good) + max(0, loss(corpus as bad) - prior * loss(positives as bad))``.
 
-    The loss is the sigmoid loss. The last column of the examples is the constant 1.
+    The loss is the sigmoid loss, and the first term includes the penalty. An example ends with the constant 1.
     """
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        on_positives, on_unlabelled = sigmoid(positives @ parameters), sigmoid(unlabelled @ parameters)
-        positive_slope = (on_positives * (1 - on_positives)) @ positives / len(positives)
-        unlabelled_slope = (on_unlabelled * (1 - on_unlabelled)) @ unlabelled / len(unlabelled)
-        negative_risk = on_unlabelled.mean() - prior * on_positives.mean()
-        return -prior * positive_slope + (negative_risk > 0) * (unlabelled_slope - prior * positive_slope)
-
-    return minimise(gradient, positives.shape[1], _L2_PENALTY)
+    as_good, as_bad = (risk.mean_loss(sign * positives, points, risk.sigmoid_loss) for sign in (-1, 1))
+    on_bad_text = unlabelled(points, risk.sigmoid_loss).plus(as_bad, -prior)
+    return risk.penalty(points, _L2_PENALTY).plus(as_good, prior), on_bad_text
 
 
-def _fit_ranker(positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _fit_ranker(positives: np.ndarray, unlabelled: Callable[[np.ndarray, Loss], Term]) -> np.ndarray:
     """Logistic regression of trusted against unlabelled examples, both sides weighing the same."""
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        missed, mistaken = sigmoid(-(positives @ parameters)), sigmoid(unlabelled @ parameters)
-        return mistaken @ unlabelled / len(unlabelled) - missed @ positives / len(positives)
+    def terms(points: np.ndarray) -> tuple[Term, Term]:
+        missed = risk.mean_loss(-positives, points, risk.logistic_loss)
+        return risk.penalty(points, _L2_PENALTY).plus(missed), unlabelled(points, risk.logistic_loss)
 
-    return minimise(gradient, positives.shape[1], _L2_PENALTY)
+    return risk.minimise_clipped(terms, np.zeros((1, positives.shape[1])))
 
 
-def _distinct_features(docs: DataFrame, text_col: str) -> Sized:
-    def describe(texts: pa.Array) -> dict:
-        return {"features": to_lists(text_features(texts).astype(np.float32))}
+def _letter_pairs(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """For each byte, the number of the pair of letters that ends there, or 0."""
+    letters = _LETTER_OF.take(data)
+    before = np.append(np.uint16(0), letters)
+    before[text_offsets] = 0
+    return (before[:-1] * _N_LETTERS + letters) * ((before[:-1] > 0) & (letters > 0))
 
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    described = annotate(texts.withColumn("key", F.xxhash64("text")), ["text"], "features array<float>", describe)
-    return stage(described.drop("text").dropDuplicates(["key"]))
 
+def _distinct_features(texts: DataFrame, spelling: np.ndarray) -> Sized:
+    def describe(some_texts: pa.Array) -> dict:
+        return {"features": to_lists(text_features(some_texts, spelling).astype(np.float32))}
 
-def _draw(features: Sized, max_examples: int) -> np.ndarray:
-    return to_matrix(drawn_by_hash(features, F.col("key"), max_examples).toArrow()["features"])
+    keyed = texts.fillna("").withColumn("key", F.xxhash64("text"))
+    return stage(annotate(keyed, ["text"], "features array<float>", describe).drop("text").dropDuplicates(["key"]))
 
 
 def _score_histogram(features: DataFrame, weights: np.ndarray, bias: float) -> np.ndarray:

@@ -1,11 +1,17 @@
 import random
+import re
+import string
+from collections import Counter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickembed.llm import queries
-from clickembed.llm.quality_classifier import estimate_prior, fit_quality_model
+from clickembed.llm import quality_classifier, queries, risk
+from clickembed.llm.quality_classifier import estimate_prior, fit_quality_model, fit_spelling, text_features
+from clickembed.sources.staging import small_table, stage
 from tests.llm.corpora import assert_extras_survive, documents, made_up_words, odd_rows, prose
 
 
@@ -29,6 +35,48 @@ def test_bad_text_is_found_without_a_bad_example(spark, prior):
     assert np.mean([(row.score >= 0.5) == (row.doc_id < 1000 * prior) for row in scored]) > 0.98
 
 
+def test_features_equal_counting_by_hand_and_notice_gibberish(spark):
+    def letter_pairs(text: str) -> list[bytes]:
+        return re.findall(rb"(?=([a-z\x80-\xff]{2}))", text.encode().lower())
+
+    def by_hand(text: str) -> list[float]:
+        data, words = text.encode(), text.encode().split()
+        classes = [sum(map(data.count, members.encode())) for members in quality_classifier.BYTE_CLASSES]
+        lengths = np.bincount([sum(len(word) > n for n in (1, 3, 7, 15)) for word in words], minlength=5)
+        runs = [[tuple(words[start : start + n]) for start in range(len(words) - n + 1)] for n in (1, 2, 4)]
+        repeats = [sum(a == b for a, b in runs[1]), *(len(run) - len(set(run)) for run in runs)]
+        shares = np.divide([*classes, len(data) - sum(classes)], len(data) + 40)
+        shares = np.append(shares, np.divide([*lengths, *repeats], len(words) + 2))
+        surprises = [np.log((firsts[pair[0]] + 155 / 2) / (pairs[pair] + 0.5)) for pair in letter_pairs(text)]
+        return [*np.sqrt(shares), np.log1p(len(words)) / 10, sum(surprises) / (len(surprises) + 2) / 10]
+
+    rng = random.Random(17)
+    trusted, good = prose(rng, 2000), prose(rng, 100)
+    pairs, firsts = Counter(letter_pairs(trusted)), Counter(pair[0] for pair in letter_pairs(trusted))
+    # Made-up gibberish: the same text with its alphabet reversed.
+    texts = [good, good.translate(str.maketrans(string.ascii_lowercase, string.ascii_lowercase[::-1])), "", "a", "b"]
+    texts += [junk(rng) for _ in range(20)]
+    features = text_features(pa.array(texts), fit_spelling(documents(spark, [(1, trusted)]).select("text")))
+    np.testing.assert_allclose(features, list(map(by_hand, texts)), atol=1e-6)
+    assert features[1, -1] > 2 * features[0, -1]
+
+
+def test_the_risk_and_its_gradient_cover_every_unlabelled_row(spark):
+    rng = np.random.default_rng(16)
+    positives, unlabelled, point = rng.normal(1, 1, (50, 3)), rng.normal(size=(30_000, 3)), rng.normal(size=3)
+    table = stage(small_table(spark, [(row,) for row in unlabelled.tolist()], "features array<double>").repartition(5))
+
+    def by_hand(weights: np.ndarray) -> np.ndarray:
+        on_positives, on_corpus = (np.mean(1 / (1 + np.exp(-rows @ weights))) for rows in (positives, unlabelled))
+        return np.array([0.6 * (1 - on_positives) + weights[:-1] @ weights[:-1] / 2000, on_corpus - 0.6 * on_positives])
+
+    on_table = partial(risk.corpus_loss, table, np.asarray)
+    terms = quality_classifier.non_negative_risk(positives, on_table, 0.6, point[None])
+    slopes = [(by_hand(point + shift) - by_hand(point - shift)) / 2e-6 for shift in 1e-6 * np.eye(3)]
+    np.testing.assert_allclose([term.value[0] for term in terms], by_hand(point))
+    np.testing.assert_allclose([term.slope[0] for term in terms], np.transpose(slopes), atol=1e-8)
+
+
 def test_the_prior_is_recovered_from_overlapping_scores():
     rng = np.random.default_rng(19)
     corpus = np.concatenate([rng.beta(8, 2, 30_000), rng.beta(2, 6, 70_000)])
