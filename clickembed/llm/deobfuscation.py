@@ -1,8 +1,8 @@
-"""Undoing leetspeak, spaced-out letters and stretched letters with a noisy-channel model.
+"""Undoing leetspeak, split or spaced-out words, and doubled or stretched letters with a noisy-channel model.
 
 A suspicious stretch of text is a lattice: each character may be meant as it stands, may stand for a letter, or may
 be padding. Viterbi decoding finds the reading with the least cost under the channel and a character language
-model of the corpus. Ordinary words have only one reading and are copied.
+model of the corpus. Words that no reading would improve are copied.
 """
 
 import string
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.llm.columns import annotate, map_batches, text_slices
-from clickembed.llm.words import NON_ASCII, Words, byte_set, offsets_of, text_bytes, to_texts
+from clickembed.llm.words import NON_ASCII, Words, byte_set, offsets_of, run_starts, text_bytes, to_texts
 
 # The letters that each character may stand for.
 LEETSPEAK = {
@@ -30,6 +30,9 @@ SPACERS = " .-_*"
 # The channel: the cost of each corruption, as a negative log probability.
 LEET_COST, SPACING_COST, REPEAT_COST = 1.5, 0.5, 2.0
 
+# A single extra spacer or letter. Plain text is full of what looks like one, so it needs far more evidence.
+LONE_INSERT_COST = 7.0
+
 # Symbols: 0 is a break between words, then come a to z, any other letter and any digit.
 ORDER, N_SYMBOLS = 4, 29
 _OTHER_LETTER, _DIGIT, _SILENT = 27, 28, 255
@@ -56,10 +59,10 @@ class CharacterModel:
         """The cheapest reading of a lower-case stretch between two word breaks."""
         costs = memoryview(self.costs)
         # Each context keeps its best path, as a linked list from the last piece backwards.
-        paths, previous = {0: (0.0, None)}, None
-        for byte in observed:
+        paths = {0: (0.0, None)}
+        for arcs in _lattice(observed):
             extended = {}
-            for piece, symbol, channel_cost in _readings(byte, byte == previous):
+            for piece, symbol, channel_cost in arcs:
                 for context, (cost, path) in paths.items():
                     cost += channel_cost
                     if symbol != _SILENT and (symbol or context):
@@ -67,7 +70,7 @@ class CharacterModel:
                         cost, context = cost + costs[gram], gram % _N_CONTEXTS if symbol else 0
                     if context not in extended or cost < extended[context][0]:
                         extended[context] = cost, (piece, path)
-            paths, previous = extended, byte
+            paths = extended
 
         best = min(paths, key=lambda context: paths[context][0] + (context and costs[context * N_SYMBOLS]))
         pieces, path = [], paths[best][1]
@@ -79,7 +82,7 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each suspicious stretch replaced by its cheapest reading."""
         tokens = Words.of(pc.utf8_lower(texts), _TOKEN_BYTES)
-        data, (starts, ends) = tokens.data.tobytes(), _suspicious_stretches(tokens)
+        data, (starts, ends) = tokens.data.tobytes(), _suspicious_stretches(tokens, self.costs)
         observed = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         readings = {stretch: self.decode(stretch) for stretch in set(observed)}
         between = [data[start:end] for start, end in zip([0, *ends.tolist()], [*starts.tolist(), len(data)])]
@@ -136,19 +139,43 @@ def _grams(texts: pa.Array) -> np.ndarray:
     return grams[grams > 0]
 
 
-def _readings(byte: int, repeats: bool) -> list[tuple[bytes, int, float]]:
-    """The arcs of the lattice at one byte: what is written, its symbol, and the channel's cost."""
-    arcs = [(bytes([byte]), int(_SYMBOL_OF[byte]), 0.0)]
-    arcs += [(letter.encode(), int(_SYMBOL_OF[ord(letter)]), LEET_COST) for letter in LEETSPEAK.get(chr(byte), "")]
-    if chr(byte) in SPACERS:
-        arcs.append((b"", _SILENT, SPACING_COST))
-    elif repeats and byte < 0x80:
-        arcs.append((b"", _SILENT, REPEAT_COST))
-    return arcs
-
-
-def _suspicious_stretches(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where to decode: leetspeak next to a letter, a letter three times over, or three spaced-out characters.
+def _lattice(observed: bytes) -> Iterator[list[tuple[bytes, int, float]]]:
+    """The arcs at each character: what is written, its symbol, and the channel's cost."""
+    padded = f"\0\0{observed.decode()}\0\0"
+    for place, char in enumerate(padded[2:-2], start=2):
+        arcs = [(char.encode(), int(_SYMBOL_OF[char.encode()[0]]), 0.0)]
+        arcs += [(letter.encode(), int(_SYMBOL_OF[ord(letter)]), LEET_COST) for letter in LEETSPEAK.get(char, "")]
+        if char in SPACERS:
+            in_series = char in (padded[place - 2], padded[place + 2])
+            arcs.append((b"", _SILENT, SPACING_COST if in_series else LONE_INSERT_COST))
+        elif char == padded[place - 1]:
+            in_series = char in (padded[place - 2], padded[place + 1])
+            arcs.append((b"", _SILENT, REPEAT_COST if in_series else LONE_INSERT_COST))
+        yield arcs
+
+
+def _reads_better_without(data: np.ndarray, places: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Whether dropping the character at each place saves the model more than a lone insert costs."""
+    is_silent = _SYMBOL_OF.take(data) == _SILENT
+    symbols = np.pad(_SYMBOL_OF.take(data[~is_silent]), ORDER - 1)
+    places = places - np.searchsorted(np.flatnonzero(is_silent), places)
+    around = [symbols[offset:].take(places).astype(np.int32) for offset in range(2 * ORDER - 1)]
+
+    def cost_from_there(row: list[np.ndarray]) -> np.ndarray:
+        context = total = 0
+        for offset, symbol in enumerate(row):
+            gram = context * N_SYMBOLS + symbol
+            if offset >= ORDER - 1:
+                total = total + costs.take(gram) * (gram > 0)
+            context = gram % _N_CONTEXTS * (symbol > 0)
+        return total
+
+    return cost_from_there(around) - cost_from_there(around[: ORDER - 1] + around[ORDER:]) > LONE_INSERT_COST
+
+
+def _suspicious_stretches(tokens: Words, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where to decode: leetspeak next to a letter, a letter three times over, three spaced-out characters, and any
+    doubled letter or single spacer that the model would rather do without.
 
     An exclamation mark after a letter is taken for punctuation, and so is a symbol three times over.
     """
@@ -158,16 +185,26 @@ def _suspicious_stretches(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
     closing = leet[1:-2] & (data[1:-2] != ord("!")) & ~tripled[1:]
     mixed = np.flatnonzero((leet[:-3] & letter[1:-2]) | (letter[:-3] & closing))
 
+    def are_unlikely(places: np.ndarray) -> np.ndarray:
+        # Breaks between the texts keep a text's reading from depending on its neighbours.
+        parted = np.insert(tokens.data, np.repeat(tokens.text_offsets, ORDER - 1), 0)
+        shifts = (ORDER - 1) * np.searchsorted(tokens.text_offsets, places, "right")
+        return _reads_better_without(parted, places + shifts, costs)
+
+    doubled = np.flatnonzero(letter[:-1] & (data[:-1] == data[1:]))
+    signs = (mixed, 2), (np.flatnonzero(letter[:-2] & tripled), 3), (doubled[are_unlikely(doubled)], 2)
     suspicious = np.zeros(len(tokens.starts), bool)
-    for places, width in ((mixed, 2), (np.flatnonzero(letter[:-2] & tripled), 3)):
+    for places, width in signs:
         token = np.searchsorted(tokens.starts, places, "right") - 1
         suspicious[token[places + width <= tokens.ends[token]]] = True
 
-    # joined[i] says that token i is a single character and follows another after one spacer.
-    single, joined = tokens.ends - tokens.starts == 1, np.zeros(len(tokens.starts) + 1, bool)
+    # joined[i] says that token i follows the one before after one spacer, and is decoded together with it.
+    single = tokens.ends - tokens.starts == 1 + (data[tokens.starts] >= 0xC0)
     adjacent = (tokens.starts[1:] - tokens.ends[:-1] == 1) & _SPACERS.take(data[tokens.ends[:-1]])
+    adjacent &= ~run_starts(tokens.owners())[1:]
+    joined = np.zeros(len(tokens.starts) + 1, bool)
     joined[1:-1] = single[1:] & single[:-1] & adjacent
-    joined[tokens.first] = False
     joined &= np.roll(joined, 1) | np.roll(joined, -1)
+    joined[1:-1][adjacent] |= are_unlikely(tokens.ends[:-1][adjacent])
     suspicious |= joined[:-1] | joined[1:]
     return tokens.starts[suspicious & ~joined[:-1]], tokens.ends[suspicious & ~joined[1:]]

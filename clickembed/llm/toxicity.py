@@ -25,7 +25,6 @@ from clickembed.llm.words import NON_ASCII, Words, byte_set, combine, find, siev
 from clickembed.sources.staging import stage
 
 MAX_EXAMPLES = 20_000
-MAX_CUES = 50_000
 
 # The lengths in bytes of the word openings that serve as cues.
 OPENINGS = (4, 5, 6, 7, 8)
@@ -50,7 +49,8 @@ class ToxicityModel:
         """Append ``score``, the probability that the whole text is toxic. Nothing but the text is read.
 
         A null text scores as an empty one does, which has no cue. Rows are scored one by one, without a shuffle,
-        and an empty table stays empty.
+        and an empty table stays empty. A column of that name is replaced.
+        A very long text is read whole, and takes some dozen times its size in the worker.
         """
         shared, weights = docs.sparkSession.sparkContext.broadcast((self.characters.costs, self.cues)), self.weights
 
@@ -66,23 +66,24 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn spelling from all of ``corpus``, and toxicity from ``examples``, whose ``label`` is 1 or 0.
 
-    Cues are counted over all examples, and the ``MAX_CUES`` strongest are kept. The logistic model is fitted on at
-    most ``max_examples`` of them, drawn by hash. Examples without a label are ignored, repeated ones count once,
-    and a null text is empty. Without any example, every score is 0.5.
+    At most ``max_examples`` examples are used, drawn by hash, and all their cues are kept. Examples without a label are
+    ignored, repeated ones count once, and a null text is empty. Without any example, every score is 0.5.
     """
     characters = fit_character_model(corpus, text_col)
     labelled = examples.where(F.isnotnull("label")).select(text_col, F.col("label").cast("int")).distinct()
-    restored = deobfuscate(labelled, characters, text_col).select(F.col("restored_text").alias("text"), "label")
+    labelled = stage(labelled.withColumn("key", F.xxhash64(text_col, "label")))
+    drawn_keys = drawn_by_hash(labelled.narrowed(labelled.frame.select("key")), F.col("key"), max_examples)
+    labelled = labelled.frame.join(F.broadcast(drawn_keys), "key", "left_semi")
+    restored = deobfuscate(labelled, characters, text_col).selectExpr("key", "restored_text AS text", "label")
     restored = stage(restored, n_toxic=F.count_if(F.col("label") == 1))
-    cues = _strongest_cues(restored.frame, (restored.stats["n_toxic"] + 1) / (restored.rows + 2))
+    cues = _telling_cues(restored.frame, (restored.stats["n_toxic"] + 1) / (restored.rows + 2))
     shared = corpus.sparkSession.sparkContext.broadcast(cues)
 
     def describe(texts: pa.Array, labels: pa.Array) -> dict:
         return {"evidence": to_lists(_evidence(texts, shared.value, labels.to_numpy()))}
 
     weighed = annotate(restored.frame, ["text", "label"], "evidence array<double>", describe)
-    weighed = stage(weighed.select(F.xxhash64("text", "label").alias("key"), "label", "evidence"))
-    drawn = drawn_by_hash(weighed, F.col("key"), max_examples).toArrow()
+    drawn = weighed.drop("text").toArrow().sort_by("key")
     evidence, labels = to_matrix(drawn["evidence"]).reshape(-1, STRONGEST_WORDS + 1), drawn["label"].to_numpy()
 
     def gradient(weights: np.ndarray) -> np.ndarray:
@@ -91,7 +92,7 @@ def fit_toxicity_model(
     return ToxicityModel(characters, cues, minimise(gradient, evidence.shape[1], _L2_PENALTY, n_steps=2000))
 
 
-def _strongest_cues(examples: DataFrame, toxic_share: float) -> dict:
+def _telling_cues(examples: DataFrame, toxic_share: float) -> dict:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = Words.of(batch["text"], _WORD_BYTES)
@@ -103,7 +104,7 @@ def _strongest_cues(examples: DataFrame, toxic_share: float) -> dict:
     counts = map_batches(examples, count, "key long, clean long, toxic long")
     counts = counts.groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds_ratio = _odds_ratio(F.col("clean"), F.col("toxic"), toxic_share)
-    kept = counts.where((F.col("toxic") > 1) & (odds_ratio > 2)).orderBy(odds_ratio.desc(), "key").limit(MAX_CUES)
+    kept = counts.where((F.col("toxic") > 1) & (odds_ratio > 2))
     keys, clean, toxic = (column.to_numpy() for column in kept.toArrow().columns)
     keys, order = keys.view(np.uint64), np.argsort(keys.view(np.uint64))
     mentions = np.stack([clean, toxic])[:, order]

@@ -1,5 +1,7 @@
 import itertools
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,9 @@ def model(spark):
         ("$tup!d l0$3r", "stupid loser"),
         ("worthle$$.", "worthless."),
         ("s t u p i d, m.o.r.o.n", "stupid, moron"),
+        ("iddiot stuppid", "idiot stupid"),
+        ("you worth less id iot", "you worthless idiot"),
+        ("s.t.u.p.i.d l.o.s.e.r", "stupid loser"),
         ("l-0-s-3-r", "loser"),
         ("stuuuuupid worthlesssss", "stupid worthless"),
         ("We paid 100 in 1999 for mp3!!", "we paid 100 in 1999 for mp3!!"),
@@ -52,7 +57,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
     rng = random.Random(22)
     for _ in range(150):
         observed = "".join(rng.choices("sstoo10$! .", k=rng.randint(1, 6))).encode()
-        lattice = [deobfuscation._readings(byte, byte == before) for before, byte in zip([None, *observed], observed)]
+        lattice = list(deobfuscation._lattice(observed))
         cheapest = {}
         for path in itertools.product(*lattice):
             reading = b"".join(piece for piece, _, _ in path)
@@ -61,6 +66,28 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert cheapest[model.characters.decode(observed)] == pytest.approx(min(cheapest.values()))
 
 
+def test_scores_equal_counting_cues_by_hand(spark):
+    def cues_by_word(text: str) -> list[list[tuple]]:
+        words = set(re.findall(rb"[a-z\x80-\xff]+", text.encode()))
+        return [[(0, word), *((n, word[:n]) for n in range(4, min(len(word), 8) + 1))] for word in words]
+
+    rng = random.Random(25)
+    rows = [(n, with_insults(rng, rng.sample(INSULTS, 2)) if n % 4 == 0 else prose(rng, 30)) for n in range(200)]
+    docs = documents(spark, rows).withColumn("label", (F.col("doc_id") % 4 == 0).cast("int"))
+    fitted = fit_toxicity_model(docs.where("doc_id < 120"), docs)
+    scored, mentions, share = deobfuscate(fitted.score(docs), fitted.characters).collect(), Counter(), 31 / 122
+    for row in (row for row in scored if row.doc_id < 120):
+        mentions.update((row.label, cue) for cues in cues_by_word(row.restored_text) for cue in cues)
+
+    def strength(cue: tuple) -> float:
+        ratio = (mentions[1, cue] / share + 10) / (mentions[0, cue] / (1 - share) + 10)
+        return np.log(ratio) if mentions[1, cue] > 1 and ratio > 2 else 0
+
+    for row in scored:
+        strongest = sorted([0, 0, 0, *(max(map(strength, cues)) for cues in cues_by_word(row.restored_text))])[:-4:-1]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-fitted.weights @ [*strongest, 1])))
+
+
 def test_disguised_insults_are_scored_as_toxic(spark, model):
     rng = random.Random(23)
     disguises = ["1d10t", "s t u p i d", "l0000ser", "w0rthle$$", "m.o.r.o.n"]
