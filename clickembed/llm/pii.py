@@ -31,11 +31,14 @@ EMAIL_CUES = frozenset({"contact", "correo", "courriel", "email", "mail", "mailt
 IP_CUES = frozenset({"address", "client", "host", "ip", "login"})
 IBAN_CUES = frozenset({"account", "bank", "compte", "cuenta", "iban", "konto", "transfer"})
 SSN_CUES = frozenset({"security", "social", "ssn", "taxpayer"})
+SECRET_CUES = frozenset({"apikey", "auth", "bearer", "credential", "key", "passwd", "password", "secret", "token"})
 
 # After this verb fails, the search goes on from where it stood. It keeps a long run of letters or digits from
 # being tried again at each of its characters, and changes no match.
 _SKIP = "(*SKIP)"
 
+_IBAN = r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+
 
 def passes_luhn(candidate: str) -> bool:
     digits = [int(digit) for digit in reversed(_digits(candidate))]
@@ -48,6 +51,17 @@ def passes_mod_97(candidate: str) -> bool:
     return 15 <= len(compact) <= 34 and int("".join(str(int(char, 36)) for char in compact[4:] + compact[:4])) % 97 == 1
 
 
+def _up_to_valid_iban(candidate: str) -> str:
+    """A proposed IBAN without the words in capitals that follow it, such as a currency."""
+    groups = candidate.split(" ")
+    return next(filter(passes_mod_97, (" ".join(groups[:count]) for count in range(len(groups), 0, -1))), candidate)
+
+
+def _looks_random(candidate: str) -> bool:
+    """Whether letters and digits alternate as they do in a generated key, and hardly ever in a name."""
+    return len(set(candidate)) >= 10 and len(regex.findall(r"[0-9]+", candidate)) >= 3
+
+
 def _digits(candidate: str) -> str:
     return "".join(filter(str.isdigit, candidate))
 
@@ -82,8 +96,9 @@ def _is_ssn(candidate: str) -> bool:
 class Recogniser:
     """One kind of personal data. Matches are leftmost and do not overlap; one that is not confirmed is dropped.
 
-    The pattern must also be valid RE2, which picks out the texts worth searching. A ``fallback`` reports only
-    spans that the recognisers before it have not covered.
+    The pattern must not match the empty text, and must also be valid RE2, which picks out the texts worth searching.
+    A ``fallback`` reports only spans that the recognisers before it have not covered. ``shorten`` may cut the end
+    off a match first.
     """
 
     kind: str
@@ -92,6 +107,7 @@ class Recogniser:
     cues: frozenset[str]
     confirm: Callable[[str], bool] = bool
     fallback: bool = False
+    shorten: Callable[[str], str] = str
 
 
 RECOGNISERS = (
@@ -99,7 +115,7 @@ RECOGNISERS = (
     Recogniser("ip", rf"[0-9]+{_SKIP}(?:\.[0-9]+){{3}}", 0.7, IP_CUES, _is_ipv4),
     Recogniser("card", r"[0-9](?:[ -]?[0-9])+", 0.8, CARD_CUES, _is_card),
     Recogniser("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, PHONE_CUES, _is_phone),
-    Recogniser("iban", r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", 0.9, IBAN_CUES, passes_mod_97),
+    Recogniser("iban", _IBAN, 0.9, IBAN_CUES, passes_mod_97, shorten=_up_to_valid_iban),
     # Cards and phone numbers that the patterns above run together with a neighbouring number.
     Recogniser("card_number", r"\b[0-9]{4}(?:[0-9]{12}|(?:[ -][0-9]{4}){3})\b", 0.6, CARD_CUES, passes_luhn, True),
     Recogniser("phone_number", r"(?:\+1 )?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}\b", 0.6, PHONE_CUES, fallback=True),
@@ -107,6 +123,7 @@ RECOGNISERS = (
     Recogniser("short_card", r"\b[3-6](?:[ -]?[0-9]){12,14}\b", 0.3, CARD_CUES, passes_luhn, True),
     Recogniser("ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.4, SSN_CUES, _is_ssn, True),
     Recogniser("local_phone", r"\b[0-9]{2,5}(?:[ ./-][0-9]{2,8}){1,4}\b", 0.3, PHONE_CUES, _is_phone, True),
+    Recogniser("secret", r"[A-Za-z0-9_+/-]{24,}=*", 0.4, SECRET_CUES, _looks_random, True),
 )
 
 
@@ -119,7 +136,8 @@ def find_pii(
     """Append ``pii``: the spans ``(kind, start, end, score)``, in the order of the recognisers and then by start.
 
     Positions count code points from 0, the end excluded. Spans of different kinds may overlap. A null or empty
-    text has an empty list. Rows are judged one by one, without a shuffle, and an empty table stays empty.
+    text has an empty list. Rows are judged one by one, without a shuffle, and an empty table stays empty. A very
+    long text is searched whole, in linear time. A column named ``pii`` is replaced.
     """
 
     def describe(texts: pa.Array) -> dict:
@@ -159,9 +177,11 @@ def _search(texts: pa.Array, recognisers: Sequence[Recogniser], min_score: float
         for row in np.flatnonzero(promising).tolist():
             text = texts[row].as_py()
             marks = taken.setdefault(row, np.zeros(len(text), bool))
-            for match in pattern.finditer(text):
-                start, end = match.span()
-                if not recogniser.confirm(match[0]) or (recogniser.fallback and marks[start:end].all()):
+            end = 0
+            while match := pattern.search(text, end):
+                candidate = recogniser.shorten(match[0])
+                start, end = match.start(), match.start() + len(candidate)
+                if not recogniser.confirm(candidate) or (recogniser.fallback and marks[start:end].all()):
                     continue
                 score = _score_in_context(recogniser, text, start, end)
                 if score >= min_score:
