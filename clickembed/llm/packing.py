@@ -22,7 +22,7 @@ from clickembed.llm.tokenizing import TokenizerFile
 
 ID_BYTES = 4
 
-# With more open sequences than this, a task closes them all and starts afresh.
+# A stream with this many open sequences opens no further one.
 MAX_OPEN_SEQUENCES = 4096
 
 # Input partitions that one task may pack as one stream. A longer stream meets fewer new words per token, and ends
@@ -61,9 +61,10 @@ def pack_documents(
     ``pieces`` lists ``(doc_id, start, length, doc_tokens, offset)``: which ids of which document lie at which offset.
     Sequence ids are unique but not consecutive.
 
-    A document is its tokens and ``end_id``. A longer one than ``capacity`` fills whole sequences, and its rest is
-    placed like any document. When a stream ends, its emptiest open sequences are cut up to fill every gap above
-    ``tolerated_gap`` in the others; with ``tolerated_gap=capacity`` that never happens.
+    A document is its tokens and ``end_id``. A longer one than ``capacity`` is tokenized whole and fills whole
+    sequences, and its rest is placed like any document. While ``MAX_OPEN_SEQUENCES`` are open, the rule chooses among
+    those only, and cuts the document if it does not fit. When a stream ends, its emptiest open sequences are cut up to
+    fill every gap above ``tolerated_gap`` in the others; with ``tolerated_gap=capacity`` that never happens.
 
     A null or empty text is just ``end_id``. Every row is packed, whether its id is null or repeated. Other columns
     are ignored, and no rows give no sequences. The packing follows the order and partitioning of ``docs``, so it
@@ -88,8 +89,6 @@ def pack_documents(
                 document = _Piece(doc_id, 0, last - first + 1, ids[first:last].tobytes() + end)
                 for start in range(0, document.doc_tokens, capacity):
                     closed += levels.place(document.cut(start, capacity))
-            if levels.counts.sum() > MAX_OPEN_SEQUENCES:
-                closed += levels.close_all(tolerated_gap)
             yield to_batch(closed)
         yield to_batch(levels.close_all(tolerated_gap))
 
@@ -105,11 +104,15 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("token_ids", F.substring("token_ids", start, length))
 
 
-def best_level(counts: np.ndarray, length: int) -> int:
+def best_level(counts: np.ndarray, length: int, may_open: bool = True) -> int:
     """The fill level at which adding ``length`` tokens least raises the sum of squared counts; the fullest at a tie.
 
-    ``counts[h]`` is the number of sequences that hold ``h`` tokens. Empty and full ones are not counted.
+    ``counts[h]`` is the number of sequences that hold ``h`` tokens. Empty and full ones are not counted. Unless a new
+    sequence ``may_open``, the levels that have room for only a part of the tokens are on offer instead.
     """
+    if not may_open:
+        arriving = np.pad(2 * counts[length:-1] + 1, (0, length + 1))
+        return len(counts) - 1 - int(np.where(counts > 0, 1 - 2 * counts + arriving, math.inf)[::-1].argmin())
     sources, targets = counts[: len(counts) - length], counts[length:]
     leaving, arriving = np.where(sources > 0, 1 - 2 * sources, math.inf), 2 * targets + 1
     leaving[0] = arriving[-1] = 0
@@ -123,25 +126,32 @@ class _Levels:
         self.capacity = capacity
         self.counts = np.zeros(capacity + 1)
         self.sequences = defaultdict(list)
-
-    def place(self, piece: _Piece) -> list[list[_Piece]]:
-        """Add a piece, and return its sequence if that is now full."""
-        level, sequence = best_level(self.counts, piece.length()), []
-        if level:
-            self.counts[level] -= 1
-            sequence = self.sequences[level].pop()
-        sequence.append(piece)
-        level += piece.length()
-        if level == self.capacity:
-            return [sequence]
-        self.counts[level] += 1
-        self.sequences[level].append(sequence)
-        return []
+        self.n_open = 0
+
+    def place(self, piece: _Piece) -> Iterator[list[_Piece]]:
+        """Add a piece, and yield the sequences that it fills."""
+        while piece.ids:
+            may_open = self.n_open < MAX_OPEN_SEQUENCES or piece.length() == self.capacity
+            level, sequence = best_level(self.counts, piece.length(), may_open), []
+            if level:
+                self._count(level, -1)
+                sequence = self.sequences[level].pop()
+            sequence.append(piece.cut(0, self.capacity - level))
+            piece, level = piece.cut(self.capacity - level, self.capacity), level + sequence[-1].length()
+            if level == self.capacity:
+                yield sequence
+            else:
+                self._count(level, 1)
+                self.sequences[level].append(sequence)
+
+    def _count(self, level: int, change: int) -> None:
+        self.counts[level] += change
+        self.n_open += change
 
     def close_all(self, tolerated_gap: int) -> list[list[_Piece]]:
-        """Return all open sequences, the fullest topped up with pieces cut from the emptiest."""
+        """End the stream: all open sequences, the fullest topped up with pieces cut from the emptiest."""
         by_level = deque(sequence for _, same in sorted(self.sequences.items()) for sequence in same)
-        self.counts[:], self.sequences, closed = 0, defaultdict(list), []
+        closed = []
         while by_level:
             fullest = by_level.pop()
             gap = self.capacity - sum(piece.length() for piece in fullest)

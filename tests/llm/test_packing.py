@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from clickembed.llm import queries, tokenizing
+from clickembed.llm import packing, queries, tokenizing
 from clickembed.llm.packing import best_level, pack_documents, packed_pieces
 from clickembed.llm.tokenizing import TokenizerFile
 from tests.llm.corpora import documents, odd_rows, plan_of, prose
@@ -63,6 +63,18 @@ def test_every_token_lies_in_exactly_one_place(spark, name, by_word, gap):
         assert all(piece.start % 100 == 0 for sequence in packed for piece in sequence.pieces)
 
 
+def test_a_stream_at_its_limit_cuts_documents_instead_of_opening_sequences(monkeypatch):
+    monkeypatch.setattr(packing, "MAX_OPEN_SEQUENCES", 20)
+    rng, levels, closed = random.Random(14), packing._Levels(100), []
+    lengths = [rng.choice([rng.randint(51, 100), rng.randint(1, 100)]) for _ in range(2000)]
+    for doc_id, length in enumerate(lengths):
+        closed += levels.place(packing._Piece(doc_id, 0, length, np.arange(length, dtype="<u4").tobytes()))
+        assert levels.counts.sum() == levels.n_open <= 20
+    assert all(sum(piece.length() for piece in sequence) == 100 for sequence in closed)
+    pieces = sorted(piece for sequence in closed + levels.close_all(0) for piece in sequence)
+    assert np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist() == [n for k in lengths for n in range(k)]
+
+
 def test_remembering_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_IDS", 3000)
     rng = random.Random(13)
