@@ -149,7 +149,7 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read(spark, data_dir, "documents").select("doc_id", size, checksum, F.xxhash64(text).alias("text_hash"))
     sharded = assign_shards(rows, 24, F.col("size"), ["doc_id"], group=F.col("text_hash"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "in_hot_group")
 
 
 def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:

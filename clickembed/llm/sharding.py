@@ -29,10 +29,12 @@ def assign_shards(
     part that holds its middle. So no shard differs from the mean by more than the largest row.
 
     With ``group``, rows are ordered by that first, and equal values are placed as one row would be. A group above
-    ``max_group_share`` of a shard is cut between rows, so that a hot group cannot upset the balance.
+    ``max_group_share`` of a shard may be cut between rows, so that a hot group cannot upset the balance; its rows
+    are marked ``in_hot_group``.
 
     Nulls come first, and tied or repeated rows get consecutive places. A null or negative size counts as 0.
     Shards stay empty if there are too few rows or one row spans them. An empty table gives an empty one.
+    Columns with the names of the results are replaced.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, got {n_shards}")
@@ -47,19 +49,23 @@ def assign_shards(
     ranged = materialise(keyed.repartitionByRange(*names).sortWithinPartitions(*names).withColumns(marks))
 
     laid_out, twice_middle = _with_prefix_sums(ranged.drop(row)), 2 * F.col("start") + F.col("size")
+    hot_group = F.lit(None).cast("long")
     if group is not None:
         extent = {"group_start": F.min("start"), "group_size": F.sum("size")}
         laid_out = laid_out.withColumn("group", F.struct(names[0]))
         laid_out = with_group_aggregates(laid_out, ["group"], "arrival", **extent)
         together = F.col("group_size") <= F.col("total") * (max_group_share / n_shards)
         twice_middle = F.when(together, 2 * F.col("group_start") + F.col("group_size")).otherwise(twice_middle)
+        hot_group = F.when(~together, F.col("group_start"))
     twice_total = F.greatest(2 * F.col("total"), F.lit(1))
     shard = F.call_function("div", twice_middle.cast("decimal(20)") * n_shards, twice_total)
-    cuts = _cuts(laid_out.withColumn("shard", F.least(shard, F.lit(n_shards - 1)).cast("int")))
+    cuts = _cuts(laid_out.withColumn("shard", F.least(shard, F.lit(n_shards - 1)).cast("int")), hot_group)
 
     placed = ranged.join(F.broadcast(cuts), "range").where("arrival BETWEEN first AND last")
-    place = F.struct("shard", (F.col("first_slot") + F.col("arrival") - F.col("first")).alias("slot"))
-    return placed.select(f"{row}.*", place.alias(result)).drop("shard", "slot").select("*", f"{result}.*").drop(result)
+    is_hot = F.exists("hot_runs", lambda run: F.col("arrival").between(run["first"], run["last"]))
+    place = F.struct("shard", F.expr("first_slot + arrival - first AS slot"), is_hot.alias("in_hot_group"))
+    placed = placed.select(f"{row}.*", place.alias(result)).drop("shard", "slot", "in_hot_group")
+    return placed.select("*", f"{result}.*").drop(result)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -77,8 +83,14 @@ def _with_prefix_sums(ranged: DataFrame) -> DataFrame:
     return ranged.join(F.broadcast(offsets), "range").withColumn("start", F.col("offset") + within)
 
 
-def _cuts(laid_out: DataFrame) -> DataFrame:
-    """The arrivals that each range gives to each shard. There are fewer such runs than ranges and shards together."""
-    runs = laid_out.groupBy("range", "shard").agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+def _cuts(laid_out: DataFrame, hot_group: Column) -> DataFrame:
+    """The arrivals that each range gives to each shard, and those among them that belong to hot groups.
+
+    There are fewer such runs than ranges and shards together, and only a few hot groups fit into a shard.
+    """
+    ends = F.min("arrival").alias("first"), F.max("arrival").alias("last")
+    runs = laid_out.groupBy("range", "shard", hot_group.alias("hot_group")).agg(*ends).groupBy("range", "shard")
+    hot_runs = F.collect_list(F.when(F.isnotnull("hot_group"), F.struct("first", "last"))).alias("hot_runs")
+    runs = runs.agg(F.min("first").alias("first"), F.max("last").alias("last"), hot_runs)
     length = F.col("last") - F.col("first") + 1
     return runs.withColumn("first_slot", F.sum(length).over(Window.partitionBy("shard").orderBy("range")) - length)

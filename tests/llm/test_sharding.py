@@ -42,6 +42,7 @@ def test_small_groups_stay_together_and_a_hot_one_is_cut(spark):
     found = in_order(assign_shards(documents(spark, rows), 11, F.length("text"), ["doc_id"], group=F.col("text")))
     shards_of_text = Counter(text for text, _ in {(row.text, row.shard) for row in found})
     assert shards_of_text.pop("hot text") >= 4 and set(shards_of_text.values()) == {1}
+    assert all(row.in_hot_group == (row.text == "hot text") for row in found)
     assert all(abs(count - 3000 / 11) <= 20 for count in Counter(row.shard for row in found).values())
 
 
@@ -59,6 +60,14 @@ def test_written_shards_hold_their_rows_in_order(spark, tmp_path):
     assert keys == sorted(row.key for row in rows.collect())
 
 
+def test_the_report_marks_the_one_group_that_it_cuts(spark, tmp_path):
+    rows = [(doc_id, "hot text" if doc_id % 3 == 0 else f"text {doc_id % 500}") for doc_id in range(3000)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    places = {(row.text_crc32, row.in_hot_group, row.shard) for row in queries.shards(spark, str(tmp_path)).collect()}
+    shards_of_group = Counter(place[:2] for place in places)
+    assert [group for group, count in shards_of_group.items() if count > 1] == [(zlib.crc32(b"hot text"), True)]
+
+
 def test_report_is_balanced_without_python(spark, larger_data_dir):
     report = queries.shards(spark, larger_data_dir)
     assert "Python" not in plan_of(report) and "Arrow" not in plan_of(report)
