@@ -4,6 +4,7 @@ No string is built per turn. A task computes the length of every header and cont
 offsets, and scatters the bytes of each column into one preallocated Arrow buffer.
 """
 
+import hashlib
 import itertools
 import re
 from collections.abc import Iterator, Sequence
@@ -15,18 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickembed.functions.arrays import nest
 from clickembed.llm.columns import map_batches, text_slices
 from clickembed.llm.words import offsets_of, ranges, run_starts, text_bytes, to_texts
 from clickembed.operators.joins import lookup_join
+from clickembed.operators.ordering import running_totals
+from clickembed.operators.sums import Batches
 from clickembed.sources.staging import stage
 
-# A conversation above this size is spread over tasks and comes out in several parts.
-MAX_WHOLE_BYTES = 4 << 20
+# A new part of a conversation begins after each stretch of this size, so that no row and no task is unbounded.
+PART_BYTES = 4 << 20
 
 _TURN_OVERHEAD_BYTES = 64
-_FIELDS = "whole boolean, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
+_FIELDS = "part long, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 @dataclass(frozen=True)
@@ -73,47 +78,91 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: Sequence[str] = ("assistant",),
-    max_whole_bytes: int = MAX_WHOLE_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into ``conv_id, part, whole, n_turns, text, loss_spans``.
 
     ``loss_spans`` holds the code points ``(start, end)``, the end excluded, of each escaped text of a loss role.
-    A conversation is one row, ``whole`` and with part 0. One above ``max_whole_bytes`` is sorted across the cluster
-    and cut between turns: its rows are not ``whole``, and their texts follow each other by ascending ``part``.
+    A turn belongs to the ``part``, from 0 and without gaps, that the sizes of the turns before it reach. So up to
+    ``part_bytes`` a conversation is one row, and ``whole``. A very long turn is never cut.
 
     Turns are ordered by ``turn``, null first, then by role and text; repeated rows all stay. A null role or text
     is empty, and a null ``conv_id`` is an id like any other. Other columns are ignored; no rows give no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    turns = turns.select("conv_id", "turn", role, text, F.xxhash64("conv_id").alias("key"))
-    size = F.sum(F.octet_length("role") + F.octet_length("text").cast("long") + _TURN_OVERHEAD_BYTES)
-    oversized = turns.groupBy("key").agg((size > max_whole_bytes).alias("oversized")).where("oversized")
-    turns = lookup_join(turns, stage(oversized), "key", "left")
+    turns = turns.select("conv_id", "turn", role, text, F.struct("conv_id").alias("key"))
+    size = F.octet_length("role") + F.octet_length("text").cast("long") + _TURN_OVERHEAD_BYTES
+    size = F.least(size, F.lit(part_bytes))
+    long = stage(turns.groupBy("key").agg(F.sum(size).alias("size")).where(F.col("size") > part_bytes))
+
+    def assemble(batches: Batches) -> Batches:
+        return (_assemble(batch, template, loss_roles) for batch in _keeping_parts_whole(text_slices(batches)))
+
+    def formatted(rows: DataFrame, whole: bool) -> DataFrame:
+        ordered = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+        parts = map_batches(ordered.select("conv_id", "part", "role", "text"), assemble, _with_id(turns, _FIELDS))
+        return parts.select("conv_id", "part", F.lit(whole).alias("whole"), "n_turns", "text", "loss_spans")
+
+    first_parts = lookup_join(turns, long, "key", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    if not long.rows:
+        return formatted(first_parts, whole=True)
+    # The source partition breaks ties, so that even a flood of identical turns is spread out.
+    others = lookup_join(turns, long, "key", "left_semi").withColumn("source", F.spark_partition_id())
+    others = running_totals(others, ["conv_id", "turn", "role", "text", "source"], end=size)
+    starts = stage(others.groupBy("key").agg(F.min(F.col("end") - size).alias("start")))
+    part = F.call_function("div", F.col("end") - size - F.col("start"), F.lit(part_bytes))
+    others = lookup_join(others, starts, "key").withColumn("part", part)
+    return formatted(first_parts, whole=True).union(formatted(others, whole=False))
+
+
+def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Parse formatted conversations back, and digest what a trainer would see; one row each, to audit a training set.
+
+    ``turns_sha256`` covers each role and text, both followed by a newline, and ``loss_sha256`` the unescaped text under
+    the loss mask. A digest is sequential, so the parts of a long conversation stream through one task, one at a time.
+    """
+    schema = _with_id(formatted, _DIGESTS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
+        turns_hash, loss_hash, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+        for part in parts:
+            parsed = template.parse(part["text"])
+            spans = [part["text"][span["start"] : span["end"]] for span in part["loss_spans"]]
+            masked = "".join(map(template.unescape, spans))
+            turns_hash.update("".join(f"{role}\n{text}\n" for role, text in parsed).encode())
+            loss_hash.update(masked.encode())
+            n_turns, loss_chars = n_turns + len(parsed), loss_chars + len(masked)
+            formatted_chars += len(part["text"])
+        values = conv_id, n_turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), formatted_chars
+        return dict(zip(arrow_schema.names, values))
+
+    def digests(batches: Batches) -> Batches:
+        parts = (part for batch in text_slices(batches) for part in batch.to_pylist())
+        rows = itertools.starmap(digest, itertools.groupby(parts, lambda part: part["conv_id"]))
+        while some := list(itertools.islice(rows, 4096)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    # Range borders fall between conversations, or inside an oversized one. They need only a text's opening.
-    cuts = [F.when(F.col("oversized"), value) for value in (F.col("turn"), F.col("role"), F.left("text", F.lit(32)))]
-    ordered = turns.repartitionByRange("conv_id", *cuts).sortWithinPartitions("conv_id", "turn", "role", "text")
-    ordered = ordered.select("conv_id", F.isnull("oversized").alias("whole"), "role", "text")
+    in_parts = formatted.where(~F.col("whole")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_batches(formatted.where("whole").union(in_parts), digests, schema)
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_assemble(batch, template, loss_roles) for batch in _keeping_conversations_whole(text_slices(batches)))
 
-    formatted = map_batches(ordered, assemble, T.StructType([turns.schema["conv_id"], *T.StructType.fromDDL(_FIELDS)]))
-    part = F.when(F.col("whole"), 0).otherwise(F.monotonically_increasing_id()).alias("part")
-    return formatted.select("conv_id", part, "whole", "n_turns", "text", "loss_spans")
+def _with_id(rows: DataFrame, fields: str) -> T.StructType:
+    return T.StructType([rows.schema["conv_id"], *T.StructType.fromDDL(fields)])
 
 
-def _conversation_starts(turns: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(run_starts(turns["conv_id"].dictionary_encode("encode").indices.to_numpy()))
+def _part_starts(turns: pa.RecordBatch) -> np.ndarray:
+    conversations = turns["conv_id"].dictionary_encode("encode").indices
+    return np.flatnonzero(run_starts(conversations.to_numpy(), turns["part"].to_numpy()))
 
 
-def _keeping_conversations_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same sorted rows, with the last conversation of each batch held back for the next if it must stay whole."""
+def _keeping_parts_whole(batches: Batches) -> Batches:
+    """The same sorted rows, with the last part of each batch held back for the next."""
     held = []
     for batch in batches:
         batch = pa.concat_batches([*held, batch])
-        cut = _conversation_starts(batch)[-1] if batch["whole"][-1].as_py() else len(batch)
-        held = [batch[cut:]] if cut < len(batch) else []
+        cut = _part_starts(batch)[-1]
+        held = [batch[cut:]]
         if cut:
             yield batch[:cut]
     yield from held
@@ -133,7 +182,7 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate, loss_roles: Sequenc
     for column, (data, _) in enumerate(sources):
         target[ranges(byte_offsets[column:-1:per_turn], lengths[:, column])] = data
 
-    starts = _conversation_starts(turns)
+    starts = _part_starts(turns)
     borders = np.append(starts, len(turns))
     char_offsets = offsets_of(np.column_stack([pc.utf8_length(segment) for segment in segments]).ravel())
     trained = np.flatnonzero(pc.is_in(turns["role"], pa.array(loss_roles, turns["role"].type)))
@@ -143,7 +192,7 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate, loss_roles: Sequenc
     return pa.record_batch(
         {
             "conv_id": turns["conv_id"].take(starts),
-            "whole": turns["whole"].take(starts),
+            "part": turns["part"].take(starts),
             "n_turns": np.diff(borders),
             "text": to_texts(buffer, byte_offsets[borders * per_turn]),
             "loss_spans": nest(rows, spans.to_struct_array(), len(starts)),

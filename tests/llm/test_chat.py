@@ -1,4 +1,6 @@
+import hashlib
 import itertools
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -6,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clickembed.llm.chat import ChatTemplate, format_conversations
+from clickembed.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from clickembed.sources.staging import small_table
+from tests.llm.corpora import plan_of
 
 TEMPLATE = ChatTemplate()
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -59,11 +62,27 @@ def test_turns_and_loss_mask_read_back_exactly(spark):
 def test_a_hot_conversation_is_spread_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [*TURNS[:4], *[(7, turn // 2, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(4000)]]
-    formatted = format_conversations(turns_table(spark, rows), max_whole_bytes=10_000).collect()
+    formatted = format_conversations(turns_table(spark, rows), part_bytes=10_000).collect()
     assert_reads_back(formatted, rows)
     assert max(row.n_turns for row in formatted) < 2000
     assert all(row.whole == (row.conv_id != 7) for row in formatted)
 
+    sizes = [len(role + text) + 64 for conv_id, _, role, text in sorted(rows) if conv_id == 7]
+    parts = Counter((end - size) // 10_000 for size, end in zip(sizes, itertools.accumulate(sizes)))
+    assert {row.part: row.n_turns for row in formatted if row.conv_id == 7} == parts
+
+
+@pytest.mark.parametrize(("part_bytes", "n_assemblies"), [(1 << 22, 1), (200, 2)])
+def test_digests_equal_those_of_the_input_and_assemble_each_conversation_once(spark, part_bytes, n_assemblies):
+    digests = conversation_digests(format_conversations(turns_table(spark, TURNS), part_bytes=part_bytes))
+    assert plan_of(digests).count("MapInArrow assemble") == n_assemblies
+    for row in digests.collect():
+        own = sorted((-1 if t is None else t, role or "", text or "") for c, t, role, text in TURNS if c == row.conv_id)
+        spelled = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        masked = "".join(text for _, role, text in own if role == "assistant")
+        hashed = [hashlib.sha256(text.encode()).hexdigest() for text in (spelled, masked)]
+        assert row[1:5] == (len(own), hashed[0], len(masked), hashed[1])
+
 
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(turns_table(spark, [])).collect() == []
