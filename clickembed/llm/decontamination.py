@@ -1,12 +1,12 @@
 """Finding benchmark passages in training text, even with words replaced, by spaced seeds (Ma et al., 2002).
 
-A seed is the hash of the words under a mask such as ``1110100111``; the words under its zeros are ignored. The
-test side's seeds are sorted and broadcast, and every task joins its training seeds with them, so the corpus is
-never shuffled. Around each hit the two texts are then compared word by word.
+A seed is the hash of the words under a mask such as ``1110100111``; the words under its zeros are ignored. The seeds
+of both sides are joined, and around each hit the two texts are compared word by word. The seeds of a small benchmark
+are broadcast. Of a large one only a filter is, and the training seeds that pass it are shuffled, with the words around
+them. Either way the corpus is searched in one pass.
 """
 
 import itertools
-import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,13 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickembed.functions.arrays import contiguous, nest, unnest
-from clickembed.functions.draws import bucket
+from clickembed.functions.arrays import contiguous, nest, to_lists, to_matrix, with_columns
 from clickembed.limits import BROADCAST_BYTES
-from clickembed.llm.columns import annotate, unused_name
+from clickembed.llm.columns import annotate, map_batches, text_slices, unused_name
 from clickembed.llm.words import (
     NON_ASCII,
     Words,
@@ -28,164 +27,245 @@ from clickembed.llm.words import (
     byte_set,
     find,
     gram_hashes,
-    offsets_of,
     owners,
     ranges,
     run_starts,
     sieve_of,
 )
-from clickembed.sources.staging import materialise, stage
+from clickembed.operators.joins import lookup_join
+from clickembed.operators.sums import Batches
+from clickembed.sources.staging import Sized, materialise, stage
 
 _WORD_BYTES = byte_set((string.ascii_lowercase + string.digits).encode() + NON_ASCII)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
-# Per test word and mask: a seed, its place and up to 64 bytes of sieve.
-_INDEX_BYTES_PER_SEED = 80
 _HITS_AT_ONCE = 1 << 15
 
+# The filter sets one bit of a word for each of these shifts of a seed.
+_FILTER_SHIFTS = (40, 46, 52, 58)
+
+# Stands for a place before or after a text.
+_NO_WORD = 0
+
+
+def _offsets(mask: str) -> list[int]:
+    return [offset for offset, digit in enumerate(mask.strip("0")) if digit == "1"]
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """What counts as an overlap: ``window_words`` aligned words, of which at most ``max_substitutions`` differ.
 
-    A test item with fewer words must occur whole and unchanged; one with fewer than ``min_item_words`` is ignored,
-    as it could match by chance. Words are runs of letters and digits, compared in lower case by 64-bit hash.
-    The masks are checked to be lossless: wherever the substitutions fall, some seed avoids them all.
+    A test item with fewer words must occur whole, with proportionally fewer substitutions. Words are runs of letters
+    and digits, compared in lower case by 64-bit hash. The masks are checked to be lossless: wherever the substitutions
+    fall, some seed avoids them all.
     """
 
     window_words: int = 13
     max_substitutions: int = 2
-    min_item_words: int = 8
     masks: tuple[str, ...] = ("1111111", "1110100111", "11001110101")
 
     def __post_init__(self) -> None:
         placed = [
             {shift + offset for offset in offsets}
-            for offsets in self.offsets()
+            for offsets in map(_offsets, self.masks)
             for shift in range(self.window_words - offsets[-1])
         ]
         for changed in itertools.combinations(range(self.window_words), self.max_substitutions):
             if not any(seed.isdisjoint(changed) for seed in placed):
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
-        if min(offsets[-1] for offsets in self.offsets()) >= self.min_item_words:
-            raise ValueError(f"no mask fits into an item of {self.min_item_words} words")
 
-    def offsets(self) -> list[list[int]]:
-        return [[offset for offset, digit in enumerate(mask.strip("0")) if digit == "1"] for mask in self.masks]
+    def tolerance(self, n_words: int | np.ndarray) -> int | np.ndarray:
+        """The substitutions allowed in a window, or in a shorter item."""
+        return n_words * self.max_substitutions // self.window_words
+
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """An item below a window is cut into one piece more than it has substitutions, so that a piece stays intact."""
+        return self.masks if n_words == self.window_words else ("1" * (n_words // (self.tolerance(n_words) + 1)),)
 
 
 def mark_contamination(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    min_words: int = 5,
+    text_col: str = "text",
 ) -> DataFrame:
-    """Append ``overlaps`` and ``contaminated`` (there is one), for a benchmark of ``item_id`` and ``text``.
+    """Append all ``overlaps`` with a benchmark of ``item_id`` and ``text``, and whether the row is ``contaminated``.
 
     An overlap is ``(first_word, n_words, item_id)``: a longest stretch of the document, counted from 0, that
-    overlapping matches with one item cover. They are listed in that order.
-
-    Null and empty texts match nothing, on either side, and an empty benchmark leaves every document clean. Rows
-    are judged one by one, so repeated rows get equal results. Repeated items count once; an item's id may be null.
+    overlapping matches with one item cover. They are listed in that order. One of at least ``min_words`` contaminates;
+    a shorter one, which only a shorter item gives, is likely to be chance.
 
-    A benchmark whose index exceeds the broadcast limit is taken in blocks, one pass over the corpus for each.
+    Null and empty texts match nothing, on either side, and an empty benchmark leaves every document clean. Rows are
+    judged by their text alone, so repeated rows get equal results. Repeated items count once; an item's id may be null.
+    Columns with the names of the results are replaced.
+    A very long text is read whole, and takes some dozen times its size in the worker.
     """
     found = unused_name()
     marked = _with_overlaps(docs, benchmark, seeds, text_col, found).drop("overlaps", "contaminated")
-    return marked.withColumnRenamed(found, "overlaps").withColumn("contaminated", F.size("overlaps") > 0)
+    contaminated = F.exists("overlaps", lambda overlap: overlap["n_words"] >= min_words)
+    return marked.withColumnRenamed(found, "overlaps").withColumn("contaminated", contaminated)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    min_words: int = 5,
+    text_col: str = "text",
 ) -> DataFrame:
-    """The rows in which :func:`mark_contamination` finds no overlap, unchanged."""
+    """The rows that :func:`mark_contamination` does not find contaminated, unchanged."""
     found = unused_name()
-    return _with_overlaps(docs, benchmark, seeds, text_col, found).where(F.size(found) == 0).drop(found)
+    is_clean = F.forall(found, lambda overlap: overlap["n_words"] < min_words)
+    return _with_overlaps(docs, benchmark, seeds, text_col, found).where(is_clean).drop(found)
 
 
 def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, text_col: str, name: str) -> DataFrame:
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    overlaps_type, parts = f"array<struct<first_word: long, n_words: long, item_id: {id_type}>>", []
-    for index in _index_blocks(benchmark, seeds):
-        # Storing each pass keeps one block at a time in a task's memory.
-        docs = materialise(docs) if parts else docs
-        parts.append(unused_name())
-        docs = _probe(docs, index, seeds, text_col, parts[-1], overlaps_type)
-    return docs.withColumn(name, F.sort_array(F.concat(*parts))).drop(*parts)
-
-
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _WORD_BYTES)
-
-
-def _index_blocks(benchmark: DataFrame, seeds: SpacedSeeds) -> Iterator[dict]:
-    """The benchmark's words and sorted seeds, in blocks that fit the broadcast limit. There is at least one."""
-
-    def hash_words(texts: pa.Array) -> dict:
-        words = _words(texts)
-        return {"words": nest(words.owners(), words.hashes().view(np.int64), len(texts))}
-
-    items = annotate(benchmark.select("item_id", "text").distinct(), ["text"], "words array<long>", hash_words)
-    items = items.where(F.size("words") >= seeds.min_item_words).drop("text")
-    items = stage(items, n_words=F.coalesce(F.sum(F.size("words")), F.lit(0)))
-    index_bytes = items.stats["n_words"] * len(seeds.masks) * _INDEX_BYTES_PER_SEED
-    n_blocks = max(1, min(items.rows, math.ceil(index_bytes / max(BROADCAST_BYTES.of(benchmark.sparkSession), 1))))
-    for number in range(n_blocks):
-        block = items.frame.where(bucket(n_blocks, "item_id", "words") == number).toArrow()
-        item_of, hashes = unnest(block["words"])
-        hashes, first = hashes.to_numpy().view(np.uint64), offsets_of(np.bincount(item_of, minlength=len(block)))
-        tables = []
-        for offsets in seeds.offsets():
-            places = np.flatnonzero(np.arange(len(hashes)) + offsets[-1] < first[item_of + 1])
-            keys = gram_hashes(hashes, offsets)[places]
-            order = np.argsort(keys)
-            tables.append((keys[order], places[order], sieve_of(keys)))
-        yield {"ids": contiguous(block["item_id"]), "hashes": hashes, "first": first, "tables": tables}
-
-
-def _probe(docs: DataFrame, index: dict, seeds: SpacedSeeds, text_col: str, name: str, data_type: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    def describe(texts: pa.Array) -> dict:
-        words, test = _words(texts), shared.value
-        train = {"hashes": words.hashes(), "first": words.first}
-        spans = np.empty((3, 0), np.int64)
-        for at_train, at_test in _hits(train["hashes"], test["tables"], seeds):
-            spans = _merged(np.hstack([spans, _verified(train, at_train, test, at_test, seeds)]))
+    test = _test_seeds(benchmark, seeds)
+    search = _search_in_place if test.fits(BROADCAST_BYTES) else _search_by_join
+    return search(docs, test, seeds, text_col, name)
+
+
+class _HashedTexts:
+    """The word ``hashes`` of some texts in a row; text ``t`` has those from ``first[t]`` to ``first[t + 1]``."""
+
+    def __init__(self, texts: pa.Array):
+        words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _WORD_BYTES)
+        self.hashes, self.first = words.hashes(), words.first
+
+    def text_of(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.first, places, "right") - 1
+
+    def seeds(self, mask: str) -> np.ndarray:
+        """The seed that starts at each word. Those of different masks differ."""
+        return gram_hashes(self.hashes, _offsets(mask)) ^ np.uint64(int(mask, 2) % 2**64)
+
+    def around(self, places: np.ndarray, window_words: int) -> np.ndarray:
+        """For each place, a row of the words that can share a window with it."""
+        texts, near = self.text_of(places)[:, None], places[:, None] + np.arange(1 - window_words, window_words)
+        inside = (near >= self.first[texts]) & (near < self.first[texts + 1])
+        return np.where(inside, self.hashes.view(np.int64).take(near, mode="clip"), _NO_WORD)
+
+
+def _test_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> Sized:
+    """Every ``seed`` of every distinct ``item``, with the words ``around`` it and the ``width`` that has to match."""
+
+    def listed(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            texts = _HashedTexts(batch["text"])
+            item_of = owners(np.diff(texts.first))
+            widths = np.minimum(np.diff(texts.first), seeds.window_words)[item_of]
+            words_left = texts.first[item_of + 1] - np.arange(len(item_of))
+            for width, mask in ((width, mask) for width in set(widths.tolist()) for mask in seeds.masks_for(width)):
+                keys, is_seed = texts.seeds(mask), (widths == width) & (words_left > _offsets(mask)[-1])
+                for places in _in_portions(np.flatnonzero(is_seed)):
+                    yield with_columns(
+                        batch.drop_columns("text").take(item_of[places]),
+                        mask=pa.repeat(mask, len(places)),
+                        seed=keys[places].view(np.int64),
+                        width=widths[places],
+                        around=to_lists(texts.around(places, seeds.window_words)),
+                    )
+
+    items = benchmark.select("item_id", "text").distinct().withColumn("item", F.monotonically_increasing_id())
+    schema = f"item_id {items.dtypes[0][1]}, item long, mask string, seed long, width long, around array<long>"
+    return stage(map_batches(items, listed, schema), masks=F.array_join(F.collect_set("mask"), " "))
+
+
+def _search_in_place(docs: DataFrame, test: Sized, seeds: SpacedSeeds, text_col: str, name: str) -> DataFrame:
+    table, masks = test.frame.drop("mask").toArrow(), test.stats["masks"].split()
+    table = table.take(np.argsort(table["seed"].to_numpy().view(np.uint64)))
+    _, first_rows, item_numbers = np.unique(table["item"], return_index=True, return_inverse=True)
+    sorted_seeds = table["seed"].to_numpy().view(np.uint64)
+    index = {"seeds": sorted_seeds, "sieve": sieve_of(sorted_seeds), "around": to_matrix(table["around"], None)}
+    index |= {"items": item_numbers, "ids": contiguous(table["item_id"].take(first_rows))}
+    shared = docs.sparkSession.sparkContext.broadcast(index | {"widths": table["width"].to_numpy()})
+
+    def describe(some_texts: pa.Array) -> dict:
+        texts, known, spans = _HashedTexts(some_texts), shared.value, np.empty((3, 0), np.int64)
+        for mask in masks:
+            at_train, first = find(texts.seeds(mask), known["seeds"], known["sieve"])
+            counts = np.searchsorted(known["seeds"], known["seeds"][first], "right") - first
+            for part in bounded_slices(counts, _HITS_AT_ONCE):
+                places, hit = at_train[part][owners(counts[part])], ranges(first[part], counts[part])
+                ours = texts.around(places, seeds.window_words)
+                matches, reach = _verified(ours, known["around"][hit], known["widths"][hit], seeds)
+                spans = _merged(np.hstack([spans, np.vstack([known["items"][hit], places + reach])[:, matches]]))
         item, start, end = spans[:, np.argsort(spans[1])]
-        rows = np.searchsorted(words.first, start, "right") - 1
-        fields = {"first_word": start - words.first[rows], "n_words": end - start, "item_id": test["ids"].take(item)}
-        return {name: nest(rows, pa.record_batch(fields).to_struct_array(), len(texts))}
-
-    return annotate(docs, [text_col], f"{name} {data_type}", describe)
-
-
-def _hits(hashes: np.ndarray, tables: list[tuple], seeds: SpacedSeeds) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The training and test places of all equal seeds, a bounded number at a time."""
-    for offsets, (keys, places, sieve) in zip(seeds.offsets(), tables):
-        at_train, first = find(gram_hashes(hashes, offsets), keys, sieve)
-        counts = np.searchsorted(keys, keys[first], "right") - first
-        for part in bounded_slices(counts, _HITS_AT_ONCE):
-            yield at_train[part][owners(counts[part])], places[ranges(first[part], counts[part])]
-
-
-def _verified(train: dict, at_train: np.ndarray, test: dict, at_test: np.ndarray, seeds: SpacedSeeds) -> np.ndarray:
-    """For each hit that lies in a matching window: the item, and the training words that such windows cover."""
-    around = np.arange(1 - seeds.window_words, seeds.window_words)
-
-    def surroundings(side: dict, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        text, near = np.searchsorted(side["first"], places, "right") - 1, places[:, None] + around
-        inside = (near >= side["first"][text, None]) & (near < side["first"][text + 1, None])
-        return text, inside, side["hashes"].take(near, mode="clip")
-
-    _, in_document, document_words = surroundings(train, at_train)
-    item, in_item, item_words = surroundings(test, at_test)
-    width = np.minimum(test["first"][item + 1] - test["first"][item], seeds.window_words)
-    allowed = np.where(width == seeds.window_words, seeds.max_substitutions, 0)
-
+        rows = texts.text_of(start)
+        fields = {"first_word": start - texts.first[rows], "n_words": end - start, "item_id": known["ids"].take(item)}
+        return {name: nest(rows, pa.record_batch(fields).to_struct_array(), len(some_texts))}
+
+    field = f"{name} array<struct<first_word: long, n_words: long, item_id: {test.frame.dtypes[0][1]}>>"
+    return annotate(docs, [text_col], field, describe).withColumn(name, F.sort_array(name))
+
+
+def _search_by_join(docs: DataFrame, test: Sized, seeds: SpacedSeeds, text_col: str, name: str) -> DataFrame:
+    masks, shared = test.stats["masks"].split(), docs.sparkSession.sparkContext.broadcast(_seed_filter(test))
+
+    def passing_seeds(batches: Batches) -> Batches:
+        for batch in text_slices(batches):
+            texts = _HashedTexts(batch["text"])
+            for keys in (texts.seeds(mask).view(np.int64) for mask in masks):
+                words = shared.value[keys % len(shared.value)]
+                passes = np.all([words >> (keys >> shift & 63) & 1 for shift in _FILTER_SHIFTS], axis=0)
+                for places in _in_portions(np.flatnonzero(passes)):
+                    rows, ours = texts.text_of(places), to_lists(texts.around(places, seeds.window_words))
+                    hits = {"seed": keys[places], "place": places - texts.first[rows], "ours": ours}
+                    yield pa.record_batch({"digest": batch["digest"].take(rows), **hits})
+
+    def verify(batches: Batches) -> Batches:
+        for batch in batches:
+            ours, theirs = (to_matrix(batch[side], None) for side in ("ours", "around"))
+            matches, reach = _verified(ours, theirs, batch["width"].to_numpy(), seeds)
+            start, end = batch["place"].to_numpy() + reach
+            yield with_columns(batch.select(["digest", "item", "item_id"]), start=start, end=end).filter(matches)
+
+    digest = F.unhex(F.md5(text_col)).alias("digest")
+    texts = docs.select(digest, F.col(text_col).alias("text"))
+    hits = materialise(map_batches(texts, passing_seeds, "digest binary, seed long, place long, ours array<long>"))
+    schema = f"digest binary, item long, item_id {test.frame.dtypes[0][1]}, start long, end long"
+    spans = map_batches(lookup_join(hits, test, "seed"), verify, schema).distinct()
+    rows, found = docs.select(digest, F.struct("*").alias("row")), stage(_united(spans).toDF("digest", name))
+    return lookup_join(rows, found, "digest", "left").select("row.*", F.coalesce(name, F.array()).alias(name))
+
+
+def _seed_filter(test: Sized) -> np.ndarray:
+    """A Bloom filter of all test seeds, with 32 bits for each as far as the broadcast limit allows."""
+    n_words = max(1, min(test.rows // 2, BROADCAST_BYTES.of(test.frame.sparkSession) // 8))
+    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(seed >> {shift} & 63 AS INT))" for shift in _FILTER_SHIFTS))
+    places, values = test.frame.groupBy(F.pmod("seed", F.lit(n_words))).agg(F.bit_or(bits)).toArrow().columns
+    words = np.zeros(n_words, np.int64)
+    words[places] = values
+    return words
+
+
+def _in_portions(places: np.ndarray) -> Iterator[np.ndarray]:
+    return (places[start : start + _HITS_AT_ONCE] for start in range(0, len(places), _HITS_AT_ONCE))
+
+
+def _verified(
+    ours: np.ndarray, theirs: np.ndarray, widths: np.ndarray, seeds: SpacedSeeds
+) -> tuple[np.ndarray, np.ndarray]:
+    """From the words around hits: which lie in a matching window, and from where to where such windows reach."""
     # A place outside either text costs more than any window may.
-    costs = np.where(in_document & in_item, document_words != item_words, seeds.max_substitutions + 1)
+    costs = np.where((ours == _NO_WORD) | (theirs == _NO_WORD), seeds.max_substitutions + 1, ours != theirs)
     totals, starts = np.cumsum(np.pad(costs, [(0, 0), (1, 0)]), axis=1), np.arange(seeds.window_words)
-    matches = np.take_along_axis(totals, starts + width[:, None], 1) - totals[:, starts] <= allowed[:, None]
-    first, last = around[matches.argmax(axis=1)], -matches[:, ::-1].argmax(axis=1)
-    return np.stack([item, at_train + first, at_train + last + width])[:, matches.any(axis=1)]
+    differences = np.take_along_axis(totals, starts + widths[:, None], 1) - totals[:, starts]
+    matches = differences <= seeds.tolerance(widths)[:, None]
+    first, last = matches.argmax(axis=1) + 1 - seeds.window_words, -matches[:, ::-1].argmax(axis=1)
+    return matches.any(axis=1), np.stack([first, last + widths])
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """:func:`_merged` for spans that are rows: the overlaps of each text's ``digest``."""
+    in_order = Window.partitionBy("digest", "item").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("opens", F.col("start") >= reached).withColumn("run", F.count_if("opens").over(in_order))
+    extent = F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words")
+    overlaps = runs.groupBy("digest", "item", "item_id", "run").agg(*extent)
+    return overlaps.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words", "item_id"))))
 
 
 def _merged(spans: np.ndarray) -> np.ndarray:

@@ -19,8 +19,8 @@ def overlaps_by_brute_force(text: str, items: list[tuple]) -> list[tuple]:
     words, found = np.array(re.findall(r"[^\W_]+", text.lower()), object), set()
     for item_id, item in items:
         item = np.array(re.findall(r"[^\W_]+", (item or "").lower()), object)
-        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-        if width < 8 or len(words) < width:
+        width, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 7))
+        if not width or len(words) < width:
             continue
         differs = words[:, None] != item
         n_rows, n_columns = len(words) - width + 1, len(item) - width + 1
@@ -33,11 +33,11 @@ def overlaps_by_brute_force(text: str, items: list[tuple]) -> list[tuple]:
     return sorted(found, key=repr)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [1 << 26, 30_000])
+@pytest.mark.parametrize("broadcast_bytes", [1 << 26, 30_000, 0])
 def test_overlaps_equal_brute_force(spark, set_limits, broadcast_bytes):
     set_limits({BROADCAST_BYTES: broadcast_bytes})
     rng = random.Random(3)
-    passages = [made_up_words(rng, length) for length in (5, 8, 12, 13, 14, 20, 30, 45, 60, 60)]
+    passages = [made_up_words(rng, length) for length in (1, 3, 5, 7, 8, 12, 13, 14, 20, 30, 45, 60, 60)]
     passages += [["la"] * 20, passages[7][:25] + made_up_words(rng, 9)]
     items = [(number, " ".join(words)) for number, words in enumerate(passages)]
     items += [items[6], (None, items[5][1]), (50, None), (51, "")]
@@ -53,10 +53,12 @@ def test_overlaps_equal_brute_force(spark, set_limits, broadcast_bytes):
     assert len(marked) == 400 and 100 < sum(row.contaminated for row in marked) < 350
     for row in marked:
         assert sorted(map(tuple, row.overlaps), key=repr) == overlaps_by_brute_force(row.text, items)
-        assert row.contaminated == bool(row.overlaps)
+        assert row.contaminated == any(overlap.n_words >= 5 for overlap in row.overlaps)
 
 
-def test_a_passage_at_the_end_of_a_very_long_text_is_found_and_odd_rows_stay(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 26, 1000])
+def test_a_passage_at_the_end_of_a_very_long_text_is_found_and_odd_rows_stay(spark, set_limits, broadcast_bytes):
+    set_limits({BROADCAST_BYTES: broadcast_bytes})
     rng = random.Random(4)
     odd, passage = odd_rows(rng), " ".join(made_up_words(rng, 20))
     docs, items = documents(spark, [*odd, (1, f"{odd[3][1]} {passage}")]), benchmark(spark, [(1, passage)])
