@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables that holds
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
-Every stage accepts an empty table, and treats a null text as an empty one.
+Every stage accepts an empty table, treats a null text as an empty one, and reads a very long text whole. Further
+columns pass through unchanged, whatever their names, and only deduplication merges repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders. ``n_chars`` follows the change, and stays null where it was."""
+    """Replace personal data and secrets by placeholders. ``n_chars``, if given and not null, follows the change."""
+    if "n_chars" not in docs.columns:
+        return redact_pii(docs)
     length_before = unused_name()
     redacted = redact_pii(docs.withColumn(length_before, F.length("text")))
     change = F.coalesce(F.length("text") - F.col(length_before), F.lit(0))
