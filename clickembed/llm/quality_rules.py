@@ -73,7 +73,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text_col: str =
 
     Lines end at ``\\n``. ``lost_share`` is the share of the lines' code points that were removed. A document is
     kept if that is within the limit and a word is left; so a null or empty text has an empty ``clean_text``,
-    loses nothing and is not kept. Rows are judged one by one, and an empty table stays empty.
+    loses nothing and is not kept. Rows are judged one by one, and an empty table stays empty. Every line of a very
+    long text is judged. Columns with the names of the results are replaced, here and in :func:`text_statistics`.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     kinds = ["punctuation", "navigation", "boilerplate"]

@@ -81,7 +81,8 @@ def remove_repeated_passages(
     occurrences go, and windows are judged on the input.
 
     A null text gives an empty one, and a text shorter than a window stays whole. Ids may be null or repeated;
-    repeated rows are copies of each other. An empty table gives an empty one.
+    repeated rows are copies of each other. An empty table gives an empty one. Columns with the names of the results
+    are replaced. A very long text is read whole, and takes some dozen times its size in the worker.
     """
     if window_words < 1:
         raise ValueError(f"window_words must be positive, got {window_words}")

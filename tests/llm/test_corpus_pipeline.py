@@ -58,5 +58,10 @@ def test_every_stage_takes_odd_rows(spark, tables):
     assert all(set(found) == set(docs.collect()) for found in results.values())
 
 
+def test_redaction_needs_no_length_column(spark, tables):
+    docs = documents(spark, [(1, "Ask nobody@mail.test today.")])
+    assert corpus_pipeline.redact(spark, docs, tables).first().text == "Ask [EMAIL] today."
+
+
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []

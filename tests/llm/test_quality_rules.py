@@ -1,10 +1,11 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from clickembed.llm import queries
-from clickembed.llm.quality_rules import clean_lines, text_statistics
+from clickembed.llm.quality_rules import BOILERPLATE_PHRASES, NAVIGATION_LABELS, clean_lines, text_statistics
 from tests.llm.corpora import assert_extras_survive, documents, odd_rows, plan_of, prose, words_of
 
 
@@ -48,6 +49,29 @@ def test_failing_lines_go_and_documents_that_lose_too_much_are_rejected(spark):
     assert found[2].lost_share == pytest.approx(len("".join(frame)) / (len("".join(frame)) + 19))
 
 
+def test_line_rules_equal_brute_force(spark):
+    def broken_rule(line: str) -> str | None:
+        n_words, n_separators = len(words_of(line)), len(re.findall("[|»›•·]| [>/] ", line))
+        is_menu = n_separators >= 2 and n_words - n_separators <= 3 * (n_separators + 1)
+        if is_menu or re.sub(r"^\W+|\W+$", "", line.lower()) in NAVIGATION_LABELS:
+            return "navigation"
+        if n_words <= 20 and any(phrase in line.lower() for phrase in BOILERPLATE_PHRASES):
+            return "boilerplate"
+        is_fragment = 0 < n_words < 8 and not set(line) & set(".!?:;…。！？")
+        return "punctuation" if is_fragment or len(re.findall("[!?#*$%&=~^]{2,}", line)) > 0.3 * n_words else None
+
+    rng = random.Random(17)
+    parts = [*["word "] * 6, "é ", ". ", "\n", "\n", "| ", "> ", "!!", "#", "Home", "Sign In", "Powered by ", "a b c "]
+    rows = [(n, "".join(rng.choices(parts, k=rng.randint(0, 80)))) for n in range(500)]
+    for row in clean_lines(documents(spark, rows)).collect():
+        lines = row.text.split("\n")
+        rules, left = Counter(map(broken_rule, lines)), [line for line in lines if not broken_rule(line)]
+        lost_share = (len("".join(lines)) - len("".join(left))) / max(len("".join(lines)), 1)
+        assert all(row[f"n_{rule}_lines"] == rules[rule] for rule in ("navigation", "boilerplate", "punctuation"))
+        assert (row.clean_text, row.lost_share) == ("\n".join(left), lost_share)
+        assert row.kept == (lost_share <= 0.4 and any(map(words_of, left)))
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = odd_rows(random.Random(16))
     result = clean_lines(documents(spark, rows))
