@@ -13,12 +13,13 @@ from clickembed.models.autoencoder import network
 from clickembed.models.autoencoder.adam import AdamState
 from clickembed.models.autoencoder.batches import Batch
 from clickembed.models.autoencoder.checkpoint import from_parameters
-from clickembed.models.autoencoder.learner import Learner, Objective, Tally, census, noise_of, pickled_once
+from clickembed.models.autoencoder.learner import Learner, Objective, Tally, census, noise_of
 from clickembed.models.autoencoder.model import LATENT_FIELDS, Autoencoder, EncodedKernel, latent_struct
 from clickembed.models.autoencoder.network import Cells, Latent, Parameters
 from clickembed.operators.ranking import Scores, Summary
 from clickembed.operators.sums import Arrays, Batches, add_into
 from clickembed.operators.tiles import Partials
+from clickembed.shipping import pickled_once
 from clickembed.sources.staging import Sized
 
 

@@ -24,6 +24,7 @@ from clickembed.functions.draws import DEFAULT_SEED, bucket, normal_rows
 from clickembed.limits import TILE_BYTES
 from clickembed.operators.coviews import WINDOW
 from clickembed.operators.sums import Batches
+from clickembed.shipping import pickled_once
 from clickembed.sources.folders import new_folder, release_folder
 from clickembed.sources.staging import Sized, materialise, replace_partitioned, stage
 
@@ -79,14 +80,15 @@ def train_vectors(nodes: DataFrame, n_tokens: int, cells: Sized, settings: SkipG
     try:
         stored = replace_partitioned(dealt.hint("rebalance", "shift"), folder, "shift")
         vectors, n_turns = _with_random_vectors(nodes, settings), settings.epochs * CYCLES_PER_EPOCH * n_blocks
+        descend = partial(pickled_once(_descend), columns=vectors.columns, n_sweeps=n_sweeps, settings=settings)
+        schema = vectors.schema.toNullable()
         for turn in range(n_turns):
             if turn and turn % _TURNS_BETWEEN_CHECKPOINTS == 0:
                 vectors = materialise(vectors)
             task = F.nvl2("leaf", leaf_block, F.pmod(node_block - turn, F.lit(n_blocks)))
-            rows = vectors.unionByName(stored.where(F.col("shift") == turn % n_blocks), allowMissingColumns=True)
+            rows = _with_cells(vectors, stored.where(F.col("shift") == turn % n_blocks))
             share = (1 - turn / n_turns) / (CYCLES_PER_EPOCH * n_sweeps)
-            descend = partial(_descend, columns=vectors.columns, n_sweeps=n_sweeps, share=share, settings=settings)
-            vectors = rows.repartitionById(n_blocks, task).mapInArrow(descend, vectors.schema.toNullable())
+            vectors = rows.repartitionById(n_blocks, task).mapInArrow(partial(descend, share=share), schema)
         return stage(vectors)
     finally:
         release_folder(spark, folder)
@@ -105,7 +107,7 @@ def log_likelihoods(vectors: Sized, width: int, cells: Sized) -> DataFrame:
         return pa.table({"leaf": tile.leaves["leaf"], "log_likelihood": sums})
 
     n_blocks = block_count(vectors.rows // 2, width, cells)
-    rows = vectors.frame.select("leaf", "node", "vector").unionByName(cells.frame, allowMissingColumns=True)
+    rows = _with_cells(vectors.frame.select("leaf", "node", "vector"), cells.frame)
     for name in ("leaf", "node"):
         # A cell lies in one tile. A vector lacks one of the two numbers, and meets every block of that side.
         blocks = F.nvl2(name, F.array(bucket(n_blocks, name)), F.sequence(F.lit(0), F.lit(n_blocks - 1)))
@@ -114,6 +116,11 @@ def log_likelihoods(vectors: Sized, width: int, cells: Sized) -> DataFrame:
     return terms.groupBy("leaf").agg(F.sum("log_likelihood").alias("log_likelihood"))
 
 
+def _with_cells(vectors: DataFrame, cells: DataFrame) -> DataFrame:
+    # Empty rather than null: Spark takes quadratic time to hand a run of null arrays to Python.
+    return vectors.unionByName(cells.withColumn("vector", F.array()), allowMissingColumns=True)
+
+
 def _with_random_vectors(nodes: DataFrame, settings: SkipGramSettings) -> DataFrame:
     @F.arrow_udf("array<float>")
     def draw(keys: pa.Array) -> pa.Array:
