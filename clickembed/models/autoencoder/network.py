@@ -29,6 +29,10 @@ SLOT_PARAMETERS = ("encoder.columns", "decoder2.weights", "decoder2.bias")
 # A slot adds at most this much to the cross-entropy, so a saturated output cannot make it infinite.
 MAX_SLOT_LOSS = 100.0
 
+# The weights of the two rectified layers start this much wider (He et al., 2015). Otherwise the decoder can ignore
+# the latent for hundreds of steps, and what a short run learns is a matter of luck.
+_RECTIFIER_GAIN = 6**0.5
+
 
 @dataclass(frozen=True)
 class Widths:
@@ -80,19 +84,20 @@ class Latent(NamedTuple):
 
 
 def random_core(widths: Widths, n_slots: int, seed: int) -> Parameters:
-    """The fixed-size weights and biases, uniform within 1/sqrt(inputs)."""
+    """The fixed-size weights and biases, uniform within 1/sqrt(inputs) but for the rectifiers' gain."""
     rng, parameters = np.random.default_rng(seed), {}
     for layer, (units, inputs) in widths.layer_shapes(0).items():
         bound = widths.layer_shapes(n_slots)[layer][1] ** -0.5
         parameters[f"{layer}.weights"] = rng.uniform(-bound, bound, (units, inputs)).astype(np.float32)
         parameters[f"{layer}.bias"] = rng.uniform(-bound, bound, units).astype(np.float32)
+    parameters["decoder1.weights"] *= _RECTIFIER_GAIN
     del parameters["encoder.weights"]
     return core_of(parameters)
 
 
 def random_slots(widths: Widths, n_slots: int, slots: np.ndarray, seed: int) -> np.ndarray:
     """The packed weights of some slots, drawn likewise; a slot's do not depend on which others are asked for."""
-    bounds = np.repeat([n_slots**-0.5, widths.hidden**-0.5], [widths.hidden, widths.hidden + 1])
+    bounds = np.repeat([_RECTIFIER_GAIN * n_slots**-0.5, widths.hidden**-0.5], [widths.hidden, widths.hidden + 1])
     return ((2 * uniform_rows(slots.astype(np.int64), len(bounds), seed) - 1) * bounds).astype(np.float32)
 
 
