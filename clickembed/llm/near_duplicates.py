@@ -8,7 +8,7 @@
 4. Where a neighbourhood has several blocks, the members that are still outside its largest component *seek*: they
    are compared with all other members, block against block. A group of true copies has no such members.
 5. Where those would be many, as among pages of one template, :mod:`clickembed.llm.overlap_bounds` finds fewer
-   seekers that reach the same links.
+   seekers that reach the same links. If they are still many, it regroups their crowds by rare shingles.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,7 @@ from clickembed.functions.draws import DEFAULT_SEED, bucket
 from clickembed.llm.columns import address, annotate, unused_name, with_results
 from clickembed.llm.components import connected_components
 from clickembed.llm.groups import with_group_aggregates
-from clickembed.llm.overlap_bounds import with_fewest_seekers
+from clickembed.llm.overlap_bounds import in_groups_by_rare_shingles, with_fewest_seekers
 from clickembed.llm.words import Words, combine, gram_hashes, offsets_of, ranges, run_starts
 from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.sources.staging import Sized, materialise, measure, short_lived_shuffles, stage
@@ -232,10 +232,17 @@ def _unsettled_crowds(members: DataFrame, roots: DataFrame) -> Sized:
 
 def _link_crowds(members: DataFrame, sets: DataFrame, minhash: MinHash, block_weight: int) -> DataFrame:
     """Links that connect the components of each crowd as all of its similar pairs would."""
+    threshold = minhash.exact_threshold()
     dealt = _crowd_blocks(members.withColumn("seeks", F.col("component") != F.col("crowd")), block_weight)
     if dealt.stats["most_outer"] > _FEW_SEEKER_BLOCKS:
         sets = materialise(sets)
-        dealt = _crowd_blocks(materialise(with_fewest_seekers(members, sets, minhash.exact_threshold())), block_weight)
+        members = materialise(with_fewest_seekers(members, sets, threshold))
+        dealt = _crowd_blocks(members, block_weight)
+    if dealt.stats["most_outer"] > _FEW_SEEKER_BLOCKS:
+        # Such crowds overlap heavily, so their members are regrouped all together.
+        pooled = materialise(dealt.frame.groupBy("id", "component", "weight").agg(F.bool_or("seeks").alias("seeks")))
+        regrouped = _crowd_blocks(materialise(in_groups_by_rare_shingles(pooled, sets, threshold)), block_weight)
+        dealt = min(dealt, regrouped, key=lambda plan: plan.stats["copied_weight"])
     return _link_tiles(_block_pairs(dealt.frame), sets, minhash)
 
 
@@ -248,17 +255,22 @@ def _crowd_blocks(members: DataFrame, block_weight: int) -> Sized:
     )
     block = F.when(seeks, bucket(F.col("outer"), "id")).otherwise(F.col("outer") + bucket(F.col("inner"), "id"))
     dealt = lookup_join(members, stage(sizes.where(F.col("outer") > 0)), "crowd").withColumn("block", block)
-    return measure(dealt, most_outer=F.max("outer"))
+    most_outer, copied_weight = F.max("outer"), F.sum(F.col("weight") * _n_partners())
+    return measure(dealt, most_outer=F.zeroifnull(most_outer), copied_weight=F.zeroifnull(copied_weight))
 
 
 def _block_pairs(crowds: DataFrame) -> DataFrame:
     """Tiles that compare each block of seekers with every block."""
-    n_partners = F.col("outer") + F.when(F.col("block") < F.col("outer"), F.col("inner")).otherwise(0)
-    dealt = crowds.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    dealt = crowds.withColumn("partner", F.explode(F.sequence(F.lit(0), _n_partners() - 1)))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return dealt.select("id", "component", "crowd", "block", low, high)
 
 
+def _n_partners() -> Column:
+    """The blocks that a member's block is compared with."""
+    return F.col("outer") + F.when(F.col("block") < F.col("outer"), F.col("inner")).otherwise(0)
+
+
 def _blocks(weight: Column, block_weight: int) -> Column:
     return F.ceil(weight / block_weight).cast("int")
 

@@ -4,6 +4,9 @@ Pages built on one template meet in MinHash bands, yet their own words keep them
 only one component of the crowd holds it. A document with ``u`` private and ``s`` other shingles has the *slack*
 ``(1 - t) * s - 2 * t * u``. Two documents of different components have at most ``(s1 + s2) / 2`` shingles in common
 and at least ``u1 + u2`` apart, so they reach the Jaccard similarity ``t`` only if their slacks add up to 0 or more.
+
+Pages that mix shared parts have few private shingles. But two similar documents must share one of their rarest
+shingles (prefix filtering: Xiao et al., 2008), so such a crowd falls into small groups around those.
 """
 
 from fractions import Fraction
@@ -11,6 +14,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickembed.llm.groups import with_group_aggregates
 from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.sources.staging import materialise, stage
 
@@ -40,13 +44,40 @@ def with_fewest_seekers(members: DataFrame, sets: DataFrame, threshold: Fraction
     return lookup_join(members, cuts, "crowd").withColumn("seeks", seeks).drop("slack", "level", "cut")
 
 
+def in_groups_by_rare_shingles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Repeat each member, a distinct ``id``, for every ``crowd`` that it is in. The two ends of any link share one.
+
+    With the shingles ordered by frequency, the first that two similar sets share lies within the share ``1 - t`` of
+    the larger set, and within ``(1 - t) / (1 + t)`` of the smaller. A shingle's group holds those that have it that
+    early, and needs one that has it early enough to be the smaller. Groups with the same least id form a crowd.
+    """
+    held = _with_holders(members, sets).withColumn("size", F.size("shingles").cast("long"))
+    postings = held.select("id", "holder", "size", F.explode("shingles").alias("shingle"))
+    counted = with_group_aggregates(postings, ["shingle"], "holder", frequency=F.count("*"))
+    rarer = F.row_number().over(Window.partitionBy("holder").orderBy("frequency", "shingle")).cast("long") - 1
+    part, whole = threshold.as_integer_ratio()
+    spare = F.col("size") * (whole - part)
+    early = counted.withColumn("rarer", rarer).where((F.col("rarer") * whole <= spare) & (F.col("frequency") > 1))
+
+    can_be_smaller = F.col("rarer") * (whole + part) <= spare
+    of_group = {"crowd": F.min("id"), "can_link": F.bool_or(can_be_smaller) & (F.count("*") > 1)}
+    grouped = with_group_aggregates(materialise(early), ["shingle"], "holder", **of_group)
+    crowds = grouped.where("can_link").select("id", "crowd").distinct()
+    return shuffle_join(members, crowds, "id")
+
+
+def _with_holders(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member with the ``shingles`` of each of its texts, and a key for that ``holder``."""
+    return shuffle_join(members, sets.select("id", "shingles"), "id").withColumn("holder", F.xxhash64("id", "shingles"))
+
+
 def _with_slack(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Add an upper bound on each member's ``slack``, times the threshold's denominator.
 
     Shingles are aggregated map-side and never joined back, so a template costs each task one copy. A private shingle
     is therefore charged to two of its holders at most. An id with several texts takes the greatest of their slacks.
     """
-    held = shuffle_join(members, sets.select("id", "shingles"), "id").withColumn("holder", F.xxhash64("id", "shingles"))
+    held = _with_holders(members, sets)
     postings = held.select("crowd", "component", "holder", F.explode("shingles").alias("shingle"))
     shingles = postings.groupBy("crowd", "shingle").agg(
         (F.min("component") == F.max("component")).alias("private"),

@@ -10,7 +10,7 @@ from clickembed.limits import BROADCAST_BYTES
 from clickembed.llm import near_duplicates, queries
 from clickembed.llm.components import connected_components
 from clickembed.llm.near_duplicates import MinHash, drop_near_duplicates, mark_near_duplicates
-from clickembed.llm.overlap_bounds import with_fewest_seekers
+from clickembed.llm.overlap_bounds import in_groups_by_rare_shingles, with_fewest_seekers
 from clickembed.sources.staging import small_table
 from tests.llm.corpora import assert_extras_survive, documents, made_up_words, odd_rows, substituted, words_of
 
@@ -77,6 +77,29 @@ def test_pages_of_one_template_are_told_apart_without_block_pairs(spark, monkeyp
     assert [dealt.count() for dealt in tiled] == [0]
 
 
+def test_twice_the_pages_with_shared_parts_take_less_than_three_times_the_sets(spark, monkeypatch):
+    tiled, block_pairs = [], near_duplicates._block_pairs
+    monkeypatch.setattr(near_duplicates, "_block_pairs", lambda dealt: tiled.append(block_pairs(dealt)) or tiled[-1])
+    rng = random.Random(13)
+    template, parts = made_up_words(rng, 150), [made_up_words(rng, 12) for _ in range(60)]
+    rows = [(doc_id, " ".join(sum(rng.sample(parts, 3), template))) for doc_id in range(800)]
+    for some_rows in (rows[:400], rows):
+        marked = mark_near_duplicates(documents(spark, some_rows), MinHash(0.85), block_weight=60_000)
+        assert_equals_brute_force(marked.collect(), some_rows, 85)
+    assert tiled[1].count() < min(3 * tiled[0].count(), 5 * len(rows))
+
+
+def test_the_ends_of_every_link_share_a_group(spark):
+    rng = random.Random(14)
+    sets = [(n, rng.sample(range(n // 10 * 20, n // 10 * 20 + 20), rng.randint(12, 20))) for n in range(1500)]
+    table = small_table(spark, sets, "id long, shingles array<long>")
+    found = in_groups_by_rare_shingles(table.select("id"), table, Fraction(4, 5))
+    hubs = dict(found.groupBy("id").agg({"crowd": "collect_set"}).collect())
+    pairs = (pair for start in range(0, len(sets), 10) for pair in itertools.combinations(sets[start : start + 10], 2))
+    links = [(a, b) for (a, x), (b, y) in pairs if 5 * len({*x} & {*y}) >= 4 * len({*x, *y})]
+    assert len(links) > 500 and all({*hubs[a]} & {*hubs[b]} for a, b in links)
+
+
 def test_every_link_between_components_has_a_seeker(spark):
     rng, members, sets = random.Random(12), [], []
     for crowd in range(0, 6000, 20):
