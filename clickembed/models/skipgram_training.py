@@ -145,7 +145,7 @@ class _Batch:
 
 
 class _Tile:
-    """A block of ``leaves`` with their vectors as ``inputs``, one of ``nodes`` as ``outputs``, and the cells between."""
+    """A block of ``leaves`` with its ``inputs``, one of ``nodes`` with its ``outputs``, and the cells between."""
 
     def __init__(self, rows: pa.Table):
         # Sorting makes the order of the updates the same when the task is retried.

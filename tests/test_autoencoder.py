@@ -270,12 +270,13 @@ def test_lost_blocks_are_recomputed_from_the_last_checkpoint(
     data = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content)
     learner = restore_learner(data.objective(TrainingSettings(WIDTHS)), dense.checkpoint(spark), np.float64)
     with given_batches(data.examples, F.lit(0), 1) as (batch,):
-        for step in range(1, 7):
+        for step in range(1, 8):
             learner, _ = learner.step(batch)
             written.append(learner.blocks.state.isCheckpointed())
             if step in (2, 5):
                 learner.blocks.state.unpersist(blocking=True)
                 learner.blocks.content.unpersist(blocking=True)
-    assert written == [False, False, True] * 2
-    dense.train(ACTIVES, steps=6)
+        learner = learner.settled()
+    assert written == [False, False, True] * 2 + [False] and learner.blocks.state.isCheckpointed()
+    dense.train(ACTIVES, steps=7)
     assert_same_weights(learner, dense)
