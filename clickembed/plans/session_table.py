@@ -126,8 +126,8 @@ def _extend_parts(batch: Upsert, views: DataFrame, stored: DataFrame) -> DataFra
 
     heads = listed.union(parts.drop("events")).groupBy(*SESSION_KEY)
     heads = heads.agg(F.sort_array(F.collect_set("part")).alias("parts"))
-    rows = in_touched_hours(taken, "left_anti").unionByName(parts, allowMissingColumns=True)
-    return rows.unionByName(heads, allowMissingColumns=True)
+    unchanged = in_touched_hours(taken, "left_anti").unionByName(batch.take(parts))
+    return unchanged.unionByName(parts, allowMissingColumns=True).unionByName(heads, allowMissingColumns=True)
 
 
 def _session_hour(hour: str) -> Column:

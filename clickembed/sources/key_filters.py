@@ -27,7 +27,8 @@ def build_filters(rows: DataFrame) -> DataFrame:
         for probe in range(PROBES):
             bits[_positions(hashes, probe, len(bits))] = True
         summary = {"n_rows": [len(hashes)], "lowest": [hashes.min()], "highest": [hashes.max()]}
-        return pa.table({"file": table["file"][:1], **summary, "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        return pa.table({"file": table["file"][:1], **summary, "bits": [packed]})
 
     return rows.select("file", "key_hash").groupBy("file").applyInArrow(build, FILTERS)
 
@@ -49,9 +50,8 @@ def files_that_may_hold(filters: DataFrame, hashes: Sized) -> DataFrame:
         return _passing(own.to_batches(), np.sort(asked["key_hash"]))
 
     spread = filters.withColumn("lane", F.explode(F.sequence(lane("lowest"), lane("highest")))).groupBy("lane")
-    return spread.cogroup(hashes.frame.withColumn("lane", lane("key_hash")).groupBy("lane")).applyInArrow(
-        probe, "file string"
-    )
+    in_lanes = hashes.frame.withColumn("lane", lane("key_hash")).groupBy("lane")
+    return spread.cogroup(in_lanes).applyInArrow(probe, "file string")
 
 
 def _passing(filters: Iterable[pa.RecordBatch], ascending: np.ndarray) -> pa.Table:

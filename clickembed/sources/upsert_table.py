@@ -137,6 +137,7 @@ class Upsert:
         return self._taken[-1].drop(*_PLACE)
 
     def commit(self, rows: DataFrame) -> None:
+        """Store rows whose keys have all been asked for, or they could hide another key with the same hash."""
         table, version = self._table, F.lit(self._version).cast("long")
         order = [F.expr(table.recency).asc_nulls_last(), "key_hash"] if table.recency else ["key_hash"]
         rows = rows.withColumns({"key_hash": F.xxhash64(*table.key), "version": version})
@@ -147,7 +148,7 @@ class Upsert:
         losses = [taken.select("file", "version", F.lit(0), F.lit(1)) for taken in self._taken]
         files = reduce(DataFrame.union, [self._manifest.files, written, *losses]).groupBy("file", "version")
         files = files.agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_replaced")])
-        self._write("manifest", files.where("n_replaced < n_rows").where(~F.col("file").isin(self._manifest.retiring)))
+        self._write("manifest", files.where("n_replaced < n_rows"))
         self._release_unused()
 
     def _write(self, kind: str, rows: DataFrame) -> str:
