@@ -116,7 +116,7 @@ def fit_character_model(corpus: DataFrame, text_col: str = "text") -> CharacterM
 
 
 def deobfuscate(docs: DataFrame, model: CharacterModel, text_col: str = "text") -> DataFrame:
-    """Append ``restored_text``; it is empty for a null text. Rows are decoded one by one."""
+    """Append or replace ``restored_text``; it is empty for a null text. Rows are decoded one by one."""
     costs = docs.sparkSession.sparkContext.broadcast(model.costs)
 
     def describe(texts: pa.Array) -> dict:

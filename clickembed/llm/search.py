@@ -73,7 +73,7 @@ class LexicalIndex:
     def build(
         cls, docs: DataFrame, folder: str | None = None, id_col: str = "doc_id", text_col: str = "text"
     ) -> "LexicalIndex":
-        """Index every term of every text in one pass, into ``folder`` or a new one under the shared root.
+        """Index every term of every text in one pass, into a new ``folder``, by default under the shared root.
 
         Each row is a document, so repeated rows all count and may all be found. Null and empty texts are never
         found. A very long text is read in pieces. Other columns are ignored, whatever their names.
@@ -81,7 +81,7 @@ class LexicalIndex:
         rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         folder = folder or new_folder(docs.sparkSession, "lexical-index")
         segments = map_batches(rows, invert, segment_schema(dict(rows.dtypes)["id"]))
-        segments.write.options(**_SMALL_ROW_GROUPS).parquet(folder, "overwrite", compression="zstd")
+        segments.write.options(**_SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
         return cls.load(docs.sparkSession, folder)
 
     @classmethod
