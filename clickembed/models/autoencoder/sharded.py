@@ -50,7 +50,7 @@ class ShardedAutoencoder(Autoencoder):
         return from_slot_table(self.core, self.slots.frame)
 
     def encode(self, examples: DataFrame) -> DataFrame:
-        core = self.core
+        core = network.in_precision(self.core, np.float64)
 
         @F.arrow_udf(LATENT_FIELDS)
         def encode_input(inputs: pa.Array) -> pa.Array:
@@ -89,7 +89,7 @@ class ShardedAutoencoder(Autoencoder):
 
     def map_blocks(self, rows: Sized, kernel: BlockKernel, schema: str) -> DataFrame:
         """Call ``kernel(batches, parameters, slots)`` for each lane of the rows and each block of slots."""
-        core = self.core
+        core = network.in_precision(self.core, np.float64)
 
         def on_tile(lane: pa.Table, block: pa.Table) -> Batches:
             block = block.sort_by("slot")
