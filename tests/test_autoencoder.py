@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import functions as F
 
 from clickembed.limits import MODEL_BYTES, TILE_BYTES
@@ -227,8 +227,12 @@ def assert_same_weights(learner, dense: DenseAutoencoder) -> None:
         np.testing.assert_allclose(stepped.layers[name], layer, atol=1e-9)
 
 
-@pytest.mark.parametrize("lookup", LOOKUPS)
-def test_tiles_of_many_strips_equal_dense_adam(spark, examples, vocabulary, content, set_limits, monkeypatch, lookup):
+@pytest.mark.parametrize(("lookup", "spare_partitions"), [(FIRST_ITEM, 0), (PER_ITEM, 0), (FIRST_ITEM, 2)])
+def test_tiles_of_many_strips_equal_dense_adam(
+    spark, examples, vocabulary, content, set_limits, monkeypatch, lookup, spare_partitions
+):
+    partition = RDD.partitionBy
+    monkeypatch.setattr(RDD, "partitionBy", lambda pairs, count: partition(pairs, count + spare_partitions))
     set_limits(SHARDED | {TILE_BYTES: 1500})
     monkeypatch.setattr(batches, "LANE_EXAMPLES", 2)
     monkeypatch.setattr(sharded_learner, "LANES_PER_STRIP", 2)
