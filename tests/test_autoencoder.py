@@ -265,22 +265,39 @@ def test_a_sharded_step_is_one_job_that_reads_its_batch_once_and_fetches_no_exam
         assert 0 < fetched_bytes(lambda: learner.step(large)) < fetched_bytes(lambda: learner.step(single)) + 200
 
 
+@pytest.mark.parametrize("lookup", LOOKUPS)
 def test_lost_blocks_are_recomputed_from_the_last_checkpoint(
-    spark, examples, vocabulary, content, set_limits, monkeypatch
+    spark, examples, vocabulary, content, set_limits, monkeypatch, lookup
 ):
     set_limits(SHARDED | {TILE_BYTES: 1500})
     monkeypatch.setattr(slot_blocks, "STEPS_BETWEEN_CHECKPOINTS", 3)
-    dense, written = DenseAutoencoder.random(WIDTHS, CONTENT), []
+    dense, written = DenseAutoencoder.random(WIDTHS, CONTENT, lookup), []
     data = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content)
-    learner = restore_learner(data.objective(TrainingSettings(WIDTHS)), dense.checkpoint(spark), np.float64)
+    learner = restore_learner(data.objective(TrainingSettings(WIDTHS, lookup)), dense.checkpoint(spark), np.float64)
     with given_batches(data.examples, F.lit(0), 1) as (batch,):
         for step in range(1, 8):
             learner, _ = learner.step(batch)
-            written.append(learner.blocks.state.isCheckpointed())
-            if step in (2, 5):
-                learner.blocks.state.unpersist(blocking=True)
-                learner.blocks.content.unpersist(blocking=True)
+            computed = [learner.blocks.encoder.previous, learner.blocks.decoder.previous]
+            written.append({state.isCheckpointed() for state in computed})
+            if step in (3, 6):
+                for resident in (*computed, learner.blocks.content):
+                    resident.unpersist(blocking=True)
         learner = learner.settled()
-    assert written == [False, False, True] * 2 + [False] and learner.blocks.state.isCheckpointed()
+    assert written == [{True}, {False}, {False}] * 2 + [{True}]
+    assert learner.blocks.encoder.state.isCheckpointed() and learner.blocks.decoder.state.isCheckpointed()
     dense.train(ACTIVES, steps=7)
     assert_same_weights(learner, dense)
+
+
+def test_each_layer_keeps_only_its_own_columns_and_its_last_state(spark, examples, vocabulary, content, set_limits):
+    set_limits(SHARDED | {TILE_BYTES: 1500})
+    data = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content)
+    learners = [data.fresh_learner(TrainingSettings(WIDTHS))]
+    with given_batches(data.examples, F.lit(0), 1) as (batch,):
+        for _ in range(3):
+            learners.append(learners[-1].step(batch)[0])
+        learners.append(learners[-1].settled())
+    for name, width in [("encoder", WIDTHS.hidden), ("decoder", WIDTHS.hidden + 1)]:
+        states = [getattr(learner.blocks, name).state for learner in learners]
+        assert [state.is_cached for state in states] == [False] * 4 + [True]
+        assert {matrix.shape[1] for _, block in states[-1].collect() for matrix in block.values()} == {width}
