@@ -29,8 +29,8 @@ from clickembed.operators.tiles import cogroup_tiles, tile_count
 from clickembed.sources.folders import new_folder
 from clickembed.sources.staging import Sized, materialise, stage
 
-# A mask covers a query's weightiest terms. Any others count as present in every bound, and are scored like the rest.
-MASK_BITS = 64
+# A mask has a bit for every term of the query, in words of this size.
+_WORD_BITS = 64
 
 # Query terms whose postings and bitmaps are held at once.
 _TERMS_AT_ONCE = 1 << 13
@@ -191,15 +191,24 @@ class _Ranker:
 
     def _by_descending_bound(self, terms: np.ndarray, ceilings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All documents, group after group, and for each the greatest score that its group's mask allows."""
+        groups, bounds = self._groups(terms[:_WORD_BITS], ceilings[:_WORD_BITS])
+        # Each further word of the masks splits the groups so far.
+        for start in range(_WORD_BITS, len(terms), _WORD_BITS):
+            parts, added = self._groups(terms[start : start + _WORD_BITS], ceilings[start : start + _WORD_BITS])
+            pairs, groups = np.unique(groups * len(added) + parts, return_inverse=True)
+            bounds = bounds[pairs // len(added)] + added[pairs % len(added)]
+        turns = np.argsort(np.argsort(-bounds))
+        queue = np.argsort(turns[groups])
+        return queue, bounds[groups[queue]]
+
+    def _groups(self, terms: np.ndarray, ceilings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each document's group by one word of terms, and the most that those terms add to the scores of each group."""
         masks = np.zeros(self.n_documents, np.uint64)
-        for bit, term in enumerate(terms[:MASK_BITS]):
+        for bit, term in enumerate(terms):
             masks |= np.left_shift(np.unpackbits(self.bitmap(term), count=self.n_documents), bit, dtype=np.uint64)
         distinct, groups = np.unique(masks, return_inverse=True)
         bits = np.unpackbits(distinct[:, None].view(np.uint8), axis=1, bitorder="little")[:, : len(terms)]
-        bounds = bits @ ceilings[:MASK_BITS] + ceilings[MASK_BITS:].sum()
-        turns = np.argsort(np.argsort(-bounds))
-        queue = np.argsort(turns[groups])
-        return queue, bounds[groups[queue]]
+        return groups, bits @ ceilings
 
 
 def _greatest(leading: np.ndarray, scores: np.ndarray) -> np.ndarray:

@@ -68,3 +68,15 @@ def test_groups_with_hopeless_masks_are_never_scored(monkeypatch):
 
     (hits,) = search._search_segments(segments, query, 10, Bm25(), (len(texts), 2 * len(texts)))
     assert hits["doc_id"].to_pylist() == list(range(10)) and len(scored) < 100
+
+
+def test_the_masks_of_a_long_query_cover_all_its_terms(monkeypatch):
+    terms = [f"w{number}" for number in range(300)]
+    texts = [" ".join(terms[200:220])] * 10 + terms * 10
+    segments = postings.invert([pa.record_batch({"id": np.arange(len(texts)), "text": texts})])
+    query = pa.table({"item_id": [0], "terms": [terms], "weights": [list(range(2000, 1700, -1))]})
+    scored, matrix = [], postings.Postings.matrix
+    monkeypatch.setattr(postings.Postings, "matrix", lambda *given: scored.extend(given[-1]) or matrix(*given))
+
+    (hits,) = search._search_segments(segments, query, 10, Bm25(), (len(texts), 3200))
+    assert hits["doc_id"].to_pylist() == list(range(10)) and len(scored) < 100
