@@ -3,7 +3,8 @@
 Every rolling word gram of every text is hashed and joined to the places where a template has it. A hit at text
 position ``p`` and template position ``q`` votes for the *diagonal* ``p - q``: the place where that template would
 start. An inserted or missing word moves the later votes to a neighbouring diagonal, so close diagonals are merged.
-The span that their votes cover is then verified by its edit distance to the template, counted in words.
+Among those, each place of the template keeps one vote, the nearest to the strongest diagonal. The span that these votes
+cover is then verified by its edit distance to the template, counted in words.
 
 The texts are read once and never shuffled; only the votes are.
 """
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.barriers import evaluated_once
 from clickembed.llm.license_templates import NAME, NOTICE, TEMPLATES, Template
-from clickembed.llm.terms import terms_of
+from clickembed.llm.terms import passages_of, terms_of
 from clickembed.operators.joins import lookup_join
 from clickembed.sources.staging import Sized, materialise, stage
 
+# A text is split into words passage by passage, since a word takes the executor some twenty times its size.
+PASSAGE_WORDS = 1 << 16
+
 # For the edit distance, each distinct word of a template is spelled as one character, from this code point on.
 _FIRST_SYMBOL = 0x10000
 _OTHER_WORD = "?"
@@ -70,7 +74,7 @@ class LicenseScan:
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
+    templates: Sequence[Template] | DataFrame = TEMPLATES,
     voting: Voting = Voting(),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -79,34 +83,52 @@ def scan_licenses(
 
     Names and variants are reported at every place where they stand. Of notices that overlap, only the most similar is.
     Each row is scanned on its own, so null ids, repeated ids and repeated rows all keep their results. Null and empty
-    texts have no words and no spans, and an empty table gives empty ones. A very long text needs room for its array of
-    words in the executor. Other columns are ignored, whatever their names.
+    texts have no words and no spans, and an empty table gives empty ones. A very long text is read in overlapping
+    passages, with the same result. Other columns are ignored, whatever their names.
+
+    ``templates`` may be a table of ``kind``, ``label`` and ``text``, such as a catalog of full license texts. Repeated
+    templates count once, and those with a null are ignored.
     """
-    known = _spelled_templates(docs.sparkSession, templates, voting)
+    catalog = templates if isinstance(templates, DataFrame) else _as_table(docs.sparkSession, templates)
+    known = _spelled_templates(catalog, voting)
     places = _template_places(known.frame, voting.gram_words)
     widths = range(places.stats["least_width"] or voting.gram_words, voting.gram_words + 1)
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text_col)
-    rows = rows.select("row", "doc_id", evaluated_once(terms_of(text_col)).alias("words"))
-    grams = _rolling_grams(rows.withColumn("n_words", F.size("words").cast("long")), voting.gram_words)
-    hashed = grams.drop("words").withColumn("hash", F.explode(F.array(*[_gram_hash(width) for width in widths])))
-    # A text's first gram stays even without a hit, so that this one pass also lists every row.
-    hits = lookup_join(hashed, places, "hash", "left").where(F.isnotnull("template") | (F.col("position") == 0))
+    grams = _text_grams(docs, id_col, text_col, voting.gram_words)
+    hashed = grams.withColumn("hash", F.explode(F.array(*[_gram_hash(width) for width in widths])))
+    # A passage's first gram stays even without a hit, so that this one pass also lists every row.
+    opens_passage = F.col("position") % PASSAGE_WORDS == 0
+    hits = lookup_join(hashed, places, "hash", "left").where(F.isnotnull("template") | opens_passage)
     is_true_hit = _gram_text(voting.gram_words, F.col("width")) == F.col("gram_text")
     hits = hits.withColumn("template", F.when(is_true_hit, F.col("template")))
     hits = materialise(hits.select("row", "doc_id", "n_words", "position", "template", "place", "gram_symbols"))
 
     candidates = _merged_diagonals(hits.where(F.isnotnull("template")), known)
-    documents = hits.where(F.col("position") == 0).select("row", "doc_id", "n_words").distinct()
+    documents = hits.where(opens_passage).groupBy("row", "doc_id").agg(F.max("n_words").alias("n_words"))
     return LicenseScan(documents, _without_rivals(_verified(candidates, known)))
 
 
-def _spelled_templates(spark: SparkSession, templates: Sequence[Template], voting: Voting) -> Sized:
-    """Each numbered ``template`` with its ``words``, their ``symbols``, and the edits and shifts that it tolerates."""
+def _text_grams(docs: DataFrame, id_col: str, text_col: str, gram_words: int) -> DataFrame:
+    """The ``gram`` at every ``position`` of every ``row``, and the ``n_words`` up to the end of its passage."""
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), text_col)
+    passages = F.posexplode_outer(passages_of(text_col, PASSAGE_WORDS, gram_words - 1)).alias("number", "passage")
+    earlier, words = F.zeroifnull("number") * PASSAGE_WORDS, evaluated_once(terms_of("passage"))
+    rows = rows.select("row", "doc_id", passages).withColumns({"earlier": earlier, "words": words})
+    rows = rows.withColumn("n_words", F.col("earlier").cast("long") + F.size("words"))
+    grams = _rolling_grams(rows, gram_words).where(F.col("position") < PASSAGE_WORDS)
+    return grams.selectExpr("row", "doc_id", "n_words", "earlier + position AS position", "gram")
+
+
+def _as_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     listed = F.array(*[F.array(*map(F.lit, template)) for template in templates]).cast("array<array<string>>")
-    rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "fields"))
-    kind, label, text = (F.col("fields")[index] for index in range(len(Template._fields)))
-    rows = rows.select("template", kind.alias("kind"), label.alias("label"), terms_of(text).alias("words"))
+    rows = spark.range(1, numPartitions=1).select(F.explode(listed).alias("fields"))
+    return rows.select(*[F.col("fields")[index].alias(name) for index, name in enumerate(Template._fields)])
+
+
+def _spelled_templates(catalog: DataFrame, voting: Voting) -> Sized:
+    """Each numbered ``template`` with its ``words``, their ``symbols``, and the edits and shifts that it tolerates."""
+    rows = catalog.select(*Template._fields).dropna().select("kind", "label", terms_of("text").alias("words"))
+    rows = rows.distinct().withColumn("template", F.monotonically_increasing_id())
 
     def symbol(word: Column) -> Column:
         return F.decode(F.unhex(F.lpad(F.hex(F.array_position("words", word) + _FIRST_SYMBOL), 8, "0")), "UTF-32")
@@ -170,7 +192,14 @@ def _merged_diagonals(hits: DataFrame, templates: Sized) -> DataFrame:
     ascending = Window.partitionBy(*candidate).orderBy("diagonal")
     is_far = F.col("diagonal") - F.lag("diagonal").over(ascending) > F.col("max_shift")
     runs = diagonals.withColumn("is_far", is_far).withColumn("run", F.count_if("is_far").over(ascending))
-    return runs.groupBy(*candidate, "run").agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+
+    # Without this choice, a gram that is repeated after a notice would draw out its span until it fails.
+    run, strength = [*candidate, "run"], F.struct(F.size("votes"), -F.col("diagonal"))
+    strongest = F.max_by("diagonal", strength).over(Window.partitionBy(*run))
+    votes = runs.withColumn("drift", F.abs(F.col("diagonal") - strongest)).withColumn("vote", F.explode("votes"))
+    by_place = votes.groupBy(*run, (F.col("vote.position") - F.col("diagonal")).alias("place"))
+    nearest = by_place.agg(F.min_by("vote", F.struct("drift", "diagonal")).alias("vote"))
+    return nearest.groupBy(*run).agg(F.sort_array(F.collect_list("vote")).alias("votes"))
 
 
 def _verified(candidates: DataFrame, templates: Sized) -> DataFrame:

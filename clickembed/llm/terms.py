@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickembed.llm.words import NON_ASCII, byte_set
 
-TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+TERM_PATTERN = f"[^{_SEPARATORS}]+"
 
 # The same rule for tasks that work on UTF-8 bytes.
 TERM_BYTES = byte_set((string.ascii_letters + string.digits).encode() + NON_ASCII)
@@ -22,3 +23,13 @@ def terms_of(text: Column | str) -> Column:
     """The terms of a text in order, with repeats. Null has none."""
     lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0)
+
+
+def passages_of(text: Column | str, n_terms: int, overlap: int) -> Column:
+    """The text in passages that start every ``n_terms`` terms and reach ``overlap`` terms into the next.
+
+    A text too short for a second passage is its only one, and so is null. A long one without a term has none.
+    """
+    term = f"(?:[^{_SEPARATORS}]++[{_SEPARATORS}]*+)"
+    cut = F.regexp_extract_all(text, F.lit(f"(?=({term}{{1,{n_terms + overlap}}}+)){term}{{1,{n_terms}}}+"), 1)
+    return F.when(F.octet_length(text) > 2 * n_terms, cut).otherwise(F.array(text))

@@ -4,10 +4,11 @@ import random
 import re
 
 from clickembed.limits import BROADCAST_BYTES
-from clickembed.llm import queries
+from clickembed.llm import licenses, queries
 from clickembed.llm.license_templates import NAME, NOTICE, TEMPLATES, Template
 from clickembed.llm.licenses import scan_licenses
 from clickembed.llm.terms import TERM_PATTERN
+from clickembed.sources.staging import small_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents, made_up_words, odd_rows, prose
 
@@ -85,6 +86,36 @@ def test_fragments_and_shuffled_notices_are_refused_and_neighbours_stay_apart(sp
     assert sorted(spans) == [(4, "bsd", 2 * len(words)), (4, "mit", 0), (4, "mit", len(words))]
 
 
+def test_a_repeated_gram_cannot_hide_the_notice_beside_it(spark):
+    words = terms(NOTICES["mit"])
+    # Made-up padding whose votes chain up with those of the notice.
+    rows = [(1, " ".join(words + words[-3:] * 500)), (2, " ".join(words[:3] * 500 + words))]
+    spans = scan_licenses(documents(spark, rows)).spans.drop("row", "kind").collect()
+    assert sorted(spans) == [(1, "mit", 0, len(words), 1), (2, "mit", 1500, 1500 + len(words), 1)]
+
+
+def test_matches_reach_across_the_passages_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "PASSAGE_WORDS", 5)
+    rows = [(n, f"{'é. ' * n}GNU General Public License, {NOTICES['bsd']}; cc-by") for n in range(11)]
+    rows += [(20, None), (21, "." * 100_000), (22, "a b c d e"), (23, "a b c d e f" + " " * 100_000)]
+    scan, n_words = scan_licenses(documents(spark, rows)), len(terms(NOTICES["bsd"]))
+    notices = [(n, NOTICE, "bsd", n + 4, n + 4 + n_words, 1.0) for n in range(11)]
+    assert_same_rows(scan.spans.drop("row").collect(), places_by_hand(rows, TEMPLATES) + notices)
+    assert sorted(scan.documents.drop("row").collect()) == [(doc_id, len(terms(text))) for doc_id, text in rows]
+
+
+def test_a_catalog_of_full_texts_may_be_a_table(spark):
+    # Made-up licenses of 2,000 words, the second a revision of the first.
+    words = made_up_words(random.Random(3), 2000)
+    revised = [f"new{place}" if place % 50 == 25 else word for place, word in enumerate(words)]
+    listed = [(NOTICE, "v1", " ".join(words)), (NOTICE, "v2", " ".join(revised)), (NAME, "own", "own license")] * 2
+    listed += [(NAME, None, "x"), (NAME, "x", None)]
+    catalog = small_table(spark, listed, "kind string, label string, text string")
+    rows = [(1, " ".join(["x", *revised[:700], *revised[704:]])), (2, " ".join([*words, "own license"]))]
+    spans = scan_licenses(documents(spark, rows), catalog).spans.drop("row", "kind").collect()
+    assert_same_rows(spans, [(1, "v2", 1, 1997, 0.998), (2, "v1", 0, 2000, 1.0), (2, "own", 2000, 2002, 1.0)])
+
+
 def test_own_templates_need_no_broadcast(spark, set_limits):
     set_limits({BROADCAST_BYTES: 0})
     templates = [Template(NAME, "short", "Copyleft"), Template(NAME, "echo", "a a a a"), Template(NAME, "none", "...")]
