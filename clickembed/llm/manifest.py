@@ -74,9 +74,16 @@ def build_manifest(
     equal ids, repeated rows included, are separate leaves in the order of their digests. A null text and an empty one
     have different leaves, and a very long one is hashed whole. Other columns are ignored, whatever their names.
     """
+    return manifest_of_leaves(rows, leaf_digest(*fields), group_col, id_col, arity, carried)
+
+
+def manifest_of_leaves(
+    rows: DataFrame, leaf: Column, group_col: str, id_col: str, arity: int, carried: Column | None = None
+) -> Manifest:
+    """:func:`build_manifest` for rows whose ``leaf`` is given."""
     if arity < 2:
         raise ValueError(f"a tree needs an arity of at least 2, got {arity}")
-    row = {"leaf": leaf_digest(*fields), "id": F.col(id_col), "carried": F.lit(False) if carried is None else carried}
+    row = {"leaf": leaf, "id": F.col(id_col), "carried": F.lit(False) if carried is None else carried}
     payload = F.struct(*[value.alias(name) for name, value in row.items()])
     ranking = rank_within_groups(rows, F.col(group_col), F.col(id_col), payload)
 
