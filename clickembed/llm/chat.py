@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickembed.functions.arrays import nest
-from clickembed.llm.columns import map_batches, text_slices
+from clickembed.llm.columns import SLICE_BYTES, map_batches, text_slices
 from clickembed.llm.words import offsets_of, ranges, run_starts, text_bytes, to_texts
 from clickembed.operators.joins import lookup_join
 from clickembed.operators.ordering import running_totals
@@ -179,8 +179,11 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate, loss_roles: Sequenc
     byte_offsets = offsets_of(lengths.ravel())
     buffer = pa.allocate_buffer(byte_offsets[-1])
     target = np.frombuffer(buffer, np.uint8)
-    for column, (data, _) in enumerate(sources):
-        target[ranges(byte_offsets[column:-1:per_turn], lengths[:, column])] = data
+    for column, (data, offsets) in enumerate(sources):
+        shifts = byte_offsets[column:-1:per_turn] - offsets[:-1]
+        for start in range(0, len(data), SLICE_BYTES):
+            inside = offsets.clip(start, start + SLICE_BYTES)
+            target[ranges(inside[:-1] + shifts, np.diff(inside))] = data[start : start + SLICE_BYTES]
 
     starts = _part_starts(turns)
     borders = np.append(starts, len(turns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from clickembed.llm.words import bounded_slices
+from clickembed.llm.words import bounded_slices, text_pieces
 from clickembed.operators.sums import Batches
 
 # Text that a task works on at once. Its index arrays take some dozen times as much memory.
@@ -70,6 +70,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch[part]
 
 
+def all_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """All of the column ``text`` in bounded arrays, cut at white space, for counts over the whole corpus."""
+    return (piece for batch in text_slices(batches) for piece in text_pieces(batch["text"]))
+
+
 def address(id_col: str, text_col: str) -> Column:
     """A join key that is never null and tells rows apart even if their ids are null or repeated."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))

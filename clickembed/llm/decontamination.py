@@ -7,7 +7,6 @@ them. Either way the corpus is searched in one pass.
 """
 
 import itertools
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,23 +19,23 @@ from pyspark.sql import functions as F
 from clickembed.functions.arrays import contiguous, nest, to_lists, to_matrix, with_columns
 from clickembed.limits import BROADCAST_BYTES
 from clickembed.llm.columns import annotate, map_batches, text_slices, unused_name
+from clickembed.llm.terms import TERM_BYTES
 from clickembed.llm.words import (
-    NON_ASCII,
     Words,
     bounded_slices,
-    byte_set,
     find,
     gram_hashes,
     owners,
     ranges,
     run_starts,
     sieve_of,
+    text_pieces,
+    word_hashes,
 )
 from clickembed.operators.joins import lookup_join
 from clickembed.operators.sums import Batches
 from clickembed.sources.staging import Sized, materialise, stage
 
-_WORD_BYTES = byte_set((string.ascii_lowercase + string.digits).encode() + NON_ASCII)
 _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
 _HITS_AT_ONCE = 1 << 15
@@ -100,7 +99,7 @@ def mark_contamination(
     Null and empty texts match nothing, on either side, and an empty benchmark leaves every document clean. Rows are
     judged by their text alone, so repeated rows get equal results. Repeated items count once; an item's id may be null.
     Columns with the names of the results are replaced.
-    A very long text is read whole, and takes some dozen times its size in the worker.
+    A very long text is split into words piece by piece, and searched whole by their hashes.
     """
     found = unused_name()
     marked = _with_overlaps(docs, benchmark, seeds, text_col, found).drop("overlaps", "contaminated")
@@ -131,8 +130,9 @@ class _HashedTexts:
     """The word ``hashes`` of some texts in a row; text ``t`` has those from ``first[t]`` to ``first[t + 1]``."""
 
     def __init__(self, texts: pa.Array):
-        words = Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _WORD_BYTES)
-        self.hashes, self.first = words.hashes(), words.first
+        lowered = map(pc.utf8_lower, text_pieces(texts, TERM_BYTES))
+        separated = (pc.replace_substring_regex(piece, _OTHER_SEPARATORS, " ") for piece in lowered)
+        self.hashes, self.first = word_hashes(Words.of(piece, TERM_BYTES) for piece in separated)
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first, places, "right") - 1

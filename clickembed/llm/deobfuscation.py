@@ -15,8 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickembed.llm.columns import annotate, map_batches, text_slices
-from clickembed.llm.words import NON_ASCII, Words, byte_set, offsets_of, run_starts, text_bytes, to_texts
+from clickembed.llm.columns import all_pieces, annotate, map_batches
+from clickembed.llm.words import (
+    NON_ASCII,
+    Words,
+    byte_set,
+    cut_texts,
+    join_pieces,
+    offsets_of,
+    run_starts,
+    text_bytes,
+    to_texts,
+)
 
 # The letters that each character may stand for.
 LEETSPEAK = {
@@ -81,14 +91,24 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each suspicious stretch replaced by its cheapest reading."""
-        tokens = Words.of(pc.utf8_lower(texts), _TOKEN_BYTES)
+        return to_texts(*join_pieces(map(self._restore_piece, cut_texts(pc.utf8_lower(texts), self._seams))))
+
+    def _seams(self, lowered: pa.Array) -> np.ndarray:
+        """The starts of the tokens that are not decoded together with the one before."""
+        tokens = Words.of(lowered, _TOKEN_BYTES)
+        starts, ends = _suspicious_stretches(tokens, self.costs)
+        return tokens.starts[np.searchsorted(starts, tokens.starts) == np.searchsorted(ends, tokens.starts, "right")]
+
+    def _restore_piece(self, lowered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        tokens = Words.of(lowered, _TOKEN_BYTES)
         data, (starts, ends) = tokens.data.tobytes(), _suspicious_stretches(tokens, self.costs)
         observed = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
         readings = {stretch: self.decode(stretch) for stretch in set(observed)}
         between = [data[start:end] for start, end in zip([0, *ends.tolist()], [*starts.tolist(), len(data)])]
         restored = b"".join([*(plain + readings[stretch] for plain, stretch in zip(between, observed)), between[-1]])
         shrinkage = offsets_of([len(stretch) - len(readings[stretch]) for stretch in observed])
-        return to_texts(restored, tokens.text_offsets - shrinkage[np.searchsorted(starts, tokens.text_offsets)])
+        offsets = tokens.text_offsets - shrinkage[np.searchsorted(starts, tokens.text_offsets)]
+        return np.frombuffer(restored, np.uint8), offsets
 
 
 def fit_character_model(corpus: DataFrame, text_col: str = "text") -> CharacterModel:
@@ -99,8 +119,8 @@ def fit_character_model(corpus: DataFrame, text_col: str = "text") -> CharacterM
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_SYMBOLS**ORDER, np.int64)
-        for batch in text_slices(batches):
-            counts += np.bincount(_grams(batch["text"]), minlength=len(counts))
+        for piece in all_pieces(batches):
+            counts += np.bincount(_grams(piece), minlength=len(counts))
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     counted = map_batches(corpus.select(F.col(text_col).alias("text")), count, "gram long, count long")

@@ -27,7 +27,7 @@ from clickembed.llm.columns import address, annotate, unused_name, with_results
 from clickembed.llm.components import connected_components
 from clickembed.llm.groups import with_group_aggregates
 from clickembed.llm.overlap_bounds import in_groups_by_rare_shingles, with_fewest_seekers
-from clickembed.llm.words import Words, combine, gram_hashes, offsets_of, ranges, run_starts
+from clickembed.llm.words import Words, combine, gram_hashes, offsets_of, ranges, run_starts, text_pieces, word_hashes
 from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.sources.staging import Sized, materialise, measure, short_lived_shuffles, stage
 
@@ -79,13 +79,13 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, ascending."""
-        words = Words.of(pc.ascii_lower(texts))
-        hashes = words.hashes()
+        hashes, offsets = word_hashes(Words.of(pc.ascii_lower(piece)) for piece in text_pieces(texts))
         shingles = gram_hashes(hashes, range(self.shingle_words))
         sets = []
-        for first, count in zip(words.first.tolist(), words.counts().tolist()):
+        for first, count in zip(offsets.tolist(), np.diff(offsets).tolist()):
             if count >= self.shingle_words:
-                own = np.sort(shingles[first : first + count - self.shingle_words + 1])
+                own = shingles[first : first + count - self.shingle_words + 1]
+                own.sort()
                 sets.append(own[run_starts(own)])
             else:
                 sets.append(gram_hashes(hashes[first : first + count], range(self.shingle_words))[:1])
@@ -94,8 +94,9 @@ class MinHash:
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """Each set's minimum under every hash function of the multiply-add-shift family (Dietzfelbinger, 1996)."""
         factors, addends = np.random.default_rng(self.seed).integers(1 << 64, size=(2, self.n_hashes), dtype=np.uint64)
-        keys = np.concatenate(sets) >> np.uint64(32)
-        rows = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+        keys = np.concatenate(sets)
+        keys >>= np.uint64(32)
+        rows = np.repeat(np.arange(len(sets), dtype=np.int32), [len(shingles) for shingles in sets])
         minima = np.full((self.n_hashes, len(sets)), np.iinfo(np.uint64).max, np.uint64)
         for start in range(0, len(keys), _SHINGLES_IN_CACHE):
             some_keys, some_rows = keys[start : start + _SHINGLES_IN_CACHE], rows[start : start + _SHINGLES_IN_CACHE]
@@ -127,7 +128,7 @@ def mark_near_duplicates(
     kept, with a null component. Rows that share an id are one document with the links of all their texts.
     An empty table gives an empty one. ``block_weight`` bounds a task's memory and does not change the result.
     Columns with the names of the results are replaced.
-    A very long text is read whole, and takes some dozen times its size in the worker.
+    A very long text is split into words piece by piece. If it has a near copy, one task must hold both their sets.
     """
     with short_lived_shuffles(docs.sparkSession):
         sketches, roots = _group(docs, minhash, id_col, text_col, block_weight)

@@ -29,7 +29,7 @@ MAX_OPEN_SEQUENCES = 4096
 # with a smaller share of its sequences open.
 PARTITIONS_PER_STREAM = 8
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES, _TOKENS_PER_BATCH = 2 << 20, 1 << 20
 
 
 class _Piece(NamedTuple):
@@ -86,9 +86,12 @@ def pack_documents(
             ids, offsets = encode(batch["text"])
             closed = []
             for doc_id, first, last in zip(batch["id"].to_pylist(), offsets.tolist(), offsets[1:].tolist()):
-                document = _Piece(doc_id, 0, last - first + 1, ids[first:last].tobytes() + end)
+                document = _Piece(doc_id, 0, last - first + 1, b"".join([ids[first:last], end]))
                 for start in range(0, document.doc_tokens, capacity):
                     closed += levels.place(document.cut(start, capacity))
+                    if len(closed) * capacity >= _TOKENS_PER_BATCH:
+                        yield to_batch(closed)
+                        closed = []
             yield to_batch(closed)
         yield to_batch(levels.close_all(tolerated_gap))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from clickembed.llm.columns import SLICE_BYTES, text_slices
+from clickembed.llm.columns import text_slices
 from clickembed.llm.terms import LOWER_CASE, TERM_BYTES
 from clickembed.llm.words import Words, offsets_of, owners, ranges, run_starts, text_pieces, to_texts
 from clickembed.operators.sums import Batches
@@ -49,7 +49,7 @@ def invert(batches: Batches) -> Batches:
 
 
 def _count_terms(texts: pa.Array, first_document: int) -> Iterator[_Counts]:
-    for pieces in text_pieces(texts, TERM_BYTES, SLICE_BYTES):
+    for pieces in text_pieces(texts, TERM_BYTES):
         words = Words.of(pieces, TERM_BYTES)
         letters = LOWER_CASE.take(words.data[TERM_BYTES.take(words.data)])
         encoded = to_texts(letters, offsets_of(words.ends - words.starts)).dictionary_encode()

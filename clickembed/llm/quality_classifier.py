@@ -7,7 +7,7 @@ of a first model that tells trusted text from the corpus (best-bin estimation; G
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import to_lists, to_matrix
 from clickembed.llm import risk
-from clickembed.llm.columns import annotate, map_batches, text_slices
+from clickembed.llm.columns import all_pieces, annotate, map_batches
 from clickembed.llm.groups import drawn_by_hash
 from clickembed.llm.linear import sigmoid
 from clickembed.llm.risk import Loss, Term
-from clickembed.llm.words import NON_ASCII, Words, gram_hashes, owners, run_starts, text_bytes
-from clickembed.operators.sums import Batches
+from clickembed.llm.words import NON_ASCII, Words, gram_hashes, owners, run_starts, text_bytes, text_pieces, word_hashes
+from clickembed.operators.sums import Arrays, Batches, add_into
 from clickembed.sources.staging import Sized, materialise, stage
 
 MAX_EXAMPLES = 20_000
@@ -60,7 +60,7 @@ class QualityModel:
         """Append a score from 0 to 1, higher for better text, computed from the whole text and nothing else.
 
         A null text scores as an empty one does. Rows are scored one by one, and an empty table stays empty. A column
-        of that name is replaced. A very long text is read whole, and takes some dozen times its size in the worker.
+        of that name is replaced. A very long text is counted piece by piece, with the same result.
         """
 
         def describe(texts: pa.Array) -> dict:
@@ -112,8 +112,8 @@ def fit_spelling(trusted: DataFrame) -> np.ndarray:
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(_N_LETTERS**2, np.int64)
-        for batch in text_slices(batches):
-            counts += np.bincount(_letter_pairs(*text_bytes(batch["text"])), minlength=len(counts))
+        for piece in all_pieces(batches):
+            counts += np.bincount(_letter_pairs(*text_bytes(piece)), minlength=len(counts))
         yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     counted = map_batches(trusted, count, "pair long, count long").groupBy("pair").sum("count").toArrow()
@@ -126,31 +126,17 @@ def text_features(texts: pa.Array, spelling: np.ndarray) -> np.ndarray:
 
     Shares are damped for very short texts, and their roots are taken so that small ones count.
     """
-    words = Words.of(texts)
-    n_texts, rows, hashes = len(texts), words.owners(), words.hashes()
-    n_bytes, n_words = np.diff(words.text_offsets), words.counts()
+    sums = {}
 
-    def tally(row: np.ndarray, kind: np.ndarray, n_kinds: int) -> np.ndarray:
-        return np.bincount(row * n_kinds + kind, minlength=n_texts * n_kinds).reshape(n_texts, n_kinds)
+    def tallied(piece: pa.Array) -> Words:
+        add_into(sums, _tallies(words := Words.of(piece), spelling))
+        return words
 
-    classes = np.full(256, len(BYTE_CLASSES))
-    for number, members in enumerate(BYTE_CLASSES):
-        classes[list(members.encode())] = number
-    text_of_byte = owners(n_bytes)
-    by_class = tally(text_of_byte, classes.take(words.data), len(BYTE_CLASSES) + 1)
-    by_length = tally(rows, np.searchsorted(WORD_LENGTHS, words.ends - words.starts), len(WORD_LENGTHS) + 1)
-
-    repeats = [np.bincount(rows[~run_starts(rows, hashes)], minlength=n_texts)]
-    hash_bits = np.uint64(64 - n_texts.bit_length())
-    for width in REPEATED_RUNS:
-        row, first = words.windows(width)
-        runs = np.sort(row.view(np.uint64) << hash_bits | gram_hashes(hashes, range(width))[first] >> (64 - hash_bits))
-        repeats.append(np.bincount((runs[~run_starts(runs)] >> hash_bits).view(np.int64), minlength=n_texts))
-
-    shares = [by_class / (n_bytes[:, None] + 40), np.column_stack([by_length, *repeats]) / (n_words[:, None] + 2)]
-    pairs = _letter_pairs(words.data, words.text_offsets)
-    spelled, pairs = text_of_byte[pairs > 0], pairs[pairs > 0]
-    surprise = np.bincount(spelled, spelling.take(pairs), n_texts) / (np.bincount(spelled, minlength=n_texts) + 2)
+    hashes, first = word_hashes(map(tallied, text_pieces(texts)))
+    n_bytes, n_words = sums["by_class"].sum(axis=1), np.diff(first)
+    of_words = np.column_stack([sums["by_length"], *_repeats(hashes, n_words)])
+    shares = [sums["by_class"] / (n_bytes[:, None] + 40), of_words / (n_words[:, None] + 2)]
+    surprise = sums["surprise"] / (sums["n_pairs"] + 2)
     return np.column_stack([*map(np.sqrt, shares), np.log1p(n_words) / 10, surprise / 10])
 
 
@@ -192,6 +178,45 @@ def _fit_ranker(positives: np.ndarray, unlabelled: Callable[[np.ndarray, Loss],
     return risk.minimise_clipped(terms, np.zeros((1, positives.shape[1])))
 
 
+def _tallies(words: Words, spelling: np.ndarray) -> Arrays:
+    """Per text, the counts that add up over its pieces."""
+    n_texts, text_of_byte = len(words.counts()), owners(np.diff(words.text_offsets))
+
+    def tally(row: np.ndarray, kind: np.ndarray, n_kinds: int) -> np.ndarray:
+        return np.bincount(row * n_kinds + kind, minlength=n_texts * n_kinds).reshape(n_texts, n_kinds)
+
+    classes = np.full(256, len(BYTE_CLASSES))
+    for number, members in enumerate(BYTE_CLASSES):
+        classes[list(members.encode())] = number
+    lengths = np.searchsorted(WORD_LENGTHS, words.ends - words.starts)
+    pairs = _letter_pairs(words.data, words.text_offsets)
+    spelled, pairs = text_of_byte[pairs > 0], pairs[pairs > 0]
+    return {
+        "by_class": tally(text_of_byte, classes.take(words.data), len(BYTE_CLASSES) + 1),
+        "by_length": tally(words.owners(), lengths, len(WORD_LENGTHS) + 1),
+        "surprise": np.bincount(spelled, spelling.take(pairs), n_texts),
+        "n_pairs": np.bincount(spelled, minlength=n_texts),
+    }
+
+
+def _repeats(hashes: np.ndarray, n_words: np.ndarray) -> Iterator[np.ndarray]:
+    """Per text, the words that equal the one before, and then for each width the runs that occurred earlier."""
+    n_texts, row_bits = len(n_words), np.uint64(len(n_words).bit_length())
+    rows = np.repeat(np.arange(n_texts, dtype=np.min_scalar_type(n_texts)), n_words)
+
+    def repeated_runs(width: int) -> np.ndarray:
+        last_rows = rows[width - 1 :]
+        in_one_text = last_rows == rows[: len(last_rows)]
+        row, runs = last_rows[in_one_text], gram_hashes(hashes, range(width))[: len(last_rows)][in_one_text]
+        runs >>= row_bits
+        runs |= np.left_shift(row, 64 - row_bits, dtype=np.uint64)
+        runs.sort()
+        return np.bincount(row[~run_starts(runs)], minlength=n_texts)
+
+    yield np.bincount(rows[~run_starts(rows, hashes)], minlength=n_texts)
+    yield from map(repeated_runs, REPEATED_RUNS)
+
+
 def _letter_pairs(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """For each byte, the number of the pair of letters that ends there, or 0."""
     letters = _LETTER_OF.take(data)

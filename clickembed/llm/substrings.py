@@ -12,6 +12,7 @@ and such a window is routed by its own hash. And a task sends any one string onl
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +24,23 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickembed.functions.arrays import unnest, with_columns
-from clickembed.llm.columns import address, annotate, map_batches, text_slices, unused_name, with_results
+from clickembed.llm.columns import address, all_pieces, annotate, map_batches, text_slices, unused_name, with_results
 from clickembed.llm.groups import drawn_by_hash
 from clickembed.llm.words import (
     NOT_WHITESPACE,
     Words,
     combine,
     covered,
+    cut_texts,
     find,
     gram_hashes,
+    join_pieces,
     offsets_of,
     ranges,
     run_starts,
     sieve_of,
     to_texts,
+    window_pieces,
 )
 from clickembed.sources.staging import measure, short_lived_shuffles, stage
 
@@ -82,7 +86,7 @@ def remove_repeated_passages(
 
     A null text gives an empty one, and a text shorter than a window stays whole. Ids may be null or repeated;
     repeated rows are copies of each other. An empty table gives an empty one. Columns with the names of the results
-    are replaced. A very long text is read whole, and takes some dozen times its size in the worker.
+    are replaced. A very long text is read in overlapping pieces, so that none of its windows is lost.
     """
     if window_words < 1:
         raise ValueError(f"window_words must be positive, got {window_words}")
@@ -96,14 +100,7 @@ def remove_repeated_passages(
         repeated = repeated.groupBy(F.struct("id", "text_hash").alias("address"))
         repeated = stage(repeated.agg(_stretches(F.col("first"), F.col("first") + F.col("n_windows")).alias(spans)))
 
-    def cut(some_texts: pa.Array, some_spans: pa.Array) -> dict:
-        words, (rows, span) = Words.of(some_texts), unnest(some_spans)
-        first, end = (words.first[rows] + border.to_numpy() for border in span.flatten())
-        removed = covered(first, end + window_words - 1, len(words.starts))
-        n_removed = np.diff(offsets_of(removed)[words.first])
-        return {"n_words": words.counts(), "n_removed": n_removed, "kept_text": _without(words, removed)}
-
-    marked = with_results(docs, key, repeated.join_side())
+    marked, cut = with_results(docs, key, repeated.join_side()), partial(_cut, window_words=window_words)
     return annotate(marked, [text_col, spans], "n_words long, n_removed long, kept_text string", cut).drop(spans)
 
 
@@ -111,8 +108,7 @@ def _plan_routing(texts: DataFrame, run_words: int, hot_run_count: int) -> _Rout
     """Find the hot runs of words, and fit the packing dictionary to scattered snippets."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
+        for words in map(Words.of, all_pieces(batches)):
             runs = np.sort(gram_hashes(words.hashes(), range(run_words)))
             borders = np.flatnonzero(run_starts(runs))
             counts = np.diff(borders, append=len(runs))
@@ -147,8 +143,8 @@ def _super_kmers(texts: DataFrame, window_words: int, run_words: int, routing: _
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(_PACKING_LEVEL, write_dict_id=False, **routing.codec_options())
         sieve, sent = sieve_of(routing.hot_runs), {}
-        for batch in text_slices(batches):
-            words = Words.of(batch["text"])
+        pieces = ((some, *cut) for some in text_slices(batches) for cut in window_pieces(some["text"], window_words))
+        for batch, words, n_earlier in pieces:
             rows, first = words.windows(window_words)
             runs = gram_hashes(words.hashes(), range(run_words))
             places, all_hot = _minimisers(runs, find(runs, routing.hot_runs, sieve)[0], window_words - run_words + 1)
@@ -171,7 +167,7 @@ def _super_kmers(texts: DataFrame, window_words: int, run_words: int, routing: _
                     "id": batch["id"].take(rows),
                     "text_hash": batch["text_hash"].take(rows),
                     "minimiser": np.where(all_hot[first], whole_window, runs[places[first]]).view(np.int64),
-                    "first": (first - words.first[rows]).astype(np.int32),
+                    "first": (first - words.first[rows] + n_earlier[rows]).astype(np.int32),
                     "n_windows": n_windows.astype(np.int32),
                     "packed": pa.array(packed, pa.binary()),
                 }
@@ -288,9 +284,24 @@ def _stretches(start: Column, end: Column) -> Column:
     return F.arrays_zip(F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts)))
 
 
-def _without(words: Words, removed: np.ndarray) -> pa.Array:
-    """The texts without the marked words and the white space that follows each."""
+def _cut(texts: pa.Array, stretches: pa.Array, window_words: int) -> dict:
+    """Remove the words that each text's stretches of windows cover."""
+    rows, stretch = unnest(stretches)
+    borders = np.stack([border.to_numpy() for border in stretch.flatten()]) + [[0], [window_words - 1]]
+    (n_words, n_removed), kept = np.zeros((2, len(texts)), np.int64), []
+    # Pieces begin with a word, so that the white space after one stays with it.
+    for words in map(Words.of, cut_texts(texts, lambda sample: Words.of(sample).starts)):
+        inside = words.first[rows] + (borders - n_words[rows]).clip(0, words.counts()[rows])
+        removed = covered(*inside, len(words.starts))
+        n_words += words.counts()
+        n_removed += np.diff(offsets_of(removed)[words.first])
+        kept.append(_without(words, removed))
+    return {"n_words": n_words, "n_removed": n_removed, "kept_text": to_texts(*join_pieces(kept))}
+
+
+def _without(words: Words, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of the texts without the marked words and the white space that follows each."""
     ends = np.minimum(np.append(words.starts, len(words.data))[1:], words.text_offsets[words.owners() + 1])
     lengths = np.where(removed, ends - words.starts, 0)
     data = np.delete(words.data, ranges(words.starts[removed], lengths[removed]))
-    return to_texts(data, words.text_offsets - offsets_of(lengths)[words.first])
+    return data, words.text_offsets - offsets_of(lengths)[words.first]

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from clickembed.limits import MODEL_BYTES
-from clickembed.llm.words import Words, byte_set, offsets_of, ranges
+from clickembed.llm.words import Words, byte_set, join_pieces, offsets_of, ranges, text_pieces
 
 # A task forgets the words that it has tokenized when their ids, or four times their number, pass this count.
 MAX_REMEMBERED_IDS = 8 << 20
@@ -31,7 +31,7 @@ class TokenizerFile:
 
     Set ``by_word`` for a tokenizer that drops white space, and merges neither across it nor a letter with a
     punctuation mark. A text's ids are then those of its words in a row, and a task tokenizes each distinct word only
-    once, recognising it by 64-bit hash.
+    once, recognising it by 64-bit hash. It also reads a very long text in pieces; any other tokenizer needs it whole.
     """
 
     path: str
@@ -75,6 +75,9 @@ class _WordEncoder:
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return join_pieces(map(self._encode, text_pieces(texts)))
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if max(len(self.ids), 4 * len(self.hashes)) > MAX_REMEMBERED_IDS:
             self._forget()
         words = _with_closing_marks_apart(Words.of(texts))

@@ -21,7 +21,7 @@ from clickembed.llm.columns import annotate, map_batches, text_slices
 from clickembed.llm.deobfuscation import CharacterModel, deobfuscate, fit_character_model
 from clickembed.llm.groups import drawn_by_hash
 from clickembed.llm.linear import minimise, sigmoid
-from clickembed.llm.words import NON_ASCII, Words, byte_set, combine, find, sieve_of
+from clickembed.llm.words import NON_ASCII, Words, byte_set, combine, find, run_starts, sieve_of, text_pieces
 from clickembed.sources.staging import stage
 
 MAX_EXAMPLES = 20_000
@@ -50,7 +50,7 @@ class ToxicityModel:
 
         A null text scores as an empty one does, which has no cue. Rows are scored one by one, without a shuffle,
         and an empty table stays empty. A column of that name is replaced.
-        A very long text is read whole, and takes some dozen times its size in the worker.
+        A very long text is restored and searched piece by piece, with the same result.
         """
         shared, weights = docs.sparkSession.sparkContext.broadcast((self.characters.costs, self.cues)), self.weights
 
@@ -95,11 +95,11 @@ def fit_toxicity_model(
 def _telling_cues(examples: DataFrame, toxic_share: float) -> dict:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = Words.of(batch["text"], _WORD_BYTES)
-            rows, (of_word, keys) = words.owners(), _cues(words, _first_mentions(words, np.arange(len(words.starts))))
-            keys, of_cue = np.unique(keys, return_inverse=True)
-            counts = np.bincount(2 * of_cue + batch["label"].to_numpy()[rows[of_word]], minlength=2 * len(keys))
-            yield pa.record_batch({"key": keys.view(np.int64), "clean": counts[0::2], "toxic": counts[1::2]})
+            for words, chosen in _first_mentions(batch["text"]):
+                labels, (of_word, keys) = batch["label"].to_numpy()[words.owners()], _cues(words, chosen)
+                keys, of_cue = np.unique(keys, return_inverse=True)
+                counts = np.bincount(2 * of_cue + labels[of_word], minlength=2 * len(keys))
+                yield pa.record_batch({"key": keys.view(np.int64), "clean": counts[0::2], "toxic": counts[1::2]})
 
     counts = map_batches(examples, count, "key long, clean long, toxic long")
     counts = counts.groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -116,10 +116,16 @@ def _odds_ratio(clean, toxic, toxic_share: float):
     return (toxic / toxic_share + PRIOR_MENTIONS) / (clean / (1 - toxic_share) + PRIOR_MENTIONS)
 
 
-def _first_mentions(words: Words, chosen: np.ndarray) -> np.ndarray:
-    """The chosen words without those that repeat an earlier one of their text."""
-    keys = combine([words.owners()[chosen], words.only(chosen).hashes()])
-    return chosen[np.sort(np.unique(keys, return_index=True)[1])]
+def _first_mentions(texts: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of each piece, and which of them repeat no earlier one of their text."""
+    seen = np.empty(0, np.uint64)
+    for piece in text_pieces(texts, _WORD_BYTES):
+        words = Words.of(piece, _WORD_BYTES)
+        keys, first = np.unique(combine([words.owners(), words.hashes()]), return_index=True)
+        places = np.searchsorted(seen, keys)
+        new = places == np.searchsorted(seen, keys, "right")
+        seen = np.insert(seen, places[new], keys[new])
+        yield words, np.sort(first[new])
 
 
 def _cues(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,17 +139,28 @@ def _cues(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(of_word), np.concatenate(keys)
 
 
+def _cues_present(texts: pa.Array, cues: dict) -> np.ndarray:
+    """The distinct, ascending triples of a text, the hash of one of its words, and a known cue of that word."""
+    present = np.empty((3, 0), np.int64)
+    for piece in text_pieces(texts, _WORD_BYTES):
+        words = Words.of(piece, _WORD_BYTES)
+        of_word, keys = _cues(words, np.arange(len(words.starts)))
+        found, cue = find(keys, cues["keys"], cues["sieve"])
+        # The first keys are the hashes of the words themselves.
+        present = np.hstack([present, [words.owners()[of_word[found]], keys[of_word[found]].view(np.int64), cue]])
+        present = present[:, np.lexsort(present[::-1])]
+        present = present[:, run_starts(*present)]
+    return present
+
+
 def _evidence(texts: pa.Array, cues: dict, counted_as: np.ndarray | None = None) -> np.ndarray:
     """Per text: the strengths of its strongest distinct words, and the constant 1.
 
     For examples, ``counted_as`` gives their labels, so that each can be taken out of the counts.
     """
-    words = Words.of(texts, _WORD_BYTES)
-    rows, (of_word, keys) = words.owners(), _cues(words, np.arange(len(words.starts)))
-    found, cue = find(keys, cues["keys"], cues["sieve"])
-    distinct = np.zeros(len(rows), bool)
-    distinct[_first_mentions(words, np.flatnonzero(np.bincount(of_word[found])))] = True
-    of_word, cue = (column[distinct[of_word[found]]] for column in (of_word[found], cue))
+    rows, hashes, cue = _cues_present(texts, cues)
+    opens_word = run_starts(rows, hashes)
+    rows, of_word = rows[opens_word], np.cumsum(opens_word) - 1
 
     mentions = cues["mentions"][:, cue]
     if counted_as is not None:

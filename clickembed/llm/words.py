@@ -1,6 +1,6 @@
 """The words of many texts as positions in one byte buffer, and their hashes. For use inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,14 @@ from clickembed.functions.draws import mix
 WHITESPACE = b" \t\n\x0b\x0c\r"
 NON_ASCII = bytes(range(0x80, 0x100))
 
+# Longer text is read in pieces of about this size, since its index arrays take some dozen times as much memory.
+PIECE_BYTES = 1 << 20
+
+# A place to cut is sought in samples of this size, with a margin on both sides.
+_SAMPLE_BYTES, _MARGIN_BYTES = 4096, 64
+
+_GRAMS_AT_ONCE = 1 << 14
+
 # 2**64 divided by the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,21 +105,62 @@ def to_texts(data: np.ndarray | pa.Buffer | bytes, offsets: np.ndarray) -> pa.Ar
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
-def text_pieces(texts: pa.Array, word_bytes: np.ndarray, limit: int) -> Iterator[pa.Array]:
-    """Arrays as long as ``texts`` that each hold a further stretch of them, cut between words.
+def cut_texts(texts: pa.Array, seams: Callable[[pa.Array], np.ndarray]) -> Iterator[pa.Array]:
+    """Arrays as long as ``texts`` that each hold a further stretch of them; a single one up to twice ``PIECE_BYTES``.
 
-    Texts of up to twice ``limit`` bytes in all come as one array, and only a single word can make an array larger.
+    ``seams`` gets a short stretch and lists the ascending positions among its bytes at which it may be cut. What it
+    says near the ends of the stretch is ignored. Only text without a seam can make a piece larger.
     """
     data, offsets = text_bytes(texts)
+
+    def first_seam(earliest: int) -> int:
+        for low in range(earliest, len(data), _SAMPLE_BYTES):
+            origin, high = max(low - _MARGIN_BYTES, 0), low + _SAMPLE_BYTES
+            places = origin + seams(_stretch(data, offsets, origin, high + _MARGIN_BYTES))
+            if len(places := places[(places >= low) & (places < high)]):
+                return int(places[0])
+        return len(data)
+
     start, end = 0, -1
     while end < len(data):
-        end = start + limit if len(data) - start > 2 * limit else len(data)
-        while (ahead := word_bytes.take(data[end : end + 4096])).any() and ahead[0]:
-            end += len(ahead) if ahead.all() else ahead.argmin()
-        yield to_texts(data[start:end], offsets.clip(start, end) - start)
+        end = first_seam(start + PIECE_BYTES) if len(data) - start > 2 * PIECE_BYTES else len(data)
+        yield _stretch(data, offsets, start, end)
         start = end
 
 
+def text_pieces(texts: pa.Array, word_bytes: np.ndarray = NOT_WHITESPACE) -> Iterator[pa.Array]:
+    """:func:`cut_texts` anywhere but inside a word."""
+    return cut_texts(texts, lambda sample: np.flatnonzero(~word_bytes.take(text_bytes(sample)[0])))
+
+
+def window_pieces(texts: pa.Array, width: int) -> Iterator[tuple[Words, np.ndarray]]:
+    """Pieces that overlap so that each run of ``width`` words lies in exactly one, and each text's earlier words."""
+    data, offsets = text_bytes(texts)
+    start, end, n_earlier = 0, 0, np.zeros(len(texts), np.int64)
+    for piece in text_pieces(texts):
+        end += len(text_bytes(piece)[0])
+        words = Words.of(_stretch(data, offsets, start, end))
+        yield words, n_earlier
+        n_done = max(len(words.starts) - (width - 1), 0)
+        n_earlier = n_earlier + np.diff(np.minimum(words.first, n_done))
+        start = start + int(words.starts[n_done]) if n_done < len(words.starts) else end
+
+
+def join_pieces(pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From each piece's values and the offsets that part them by text, to those of the whole texts."""
+    values, offsets = zip(*pieces)
+    return np.concatenate(values), sum(offsets)
+
+
+def word_hashes(pieces: Iterable[Words]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of consecutive pieces, and the offsets that part them by text."""
+    return join_pieces((words.hashes(), words.first) for words in pieces)
+
+
+def _stretch(data: np.ndarray, offsets: np.ndarray, start: int, end: int) -> pa.Array:
+    return to_texts(data[start:end], offsets.clip(start, end) - start)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive pieces starts, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -158,9 +207,12 @@ def combine(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 def gram_hashes(hashes: np.ndarray, offsets: Iterable[int]) -> np.ndarray:
     """For each word, the hash of the words at the given offsets from it. Borders between texts are ignored."""
-    offsets = list(offsets)
-    padded = np.concatenate([hashes, np.zeros(max(offsets), np.uint64)])
-    return combine(padded[offset : offset + len(hashes)] for offset in offsets)
+    offsets, grams = list(offsets), np.empty_like(hashes)
+    for start in range(0, len(hashes), _GRAMS_AT_ONCE):
+        some = grams[start : start + _GRAMS_AT_ONCE]
+        padded = np.concatenate([hashes[start : start + len(some) + max(offsets)], np.zeros(max(offsets), np.uint64)])
+        some[:] = combine(padded[offset : offset + len(some)] for offset in offsets)
+    return grams
 
 
 def sieve_of(keys: np.ndarray) -> np.ndarray:
