@@ -1,5 +1,8 @@
 """Scoring and exact training steps, in both layouts, against the dense implementation."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -30,6 +33,7 @@ from tests.builders import content_of, vocabulary_of
 from tests.comparison import assert_same_rows
 from tests.dense_autoencoder import DenseAutoencoder
 from tests.spying import count_jobs, fetched_bytes
+from tests.test_staging import shuffle_files
 
 WIDTHS = Widths(content=5, item=4, hidden=6, latent=3)
 ACTIVES = [[1, 2, 9], [], [9], [3, 4], [1, 2, 9], list(range(1, 10)), [5, 6, 8]]
@@ -301,3 +305,22 @@ def test_each_layer_keeps_only_its_own_columns_and_its_last_state(spark, example
         states = [getattr(learner.blocks, name).state for learner in learners]
         assert [state.is_cached for state in states] == [False] * 4 + [True]
         assert {matrix.shape[1] for _, block in states[-1].collect() for matrix in block.values()} == {width}
+
+
+def test_advancing_leaves_neither_messages_nor_older_checkpoints(spark, examples, vocabulary, content, set_limits):
+    set_limits(SHARDED | {TILE_BYTES: 1500})
+    dense, folders = DenseAutoencoder.random(WIDTHS, CONTENT), []
+    data = TrainingSet.of(examples, ["id"], vocabulary, content, WIDTHS.content)
+    learner = restore_learner(data.objective(TrainingSettings(WIDTHS)), dense.checkpoint(spark), np.float64)
+    with given_batches(data.examples, F.lit(0), 1) as (batch,):
+        assert batch.n_lanes == 1
+        before = shuffle_files(spark)
+        for _ in range(2):
+            learner, _ = learner.advance(batch)
+            folders.append(Path(urlparse(learner.blocks.encoder.state.getCheckpointFile()).path))
+        assert not shuffle_files(spark) - before
+    assert [folder.exists() for folder in folders] == [False, True]
+    for layer in (learner.blocks.encoder, learner.blocks.decoder):
+        layer.state.unpersist(blocking=True)
+    dense.train(ACTIVES, steps=2)
+    assert_same_weights(learner, dense)
