@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.arrays import WORKING_CELLS, contiguous, to_lists, to_matrix, unnest
-from clickembed.functions.vectors import concatenated_by, zeros
-from clickembed.limits import MODEL_BYTES
+from clickembed.functions.vectors import concatenated_by
+from clickembed.limits import BROADCAST_BYTES, MODEL_BYTES
 from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.operators.sessions import whole_and_segments
 from clickembed.operators.sums import sum_vectors
 from clickembed.sources.schemas import SESSION_KEY
-from clickembed.sources.staging import Sized, stage_with_row_ids
+from clickembed.sources.staging import Sized, stage, stage_with_row_ids
 
 
 def mean_of_vectors(rows: DataFrame, tokens: str, vectors: Sized, width: int) -> DataFrame:
@@ -21,7 +21,11 @@ def mean_of_vectors(rows: DataFrame, tokens: str, vectors: Sized, width: int) ->
 
     Repeats count each time. A token without a vector adds zero but counts in the divisor, so an
     embedding shrinks with the share of tokens that it knows nothing about. No tokens give zeros.
+    A large table is first narrowed to the vectors that the rows use.
     """
+    if not (vectors.fits(BROADCAST_BYTES) and vectors.fits(MODEL_BYTES)):
+        uses = rows.select(F.explode(tokens).alias("id")).groupBy("id").agg(F.count("*").alias("uses"))
+        vectors = stage(shuffle_join(vectors.frame.select("id", "vector"), uses, "id"))
     pool = _pool_in_place if vectors.fits(MODEL_BYTES) else _pool_by_join
     return pool(rows.withColumn("n_tokens", F.array_size(tokens)), tokens, vectors, width)
 
@@ -62,12 +66,28 @@ def _pool_in_place(rows: DataFrame, tokens: str, vectors: Sized, width: int) ->
 
 
 def _pool_by_join(rows: DataFrame, tokens: str, vectors: Sized, width: int) -> DataFrame:
+    """Only rare tokens have their vector shuffled to each occurrence. The most used ones are pooled in place."""
+    common, rare = _common_and_rare(vectors)
     numbered = stage_with_row_ids(rows).frame
     occurrences = numbered.select("row_id", F.explode(tokens).alias("id"))
-    sums = sum_vectors(lookup_join(occurrences, vectors, "id"), "row_id").withColumnRenamed("vector", "total")
-    mean = F.transform("total", lambda value: value / F.col("n_tokens"))
-    return shuffle_join(numbered, sums, "row_id", "left").select(
+    sums = sum_vectors(lookup_join(occurrences, rare, "id"), "row_id").withColumnRenamed("vector", "total")
+    mean = F.zip_with("embedding", "total", lambda pooled, joined: pooled + joined / F.col("n_tokens"))
+    return _pool_in_place(shuffle_join(numbered, sums, "row_id", "left"), tokens, common, width).select(
         *rows.columns,
-        F.coalesce(F.col("n_vectors").cast("int"), F.lit(0)).alias("n_known"),
-        F.coalesce(mean, zeros(width)).alias("embedding"),
+        (F.col("n_known") + F.zeroifnull("n_vectors")).cast("int").alias("n_known"),
+        F.coalesce(mean, "embedding").alias("embedding"),
     )
+
+
+def _common_and_rare(vectors: Sized) -> tuple[Sized, Sized]:
+    """The vectors with the most ``uses`` that a worker holds with room to spare, and all others."""
+    room = MODEL_BYTES.of(vectors.frame.sparkSession) // 4 * vectors.rows // max(vectors.bytes, 1)
+    n_common, most_rare_uses = 0, 0
+    # n occurrences allow fewer than sqrt(2n) different counts.
+    for uses, count in sorted(vectors.frame.groupBy("uses").count().collect(), reverse=True):
+        if n_common + count > room:
+            most_rare_uses = uses
+            break
+        n_common += count
+    is_common = F.col("uses") > most_rare_uses
+    return vectors.subset(is_common, n_common), vectors.subset(~is_common, vectors.rows - n_common)

@@ -42,6 +42,15 @@ def fetched_bytes(call: Callable[[], object]) -> int:
 
 def parquet_scans(spark: SparkSession, call: Callable[[], object]) -> list[tuple[str, int]]:
     """The description of every Parquet scan that the call runs, and the rows that it puts out."""
+    return _plan_counts(spark, call, "Scan parquet", "number of output rows")
+
+
+def shuffles(spark: SparkSession, call: Callable[[], object]) -> list[tuple[str, int]]:
+    """The description of every shuffle in the queries that the call runs, and the rows that it moves."""
+    return _plan_counts(spark, call, "Exchange", "shuffle records written")
+
+
+def _plan_counts(spark: SparkSession, call: Callable[[], object], operator: str, metric: str) -> list[tuple[str, int]]:
     store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
 
@@ -51,11 +60,11 @@ def parquet_scans(spark: SparkSession, call: Callable[[], object]) -> list[tuple
 
     before = last_execution()
     call()
-    scans = []
+    counts = []
     for execution in range(before + 1, last_execution() + 1):
         values = dict(re.findall(r"(\d+) -> ([\d,]+)", store.executionMetrics(execution).mkString(" ")))
         for node in as_java(store.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan parquet"):
-                (rows,) = [m.accumulatorId() for m in as_java(node.metrics()) if m.name() == "number of output rows"]
-                scans.append((node.desc(), int(values.get(str(rows), "0").replace(",", ""))))
-    return scans
+            if node.name().startswith(operator):
+                (rows,) = [m.accumulatorId() for m in as_java(node.metrics()) if m.name() == metric]
+                counts.append((node.desc(), int(values.get(str(rows), "0").replace(",", ""))))
+    return counts

@@ -10,6 +10,7 @@ from clickembed.sources.narrative_lines import parse_lines, read_lines
 from clickembed.sources.staging import measure, small_table
 from tests.builders import vocabulary_of
 from tests.comparison import assert_same_rows
+from tests.spying import shuffles
 
 NARRATIVES = [(1, ["t10", "t2", "t10"]), (2, ["city;l5", "t2", None, "T2"]), (3, []), (4, ["t2 "])]
 both_strategies = pytest.mark.parametrize(
@@ -110,3 +111,14 @@ def test_refused_lines_are_set_aside_with_their_reason(spark, tmp_path):
     assert {row.refusal for row in refused.collect()} == {"blank", "empty_narrative", "malformed", "unknown_token"}
     with pytest.raises(DataError, match="'t3'"):
         load_examples(lines, vocabulary, str(tmp_path / "out"), strict=True)
+
+
+@pytest.mark.parametrize("n_rare", [5, 200], ids=["few are used", "a long tail"])
+def test_a_large_catalog_is_not_shuffled_to_every_occurrence(spark, set_limits, n_rare):
+    set_limits({MODEL_BYTES: 2000})
+    vectors = measure(spark.range(300).selectExpr("id", "array(float(id), 1F) AS vector"))
+    rows = spark.range(200).selectExpr("id AS row", f"array_append(array_repeat(250L, 49), id % {n_rare}) AS tokens")
+    pooled = []
+    moved = shuffles(spark, lambda: pooled.extend(mean_of_vectors(rows, "tokens", vectors, 2).drop("tokens").collect()))
+    assert 0 < max(count for _, count in moved) <= 300
+    assert_same_rows(pooled, [(row, 50, 50, [(49 * 250 + row % n_rare) / 50, 1.0]) for row in range(200)])
