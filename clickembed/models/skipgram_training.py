@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,12 @@ _BATCH_TOKENS = 128
 _INITIAL_LENGTH = 0.3
 _TURNS_BETWEEN_CHECKPOINTS = 8
 
+_CELLS = pa.schema({"leaf": pa.int32(), "node": pa.int32(), "n_pairs": pa.int64(), "n_zeros": pa.int64()})
+_CELL_ORDER = [("leaf", "ascending"), ("node", "ascending")]
+
+# A task gathers this many cells before it packs them by tile.
+_CELLS_PER_PACKING = 1 << 19
+
 
 @dataclass(frozen=True)
 class SkipGramSettings:
@@ -73,7 +80,9 @@ def train_vectors(nodes: DataFrame, n_tokens: int, cells: Sized, settings: SkipG
     """
     spark, n_blocks = nodes.sparkSession, settings.blocks or block_count(n_tokens, settings.width, cells)
     leaf_block, node_block = bucket(n_blocks, "leaf"), bucket(n_blocks, "node")
-    dealt = cells.frame.withColumn("shift", F.pmod(node_block - leaf_block, F.lit(n_blocks)))
+    tile = F.pmod(node_block - leaf_block, F.lit(n_blocks)).cast("long") * n_blocks + leaf_block
+    packs = cells.frame.withColumn("tile", tile).mapInArrow(_pack_cells, "tile bigint, cells binary")
+    dealt = packs.selectExpr(f"tile div {n_blocks} AS shift", f"CAST(tile % {n_blocks} AS INT) AS task", "cells")
     n_sweeps = math.ceil(MIN_SWEEPS_PER_EPOCH / (CYCLES_PER_EPOCH * n_blocks))
 
     folder = new_folder(spark, "cells")
@@ -85,7 +94,7 @@ def train_vectors(nodes: DataFrame, n_tokens: int, cells: Sized, settings: SkipG
         for turn in range(n_turns):
             if turn and turn % _TURNS_BETWEEN_CHECKPOINTS == 0:
                 vectors = materialise(vectors)
-            task = F.nvl2("leaf", leaf_block, F.pmod(node_block - turn, F.lit(n_blocks)))
+            task = F.coalesce("task", F.nvl2("leaf", leaf_block, F.pmod(node_block - turn, F.lit(n_blocks))))
             rows = _with_cells(vectors, stored.where(F.col("shift") == turn % n_blocks))
             share = (1 - turn / n_turns) / (CYCLES_PER_EPOCH * n_sweeps)
             vectors = rows.repartitionById(n_blocks, task).mapInArrow(partial(descend, share=share), schema)
@@ -98,7 +107,7 @@ def log_likelihoods(vectors: Sized, width: int, cells: Sized) -> DataFrame:
     """Per ``leaf``, the ``log_likelihood`` of all the pairs in its cells."""
 
     def on_tile(rows: pa.Table) -> pa.Table:
-        tile = _Tile(rows)
+        tile = _Tile(rows, rows.select(_CELLS.names).drop_null())
         sums = np.zeros(len(tile.inputs))
         for batch in tile.batches:
             logits, (pairs, zeros) = tile.inputs[batch.rows] @ tile.outputs[batch.columns].T, batch.counts()
@@ -116,6 +125,35 @@ def log_likelihoods(vectors: Sized, width: int, cells: Sized) -> DataFrame:
     return terms.groupBy("leaf").agg(F.sum("log_likelihood").alias("log_likelihood"))
 
 
+def _pack_cells(batches: Batches) -> Batches:
+    """The ``cells`` of each ``tile`` as compressed columns. They move several times, and rows are far larger."""
+
+    def packed(gathered: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(gathered).combine_chunks().sort_by([("tile", "ascending"), *_CELL_ORDER])
+        tiles, starts, lengths = np.unique(table["tile"].to_numpy(), return_index=True, return_counts=True)
+        cells, packs = table.select(_CELLS.names).cast(_CELLS), []
+        encodings = {"use_dictionary": ["leaf", "n_pairs", "n_zeros"], "column_encoding": {"node": "BYTE_STREAM_SPLIT"}}
+        for start, length in zip(starts, lengths):
+            sink = pa.BufferOutputStream()
+            pq.write_table(cells.slice(start, length), sink, compression="zstd", store_schema=False, **encodings)
+            packs.append(sink.getvalue().to_pybytes())
+        return pa.record_batch({"tile": tiles, "cells": pa.array(packs, pa.binary())})
+
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= _CELLS_PER_PACKING:
+            yield packed(gathered)
+            gathered = []
+    if gathered:
+        yield packed(gathered)
+
+
+def _unpack_cells(packs: pa.ChunkedArray) -> pa.Table:
+    tables = [pq.ParquetFile(pa.BufferReader(pack.as_buffer())).read(use_threads=False) for pack in packs]
+    return pa.concat_tables([_CELLS.empty_table(), *tables]).combine_chunks()
+
+
 def _with_cells(vectors: DataFrame, cells: DataFrame) -> DataFrame:
     # Empty rather than null: Spark takes quadratic time to hand a run of null arrays to Python.
     return vectors.unionByName(cells.withColumn("vector", F.array()), allowMissingColumns=True)
@@ -147,12 +185,12 @@ class _Batch:
 class _Tile:
     """A block of ``leaves`` with its ``inputs``, one of ``nodes`` with its ``outputs``, and the cells between."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, vectors: pa.Table, cells: pa.Table):
         # Sorting makes the order of the updates the same when the task is retried.
-        rows = rows.sort_by([("leaf", "ascending"), ("node", "ascending")])
-        self.leaves, self.nodes = (rows.filter(pc.field(absent).is_null()) for absent in ("node", "leaf"))
+        sides = (vectors.filter(pc.field(absent).is_null()) for absent in ("node", "leaf"))
+        self.leaves, self.nodes = (side.sort_by(_CELL_ORDER) for side in sides)
         self.inputs, self.outputs = (to_matrix(side["vector"], np.float32).copy() for side in (self.leaves, self.nodes))
-        leaf, node, *counts = (c.to_numpy() for c in rows.select(["leaf", "node", "n_pairs", "n_zeros"]).drop_null())
+        leaf, node, *counts = (values.to_numpy() for values in cells.sort_by(_CELL_ORDER).columns)
         row, column = np.searchsorted(self.leaves["leaf"], leaf), np.searchsorted(self.nodes["node"], node)
         cuts = np.flatnonzero(np.diff(row // _BATCH_TOKENS)) + 1
         parts = zip(*(np.split(values, cuts) for values in (row, column, *counts)))
@@ -163,7 +201,8 @@ def _descend(batches: Batches, columns: list[str], n_sweeps: int, share: float,
     """One turn of one task. Each sweep learns from a ``share`` of the counts, which falls to nothing over the run."""
     if not (batches := list(batches)):
         return
-    tile = _Tile(pa.Table.from_batches(batches))
+    rows = pa.Table.from_batches(batches)
+    tile = _Tile(rows.filter(pc.field("cells").is_null()), _unpack_cells(rows["cells"].drop_null()))
     n_pairs = (2 * settings.window * side["occurrences"].to_numpy() for side in (tile.leaves, tile.nodes))
     input_rates, output_rates = (share / (1 / settings.learning_rate + pairs / MAX_SUMMED_RATE) for pairs in n_pairs)
     for batch in tile.batches * n_sweeps:

@@ -25,7 +25,7 @@ from clickembed.queries import tables
 from clickembed.queries.datasets import prepared_month
 from clickembed.sources.folders import new_folder
 from clickembed.sources.schemas import SESSION
-from clickembed.sources.staging import small_table
+from clickembed.sources.staging import materialise, small_table
 
 RELATED_TOKENS = 10
 AGENCY_LOG = "agency_item_views"
@@ -80,7 +80,8 @@ def word2vec_next_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word2vec_mixed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items and locations in one vector space, learned from narratives that interleave both logs."""
-    model = fit_skipgram(build_narratives(tables.clicks(spark, data_dir, with_locations=True)))
+    narratives = build_narratives(tables.clicks(spark, data_dir, with_locations=True))
+    model = fit_skipgram(materialise(narratives.drop("events")))
     kind = F.nvl2(token_item_id(F.col("token")), F.lit("item"), F.lit("location"))
     return model.table.frame.select("token", kind.alias("kind"), "occurrences", "vector")
 
