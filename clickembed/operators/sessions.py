@@ -16,7 +16,7 @@ from clickembed.limits import SEGMENT_EVENTS
 from clickembed.operators.joins import lookup_join
 from clickembed.sources.datasets import with_segment_numbers
 from clickembed.sources.schemas import N_SEGMENTS, SEGMENT, SESSION_KEY
-from clickembed.sources.staging import materialise, stage
+from clickembed.sources.staging import Sized, materialise, stage
 
 # The session key with its most selective part first. Spark sorts when it aggregates lists, and that
 # sort is fast only if the first column tells most rows apart.
@@ -116,6 +116,17 @@ def keep_long(sessions: DataFrame, min_length: int, array: str = "narrative") ->
     return kept.unionByName(lookup_join(segments, long_enough, "session", "left_semi").drop("session"))
 
 
+def without_sessions(sessions: DataFrame, dropped: Sized) -> DataFrame:
+    """The rows of all sessions whose key is no ``session`` of ``dropped``."""
+    whole, segments = whole_and_segments(sessions.withColumn("session", session_struct()))
+    kept = whole.join(dropped.join_side(), "session", "left_anti")
+    if segments is not None:
+        # Few sessions have segments, so their keys can go to the segments, which then need not meet in one task.
+        oversized = stage(segments.select("session").distinct().join(dropped.join_side(), "session", "left_semi"))
+        kept = kept.unionByName(lookup_join(segments, oversized, "session", "left_anti"))
+    return kept.drop("session")
+
+
 def join_segments(sessions: DataFrame, *arrays: str, **aggregates: Column) -> DataFrame:
     """One row per session: ``arrays`` are concatenated, other columns merged by their ``aggregates``.
 

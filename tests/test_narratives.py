@@ -11,6 +11,7 @@ from clickembed.operators.examples import session_examples
 from clickembed.operators.narratives import build_narratives, token_statistics
 from clickembed.operators.sessions import join_segments, session_keys
 from clickembed.operators.validation import DataError
+from clickembed.plans.audits import tokenize_strictly
 from clickembed.queries import datasets
 from clickembed.sources.datasets import read_narratives, write_narratives
 from clickembed.sources.schemas import LOCATION_LOG, SESSION_KEY
@@ -25,6 +26,7 @@ from tests.builders import (
     write_log,
 )
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.spying import shuffles
 
 VIEWS = messy_views(300)
 EXPECTED = narratives_by_hand(VIEWS, min_tokens=6)
@@ -126,3 +128,14 @@ def test_event_names_are_parameters_and_strict_mode_names_the_missing_field(spar
     assert build_narratives(click_table(spark, views), 1, names).first().narrative == ["t1"]
     with pytest.raises(DataError, match="PlacePage lacks its location_type"):
         build_narratives(click_table(spark, views), 1, names, strict=True)
+
+
+def test_many_refused_sessions_do_not_shuffle_the_log(spark, tmp_path, set_limits):
+    set_limits({BROADCAST_BYTES: 1000, SEGMENT_EVENTS: 25})
+    short = [view(f"v{visitor}", item, minute) for visitor in range(50) for minute, item in enumerate([None] + [7] * 9)]
+    sound = [view(visitor, 3, minute) for visitor, length in [("long", 20), ("cut", 30)] for minute in range(length)]
+    broken = [click | {"session_id": "s2"} for click in [*sound, view("long", None), view("cut", None)]]
+    log, results = write_log(tmp_path / "log.parquet", short + sound + broken), []
+    moved = shuffles(spark, lambda: results.extend(tokenize_strictly(spark, log, str(tmp_path / "out"))))
+    assert 0 < max(count for _, count in moved) < len(short) / 2
+    assert by_session(join_segments(results[0], "narrative")) == narratives_by_hand(sound) and results[1].count() == 52
