@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickembed.functions.draws import bucket
 from clickembed.functions.tokens import is_item_view, item_token
 from clickembed.limits import SEGMENT_EVENTS
 from clickembed.operators.clicks import Day, as_date, clean_clicks
@@ -18,7 +19,7 @@ from clickembed.operators.joins import lookup_join, shuffle_join
 from clickembed.operators.sessions import collect_segments, collect_whole, join_segments, keep_long, session_struct
 from clickembed.sources.datasets import with_segment_numbers
 from clickembed.sources.schemas import N_SEGMENTS, SEGMENT, SESSION, SESSION_KEY
-from clickembed.sources.staging import Sized, materialise, stage
+from clickembed.sources.staging import Sized, stage
 from clickembed.sources.upsert_table import Upsert, UpsertTable
 
 # Views keep their time, so that a late one can take its place among those already stored.
@@ -34,6 +35,9 @@ _SCHEMA = (
 # Views without a timestamp come before all others.
 _NO_HOUR = -(1 << 62)
 
+# In the search for long sessions, this many buckets share a segment's worth of delivered views.
+_BUCKETS_PER_SEGMENT = 8
+
 
 class SessionTable:
     """All sessions with an item view. Short ones are kept too, since any session may still grow."""
@@ -48,12 +52,13 @@ class SessionTable:
         """
         if not (batch := self._table.begin(version)):
             return
-        views = materialise(clicks.where(is_item_view()).select(*SESSION_KEY, *VIEW_FIELDS))
-        stored = batch.take(_as_heads(views))
-        views = _with_session(views.unionByName(_views(stored.where(F.isnull("part")))))
-        long = _long_sessions(views, _with_session(stored))
+        delivered = stage(clicks.where(is_item_view()).select(*SESSION_KEY, *VIEW_FIELDS))
+        stored = batch.take(_as_heads(delivered.frame))
+        views = _with_session(delivered.frame.unionByName(_views(stored.where(F.isnull("part")))))
+        long = _long_sessions(views, _with_session(stored), delivered.rows)
         short = lookup_join(views, long, "session", "left_anti") if long.rows else views
-        rows = _as_heads(collect_whole(short, VIEW_FIELDS))
+        # Most sessions have a few views, which are smaller in a shuffle than the list that they would be collected in.
+        rows = _as_heads(collect_whole(short.drop("session").repartition(*SESSION_KEY), VIEW_FIELDS))
         if long.rows:
             rows = rows.unionByName(_extend_parts(batch, lookup_join(views, long, "session", "left_semi"), stored))
         batch.commit(rows)
@@ -99,9 +104,16 @@ class SessionTable:
         return join_segments(pieces, "narrative", **spans)
 
 
-def _long_sessions(views: DataFrame, stored: DataFrame) -> Sized:
-    """The sessions that have parts already, and those whose views no longer fit a head."""
-    outgrown = views.groupBy(*SESSION_KEY).count().where(F.col("count") > SEGMENT_EVENTS.of(views.sparkSession))
+def _long_sessions(views: DataFrame, stored: DataFrame, n_delivered: int) -> Sized:
+    """The sessions that have parts already, and those whose views no longer fit a head.
+
+    Views are first counted in buckets of many sessions. Only a bucket beyond the limit can hold such a session.
+    """
+    limit = SEGMENT_EVENTS.of(views.sparkSession)
+    views = views.withColumn("bucket", bucket(1 + _BUCKETS_PER_SEGMENT * n_delivered // limit, *SESSION_KEY))
+    crowded = stage(views.groupBy("bucket").count().where(F.col("count") > limit))
+    suspects = lookup_join(views, crowded, "bucket", "left_semi") if crowded.rows else views.limit(0)
+    outgrown = suspects.groupBy(*SESSION_KEY).count().where(F.col("count") > limit)
     in_parts = stored.where(F.isnotnull("part") | F.isnotnull("parts"))
     return stage(_with_session(outgrown).select("session").union(in_parts.select("session")).distinct())
 

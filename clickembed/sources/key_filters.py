@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickembed.functions.arrays import contiguous
 from clickembed.functions.draws import mix
 from clickembed.limits import BROADCAST_BYTES, TILE_BYTES
 from clickembed.sources.staging import Sized
@@ -22,7 +23,7 @@ def build_filters(rows: DataFrame) -> DataFrame:
     """From rows of ``file`` and ``key_hash`` to one row of ``FILTERS`` per file, with the range of its hashes."""
 
     def build(table: pa.Table) -> pa.Table:
-        hashes = table["key_hash"].to_numpy()
+        hashes = contiguous(table["hashes"]).flatten().to_numpy()
         bits = np.zeros(BITS_PER_KEY * len(hashes), bool)
         for probe in range(PROBES):
             bits[_positions(hashes, probe, len(bits))] = True
@@ -30,7 +31,8 @@ def build_filters(rows: DataFrame) -> DataFrame:
         packed = np.packbits(bits, bitorder="little").tobytes()
         return pa.table({"file": table["file"][:1], **summary, "bits": [packed]})
 
-    return rows.select("file", "key_hash").groupBy("file").applyInArrow(build, FILTERS)
+    listed = rows.groupBy("file").agg(F.collect_list("key_hash").alias("hashes"))
+    return listed.groupBy("file").applyInArrow(build, FILTERS)
 
 
 def files_that_may_hold(filters: DataFrame, hashes: Sized) -> DataFrame:

@@ -54,14 +54,17 @@ class UpsertTable:
         return max(committed_versions(self.spark, self.path, "manifest"), default=None)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        names, n_replaced = self._live_files().agg(F.collect_list("file"), F.sum("n_replaced")).first()
-        rows = self._scan(names)
-        if n_replaced:
-            versions = rows.groupBy("key_hash").agg(F.min("version").alias("first"), F.max("version").alias("latest"))
+        """The current rows. Only files that have had rows replaced are compared, and only with later ones."""
+        files = self._live_files().collect()
+        rows = self._scan(entry.file for entry in files if not entry.n_replaced)
+        if worn := [entry for entry in files if entry.n_replaced]:
+            oldest = min(entry.version for entry in worn)
+            rivals = self._scan(entry.file for entry in files if entry.n_replaced or entry.version > oldest)
+            versions = rivals.groupBy("key_hash").agg(F.min("version").alias("first"), F.max("version").alias("latest"))
             rewritten = stage(versions.where("first < latest").drop("first"))
-            rows = rows.join(rewritten.join_side(), "key_hash", "left").where("version = coalesce(latest, version)")
-        return rows.drop(*_PLACE, "latest")
+            compared = self._scan(entry.file for entry in worn).join(rewritten.join_side(), "key_hash", "left")
+            rows = rows.unionByName(compared.where("version = coalesce(latest, version)").drop("latest"))
+        return rows.drop(*_PLACE)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Current rows, among them all that have one of the given keys."""
@@ -139,9 +142,10 @@ class Upsert:
     def commit(self, rows: DataFrame) -> None:
         """Store rows whose keys have all been asked for, or they could hide another key with the same hash."""
         table, version = self._table, F.lit(self._version).cast("long")
-        order = [F.expr(table.recency).asc_nulls_last(), "key_hash"] if table.recency else ["key_hash"]
-        rows = rows.withColumns({"key_hash": F.xxhash64(*table.key), "version": version})
-        self._write("batch", rows.repartitionByRange(max(1, math.ceil(self._n_keys / table.keys_per_file)), *order))
+        key_hash = F.xxhash64(*table.key)
+        order = [F.expr(table.recency).asc_nulls_last(), key_hash] if table.recency else [key_hash]
+        rows = rows.repartitionByRange(max(1, math.ceil(self._n_keys / table.keys_per_file)), *order)
+        self._write("batch", rows.withColumns({"key_hash": key_hash, "version": version}))
         filters = self._write("filters", build_filters(table._scan([f"batch-{self._version}"])))
 
         written = table.spark.read.schema(FILTERS).parquet(filters).select("file", version, "n_rows", F.lit(0))
@@ -153,7 +157,7 @@ class Upsert:
 
     def _write(self, kind: str, rows: DataFrame) -> str:
         folder = claim_folder(self._table.spark, f"{self._table.path}/{kind}-{self._version}")
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.mode("overwrite").parquet(folder, compression="zstd")
         return folder
 
     def _release_unused(self) -> None:
