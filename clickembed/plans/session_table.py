@@ -75,33 +75,41 @@ class SessionTable:
     def sessions(self, of: DataFrame | None = None) -> DataFrame:
         """Session key and ordered ``events``, in segments: of all sessions, or of those whose keys are in ``of``."""
         if of is None:
-            stored = _with_session(self._table.read())
-        else:
-            keys = stage(of.select(session_struct().alias("session")).distinct())
-            stored = _with_session(self._table.lookup(_as_heads(keys.frame.select("session.*"))))
-            stored = stored.join(keys.join_side(), "session", "left_semi")
+            return self._in_segments(_with_session(self._table.read()), has_all_parts=True)
+        keys = stage(of.select(session_struct().alias("session")).distinct())
+        stored = _with_session(self._table.lookup(_as_heads(keys.frame.select("session.*"))))
+        return self._in_segments(stored.join(keys.join_side(), "session", "left_semi"))
+
+    def narratives(self, min_tokens: int = 1, of: DataFrame | None = None) -> DataFrame:
+        """Session key, ``narrative``, ``first_date``, ``last_date`` and ``last_seen``, one row each."""
+        return _narratives(self.sessions(of), min_tokens)
+
+    def last_merged_narratives(self, min_tokens: int = 1) -> DataFrame:
+        """:meth:`narratives` of the sessions that the latest merge wrote, which need not be searched for."""
+        return _narratives(self._in_segments(_with_session(self._table.last_written())), min_tokens)
+
+    def _in_segments(self, stored: DataFrame, has_all_parts: bool = False) -> DataFrame:
         whole = stored.where(F.isnull("part") & F.isnull("parts")).select(*SESSION_KEY, "events")
         listed = F.posexplode("parts").alias(SEGMENT, "part"), F.size("parts").alias(N_SEGMENTS)
         places = stage(stored.where(F.isnotnull("parts")).select("session", *listed))
         if not places.rows:
             return whole
-        parts = stored if of is None else _with_session(self._table.lookup(places.frame.select("session.*", "part")))
+        parts = stored if has_all_parts else _with_session(self._table.lookup(places.frame.select("session.*", "part")))
         segments = parts.join(places.join_side(), ["session", "part"])
         return with_segment_numbers(whole).unionByName(segments.select(*SESSION_KEY, "events", SEGMENT, N_SEGMENTS))
 
-    def narratives(self, min_tokens: int = 1, of: DataFrame | None = None) -> DataFrame:
-        """Session key, ``narrative``, ``first_date``, ``last_date`` and ``last_seen``, one row each."""
-        sessions = keep_long(self.sessions(of), min_tokens, "events")
-        pieces = sessions.withColumns(
-            {
-                "narrative": F.transform("events.item_id", item_token),
-                "first_date": F.array_min("events.date"),
-                "last_date": F.array_max("events.date"),
-                "last_seen": F.array_max("events.timestamp"),
-            }
-        )
-        spans = {"first_date": F.min("first_date"), "last_date": F.max("last_date"), "last_seen": F.max("last_seen")}
-        return join_segments(pieces, "narrative", **spans)
+
+def _narratives(sessions: DataFrame, min_tokens: int) -> DataFrame:
+    pieces = keep_long(sessions, min_tokens, "events").withColumns(
+        {
+            "narrative": F.transform("events.item_id", item_token),
+            "first_date": F.array_min("events.date"),
+            "last_date": F.array_max("events.date"),
+            "last_seen": F.array_max("events.timestamp"),
+        }
+    )
+    spans = {"first_date": F.min("first_date"), "last_date": F.max("last_date"), "last_seen": F.max("last_seen")}
+    return join_segments(pieces, "narrative", **spans)
 
 
 def _long_sessions(views: DataFrame, stored: DataFrame, n_delivered: int) -> Sized:

@@ -66,6 +66,11 @@ class UpsertTable:
             rows = rows.unionByName(compared.where("version = coalesce(latest, version)").drop("latest"))
         return rows.drop(*_PLACE)
 
+    def last_written(self) -> DataFrame:
+        """The rows that the latest batch stored: those of its keys, and any that it took over. All are current."""
+        version = self.last_version()
+        return self._scan([] if version is None else [f"batch-{version}"]).drop(*_PLACE)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Current rows, among them all that have one of the given keys."""
         return self._find(self._manifest(), stage(self._hashes(keys).distinct())).drop(*_PLACE)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from clickembed.functions.tokens import is_item_view
 from clickembed.models.autoencoder.model import Autoencoder
 from clickembed.operators.examples import examples_from_clicks
 from clickembed.operators.narratives import MIN_TOKENS
@@ -26,9 +25,8 @@ def grow_narratives(
     narratives = long_narratives(clicks.sparkSession, table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        views = materialise(batch.where(is_item_view()))
-        sessions.merge(batch_id, views)
-        grown = sessions.narratives(min_tokens, of=views).drop("first_date", "last_date")
+        sessions.merge(batch_id, batch)
+        grown = sessions.last_merged_narratives(min_tokens).drop("first_date", "last_date")
         narratives.upsert(batch_id, materialise(grown))
 
     return start(clicks.sparkSession, clicks.writeStream.foreachBatch(apply), options)

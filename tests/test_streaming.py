@@ -18,6 +18,7 @@ from clickembed.streaming.sessions import embed_sessions, grow_narratives, long_
 from tests import builders
 from tests.comparison import assert_same_rows
 from tests.dense_autoencoder import DenseAutoencoder
+from tests.spying import shuffles
 
 VIEWS = sorted(builders.messy_views(300), key=lambda click: click["date"], reverse=True)
 
@@ -94,3 +95,12 @@ def test_embeddings_follow_their_sessions(spark, replay, table, options):
     means = dense.forward([sorted({int(token[1:]) for token in tokens}) for tokens in sessions.values()])["mu"]
     expected = [(*key, len(tokens), mu) for (key, tokens), mu in zip(sessions.items(), means.tolist())]
     assert_same_rows(session_embeddings(spark, table).read().collect(), expected)
+
+
+def test_short_sessions_are_not_looked_up_again_after_their_merge(spark, tmp_path, table, options):
+    views = [builders.view(f"v{visitor}", 1) for visitor in range(1000)] + [builders.view("v0", 2, 5)]
+    builders.write_log(tmp_path / "log/0.parquet", views)
+    clicks = click_stream(spark, str(tmp_path / "log"), "2024-05-01", "2024-05-31", options)
+    moved = shuffles(spark, lambda: grow_narratives(clicks, table, options, min_tokens=2).awaitTermination())
+    assert 0 < sum(count for _, count in moved) < 3100
+    assert list(builders.by_session(long_narratives(spark, table).read()).values()) == [["t1", "t2"]]
