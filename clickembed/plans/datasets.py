@@ -169,11 +169,17 @@ def publish_datasets(
 
 
 def write_datasets(
-    clicks: DataFrame, items: Sized, counts: DataFrame, paths: DatasetPaths, settings: PreparationSettings
+    clicks: DataFrame,
+    items: Sized,
+    counts: DataFrame,
+    paths: DatasetPaths,
+    settings: PreparationSettings,
+    **options: str,
 ) -> tuple[Datasets, list[int]]:
     """Write the four outputs from the clicks on the given items; also returns the sessions in all, train and test.
 
     ``counts`` are those of :func:`count_session_clicks`, and may include clicks on other items.
+    The narrative sets are written with the JSON ``options``.
     """
     spark = clicks.sparkSession
     narratives, _ = run_together(
@@ -184,7 +190,7 @@ def write_datasets(
 
     def write(name: str) -> int:
         chosen = narratives if name == ALL else side_narratives(narratives, name, settings.split, settings.min_tokens)
-        return write_narratives(chosen, getattr(paths, name))
+        return write_narratives(chosen, getattr(paths, name), **options)
 
     set_sizes = run_together(spark, *[partial(write, name) for name in (ALL, TRAIN, TEST)])
     return Datasets(spark, paths, SEGMENT in narratives.columns), set_sizes

@@ -1,20 +1,19 @@
 """Datasets for a window of dates that moves on day by day, each day's published as one version.
 
-Each date of the log is read once. It is stored as clicks, and as the two summaries that preparation needs: who viewed
-which item, and how many clicks each session has. A version recounts popularity and session lengths from the summaries
-of its dates, and reads the clicks once, to collect the long sessions. It cannot reuse the narratives of the day before,
-since an item that gains or loses its place in the vocabulary changes sessions that have no new click.
+Each date of the log is read once, and stored as clicks. A version recounts popularity and session lengths from the few
+columns that those need, and then collects the long sessions. Every version stays, so its narrative sets are written as
+compressed JSON Lines. It cannot reuse the narratives of the day before, since an item that gains or loses its place in
+the vocabulary changes sessions that have no new click.
 """
 
 from collections import defaultdict
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickembed.concurrency import run_together
 from clickembed.operators.clicks import Day, as_date
 from clickembed.operators.popularity import clicks_on, popular_items
 from clickembed.operators.sessions import count_session_clicks
@@ -23,18 +22,14 @@ from clickembed.sources.event_logs import Paths
 from clickembed.sources.folders import claim_folder, release_folder
 from clickembed.sources.schemas import CLICK_FIELDS, VOCABULARY
 from clickembed.sources.snapshots import Snapshots
-from clickembed.sources.staging import replace_partitioned, small_table
+from clickembed.sources.staging import replace_partitioned, small_table, stage
 
 WINDOW_DAYS = 28
 
 _HISTORY = f"end_date date, {VOCABULARY}, n_tokens bigint, n_narratives bigint, n_train bigint, n_test bigint"
 
 # What a delivery, the dates that one run took from the log, holds for each of them.
-_TABLES = {
-    "clicks": ", ".join(f"{name} {data_type}" for name, (_, data_type) in CLICK_FIELDS.items()),
-    "visits": "item_id bigint, visitor_id string, date date",
-    "sessions": "session_hash bigint, count bigint, date date",
-}
+_CLICKS = ", ".join(f"{name} {data_type}" for name, (_, data_type) in CLICK_FIELDS.items())
 
 
 @dataclass(frozen=True)
@@ -76,9 +71,12 @@ class RollingDatasets:
         if missing := sorted(deliveries.keys() - stored.keys()):
             self._deliver(missing, item_logs, f"delivery-{end}")
 
-        clicks, visits, sessions = (self._read(table, deliveries) for table in _TABLES)
-        popular, paths = popular_items(visits, settings.min_visitors), DatasetPaths.under(f"{self.folder}/sets-{end}")
-        datasets, _ = write_datasets(clicks_on(clicks, popular), popular, sessions, paths, settings)
+        clicks, paths = self._clicks(deliveries), DatasetPaths.under(f"{self.folder}/sets-{end}")
+        # An item has no more visitors than clicks, so the visitors of the long tail need not be told apart.
+        hopeful = stage(clicks.groupBy("item_id").count().where(F.col("count") >= settings.min_visitors).drop("count"))
+        popular = popular_items(clicks_on(clicks, hopeful), settings.min_visitors)
+        kept = clicks_on(clicks, popular)
+        datasets, _ = write_datasets(kept, popular, count_session_clicks(kept), paths, settings, compression="gzip")
         record = {"name": f"sets-{end}", "segmented": datasets.segmented, "settings": asked, "deliveries": deliveries}
         snapshots.commit(end.toordinal(), record)
 
@@ -98,19 +96,13 @@ class RollingDatasets:
     def _deliver(self, days: list[str], item_logs: Paths, name: str) -> None:
         folder = claim_folder(self.spark, f"{self.folder}/{name}")
         wanted = load_clicks(self.spark, days[0], days[-1], item_logs).where(_is_one_of(days))
-        clicks = replace_partitioned(wanted, f"{folder}/clicks", "date")
-        summaries = {
-            f"{folder}/visits": clicks.select("item_id", "visitor_id", "date").distinct(),
-            f"{folder}/sessions": count_session_clicks(clicks, "date"),
-        }
-        writes = [partial(replace_partitioned, rows, path, "date") for path, rows in summaries.items()]
-        run_together(self.spark, *writes)
-
-    def _read(self, table: str, deliveries: dict[str, str]) -> DataFrame:
+        replace_partitioned(wanted, f"{folder}/clicks", "date")
+
+    def _clicks(self, deliveries: dict[str, str]) -> DataFrame:
         days_of = defaultdict(list)
         for day, name in deliveries.items():
-            days_of[f"{self.folder}/{name}/{table}"].append(day)
-        read = self.spark.read.schema(_TABLES[table]).parquet
+            days_of[f"{self.folder}/{name}/clicks"].append(day)
+        read = self.spark.read.schema(_CLICKS).parquet
         return reduce(DataFrame.unionByName, [read(path).where(_is_one_of(days)) for path, days in days_of.items()])
 
     def _snapshots(self) -> Snapshots:

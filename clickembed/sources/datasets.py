@@ -38,9 +38,9 @@ def with_segment_numbers(sessions: DataFrame) -> DataFrame:
     return sessions.withColumns({name: F.lit(value).cast("long") for name, value in _ONLY_SEGMENT.items()})
 
 
-def write_narratives(narratives: DataFrame, path: str) -> int:
+def write_narratives(narratives: DataFrame, path: str, **options: str) -> int:
     """Store one line per segment, each with its ``segment`` and ``n_segments``; returns the number of sessions."""
-    return _write_lines(with_segment_numbers(narratives), path, F.col(schemas.SEGMENT) == 0)
+    return _write_lines(with_segment_numbers(narratives), path, F.col(schemas.SEGMENT) == 0, **options)
 
 
 def read_narratives(spark: SparkSession, paths: Paths, segmented: bool = True) -> DataFrame:
@@ -55,9 +55,9 @@ def read_narratives(spark: SparkSession, paths: Paths, segmented: bool = True) -
     return lines.fillna(_ONLY_SEGMENT)
 
 
-def _write_lines(frame: DataFrame, path: str, counted: Column) -> int:
+def _write_lines(frame: DataFrame, path: str, counted: Column, **options: str) -> int:
     written = Observation()
-    frame.observe(written, F.count_if(counted).alias("lines")).write.mode("overwrite").json(path)
+    frame.observe(written, F.count_if(counted).alias("lines")).write.mode("overwrite").json(path, **options)
     return written.get["lines"]
 
 

@@ -11,6 +11,7 @@ from clickembed.operators.splits import Split
 from clickembed.plans import datasets
 from clickembed.plans.datasets import Datasets, PreparationSettings, publish_datasets
 from clickembed.plans.rolling import RollingDatasets
+from clickembed.sources.narrative_lines import parse_lines, read_lines
 from tests.builders import by_session, messy_views, write_log
 
 VIEWS = messy_views(400)
@@ -80,3 +81,13 @@ def test_a_day_is_published_once_despite_stops_and_repeats(spark, tmp_path, monk
     assert {row.end_date for row in rolling.vocabulary_history().collect()} == {date(2024, 5, 2)}
     with pytest.raises(ValueError, match="was published with"):
         rolling.publish("2024-05-02", 3, log, replace(SETTINGS, min_tokens=5))
+
+
+def test_a_rolled_version_stores_its_clicks_once_and_its_lines_compressed(spark, tmp_path):
+    rolling, log = RollingDatasets(spark, str(tmp_path / "rolling")), write_log(tmp_path / "log.parquet", VIEWS)
+    version = rolling.publish("2024-05-04", 4, log, SETTINGS)
+    assert [path.name for path in tmp_path.glob("rolling/delivery-*/*")] == ["clicks"]
+    lines = read_lines(spark, version.paths.all)
+    stored = sum(path.stat().st_size for path in tmp_path.glob("rolling/sets-*/narratives/all/part-*"))
+    assert 0 < 4 * stored < sum(len(row.line_text) for row in lines.collect())
+    assert parse_lines(lines).where("status = 'ok'").count() == version.narratives().count()
