@@ -37,5 +37,8 @@ TILE_BYTES = Limit("spark.clickembed.tileBytes", 32 * MIB)
 # A join key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.clickembed.hotKeyRows", 1_000_000)
 
+# Rows that one task gets when nearly every row is a group of its own.
+DISTINCT_ROWS = Limit("spark.clickembed.distinctRows", 500_000)
+
 # A session with more events than this is held as several consecutive segments.
 SEGMENT_EVENTS = Limit("spark.clickembed.segmentEvents", 50_000)

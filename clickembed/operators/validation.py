@@ -1,9 +1,12 @@
 """Finding raw rows that preparation would choke on, drop, misgroup or count twice."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import ITEM_VIEW, EventNames
+from clickembed.limits import DISTINCT_ROWS
 
 
 class DataError(ValueError):
@@ -52,10 +55,15 @@ def daily_log_quality(events: DataFrame) -> DataFrame:
         "n_late": F.to_date("timestamp") < F.col("date"),
     }
     identity = ["timestamp", "visitor_id", "session_id", "locale_code", "event_name", "item_id"]
-    copies = F.col("copies")
+    key, copies = ["date", "platform", *identity], F.col("count")
+    # Timed rows nearly all differ, so counting them where they are read would only hold a whole split in memory. They
+    # are dealt into bounded shares first. Rows without a time can repeat without end, and are counted before they move.
+    spark = events.sparkSession
+    n_shares = max(spark.sparkContext.defaultParallelism, math.ceil(events.count() / DISTINCT_ROWS.of(spark)))
+    timed = events.where(F.isnotnull("timestamp")).select(key).repartition(n_shares, *key).groupBy(key).count()
+    untimed = events.where(F.isnull("timestamp")).groupBy(key).count()
     return (
-        events.groupBy("date", "platform", *identity)
-        .agg(F.count("*").alias("copies"))
+        timed.union(untimed)
         .groupBy("date", "platform")
         .agg(
             F.sum(copies).alias("n_rows"),

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickembed.functions.tokens import LOCATION_VIEW, location_token, token_item_id
+from clickembed.limits import DISTINCT_ROWS
 from clickembed.operators.clicks import clean_clicks, flatten_log
 from clickembed.operators.popularity import item_audiences, keep_popular
-from clickembed.operators.validation import DataError
+from clickembed.operators.validation import DataError, daily_log_quality
 from clickembed.plans.audits import audit_events
 from clickembed.plans.datasets import load_clicks
 from clickembed.sources.event_logs import read_event_log
@@ -14,6 +15,7 @@ from clickembed.sources.schemas import LOCATION_LOG
 from clickembed.sources.staging import small_table
 from tests.builders import click_table, location_view, view, write_log
 from tests.comparison import assert_same_rows
+from tests.spying import shuffles
 
 DAY = 24 * 60
 OLD_ITEM_LOG = "referrer string, item_id bigint, user struct<session_id: string, visitor_id: string>, date date"
@@ -83,3 +85,12 @@ def test_strict_audit_names_the_missing_field(spark, tmp_path):
     logs = {"places": write_log(tmp_path / "log.parquet", [location_view("a", "City", None)], LOCATION_LOG)}
     with pytest.raises(DataError, match="lacks its location_id"):
         audit_events(spark, logs, str(tmp_path / "aside"), strict=True)
+
+
+def test_repeats_are_counted_in_shares_that_follow_the_log(spark, set_limits):
+    set_limits({DISTINCT_ROWS: 20})
+    clicks = click_table(spark, [view("a", 1, minute % 150) for minute in range(200)] + [view("a", 1, None)] * 60)
+    report = []
+    moved = shuffles(spark, lambda: report.extend(daily_log_quality(clicks).collect()))
+    assert [count for description, count in moved if ", 13)" in description] == [200]
+    assert [(row.n_rows, row.n_no_time, row.n_repeats) for row in report] == [(260, 60, 50 + 59)]
