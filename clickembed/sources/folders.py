@@ -57,6 +57,13 @@ def committed_versions(spark: SparkSession, folder: str, name: str) -> dict[int,
     return {int(path.rpartition("-")[2]): path for path in paths}
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.isFile(path)

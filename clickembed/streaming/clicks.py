@@ -1,13 +1,25 @@
 """Continuous ingestion of both raw logs."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from clickembed.limits import TILE_BYTES
 from clickembed.operators.clicks import item_clicks, location_clicks
 from clickembed.sources.event_logs import stream_event_log
+from clickembed.sources.folders import stored_bytes
 from clickembed.sources.schemas import CLICK_FIELDS, ITEM_LOG, LOCATION_LOG
 from clickembed.streaming.runtime import StreamOptions, start
 
+_RANGES_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Clicks take about this many times their stored size in a shuffle.
+_SHUFFLE_GROWTH = 4
+
+# Every batch samples rows for each range, so a log's long history must not raise their number without end.
+_MAX_RANGES = 8192
+
 
 def ingest_clicks(
     spark: SparkSession, item_log: str, location_log: str, table: str, options: StreamOptions
@@ -16,12 +28,16 @@ def ingest_clicks(
 
     Spark's file sink keeps a manifest of committed files, which makes the append exactly-once. A batch
     is dealt into ranges of date and time, so it writes about one file per task, and a busy day is shared among many.
+    There are enough ranges for all files at hand, and Spark joins neighbouring ones when a batch is smaller.
     """
     items = item_clicks(stream_event_log(spark, item_log, ITEM_LOG, options.max_files_per_batch))
     locations = location_clicks(stream_event_log(spark, location_log, LOCATION_LOG, options.max_files_per_batch))
-    clicks = items.unionByName(locations).repartitionByRange(spark.sparkContext.defaultParallelism, "date", "timestamp")
+    clicks = items.unionByName(locations).repartitionByRange("date", "timestamp")
     writer = clicks.writeStream.format("parquet").partitionBy("date").option("path", table)
-    return start(spark, writer, options)
+    backlog = _SHUFFLE_GROWTH * (stored_bytes(spark, item_log) + stored_bytes(spark, location_log))
+    needed = min(math.ceil(backlog / TILE_BYTES.of(spark)), _MAX_RANGES)
+    n_ranges = max(needed, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return start(spark, writer, options, {_RANGES_SETTING: str(n_ranges)})
 
 
 def read_clicks(spark: SparkSession, table: str) -> DataFrame:

@@ -40,11 +40,15 @@ def click_stream(spark: SparkSession, item_log: str, start: Day, end: Day, optio
     return clean_clicks(stream_event_log(spark, item_log, ITEM_LOG, options.max_files_per_batch), start, end)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, options: StreamOptions, defaults: dict[str, str] | None = None
+) -> StreamingQuery:
+    """``defaults`` are Spark settings for this stream alone, unless the session has its own."""
+    settings = _STATE_SETTINGS | (defaults or {})
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         return writer.option("checkpointLocation", options.checkpoint).trigger(**trigger).start()
     finally:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pytest
 
-from clickembed.limits import BROADCAST_BYTES, SEGMENT_EVENTS
+from clickembed.limits import BROADCAST_BYTES, SEGMENT_EVENTS, TILE_BYTES
 from clickembed.models.autoencoder.loading import bind_checkpoint
 from clickembed.models.autoencoder.network import Widths
 from clickembed.sources.schemas import LOCATION_LOG
@@ -104,3 +104,16 @@ def test_short_sessions_are_not_looked_up_again_after_their_merge(spark, tmp_pat
     moved = shuffles(spark, lambda: grow_narratives(clicks, table, options, min_tokens=2).awaitTermination())
     assert 0 < sum(count for _, count in moved) < 3100
     assert list(builders.by_session(long_narratives(spark, table).read()).values()) == [["t1", "t2"]]
+
+
+@pytest.mark.parametrize(("task_bytes", "n_files"), [("100b", range(9, 100)), ("64m", [1])], ids=["large", "small"])
+def test_the_tasks_of_an_ingested_batch_follow_its_size(
+    spark, tmp_path, table, options, configure, set_limits, task_bytes, n_files
+):
+    set_limits({TILE_BYTES: 4000})
+    sizes = "advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize"
+    configure({f"spark.sql.adaptive.{name}": task_bytes for name in sizes})
+    log = builders.write_log(tmp_path / "log.parquet", [builders.view("a", 1, minute) for minute in range(1400)])
+    places = builders.write_log(tmp_path / "places.parquet", [], LOCATION_LOG)
+    ingest_clicks(spark, log, places, table, options).awaitTermination()
+    assert len(read_clicks(spark, table).inputFiles()) in n_files and read_clicks(spark, table).count() == 1400
