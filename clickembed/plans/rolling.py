@@ -18,6 +18,7 @@ from clickembed.operators.clicks import Day, as_date
 from clickembed.operators.popularity import clicks_on, popular_items
 from clickembed.operators.sessions import count_session_clicks
 from clickembed.plans.datasets import DatasetPaths, Datasets, PreparationSettings, load_clicks, write_datasets
+from clickembed.sources.datasets import COMPRESSED
 from clickembed.sources.event_logs import Paths
 from clickembed.sources.folders import claim_folder, release_folder
 from clickembed.sources.schemas import CLICK_FIELDS, VOCABULARY
@@ -71,13 +72,14 @@ class RollingDatasets:
         if missing := sorted(deliveries.keys() - stored.keys()):
             self._deliver(missing, item_logs, f"delivery-{end}")
 
-        clicks, paths = self._clicks(deliveries), DatasetPaths.under(f"{self.folder}/sets-{end}")
+        name = f"sets-{end}{COMPRESSED}"
+        clicks, paths = self._clicks(deliveries), DatasetPaths.under(f"{self.folder}/{name}")
         # An item has no more visitors than clicks, so the visitors of the long tail need not be told apart.
         hopeful = stage(clicks.groupBy("item_id").count().where(F.col("count") >= settings.min_visitors).drop("count"))
         popular = popular_items(clicks_on(clicks, hopeful), settings.min_visitors)
         kept = clicks_on(clicks, popular)
-        datasets, _ = write_datasets(kept, popular, count_session_clicks(kept), paths, settings, compression="gzip")
-        record = {"name": f"sets-{end}", "segmented": datasets.segmented, "settings": asked, "deliveries": deliveries}
+        datasets, _ = write_datasets(kept, popular, count_session_clicks(kept), paths, settings)
+        record = {"name": name, "segmented": datasets.segmented, "settings": asked, "deliveries": deliveries}
         snapshots.commit(end.toordinal(), record)
 
         latest = stored if stored and max(stored) > window[0] else deliveries

@@ -2,6 +2,7 @@
 
 Writers replace whatever the folder held. Readers declare their schema, because JSON leaves out
 null fields and an empty set has nothing to infer one from, and they fail on a damaged line.
+Anything stored in or under a folder whose name ends in ``.gz`` is compressed; readers take both forms.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,8 @@ from clickembed.sources import schemas
 from clickembed.sources.event_logs import Paths, as_path_list
 from clickembed.sources.folders import committed_versions
 
+COMPRESSED = ".gz"
+
 _ADDITION = "added-after"
 _ONLY_SEGMENT = {schemas.SEGMENT: 0, schemas.N_SEGMENTS: 1}
 
@@ -38,9 +41,9 @@ def with_segment_numbers(sessions: DataFrame) -> DataFrame:
     return sessions.withColumns({name: F.lit(value).cast("long") for name, value in _ONLY_SEGMENT.items()})
 
 
-def write_narratives(narratives: DataFrame, path: str, **options: str) -> int:
+def write_narratives(narratives: DataFrame, path: str) -> int:
     """Store one line per segment, each with its ``segment`` and ``n_segments``; returns the number of sessions."""
-    return _write_lines(with_segment_numbers(narratives), path, F.col(schemas.SEGMENT) == 0, **options)
+    return _write_lines(with_segment_numbers(narratives), path, F.col(schemas.SEGMENT) == 0)
 
 
 def read_narratives(spark: SparkSession, paths: Paths, segmented: bool = True) -> DataFrame:
@@ -55,9 +58,10 @@ def read_narratives(spark: SparkSession, paths: Paths, segmented: bool = True) -
     return lines.fillna(_ONLY_SEGMENT)
 
 
-def _write_lines(frame: DataFrame, path: str, counted: Column, **options: str) -> int:
+def _write_lines(frame: DataFrame, path: str, counted: Column) -> int:
     written = Observation()
-    frame.observe(written, F.count_if(counted).alias("lines")).write.mode("overwrite").json(path, **options)
+    compression = "gzip" if f"{COMPRESSED}/" in f"{path}/" else None
+    frame.observe(written, F.count_if(counted).alias("lines")).write.json(path, "overwrite", compression)
     return written.get["lines"]
 
 
