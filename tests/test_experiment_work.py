@@ -3,18 +3,20 @@
 import threading
 from collections.abc import Callable
 
+import numpy as np
 import pytest
 
+from clickembed.models import skipgram_training
 from clickembed.models.autoencoder.network import Widths
 from clickembed.models.autoencoder.training import TrainingSettings
 from clickembed.models.evaluation import LastItemTest
 from clickembed.models.skipgram import SkipGramSettings
 from clickembed.operators.splits import Split, held_out_clicks, split_clicks
-from clickembed.plans import experiments
+from clickembed.plans import experiments, unseen_items
 from clickembed.plans.datasets import DatasetPaths, PreparationSettings, load_clicks, prepare_datasets
 from clickembed.sources.staging import materialise, stage
 from tests.builders import click_table, content_of, messy_views, view, write_log
-from tests.spying import parquet_scans
+from tests.spying import parquet_scans, shuffles
 
 MAY = "2024-05-01", "2024-05-31"
 PREPARATION = PreparationSettings(min_visitors=2, min_tokens=2, split=Split(test_ratio=0.5))
@@ -78,3 +80,30 @@ def test_the_evaluation_reads_the_log_once_and_judges_item_vectors_during_traini
     scans = parquet_scans(spark, lambda: experiments.evaluate_on_test_split(*arguments))
     assert [rows for scan, rows in scans if "date#" in scan] == [30 * 12]
     assert overlapped == [True] and predicted == [VIEWED]
+
+
+def test_the_cold_start_ranking_embeds_only_viewed_items(datasets, catalog, monkeypatch):
+    overlapped = hold_training_until(monkeypatch, unseen_items, unseen_items, "predict_from_content")
+    predicted = note_calls(monkeypatch, unseen_items, "predict_from_content", item_keys)
+    projected = note_calls(monkeypatch, unseen_items, "project_items", item_keys)
+    rows = unseen_items.rank_unseen_items(datasets, catalog, SKIPGRAM, AUTOENCODER).collect()
+    assert rows and all(1 <= rank <= row.n_candidates for row in rows for rank in row[-3:])
+    assert overlapped == [True] and predicted == projected == [VIEWED]
+
+
+def test_preparation_shuffles_the_counts_of_short_sessions_only_once(spark, tmp_path):
+    views = [view(f"v{number % 2}", 1, session_id=f"short-{number}") for number in range(500)]
+    log = write_log(tmp_path / "views.parquet", [*views, view("v2", 1, 0), view("v2", 1, 1)])
+    paths, runs = DatasetPaths.under(str(tmp_path / "sets")), []
+    moved = shuffles(spark, lambda: runs.append(prepare_datasets(spark, *MAY, log, paths, PREPARATION)[1]))
+    assert (runs[0].n_visitors, runs[0].n_all) == (3, 1)
+    assert [rows for _, rows in moved if rows >= 500] == [501]
+
+
+@pytest.mark.parametrize(("n_cells", "is_kept"), [(300, True), (40, False)])
+def test_only_well_filled_count_matrices_are_kept_between_sweeps(n_cells, is_kept):
+    rows, columns = np.divmod(np.random.default_rng(0).choice(20 * 30, n_cells, replace=False), 30)
+    strip, expected = skipgram_training._Strip(rows, columns, rows + 5, columns % 4), np.zeros((2, 20, 30))
+    expected[:, rows, columns] = rows + 5, columns % 4
+    np.testing.assert_array_equal(strip.counts(), expected[:, strip.rows][:, :, strip.columns])
+    assert (strip.counts() is strip.counts()) == is_kept
