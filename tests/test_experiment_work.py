@@ -15,7 +15,7 @@ from clickembed.operators.splits import Split, held_out_clicks, split_clicks
 from clickembed.plans import experiments, unseen_items
 from clickembed.plans.datasets import DatasetPaths, PreparationSettings, load_clicks, prepare_datasets
 from clickembed.sources.staging import materialise, stage
-from tests.builders import click_table, content_of, messy_views, view, write_log
+from tests.builders import click_table, content_of, messy_views, two_themes, view, vocabulary_of, write_log
 from tests.spying import parquet_scans, shuffles
 
 MAY = "2024-05-01", "2024-05-31"
@@ -43,6 +43,13 @@ def catalog(spark):
     return content_of(spark, [(item, [1.0, item % 7 / 7, item / 100]) for item in range(1, 100)])
 
 
+@pytest.fixture(scope="module")
+def folds(spark, catalog):
+    train, validation = two_themes(spark, 64), two_themes(spark, 20, seed=1)
+    vocabulary = vocabulary_of(spark, sorted(VIEWED))
+    return experiments.Folds(train, validation, ["narrative_id"], vocabulary, catalog, AUTOENCODER.widths.content)
+
+
 def note_calls(monkeypatch, owner: object, name: str, note: Callable) -> list:
     """What ``note`` makes of the arguments, before each call of a function."""
     notes, function = [], getattr(owner, name)
@@ -107,3 +114,11 @@ def test_only_well_filled_count_matrices_are_kept_between_sweeps(n_cells, is_kep
     expected[:, rows, columns] = rows + 5, columns % 4
     np.testing.assert_array_equal(strip.counts(), expected[:, strip.rows][:, :, strip.columns])
     assert (strip.counts() is strip.counts()) == is_kept
+
+
+def test_the_comparison_projects_only_vocabulary_items_and_judges_baselines_during_training(folds, monkeypatch):
+    overlapped = hold_training_until(monkeypatch, experiments, LastItemTest, "of_popularity")
+    projected = note_calls(monkeypatch, experiments, "project_items", item_keys)
+    rows = experiments.compare_models(folds, SKIPGRAM, AUTOENCODER).collect()
+    assert [row.n_items for row in rows] == [30, 30, 30, 30, None]
+    assert overlapped == [True, True] and projected == [{f"t{item}" for item in VIEWED}] * 2
