@@ -2,13 +2,19 @@
 
 import threading
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from clickembed.limits import STEP_BYTES
 from clickembed.models import skipgram_training
+from clickembed.models.autoencoder import early_stopping, scoring
+from clickembed.models.autoencoder.loading import load_autoencoder
 from clickembed.models.autoencoder.network import Widths
-from clickembed.models.autoencoder.training import TrainingSettings
+from clickembed.models.autoencoder.replicated import ReplicatedLearner
+from clickembed.models.autoencoder.sharded_learner import ShardedLearner
+from clickembed.models.autoencoder.training import TrainingSettings, fit
 from clickembed.models.evaluation import LastItemTest
 from clickembed.models.skipgram import SkipGramSettings
 from clickembed.operators.splits import Split, held_out_clicks, split_clicks
@@ -16,6 +22,7 @@ from clickembed.plans import experiments, unseen_items
 from clickembed.plans.datasets import DatasetPaths, PreparationSettings, load_clicks, prepare_datasets
 from clickembed.sources.staging import materialise, stage
 from tests.builders import click_table, content_of, messy_views, two_themes, view, vocabulary_of, write_log
+from tests.comparison import assert_same_rows
 from tests.spying import parquet_scans, shuffles
 
 MAY = "2024-05-01", "2024-05-31"
@@ -122,3 +129,23 @@ def test_the_comparison_projects_only_vocabulary_items_and_judges_baselines_duri
     rows = experiments.compare_models(folds, SKIPGRAM, AUTOENCODER).collect()
     assert [row.n_items for row in rows] == [30, 30, 30, 30, None]
     assert overlapped == [True, True] and projected == [{f"t{item}" for item in VIEWED}] * 2
+
+
+@pytest.mark.parametrize(("layout", "limits"), [(ReplicatedLearner, {}), (ShardedLearner, {STEP_BYTES: 500})])
+def test_training_goes_on_during_validation_but_takes_no_epoch_too_many(
+    folds, tmp_path, monkeypatch, set_limits, layout, limits
+):
+    set_limits(limits)
+    data, went_on = folds.training_set(), threading.Event()
+    trained = note_calls(monkeypatch, layout, "steps", lambda learner, *_: learner.adam.steps and went_on.set())
+    validated = note_calls(monkeypatch, early_stopping, "_validate", lambda *_: went_on.wait(PATIENCE_SECONDS))
+    settings, examples = replace(AUTOENCODER, epochs=30, batch_size=4), data.examples.frame
+    # At this threshold every slot is predicted, so no epoch improves on the first.
+    best, history = early_stopping.fit_validated(data, examples, str(tmp_path), settings, patience=2, threshold=0.0)
+    assert history.select("epoch", "recall", "kept").collect() == [(1, 1, True), (2, 1, True), (3, 1, False)]
+    assert validated == [True] * 3 and len(trained) == 3
+
+    stored = load_autoencoder(best.folder, folds.content)
+    after_one_epoch = fit(data, replace(settings, epochs=1)).model
+    losses = [scoring.losses(model, examples, ["example_id"]).collect() for model in (stored, after_one_epoch)]
+    assert_same_rows(*losses, tolerance=1e-9)
