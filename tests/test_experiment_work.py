@@ -18,7 +18,7 @@ from clickembed.models.autoencoder.training import TrainingSettings, fit
 from clickembed.models.evaluation import LastItemTest
 from clickembed.models.skipgram import SkipGramSettings
 from clickembed.operators.splits import Split, held_out_clicks, split_clicks
-from clickembed.plans import experiments, unseen_items
+from clickembed.plans import embeddings, experiments, unseen_items
 from clickembed.plans.datasets import DatasetPaths, PreparationSettings, load_clicks, prepare_datasets
 from clickembed.sources.staging import materialise, stage
 from tests.builders import click_table, content_of, messy_views, two_themes, view, vocabulary_of, write_log
@@ -149,3 +149,13 @@ def test_training_goes_on_during_validation_but_takes_no_epoch_too_many(
     after_one_epoch = fit(data, replace(settings, epochs=1)).model
     losses = [scoring.losses(model, examples, ["example_id"]).collect() for model in (stored, after_one_epoch)]
     assert_same_rows(*losses, tolerance=1e-9)
+
+
+def test_sessions_are_scored_under_the_first_weights_during_training(spark, log, catalog, tmp_path, monkeypatch):
+    overlapped = hold_training_until(monkeypatch, embeddings, scoring, "losses")
+    catalog.createOrReplaceTempView("small_catalog")
+    arguments = log, "small_catalog", str(tmp_path), PREPARATION, replace(AUTOENCODER, epochs=3)
+    rows = embeddings.logs_to_autoencoder(spark, *MAY, *arguments).collect()
+    assert overlapped == [True] and [row.n_active for row in rows] == [12] * 30
+    assert sum(row.loss_after for row in rows) < sum(row.loss_before for row in rows)
+    assert (tmp_path / "model/weights/_SUCCESS").exists()
